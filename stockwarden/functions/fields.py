@@ -8,35 +8,51 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions import numbers, text, timestamps
 
+_CODE = "[A-Z0-9_-]+"
+_WHOLE_NUMBER = r"-?\d{1,18}"
+_PLAIN_DECIMAL = r"\d{1,18}(?:\.\d{1,9})?"
+
 
 @dataclass(frozen=True)
 class FieldType:
-    """Two SQL steps from raw text to a value: ``prepare`` tidies the text and ``convert`` types it.
+    """How raw text becomes a value: ``prepare`` tidies it, and ``convert`` reads the tidy text.
 
-    They are kept apart so that a conversion can look at the tidied text often and pay for it once.
+    Nearly all values are written in the ``usual`` way, for which a cast to ``sql_type`` gives the
+    same result. They cost one pattern match, and only the others take the two steps.
     """
 
     convert: Callable[[str], str]
     prepare: Callable[[str], str] = text.normalised
+    usual: str | None = None
+    sql_type: str = "string"
+
+    def sql(self, column: str) -> str:
+        """The SQL expression for the typed value of a raw column; null where the text is unreadable."""
+        general = text.let("tidy", self.prepare(column), self.convert("tidy"))
+        if self.sql_type == "string":
+            general = self.convert(self.prepare(column))
+        if self.usual is None:
+            return general
+        return f"IF({text.matches(column, self.usual)}, try_cast({column} AS {self.sql_type}), {general})"
 
     def read(self, column: str) -> Column:
-        """The typed value of the named raw column; null where the text is unreadable."""
-        return F.expr(self.convert(self.prepare(f"`{column}`")))
+        """The same expression as a column."""
+        return F.expr(self.sql(f"`{column}`"))
 
 
-TEXT = FieldType(text.unchanged)
-IDENTIFIER = FieldType(text.null_if_placeholder)
+TEXT = FieldType(text.unchanged, usual=_CODE)
+IDENTIFIER = FieldType(text.null_if_placeholder, usual=_CODE)
 NOTE = FieldType(text.null_if_empty)
-DOCUMENT_NUMBER = FieldType(text.null_if_empty_or_placeholder, prepare=text.stripped)
-VERBATIM = FieldType(text.unchanged, prepare=text.unchanged)
-BATCH = FieldType(text.batch_prefix, prepare=text.unchanged)
-BOOLEAN = FieldType(text.boolean)
-
-INTEGER = FieldType(numbers.integer, prepare=text.stripped)
-DECIMAL = FieldType(numbers.decimal, prepare=text.stripped)
-MONEY = FieldType(numbers.decimal, prepare=numbers.plain_amount)
-GROUPED_MONEY = FieldType(numbers.decimal, prepare=numbers.grouped_amount)
-
-TIME = FieldType(timestamps.day_first)
-MONTH_FIRST_TIME = FieldType(timestamps.month_first)
-LOCAL_TIME = FieldType(timestamps.local_time)
+DOCUMENT_NUMBER = FieldType(text.null_if_empty_or_placeholder, text.stripped, _CODE)
+VERBATIM = FieldType(text.unchanged, text.unchanged)
+BATCH = FieldType(text.batch_prefix, text.unchanged)
+BOOLEAN = FieldType(text.boolean, sql_type="boolean")
+
+INTEGER = FieldType(numbers.integer, text.stripped, _WHOLE_NUMBER, "bigint")
+DECIMAL = FieldType(numbers.decimal, text.stripped, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
+MONEY = FieldType(numbers.decimal, numbers.plain_amount, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
+GROUPED_MONEY = FieldType(numbers.decimal, numbers.grouped_amount, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
+
+TIME = FieldType(timestamps.day_first, usual=timestamps.ISO_LOCAL, sql_type="timestamp")
+MONTH_FIRST_TIME = FieldType(timestamps.month_first, usual=timestamps.ISO_LOCAL, sql_type="timestamp")
+LOCAL_TIME = FieldType(timestamps.local_time, usual=timestamps.ISO_LOCAL, sql_type="timestamp_ntz")

@@ -13,9 +13,9 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'^(?:{pattern})\z'"
 
 
-def within(value: str, low: object, high: object) -> str:
-    """True if the value lies between two SQL literals, both included."""
-    return f"({value} >= {low} AND {value} <= {high})"
+def let(name: str, value: str, body: str) -> str:
+    """Work out ``value`` once and call it ``name`` in ``body``, however often that uses it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def unchanged(text: str) -> str:
@@ -24,13 +24,8 @@ def unchanged(text: str) -> str:
 
 
 def stripped(text: str) -> str:
-    """The text without white space at either end, tabs and no-break spaces included.
-
-    Trimming by a set of characters is slow, so text with visible ASCII at both ends skips it.
-    """
-    last_byte = f"substring(CAST({text} AS binary), -1)"
-    unpadded = within(text, "'!'", "'~'") + " AND " + within(last_byte, "X'21'", "X'7E'")
-    return f"CASE WHEN {unpadded} THEN {text} ELSE btrim({text}, '{WHITE_SPACE}') END"
+    """The text without white space at either end, tabs and no-break spaces included."""
+    return f"btrim({text}, '{WHITE_SPACE}')"
 
 
 def normalised(text: str) -> str:

@@ -1,18 +1,17 @@
-"""Merge keyed changes into a stored table by rewriting only the files that hold those keys.
-
-Files are written in ranges of the key, so changes to recent documents or days leave older files alone.
-"""
+"""Merge keyed changes into a stored table by rewriting only the files that hold those keys."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.frames import cached
-from stockwarden.operators.joins import without_keys
+from stockwarden.operators.frames import cached, input_bytes
 from stockwarden.operators.latest import RECENCY, keep_latest
 from stockwarden.sources.tables import StoredTable
 
+# Up to this size, rewriting a whole table costs less than finding out which of its files to rewrite.
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
+
 
 def merge(
     table: StoredTable,
@@ -21,12 +20,19 @@ def merge(
     label: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> None:
-    """Replace the files that the changes touch by ``combine(their rows, changes)``, once per ``label``."""
+    """Replace the files that the changes touch by ``combine(their rows, changes)``, once per ``label``.
+
+    Files are written in ranges of the key, so changes to recent documents or days leave older files alone.
+    """
     if label in table.labels():
         return
+    stored = table.read() if table.exists() else changes.limit(0)
+    if max(input_bytes(stored), input_bytes(changes)) <= SMALL_TABLE_BYTES:
+        table.replace(combine(stored, changes), label)
+        return
     with cached(changes):
         files = table.files_holding(changes.select(*key))
-        merged = combine(table.read(files) if files else changes.limit(0), changes)
+        merged = combine(table.read(files) if files else stored.limit(0), changes)
         table.replace(merged.repartitionByRange(*key), label, files)
 
 
@@ -37,9 +43,14 @@ def upsert_latest(
     merge(table, changes, key, label, lambda stored, new: keep_latest(stored.unionByName(new), key, recency))
 
 
-def overwrite_keys(table: StoredTable, changes: DataFrame, key: Sequence[str], label: str) -> None:
-    """Put the changes in place of all stored rows with the same keys."""
-    merge(table, changes, key, label, lambda stored, new: without_keys(stored, new.select(*key)).unionByName(new))
+def upsert(table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, keep: str = "true") -> None:
+    """Insert or overwrite one row per key. A change that fails the SQL condition ``keep`` deletes its key."""
+
+    def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+        return keep_latest(both, key, ["_is_new"]).drop("_is_new").where(keep)
+
+    merge(table, changes, key, label, prefer_new)
 
 
 def add_totals(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.incremental.merge import overwrite_keys, upsert_latest
+from stockwarden.incremental.merge import upsert, upsert_latest
 from stockwarden.mart.dimensions import dim_product
 from stockwarden.operators.joins import with_keys
 from stockwarden.sources.feeds import check_feed
@@ -24,5 +24,5 @@ def merge_product_versions(raw: DataFrame, output_dir: str, delivery: str) -> Da
     delivered = product_entries(check_feed(raw, "product_scd"))
     upsert_latest(entries, delivered, PRODUCT_VERSION_KEY, delivery)
     histories = with_keys(entries.read(), delivered.select("sku_id"))
-    overwrite_keys(dimension, dim_product(repair_products(histories)), PRODUCT_VERSION_KEY, delivery)
+    upsert(dimension, dim_product(repair_products(histories)), PRODUCT_VERSION_KEY, delivery)
     return dimension.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.measures import total_if
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
-from stockwarden.staging.stock import SNAPSHOT_FIELDS, latest_count_per_day, snapshot_updates
+from stockwarden.staging.stock import counted_days, latest_count_per_day, snapshot_updates
 
 # The name that Spark gives the folder of rows without a date.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -22,9 +22,7 @@ def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> Dat
     delivery replaced the day.
     """
     table = StoredTable(raw.sparkSession, output_dir, "daily_snapshots")
-    dates = check_feed(raw, "snapshots").select("snapshot_date_raw").distinct()
-    day = F.to_date(SNAPSHOT_FIELDS["snapshot_date"].read("snapshot_date_raw"))
-    days = [row[0] for row in dates.select(day).distinct().collect()]
+    days = [row.snapshot_day for row in counted_days(check_feed(raw, "snapshots")).collect()]
     if delivery not in table.labels():
         folders = {f"snapshot_day={day or _NULL_FOLDER}" for day in days}
         files = {path for path in table.files() if path.split("/")[-2] in folders}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.inventory import counts, discrepancies, ledger
-from stockwarden.plans.build import Build
+from stockwarden.plans.build import STOCK_SUMMARIES, Build
 
 
 def latest_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,5 +45,5 @@ def stock_drift_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def phantom_inventory_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Phantom and missing stock per warehouse and product category."""
-    build = Build(spark, source_dir).hold("dim_product", "warehouse_sales", "closing_counts")
+    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES)
     return discrepancies.phantom_stock(build.recon_inventory, build.dim_product, build.dim_warehouse)

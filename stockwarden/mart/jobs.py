@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.mart import dimensions
-from stockwarden.plans.build import Build
+from stockwarden.plans.build import STOCK_SUMMARIES, Build
+from stockwarden.plans.options import Options
 
 
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,9 +62,11 @@ def fact_telemetry(spark: SparkSession, source_dir: str, output_dir: str | None
     return Build(spark, source_dir, output_dir).store("fact_telemetry").fact_telemetry
 
 
-def recon_inventory(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def recon_inventory(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Calculated stock against the latest warehouse count, exposing phantom and missing stock."""
-    build = Build(spark, source_dir, output_dir).hold("dim_product", "warehouse_sales", "closing_counts")
+    build = Build(spark, source_dir, output_dir, options).hold(*STOCK_SUMMARIES)
     return build.store("recon_inventory").recon_inventory
 
 

@@ -1,5 +1,7 @@
 """Reconcile stock with what warehouses report, and deliveries with what was ordered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,26 +28,37 @@ def closing_counts(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("snapshot_date") == latest).select(*_PAIR, "on_hand_qty")
 
 
-def reconcile_inventory(receipts: DataFrame, sales: DataFrame, movements: DataFrame, counts: DataFrame) -> DataFrame:
-    """Compare received + moved in - moved out - sold with the ``closing_counts``, per warehouse and product.
+def receipt_totals(receipts: DataFrame) -> DataFrame:
+    """Accepted units per warehouse and product."""
+    return receipts.groupBy(*_PAIR).agg(F.sum("received_qty").alias("total_received_qty"))
+
 
-    Movements of every type count with their own sign, but only for pairs that a receipt, a sale or
-    a count mentions. A pair with a null in it matches nothing: its receipt total, its sales total
-    and each of its counts stay rows of their own.
+def movement_totals(movements: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """Units moved to and from each warehouse per product, with their signs as booked; by default of all types."""
+    if types is not None:
+        movements = movements.where(F.col("movement_type").isin(*types))
+    sides = movements.selectExpr(
+        "product_sk",
+        "stack(2, to_warehouse_id, quantity, 0L, from_warehouse_id, 0L, quantity) AS (warehouse_id, inward, outward)",
+    )
+    return sides.groupBy(*_PAIR).agg(
+        F.sum("inward").alias("total_transferred_in_qty"), F.sum("outward").alias("total_transferred_out_qty")
+    )
 
-    The sources are stacked and summed in one shuffle, which a hot product enters already reduced.
+
+def reconcile_inventory(received: DataFrame, sales: DataFrame, moved: DataFrame, counts: DataFrame) -> DataFrame:
+    """Compare received + moved in - moved out - sold with the ``closing_counts``, per warehouse and product.
+
+    Movements count only for pairs that a receipt, a sale or a count mentions. A pair with a null in
+    it matches nothing: its receipt total, its sales total and each of its counts stay rows of their
+    own. The sources are stacked and summed, which takes one shuffle where outer joins would take four.
     """
     matchable = "warehouse_id IS NOT NULL AND product_sk IS NOT NULL"
     counts = counts.selectExpr(*_PAIR, "on_hand_qty AS wms_reported_qty", "'count' AS source")
-    movement_sides = movements.selectExpr(
-        "product_sk",
-        """stack(2, to_warehouse_id, quantity, 0L, from_warehouse_id, 0L, quantity)
-           AS (warehouse_id, total_transferred_in_qty, total_transferred_out_qty)""",
-    )
     entries = [
-        receipts.selectExpr(*_PAIR, "received_qty AS total_received_qty", "'receipt' AS source"),
+        received.selectExpr("*", "'receipt' AS source"),
         sales.selectExpr(*_PAIR, "fulfilled_qty AS total_sold_qty", "'sale' AS source"),
-        movement_sides.where(matchable),
+        moved,
         counts.where(matchable),
     ]
     totals = (

@@ -64,7 +64,7 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
+    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
     return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), how)
 
 

@@ -1,6 +1,6 @@
 """Turn an all-text feed into typed columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +15,13 @@ def type_columns(raw: DataFrame, fields: Fields) -> DataFrame:
 
     Every row stays; text that cannot be read becomes null. Works on streams too.
     """
-    return _read(spread_small_input(raw), fields, {name: _source(raw, name) for name in fields})
+    columns = [f"{kind.sql(_source(raw, name))} AS {name}" for name, kind in fields.items()]
+    return spread_small_input(raw).selectExpr(*columns)
 
 
 def with_readings(rows: DataFrame, column: str, readings: Fields) -> DataFrame:
     """Add one typed column per reading, all read from the same text column."""
-    return _read(rows, readings, dict.fromkeys(readings, column), keep=rows.columns)
+    return rows.withColumns({name: kind.read(column) for name, kind in readings.items()})
 
 
 def require_readable(raw: DataFrame, fields: Fields) -> DataFrame:
@@ -30,25 +31,10 @@ def require_readable(raw: DataFrame, fields: Fields) -> DataFrame:
     """
     for name, kind in fields.items():
         source = _source(raw, name)
-        raw = raw.where(f"""CASE WHEN {source} IS NULL OR {kind.convert(kind.prepare(source))} IS NOT NULL
+        raw = raw.where(f"""CASE WHEN {source} IS NULL OR {kind.sql(source)} IS NOT NULL
             THEN true ELSE raise_error(concat('Unreadable {name}: "', {source}, '"')) END""")
     return raw
 
 
-def _read(rows: DataFrame, fields: Fields, sources: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    prepared = [f"{_own_method(kind.prepare(sources[name]))} AS {name}" for name, kind in fields.items()]
-    converted = [f"{_own_method(kind.convert(name))} AS {name}" for name, kind in fields.items()]
-    return rows.selectExpr(*keep, *prepared).selectExpr(*keep, *converted)
-
-
 def _source(raw: DataFrame, name: str) -> str:
     return f"{name}_raw" if f"{name}_raw" in raw.columns else name
-
-
-def _own_method(expression: str) -> str:
-    """State a branching expression twice, which changes neither its value nor how often it runs.
-
-    Spark gives a repeated subexpression a generated method of its own. Otherwise all readers of a
-    feed land in one method, too long for the JVM to compile, and cleaning takes twice the time.
-    """
-    return f"greatest({expression}, {expression})" if "CASE" in expression else expression

@@ -1,11 +1,13 @@
 """The lineage of every shared table, from the raw feeds to the buyer's action list."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.forecasting import demand, trend
+from stockwarden.functions.fields import GROUPED_MONEY, MONEY
 from stockwarden.inventory import counts, ledger
 from stockwarden.logistics import carriers
 from stockwarden.mart import dimensions, facts, reconciliation
+from stockwarden.plans.options import Options
 from stockwarden.plans.tableset import TableSet, table
 from stockwarden.purchasing import orders as purchase_orders
 from stockwarden.purchasing import reorder, suppliers
@@ -55,15 +57,28 @@ CHECK_TABLES = (
     "validate_quality_summary",
 )
 
+# The small summaries that stock and risk tables are made of. Holding them takes one pass per large feed.
+STOCK_SUMMARIES = ("dim_product", "warehouse_sales", "movement_totals", "receipt_totals", "closing_counts")
+
 
 class Build(TableSet):
     """One run over the feeds in a folder: ``Build(spark, source_dir).store("fact_sales").fact_sales``."""
 
-    restock = projection.Restock()
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None = None,
+        options: Options = Options(),
+        run_id: str = "",
+    ):
+        super().__init__(spark, source_dir, output_dir, run_id)
+        self.options = options
+        self._money = GROUPED_MONEY if options.grouped_money else MONEY
 
     @table
     def clean_sales(self) -> DataFrame:
-        return orders.clean_sales(self.raw("sales"))
+        return orders.clean_sales(self.raw("sales"), self._money)
 
     @table
     def clean_fulfillments(self) -> DataFrame:
@@ -71,7 +86,7 @@ class Build(TableSet):
 
     @table
     def clean_purchase_orders(self) -> DataFrame:
-        return procurement.clean_purchase_orders(self.raw("purchase_orders"))
+        return procurement.clean_purchase_orders(self.raw("purchase_orders"), self._money)
 
     @table
     def clean_receipts(self) -> DataFrame:
@@ -87,7 +102,8 @@ class Build(TableSet):
 
     @table
     def clean_shipments(self) -> DataFrame:
-        return transport.clean_shipments(self.raw("shipments"))
+        shipments = transport.clean_shipments(self.raw("shipments"))
+        return transport.latest_shipments(shipments).drop("copies") if self.options.latest_shipments_only else shipments
 
     @table
     def clean_telemetry(self) -> DataFrame:
@@ -112,7 +128,7 @@ class Build(TableSet):
 
     @table
     def clean_suppliers(self) -> DataFrame:
-        return master.clean_suppliers(self.raw("suppliers"))
+        return master.clean_suppliers(self.raw("suppliers"), self.options.require_supplier_name)
 
     @table
     def clean_warehouses(self) -> DataFrame:
@@ -162,14 +178,25 @@ class Build(TableSet):
     def warehouse_sales(self) -> DataFrame:
         return demand.warehouse_sales(self.fact_sales)
 
+    @table
+    def receipt_totals(self) -> DataFrame:
+        return reconciliation.receipt_totals(self.fact_receipts)
+
+    @table
+    def movement_totals(self) -> DataFrame:
+        return reconciliation.movement_totals(self.fact_movements, self.options.movement_types)
+
     @table
     def closing_counts(self) -> DataFrame:
-        return reconciliation.closing_counts(self.fact_snapshots)
+        if self.is_kept("fact_snapshots") or self.is_kept("clean_snapshots"):
+            return reconciliation.closing_counts(self.fact_snapshots)
+        newest = stock.newest_snapshots(self.raw("snapshots"))
+        return reconciliation.closing_counts(facts.snapshot_fact(newest, self.dim_product))
 
     @table
     def recon_inventory(self) -> DataFrame:
         return reconciliation.reconcile_inventory(
-            self.fact_receipts, self.warehouse_sales, self.fact_movements, self.closing_counts
+            self.receipt_totals, self.warehouse_sales, self.movement_totals, self.closing_counts
         )
 
     @table
@@ -194,7 +221,7 @@ class Build(TableSet):
 
     @table
     def fact_daily_depletion(self) -> DataFrame:
-        return projection.daily_depletion(self.recon_inventory, self.sales_forecast, self.restock)
+        return projection.daily_depletion(self.recon_inventory, self.sales_forecast, self.options.restock)
 
     @table
     def stock_ledger_daily(self) -> DataFrame:

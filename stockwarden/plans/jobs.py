@@ -1,5 +1,7 @@
 """Builds of a whole layer, and the full refresh."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,33 +10,42 @@ from stockwarden.functions.measures import total
 from stockwarden.operators.frames import union_all
 from stockwarden.plans.build import CHECK_TABLES, CLEAN_TABLES, MART_TABLES, RISK_TABLES, Build
 from stockwarden.plans.concurrency import run_together
+from stockwarden.plans.options import Options
 from stockwarden.quality.controls import mart_totals, staging_counts
 from stockwarden.risk.exposure import action_list
 
 
-def build_staging_layer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_staging_layer(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Store and publish all 13 clean tables; returns raw, clean and quarantined rows per table."""
-    build = Build(spark, source_dir, output_dir)
+    build = Build(spark, source_dir, output_dir, options)
     raw = _checked_feeds(build)
     return staging_counts(raw, build.store(*CLEAN_TABLES).named(list(CLEAN_TABLES)))
 
 
-def build_mart(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_mart(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+) -> DataFrame:
     """Store and publish the star schema and both reconciliations; returns control totals per table."""
-    build = Build(spark, source_dir, output_dir).store(*MART_TABLES)
+    build = Build(spark, source_dir, output_dir, options).store(*MART_TABLES)
     return mart_totals(build.named(MART_TABLES))
 
 
 def full_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    options: Options = Options(),
+    run_id: str | None = None,
 ) -> DataFrame:
     """Store everything from the clean layer to the risk tables and checks; returns the headline figures.
 
     Tables that are already stored under ``run_id`` are kept, so a stopped refresh goes on where it
-    was. By default the id is a fingerprint of the raw files: changed input rebuilds every table.
+    was. By default the id is a fingerprint of the raw files and options: a change rebuilds every table.
     Failed checks are stored like any table and stop nothing.
     """
-    build = Build(spark, source_dir, output_dir, run_id or _fingerprint(spark, source_dir))
+    build = Build(spark, source_dir, output_dir, options, run_id or _fingerprint(spark, source_dir, options))
     _checked_feeds(build)
     build.store(*CLEAN_TABLES, "precise_fx_rates", *MART_TABLES, *RISK_TABLES, *CHECK_TABLES)
     return _headline_figures(build)
@@ -45,10 +56,11 @@ def _checked_feeds(build: Build) -> dict[str, DataFrame]:
     return run_together(build.spark, lambda name: build.raw(CLEAN_TABLES[name]), list(CLEAN_TABLES))
 
 
-def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Identify the library version and the raw files by path, size and time, without reading them."""
+def _fingerprint(spark: SparkSession, source_dir: str, options: Options) -> str:
+    """Identify the library version, the options, and the raw files by path, size and time."""
     files = spark.read.load(f"{source_dir}/raw_*", "binaryFile", recursiveFileLookup=True)
-    return f"{__version__}-{files.selectExpr('hex(bit_xor(xxhash64(path, length, modificationTime)))').first()[0]}"
+    listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return hashlib.sha256(f"{__version__} {options} {listing}".encode()).hexdigest()[:16]
 
 
 def _headline_figures(build: Build) -> DataFrame:

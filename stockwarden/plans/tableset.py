@@ -67,6 +67,10 @@ class TableSet:
             getattr(self, name).createOrReplaceTempView(name)
         return self
 
+    def is_kept(self, name: str) -> bool:
+        """Whether a table is read from files, and not computed anew for each reader."""
+        return name in self._held or name in self._stored or name in self._source_entries
+
     def resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         """The named table, made on first use. A second thread that needs it waits for the first."""
         with self._locks.setdefault(name, threading.Lock()):

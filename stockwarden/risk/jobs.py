@@ -2,42 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.plans.build import Build
+from stockwarden.plans.build import STOCK_SUMMARIES, Build
+from stockwarden.plans.options import Options
 from stockwarden.risk import exposure, projection
 from stockwarden.risk.exposure import Assumptions
-from stockwarden.risk.projection import Restock
 from stockwarden.sales.currency import HOME_CURRENCY, priced_lines
 
 
 def replenishment_risk(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the day on which each product version is projected to run out, with a grade for its risk."""
-    return _prepared(spark, source_dir, output_dir).store("replenishment_risk").replenishment_risk
+    return Build(spark, source_dir, output_dir).hold(*STOCK_SUMMARIES).store("replenishment_risk").replenishment_risk
 
 
 def fact_daily_depletion(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, restock: Restock = Restock()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
 ) -> DataFrame:
     """Store every product version's stock for each of the next 30 days, with a what-if delivery."""
-    build = _prepared(spark, source_dir, output_dir)
-    build.restock = restock
+    build = Build(spark, source_dir, output_dir, options).hold(*STOCK_SUMMARIES)
     return build.store("fact_daily_depletion").fact_daily_depletion
 
 
 def sku_depletion_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily forecast demand against projected stock for every SKU, and for all products together."""
-    build = _prepared(spark, source_dir)
+    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES)
     return projection.sku_curves(build.fact_daily_depletion, build.dim_product)
 
 
 def depletion_with_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each SKU's stock for the next 30 days with its real open purchase orders as inbound."""
-    build = _prepared(spark, source_dir)
+    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES, "clean_purchase_orders", "clean_receipts")
     return projection.depletion_with_orders(build.fact_daily_depletion, build.dim_product, build.open_purchase_orders)
 
 
 def buyer_action_list(spark: SparkSession, source_dir: str, assume: Assumptions = Assumptions()) -> DataFrame:
     """Forecast demand, reorder quantity and revenue at risk for every product version."""
-    return _actions(_prepared(spark, source_dir), assume)
+    return _actions(Build(spark, source_dir).hold(*STOCK_SUMMARIES), assume)
 
 
 def risk_overview(spark: SparkSession, source_dir: str, assume: Assumptions = Assumptions()) -> DataFrame:
@@ -54,14 +53,10 @@ def top_revenue_at_risk(
 
 def revenue_at_risk_priced(spark: SparkSession, source_dir: str, home_currency: str = HOME_CURRENCY) -> DataFrame:
     """Revenue at risk valued at each SKU's real selling price instead of a flat one."""
-    build = _prepared(spark, source_dir)
+    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES, "clean_sales", "precise_fx_rates")
     lines = priced_lines(build.clean_sales, build.precise_fx_rates, home_currency)
     return exposure.at_selling_prices(_actions(build, Assumptions()), lines)
 
 
-def _prepared(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> Build:
-    return Build(spark, source_dir, output_dir).hold("dim_product", "warehouse_sales", "closing_counts")
-
-
 def _actions(build: Build, assume: Assumptions) -> DataFrame:
     return exposure.action_list(build.replenishment_risk, build.sales_forecast, build.dim_product, assume)

@@ -106,9 +106,10 @@ def clean_policy(raw: DataFrame) -> DataFrame:
     return repair_history(entries, POLICY_KEY)
 
 
-def clean_suppliers(raw: DataFrame) -> DataFrame:
-    """Every supplier row, repeats included. A missing name passes."""
-    return quarantine(type_columns(raw, SUPPLIER_FIELDS), SUPPLIER_RULES)
+def clean_suppliers(raw: DataFrame, require_name: bool = False) -> DataFrame:
+    """Every supplier row, repeats included. A missing name passes unless it is required."""
+    name_rule = {"MISSING_SUPPLIER_NAME": blank("supplier_name")} if require_name else {}
+    return quarantine(type_columns(raw, SUPPLIER_FIELDS), {**SUPPLIER_RULES, **name_rule})
 
 
 def clean_warehouses(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.functions.fields import IDENTIFIER, INTEGER, MONEY, MONTH_FIRST_TIME, NOTE, TEXT, TIME
+from stockwarden.functions.fields import IDENTIFIER, INTEGER, MONEY, MONTH_FIRST_TIME, NOTE, TEXT, TIME, FieldType
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine
 from stockwarden.operators.typed import type_columns
@@ -63,9 +63,10 @@ FULFILLMENT_RULES = {
 }
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, money: FieldType = MONEY) -> DataFrame:
     """The latest state of each order line. A line not yet assigned to a warehouse (null) is valid."""
-    return quarantine(keep_latest(type_columns(raw, SALES_FIELDS), SALES_KEY), SALES_RULES)
+    fields = {**SALES_FIELDS, "unit_price_foreign": money, "discount_amount_foreign": money}
+    return quarantine(keep_latest(type_columns(raw, fields), SALES_KEY), SALES_RULES)
 
 
 def sales_updates(raw: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.functions.fields import IDENTIFIER, INTEGER, MONEY, TEXT, TIME
+from stockwarden.functions.fields import IDENTIFIER, INTEGER, MONEY, TEXT, TIME, FieldType
 from stockwarden.operators.joins import lookup_join
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine
@@ -78,9 +78,9 @@ RECEIPT_RULES = {
 }
 
 
-def clean_purchase_orders(raw: DataFrame) -> DataFrame:
+def clean_purchase_orders(raw: DataFrame, money: FieldType = MONEY) -> DataFrame:
     """The latest state of each purchase order line."""
-    lines = keep_latest(type_columns(raw, PURCHASE_ORDER_FIELDS), PURCHASE_ORDER_KEY)
+    lines = keep_latest(type_columns(raw, {**PURCHASE_ORDER_FIELDS, "unit_cost_foreign": money}), PURCHASE_ORDER_KEY)
     return quarantine(lines, PURCHASE_ORDER_RULES)
 
 

@@ -1,11 +1,13 @@
 """Stock movements and the stock counts that warehouses report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.fields import BATCH, DOCUMENT_NUMBER, IDENTIFIER, INTEGER, LOCAL_TIME, TEXT, TIME
+from stockwarden.functions.measures import overall
+from stockwarden.operators.frames import materialize
 from stockwarden.operators.latest import keep_latest
-from stockwarden.operators.quarantine import absent, blank, quarantine
+from stockwarden.operators.quarantine import absent, blank, quarantine, valid_rows
 from stockwarden.operators.typed import type_columns
 from stockwarden.staging.audit import AUDIT_TIME_RULES, audit_fields
 
@@ -77,6 +79,26 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
     return quarantine(latest_count_per_day(type_columns(raw, SNAPSHOT_FIELDS)), SNAPSHOT_RULES)
 
 
+def counted_day() -> Column:
+    """The day that a raw count belongs to."""
+    return F.to_date(SNAPSHOT_FIELDS["snapshot_date"].read("snapshot_date_raw"))
+
+
+def counted_days(raw: DataFrame) -> DataFrame:
+    """Each ``snapshot_day`` that raw counts belong to, null included. Only distinct texts are parsed."""
+    return raw.select("snapshot_date_raw").distinct().select(counted_day().alias("snapshot_day")).distinct()
+
+
+def newest_snapshots(raw: DataFrame) -> DataFrame:
+    """Enough of ``clean_snapshots`` to hold the newest valid counts, without cleaning the whole history.
+
+    Days are cleaned independently, so the last day will do unless all of its counts are invalid.
+    """
+    last_day = overall(counted_days(raw), F.max("snapshot_day"))
+    counts = materialize(clean_snapshots(raw.where(counted_day() == last_day)), "last_counts")
+    return clean_snapshots(raw) if valid_rows(counts).isEmpty() else counts
+
+
 def snapshot_updates(raw: DataFrame) -> DataFrame:
     """Every raw count typed and judged, recounts and repeats included."""
     return quarantine(type_columns(raw, SNAPSHOT_FIELDS), SNAPSHOT_RULES)

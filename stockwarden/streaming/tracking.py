@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import merge, upsert_latest
+from stockwarden.incremental.merge import upsert, upsert_latest
 from stockwarden.logistics.carriers import milestone_time
 from stockwarden.operators.frames import cached
-from stockwarden.operators.joins import with_keys, without_keys
+from stockwarden.operators.joins import with_keys
 from stockwarden.staging.transport import MILESTONE_KEY, MILESTONE_RECENCY, clean_telemetry
 from stockwarden.streaming.live import LiveTable
 
@@ -20,14 +20,11 @@ def stream_tracking_status(raw: DataFrame, output_dir: str, interval: str | None
     live = LiveTable(raw.sparkSession, output_dir, "tracking_status", interval)
     milestones = live.state_table("milestones")
 
-    def renew(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return without_keys(stored, new.select("tracking_id")).unionByName(new.where("milestones > 0"))
-
     def apply(batch: DataFrame, label: str) -> None:
         with cached(clean_telemetry(batch).where("tracking_id != ''")) as reports:
             upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY)
-            statuses = _statuses(with_keys(milestones.read(), reports.select("tracking_id").distinct()))
-            merge(live.table, statuses, ["tracking_id"], label, renew)
+            statuses = _statuses(with_keys(milestones.read(), reports.select("tracking_id")))
+            upsert(live.table, statuses, ["tracking_id"], label, keep="milestones > 0")
 
     return live.feed(raw, apply)
 
