@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions import numbers, text, timestamps
 
-_CODE = "[A-Z0-9_-]+"
-_WHOLE_NUMBER = r"-?\d{1,18}"
-_PLAIN_DECIMAL = r"\d{1,18}(?:\.\d{1,9})?"
+_USUAL_CODE = "[A-Z0-9_-]++"
+_USUAL_INTEGER = r"-?\d++"
+_USUAL_DECIMAL = r"\d++\.?\d*+"
+_USUAL_TIME = r"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """How raw text becomes a value: ``prepare`` tidies it, and ``convert`` reads the tidy text.
+    """How raw text becomes a value of ``sql_type``: ``prepare`` tidies it, and ``convert`` reads the tidy text.
 
-    Nearly all values are written in the ``usual`` way, for which a cast to ``sql_type`` gives the
-    same result. They cost one pattern match, and only the others take the two steps.
+    Nearly all values match the ``usual`` pattern, for which a plain cast gives the same result.
+    They cost one match, and only the others take the two steps.
     """
 
+    sql_type: str
     convert: Callable[[str], str]
     prepare: Callable[[str], str] = text.normalised
     usual: str | None = None
-    sql_type: str = "string"
 
     def sql(self, column: str) -> str:
         """The SQL expression for the typed value of a raw column; null where the text is unreadable."""
-        general = text.let("tidy", self.prepare(column), self.convert("tidy"))
         if self.sql_type == "string":
             general = self.convert(self.prepare(column))
+        else:
+            # A parser tries its text against many shapes, and should not tidy it again for each.
+            general = text.let("tidy", self.prepare(column), self.convert("tidy"))
         if self.usual is None:
             return general
         return f"IF({text.matches(column, self.usual)}, try_cast({column} AS {self.sql_type}), {general})"
@@ -40,19 +43,20 @@ class FieldType:
         return F.expr(self.sql(f"`{column}`"))
 
 
-TEXT = FieldType(text.unchanged, usual=_CODE)
-IDENTIFIER = FieldType(text.null_if_placeholder, usual=_CODE)
-NOTE = FieldType(text.null_if_empty)
-DOCUMENT_NUMBER = FieldType(text.null_if_empty_or_placeholder, text.stripped, _CODE)
-VERBATIM = FieldType(text.unchanged, text.unchanged)
-BATCH = FieldType(text.batch_prefix, text.unchanged)
-BOOLEAN = FieldType(text.boolean, sql_type="boolean")
+TEXT = FieldType("string", text.unchanged, usual=_USUAL_CODE)
+IDENTIFIER = FieldType("string", text.null_if_placeholder, usual=_USUAL_CODE)
+NOTE = FieldType("string", text.null_if_empty, usual=_USUAL_CODE)
+DOCUMENT_NUMBER = FieldType("string", text.null_if_empty_or_placeholder, text.stripped, _USUAL_CODE)
+VERBATIM = FieldType("string", text.unchanged, text.unchanged)
+BATCH = FieldType("string", text.batch_prefix, text.unchanged)
+BOOLEAN = FieldType("boolean", text.boolean, usual="True|False")
 
-INTEGER = FieldType(numbers.integer, text.stripped, _WHOLE_NUMBER, "bigint")
-DECIMAL = FieldType(numbers.decimal, text.stripped, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
-MONEY = FieldType(numbers.decimal, numbers.plain_amount, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
-GROUPED_MONEY = FieldType(numbers.decimal, numbers.grouped_amount, _PLAIN_DECIMAL, numbers.DECIMAL_TYPE)
+INTEGER = FieldType("bigint", numbers.integer, text.stripped, _USUAL_INTEGER)
+DECIMAL = FieldType(numbers.DECIMAL_TYPE, numbers.decimal, text.stripped, _USUAL_DECIMAL)
+MONEY = FieldType(numbers.DECIMAL_TYPE, numbers.decimal, numbers.plain_amount, _USUAL_DECIMAL)
+GROUPED_MONEY = FieldType(numbers.DECIMAL_TYPE, numbers.decimal, numbers.grouped_amount, _USUAL_DECIMAL)
 
-TIME = FieldType(timestamps.day_first, usual=timestamps.ISO_LOCAL, sql_type="timestamp")
-MONTH_FIRST_TIME = FieldType(timestamps.month_first, usual=timestamps.ISO_LOCAL, sql_type="timestamp")
-LOCAL_TIME = FieldType(timestamps.local_time, usual=timestamps.ISO_LOCAL, sql_type="timestamp_ntz")
+TIME = FieldType("timestamp", timestamps.day_first, usual=_USUAL_TIME)
+MONTH_FIRST_TIME = FieldType("timestamp", timestamps.month_first, usual=_USUAL_TIME)
+LOCAL_TIME = FieldType("timestamp_ntz", timestamps.local_time, usual=_USUAL_TIME)
+UNIX_TIME = FieldType("timestamp", timestamps.unix_seconds, text.stripped)

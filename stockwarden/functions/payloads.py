@@ -1,5 +1,7 @@
 """SQL expressions that read loosely shaped JSON. Whatever does not fit gives null, never an error."""
 
+from stockwarden.functions.text import let
+
 
 def document(text: str) -> str:
     """The text as a variant, or null unless it is exactly one well-formed JSON value.
@@ -7,12 +9,8 @@ def document(text: str) -> str:
     Spark's parser stops after the first value and ignores what follows. Parsed as the first
     element of an array, the value has to be followed by the end mark.
     """
-    return f"""try_element_at(
-        transform(
-            array(try_parse_json(concat('[', {text}, ',"end"]'))),
-            pair -> CASE WHEN try_variant_get(pair, '$[1]', 'string') = 'end'
-                THEN try_variant_get(pair, '$[0]') END),
-        1)"""
+    pair = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
+    return let("pair", pair, "IF(try_variant_get(pair, '$[1]', 'string') = 'end', try_variant_get(pair, '$[0]'), NULL)")
 
 
 def elements(value: str, field: str) -> str:

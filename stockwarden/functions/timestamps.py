@@ -21,8 +21,8 @@ _SPREADSHEET_UNIX_EPOCH = 25_569
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d?-\d\d?"
 _ISO_CLOCK = r"[ T]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?"
-ISO_LOCAL = rf"{_ISO_DATE}(?:{_ISO_CLOCK})?"
-_ISO = rf"{_ISO_DATE}(?:{_ISO_CLOCK}(?:Z|[+-]\d\d:\d\d)?)?"
+_ISO_LOCAL = rf"{_ISO_DATE}(?:{_ISO_CLOCK})?"
+_ISO_ANY_ZONE = rf"{_ISO_DATE}(?:{_ISO_CLOCK}(?:Z|[+-]\d\d:\d\d)?)?"
 _YEAR_LAST = rf"(\d\d?)([-/])(\d\d?)\2({_YEAR})"
 _TWELVE_HOUR = rf"\d\d?/\d\d?/{_YEAR} (?:0?[1-9]|1[0-2]):\d\d?:\d\d? [AP]M"
 _TEN_DIGITS = r"\d{10}"
@@ -34,16 +34,18 @@ def day_first(text: str) -> str:
     ``05-06-2024`` is 5 June. A date is read month first only if it cannot be read day first and
     is written in full, as ``07/14/2024`` is.
     """
-    return f"""CASE {_iso_branch(text)}
-        WHEN {matches(text, _YEAR_LAST)} THEN coalesce(
-            {_day_month_year(text)}, CASE WHEN length({text}) = 10 THEN {_month_day_year(text)} END)
+    return f"""CASE
+        WHEN {matches(text, _ISO_ANY_ZONE)} THEN {_iso_instant(text)}
+        WHEN {matches(text, _YEAR_LAST)}
+            THEN coalesce({_day_month_year(text)}, IF(length({text}) = 10, {_month_day_year(text)}, NULL))
         WHEN {matches(text, _TEN_DIGITS)} THEN timestamp_seconds(try_cast({text} AS bigint))
         ELSE {_spreadsheet_day(text)} END"""
 
 
 def month_first(text: str) -> str:
     """Like ``day_first`` for US-style feeds: ``05-06-2024`` is 6 May, and AM/PM clocks are read."""
-    return f"""CASE {_iso_branch(text)}
+    return f"""CASE
+        WHEN {matches(text, _ISO_ANY_ZONE)} THEN {_iso_instant(text)}
         WHEN {matches(text, _YEAR_LAST)} THEN coalesce({_month_day_year(text)}, {_day_month_year(text)})
         WHEN {matches(text, _TWELVE_HOUR)} THEN try_to_timestamp({text}, 'M/d/yyyy h:m:s a')
         ELSE coalesce({unix_seconds(text, _RECENT_SECONDS)}, {_spreadsheet_day(text)}) END"""
@@ -51,17 +53,22 @@ def month_first(text: str) -> str:
 
 def local_time(text: str) -> str:
     """A ``timestamp_ntz`` from ISO text without a zone."""
-    return f"CASE WHEN {matches(text, ISO_LOCAL)} THEN try_cast({text} AS timestamp_ntz) END"
+    return f"CASE WHEN {matches(text, _ISO_LOCAL)} THEN try_cast({text} AS timestamp_ntz) END"
 
 
 def unix_seconds(text: str, bounds: tuple[int, int] = _CALENDAR_SECONDS) -> str:
     """An instant from whole Unix seconds within ``bounds``, which rules out milliseconds."""
-    instant = f"IF(seconds >= {bounds[0]}L AND seconds <= {bounds[1]}L, timestamp_seconds(seconds), NULL)"
-    return let("seconds", integer(text), instant)
+    return f"timestamp_seconds({_within(integer(text), bounds)})"
 
 
-def _iso_branch(text: str) -> str:
-    return f"WHEN {matches(text, _ISO)} THEN try_cast({text} AS timestamp)"
+def _within(value: str, bounds: tuple[int, int], measure: str = "") -> str:
+    """The value if it, or the SQL function ``measure`` of it, lies within the bounds; otherwise null."""
+    low, high = bounds
+    return let("found", value, f"IF({measure}(found) >= {low} AND {measure}(found) <= {high}, found, NULL)")
+
+
+def _iso_instant(text: str) -> str:
+    return _within(f"try_cast({text} AS timestamp)", _CALENDAR_SECONDS, "unix_seconds")
 
 
 def _day_month_year(text: str) -> str:
@@ -73,7 +80,5 @@ def _month_day_year(text: str) -> str:
 
 
 def _spreadsheet_day(text: str) -> str:
-    first, last = _SPREADSHEET_DAYS
-    instant = f"timestamp_seconds(round((serial - {_SPREADSHEET_UNIX_EPOCH}) * {SECONDS_PER_DAY}))"
-    in_range = f"CASE WHEN serial >= {first} AND serial <= {last} THEN {instant} END"
-    return let("serial", decimal(text, "decimal(30,24)"), in_range)
+    day = _within(decimal(text, "decimal(30,24)"), _SPREADSHEET_DAYS)
+    return f"timestamp_seconds(round(({day} - {_SPREADSHEET_UNIX_EPOCH}) * {SECONDS_PER_DAY}))"

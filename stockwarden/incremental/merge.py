@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.operators.frames import cached, input_bytes
+from stockwarden.operators.joins import with_keys
 from stockwarden.operators.latest import RECENCY, keep_latest
 from stockwarden.sources.tables import StoredTable
 
@@ -36,6 +37,14 @@ def merge(
         table.replace(merged.repartitionByRange(*key), label, files)
 
 
+def stored_rows(table: StoredTable, keys: DataFrame) -> DataFrame:
+    """The stored rows with any of the keys. Of a large table, only the files that hold them are read in full."""
+    rows = table.read()
+    if input_bytes(rows) > SMALL_TABLE_BYTES:
+        rows = table.read(table.files_holding(keys))
+    return with_keys(rows, keys)
+
+
 def upsert_latest(
     table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, recency: Sequence[str] = RECENCY
 ) -> None:

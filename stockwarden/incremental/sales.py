@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import merge, upsert_latest
+from stockwarden.incremental.merge import merge, stored_rows, upsert_latest
 from stockwarden.mart.facts import product_fact
 from stockwarden.operators.frames import cached
 from stockwarden.operators.joins import with_keys, without_keys
@@ -37,7 +37,7 @@ def restate_sales(
     changed = _differences(old_products, new_products, ["sku_id", "effective_from", "effective_to"])
     with cached(product_fact(with_keys(sales, changed.select("sku_id")), new_products, "sales")) as rematched:
         if correction not in log.labels():
-            stored = with_keys(fact.read(), rematched.select(*SALES_KEY))
+            stored = stored_rows(fact, rematched.select(*SALES_KEY))
             changes = _differences(stored, rematched, [*SALES_KEY, "product_sk", "fulfilled_qty"])
             log.append(changes.withColumn("correction", F.lit(correction)), correction)
         changes = log.read().where(F.col("correction") == correction)

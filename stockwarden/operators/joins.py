@@ -1,39 +1,35 @@
 """Joins that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import overall
-from stockwarden.operators.frames import input_bytes
+from stockwarden.operators.frames import input_bytes, union_all
 
 # Keys are weighed in this many hash buckets per shuffle partition. More buckets mean fewer
 # ordinary keys that share a bucket with a hot one and have their lookup rows copied with it.
 _BUCKETS_PER_PARTITION = 16
 
+_ALL_SALTS = "sequence(0L, _salts - 1)"
+
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    condition: str = "true",
-    spread_by: Sequence[str] | None = None,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Left join on equal, non-null ``key`` columns and an optional SQL ``condition``.
+    """Left join on equal, non-null ``key`` columns.
 
     A lookup whose inputs are under the session's broadcast threshold is left for Spark to
     broadcast, and hot keys do not matter. Beyond that size, rows of hot keys are salted by the
     ``spread_by`` columns (default: all) and their lookup rows copied to each salt. Both sides are
     then shuffled afresh, so adaptive execution can also split a pile of identical rows.
     """
-    columns = [*rows.columns, *(name for name in lookup.columns if name not in key)]
-    if input_bytes(lookup) > _broadcast_threshold(lookup):
-        rows, lookup = _salt_hot_keys(rows, lookup, key, spread_by or rows.columns)
-        key = [*key, "_salt"]
-    lookup = lookup.withColumnsRenamed({name: f"_lookup_{name}" for name in key})
-    equal_keys = " AND ".join(f"{name} = _lookup_{name}" for name in key)
-    return rows.join(lookup, F.expr(f"{equal_keys} AND ({condition})"), "left").selectExpr(*columns)
+    if _fits_broadcast(lookup):
+        return _left_join(rows, lookup, key)
+    salted = _salter(key, weigh=[rows])
+    row_salt = _salt_of(", ".join(spread_by or rows.columns))
+    return _left_join(salted(rows, row_salt), salted(lookup, f"explode({_ALL_SALTS})"), [*key, "_salt"])
 
 
 def join_in_force(
@@ -47,10 +43,21 @@ def join_in_force(
 
     A period includes its start and excludes its end. Without an end it is open; without a start
     it is never in force. The two period columns are dropped.
+
+    If the versions are too large to broadcast, keys with many events or many versions are salted
+    by the minute. A version goes only to the salts of the minutes that it covers, so an event is
+    not compared with the whole of a long history.
     """
     start, end = period
     in_force = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})"
-    return lookup_join(events, versions, key, in_force, spread_by=[at]).drop(start, end)
+    if not _fits_broadcast(versions):
+        minute, first, last = (f"unix_seconds({instant}) DIV 60" for instant in (at, start, end))
+        covered = f"array_distinct(transform(sequence({first}, greatest({first}, {last})), m -> {_salt_of('m')}))"
+        salted = _salter(key, weigh=[events, versions])
+        events = salted(events, _salt_of(minute))
+        versions = salted(versions, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
+        key = [*key, "_salt"]
+    return _left_join(events, versions, key, in_force).drop(start, end)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -68,29 +75,40 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), how)
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str = "true") -> DataFrame:
+    renamed = {name: f"_lookup_{name}" for name in key}
+    equal_keys = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND {condition}"), "left")
+    return joined.drop("_salt", *renamed.values())
+
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides, with as many salts for a key as its rows would fill partitions.
 
-    The counts are exact and the salt is a hash, so a recomputed task salts its rows the same way.
+def _salt_of(value: str) -> str:
+    return f"pmod(xxhash64({value}), _salts)"
+
+
+def _salter(key: Sequence[str], weigh: Sequence[DataFrame]) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds ``_salt`` to a join side, from an SQL expression that may read ``_salts``.
+
+    A key has as many ``_salts`` as its rows would fill shuffle partitions in any of the weighed
+    tables. The counts are exact and salts are hashes, so a recomputed task salts its rows alike.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(weigh[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * partitions))
-    loads = rows.groupBy(bucket.alias("_bucket")).count()
-    salts = F.ceil(F.col("count") / overall(loads, F.sum("count")) * partitions)
-    # Fewer buckets than there are partitions can each exceed a partition's share.
-    hot = F.broadcast(loads.select("_bucket", salts.alias("_salts")).where("_salts > 1"))
+
+    def overfull(rows: DataFrame) -> DataFrame:
+        loads = rows.groupBy(bucket.alias("_bucket")).count()
+        salts = F.ceil(F.col("count") / overall(loads, F.sum("count")) * partitions)
+        return loads.select("_bucket", salts.alias("_salts")).where("_salts > 1")
+
+    # In each table, fewer buckets than there are partitions can exceed one partition's share.
+    hot = F.broadcast(union_all(map(overfull, weigh)).groupBy("_bucket").agg(F.max("_salts").alias("_salts")))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        weighed = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+        weighed = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna(1, "_salts")
         return weighed.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    return (
-        salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))"),
-        salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
-    )
+    return salted

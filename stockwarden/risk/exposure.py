@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.forecasting.demand import HORIZON_DAYS
+from stockwarden.operators.joins import lookup_join
 
 _MEASURES = ("forecast_30d_qty", "recommended_reorder_qty", "revenue_at_risk")
 
@@ -90,7 +91,7 @@ def at_selling_prices(actions: DataFrame, priced_lines: DataFrame, assume: Assum
         .agg(F.expr("sum(unit_price_home * fulfilled_qty) / sum(fulfilled_qty) AS mean_price_home"))
     )
     at_risk = actions.where("product_sk IS NOT NULL AND risk_status != 'HEALTHY'")
-    return at_risk.join(prices, "sku_id", "left").selectExpr(
+    return lookup_join(at_risk, prices, ["sku_id"], spread_by=["product_sk"]).selectExpr(
         "product_sk",
         "sku_id",
         "risk_status",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.operators.frames import union_all
 from stockwarden.plans.concurrency import run_together
+from stockwarden.session import settings
 from stockwarden.sources.feeds import FEEDS, feed_schema
 from stockwarden.sources.tables import StoredTable
 
@@ -47,7 +48,9 @@ def load_extracts(spark: SparkSession, extract_dir: str, output_dir: str, feeds:
         table.replace(read_extract(spark, f"{extract_dir}/{feed}", feed))
         return table.read()
 
-    return column_profile(run_together(spark, load, feeds))
+    # Spark compares headers with the schema regardless of case unless the session is case-sensitive.
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return column_profile(run_together(spark, load, feeds))
 
 
 def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,8 +9,8 @@ class Folder:
     """A folder on the local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.path = path
+        self._path_type = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -42,4 +42,4 @@ class Folder:
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._path_type(self._path, name)):
-            raise FileExistsError(f"Could not create {name} in {self._path}")
+            raise FileExistsError(f"Could not create {name} in {self.path}")

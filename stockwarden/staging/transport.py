@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.functions import payloads, text, timestamps
-from stockwarden.functions.fields import IDENTIFIER, TIME, VERBATIM
+from stockwarden.functions import payloads
+from stockwarden.functions.fields import IDENTIFIER, TEXT, TIME, UNIX_TIME, VERBATIM
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine
 from stockwarden.operators.typed import type_columns
@@ -78,11 +78,11 @@ def clean_telemetry(raw: DataFrame) -> DataFrame:
     reports = events.selectExpr(
         "tracking_id",
         "shipment_id",
-        f"{text.normalised('status')} AS delivery_status",
+        f"{TEXT.sql('status')} AS delivery_status",
         f"{payloads.scalar_text('event', 'event')} AS event_name",
         f"{payloads.scalar_text('event', 'location')} AS location",
         f"{payloads.scalar_text('event', 'exception_code')} AS exception_code",
-        f"{timestamps.unix_seconds('trim(epoch_time)')} AS event_timestamp",
+        f"{UNIX_TIME.sql('epoch_time')} AS event_timestamp",
         *AUDIT_COLUMNS,
     )
     return quarantine(keep_latest(reports, MILESTONE_KEY, MILESTONE_RECENCY), MILESTONE_RULES)

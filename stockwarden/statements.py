@@ -19,6 +19,11 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names that ``statement`` knows."""
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """One self-contained statement for the named result, over the raw tables."""
     return expand(_texts()[name])

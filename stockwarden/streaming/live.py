@@ -1,7 +1,6 @@
 """What the streaming jobs share: starting queries, quarantining, and counting a repeated row once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockwarden.operators.quarantine import quarantined_rows
+from stockwarden.session import settings
 from stockwarden.sources.tables import StoredTable
 
 # Defaults for state that only grows: on disk, and checkpointed by its changes.
@@ -62,7 +62,8 @@ class LiveTable:
 
     def _start(self, writer: DataStreamWriter, name: str) -> Self:
         checkpoint = f"{self.table.path}/checkpoints/{name}"
-        with _state_on_disk(self.table.spark):
+        spark = self.table.spark
+        with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
             self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
         return self
 
@@ -76,16 +77,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return seen.where("is_new").drop("is_new")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has left open, just while a query copies the session."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import upsert, upsert_latest
+from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
 from stockwarden.operators.frames import cached, union_all
-from stockwarden.operators.joins import lookup_join, with_keys
+from stockwarden.operators.joins import lookup_join
 from stockwarden.operators.quarantine import quarantine
 from stockwarden.plans.concurrency import run_together
 from stockwarden.staging.procurement import (
@@ -36,10 +36,11 @@ def stream_receipt_matching(
         ):
             sides = {"receipts": (receipts, scans, RECEIPT_KEY), "orders": (orders, lines, PURCHASE_ORDER_KEY)}
             run_together(batch.sparkSession, lambda side: upsert_latest(*sides[side], label), list(sides))
-            rescanned = with_keys(receipts.read(), scans.select(*RECEIPT_KEY))
-            reordered = with_keys(receipts.read(), lines.select("po_id").dropna())
+            rescanned = stored_rows(receipts, scans.select(*RECEIPT_KEY))
+            reordered = stored_rows(receipts, lines.select("po_id").dropna())
             with cached(rescanned.union(reordered).distinct()) as affected:
-                upsert(live.table, _verdicts(affected, orders.read()), RECEIPT_KEY, label)
+                verdicts = _verdicts(affected, stored_rows(orders, affected.select("po_id")))
+                upsert(live.table, verdicts, RECEIPT_KEY, label)
 
     both = [raw_receipts.withColumn("is_receipt", F.lit(True)), raw_orders.withColumn("is_receipt", F.lit(False))]
     return live.feed(union_all(both), apply)
@@ -47,10 +48,8 @@ def stream_receipt_matching(
 
 def _verdicts(receipts: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Judge each receipt once, against the earliest of the lines with its order and SKU."""
-    items = (
-        with_keys(order_lines, receipts.select("po_id"))
-        .groupBy("po_id", "sku_id")
-        .agg(F.count("*").alias("order_lines"), F.min("po_date").alias("po_date"))
+    items = order_lines.groupBy("po_id", "sku_id").agg(
+        F.count("*").alias("order_lines"), F.min("po_date").alias("po_date")
     )
     judged = quarantine(lookup_join(receipts, items, ["po_id", "sku_id"], spread_by=["receipt_id"]), RECEIPT_RULES)
     return judged.fillna(0, "order_lines").select(

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import add_totals, upsert_latest
+from stockwarden.incremental.merge import add_totals, stored_rows, upsert_latest
 from stockwarden.mart.facts import with_product_version
 from stockwarden.operators.frames import cached
-from stockwarden.operators.joins import with_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.staging.orders import SALES_KEY, clean_sales
@@ -25,7 +24,7 @@ def stream_daily_sales(raw: DataFrame, products: DataFrame, output_dir: str, int
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(clean_sales(batch)) as updates:
-            before = with_keys(lines.read(), updates.select(*SALES_KEY)) if lines.exists() else updates.limit(0)
+            before = stored_rows(lines, updates.select(*SALES_KEY)) if lines.exists() else updates.limit(0)
             after = keep_latest(before.unionByName(updates), SALES_KEY)
             signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
             changes = (

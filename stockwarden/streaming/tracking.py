@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import upsert, upsert_latest
+from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
 from stockwarden.logistics.carriers import milestone_time
 from stockwarden.operators.frames import cached
-from stockwarden.operators.joins import with_keys
 from stockwarden.staging.transport import MILESTONE_KEY, MILESTONE_RECENCY, clean_telemetry
 from stockwarden.streaming.live import LiveTable
 
@@ -23,7 +22,7 @@ def stream_tracking_status(raw: DataFrame, output_dir: str, interval: str | None
     def apply(batch: DataFrame, label: str) -> None:
         with cached(clean_telemetry(batch).where("tracking_id != ''")) as reports:
             upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY)
-            statuses = _statuses(with_keys(milestones.read(), reports.select("tracking_id")))
+            statuses = _statuses(stored_rows(milestones, reports.select("tracking_id")))
             upsert(live.table, statuses, ["tracking_id"], label, keep="milestones > 0")
 
     return live.feed(raw, apply)

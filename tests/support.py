@@ -1,12 +1,18 @@
-"""Helpers to build raw feeds and to compare results."""
+"""Helpers to compare results, look at plans and interrupt jobs."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from stockwarden.sources.files import Folder
+
 
 def run_sql(source_dir, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
@@ -19,7 +25,9 @@ def run_sql(source_dir, sql: str) -> pa.Table:
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with instants as naive UTC times."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 
@@ -46,3 +54,26 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action on the same DataFrame, the one that was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Interrupted(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def interrupted_before_commit(table: str) -> Iterator[None]:
+    """Expect the block to die after it has written the data of the named table, but before its commit."""
+    commit = Folder.create_text
+
+    def fail_on_table(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}/commits"):
+            raise Interrupted(f"interrupted at {table}")
+        commit(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", fail_on_table), pytest.raises(Exception, match="interrupted at"):
+        yield
