@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.operators.frames import cached, input_bytes
@@ -15,26 +15,28 @@ SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
 
 def merge(
-    table: StoredTable,
-    changes: DataFrame,
-    key: Sequence[str],
-    label: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the files that the changes touch by ``combine(their rows, changes)``, once per ``label``.
+    """Rewrite the files that the changes touch, once per ``label``.
 
-    Files are written in ranges of the key, so changes to recent documents or days leave older files alone.
+    ``combine`` gets their rows together with the changes, told apart by ``_is_new``, and settles
+    each key. The changes should already be reduced per key. Rows are shuffled once, into ranges of
+    the key, so that later changes to recent documents or days leave older files alone.
     """
     if label in table.labels():
         return
+
+    def with_changes(stored: DataFrame) -> DataFrame:
+        return stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
+
     stored = table.read() if table.exists() else changes.limit(0)
     if max(input_bytes(stored), input_bytes(changes)) <= SMALL_TABLE_BYTES:
-        table.replace(combine(stored, changes), label)
+        table.replace(combine(with_changes(stored)).selectExpr(*changes.columns), label)
         return
     with cached(changes):
         files = table.files_holding(changes.select(*key))
-        merged = combine(table.read(files) if files else stored.limit(0), changes)
-        table.replace(merged.repartitionByRange(*key), label, files)
+        ranges = with_changes(table.read(files) if files else stored.limit(0)).repartitionByRange(*key)
+        table.replace(combine(ranges).selectExpr(*changes.columns), label, files)
 
 
 def stored_rows(table: StoredTable, keys: DataFrame) -> DataFrame:
@@ -49,15 +51,15 @@ def upsert_latest(
     table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, recency: Sequence[str] = RECENCY
 ) -> None:
     """Insert new keys, and update a stored row only with one that beats it under ``keep_latest``."""
-    merge(table, changes, key, label, lambda stored, new: keep_latest(stored.unionByName(new), key, recency))
+    merge(table, changes, key, label, lambda both: keep_latest(both.drop("_is_new"), key, recency))
 
 
 def upsert(table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, keep: str = "true") -> None:
-    """Insert or overwrite one row per key. A change that fails the SQL condition ``keep`` deletes its key."""
+    """Put the changes in place of the stored rows with their keys. One that fails the SQL ``keep`` only deletes."""
 
-    def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-        return keep_latest(both, key, ["_is_new"]).drop("_is_new").where(keep)
+    def prefer_new(both: DataFrame) -> DataFrame:
+        marked = both.withColumn("_is_changed", F.max("_is_new").over(Window.partitionBy(*key)))
+        return marked.where("_is_new = _is_changed").where(keep)
 
     merge(table, changes, key, label, prefer_new)
 
@@ -75,11 +77,7 @@ def add_totals(
     Rows that no longer meet the SQL condition ``keep`` are dropped.
     """
     aggregates = [(F.max if name in latest else F.sum)(name).alias(name) for name in changes.columns if name not in key]
-
-    def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*key).agg(*aggregates).where(keep).select(*new.columns)
-
-    merge(table, changes, key, label, fold)
+    merge(table, changes, key, label, lambda both: both.groupBy(*key).agg(*aggregates).where(keep))
 
 
 def compact(table: StoredTable, key: Sequence[str]) -> None:

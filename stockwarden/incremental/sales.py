@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import merge, stored_rows, upsert_latest
+from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
 from stockwarden.mart.facts import product_fact
 from stockwarden.operators.frames import cached
-from stockwarden.operators.joins import with_keys, without_keys
+from stockwarden.operators.joins import with_keys
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
-from stockwarden.staging.orders import SALES_KEY, sales_updates
+from stockwarden.staging.orders import SALES_KEY, clean_sales
 
 
 def upsert_sales(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
@@ -19,7 +19,7 @@ def upsert_sales(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     always equals that of cleaning all deliveries at once, whatever their order.
     """
     table = StoredTable(raw.sparkSession, output_dir, "clean_sales")
-    upsert_latest(table, sales_updates(check_feed(raw, "sales")), SALES_KEY, delivery)
+    upsert_latest(table, clean_sales(check_feed(raw, "sales")), SALES_KEY, delivery)
     return table.read()
 
 
@@ -41,14 +41,10 @@ def restate_sales(
             changes = _differences(stored, rematched, [*SALES_KEY, "product_sk", "fulfilled_qty"])
             log.append(changes.withColumn("correction", F.lit(correction)), correction)
         changes = log.read().where(F.col("correction") == correction)
-        merge(fact, with_keys(rematched, changes.select(*SALES_KEY)), SALES_KEY, correction, _replace_lines)
+        upsert(fact, with_keys(rematched, changes.select(*SALES_KEY)), SALES_KEY, correction)
     return changes.select(*SALES_KEY, "product_sk", "change_type", "fulfilled_qty")
 
 
-def _replace_lines(stored: DataFrame, rematched: DataFrame) -> DataFrame:
-    return without_keys(stored, rematched.select(*SALES_KEY)).unionByName(rematched)
-
-
 def _differences(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
     """The rows that are in only one of two tables, each of which holds a row once at most."""
     both = old.selectExpr(*columns, "-1 AS side").unionByName(new.selectExpr(*columns, "1 AS side"))

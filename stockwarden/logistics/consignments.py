@@ -14,9 +14,9 @@ def consignment_groups(shipments: DataFrame) -> DataFrame:
     An order is linked only to the least order on each of its trucks, so a truck with n orders gives
     n links and not n squared. That least order also stands for the truck when trucks are counted.
     """
-    loads = materialize(shipments.select("shipment_id", "po_id").distinct(), "loads")
+    loads = shipments.select("shipment_id", "po_id").distinct()
     leaders = loads.groupBy("shipment_id").agg(F.min("po_id").alias("leader"))
-    links = lookup_join(loads, leaders, ["shipment_id"]).select("po_id", "leader")
+    links = materialize(lookup_join(loads, leaders, ["shipment_id"]).select("po_id", "leader"), "links")
     roots = component_roots(links).withColumnRenamed("node", "po_id")
     orders = (
         links.groupBy("po_id")

@@ -1,5 +1,6 @@
 """Sizing, spreading, stacking and keeping DataFrames."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -13,6 +14,8 @@ _PARSING_TASK_BYTES = 256 * 1024
 # Spark does not split files into pieces below this size.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+_COSTLY_STEP = re.compile(r"\b(?:Aggregate|Deduplicate|Generate|Join|Window)\b")
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind a DataFrame, from their metadata; huge where it is unknown."""
@@ -20,6 +23,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables behind a DataFrame are within the session's broadcast threshold."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread_small_input(rows: DataFrame) -> DataFrame:
     """Share out an input too small for the scan to split. Larger inputs and streams pass untouched."""
     if rows.isStreaming:
@@ -42,6 +50,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read twice: as they are if they only scan files, otherwise materialized."""
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    return materialize(rows, "rows") if _COSTLY_STEP.search(plan) else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows until the outermost ``with`` block on them ends. Lost blocks are recomputed."""

@@ -1,16 +1,22 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins that stay even when one key holds a large share of the rows.
 
-from collections.abc import Callable, Sequence
+A lookup that is under the session's broadcast threshold is left for Spark to broadcast, and then
+hot keys do not matter. Beyond that size the keys are weighed first. Rows of hot keys are salted,
+and only the lookup rows of those keys are copied. A side that is still to be computed is written
+to the scratch folder before it is weighed, so that its work is done once.
+"""
 
+import math
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.measures import overall
-from stockwarden.operators.frames import input_bytes, union_all
+from stockwarden.operators.frames import fits_broadcast, input_bytes, rereadable
 
-# Keys are weighed in this many hash buckets per shuffle partition. More buckets mean fewer
-# ordinary keys that share a bucket with a hot one and have their lookup rows copied with it.
-_BUCKETS_PER_PARTITION = 16
+# Keys are weighed on about this much input per shuffle partition. The join itself takes every row.
+_SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
 _ALL_SALTS = "sequence(0L, _salts - 1)"
 
@@ -20,16 +26,16 @@ def lookup_join(
 ) -> DataFrame:
     """Left join on equal, non-null ``key`` columns.
 
-    A lookup whose inputs are under the session's broadcast threshold is left for Spark to
-    broadcast, and hot keys do not matter. Beyond that size, rows of hot keys are salted by the
-    ``spread_by`` columns (default: all) and their lookup rows copied to each salt. Both sides are
-    then shuffled afresh, so adaptive execution can also split a pile of identical rows.
+    Hot keys are salted by a hash of the ``spread_by`` columns (default: all). A pile of identical
+    rows gets one salt, but both sides are shuffled afresh, which lets adaptive execution split it.
     """
-    if _fits_broadcast(lookup):
+    lookup = _measured(lookup)
+    if fits_broadcast(lookup):
         return _left_join(rows, lookup, key)
-    salted = _salter(key, weigh=[rows])
-    row_salt = _salt_of(", ".join(spread_by or rows.columns))
-    return _left_join(salted(rows, row_salt), salted(lookup, f"explode({_ALL_SALTS})"), [*key, "_salt"])
+    rows = rereadable(rows)
+    hot = _hot_keys(key, rows)
+    rows = _salted(rows, key, hot, _salt_of(", ".join(spread_by or rows.columns)))
+    return _left_join(rows, _salted(lookup, key, hot, f"explode({_ALL_SALTS})"), [*key, "_salt"])
 
 
 def join_in_force(
@@ -44,35 +50,26 @@ def join_in_force(
     A period includes its start and excludes its end. Without an end it is open; without a start
     it is never in force. The two period columns are dropped.
 
-    If the versions are too large to broadcast, keys with many events or many versions are salted
-    by the minute. A version goes only to the salts of the minutes that it covers, so an event is
-    not compared with the whole of a long history.
+    Keys with many events or many versions are salted by the minute. A version goes only to the
+    salts of the minutes that it covers, so an event is not compared with the whole of a long history.
     """
     start, end = period
-    in_force = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})"
-    if not _fits_broadcast(versions):
+    versions = _measured(versions)
+    if not fits_broadcast(versions):
+        events = rereadable(events)
+        hot = _hot_keys(key, events, versions)
         minute, first, last = (f"unix_seconds({instant}) DIV 60" for instant in (at, start, end))
         covered = f"array_distinct(transform(sequence({first}, greatest({first}, {last})), m -> {_salt_of('m')}))"
-        salted = _salter(key, weigh=[events, versions])
-        events = salted(events, _salt_of(minute))
-        versions = salted(versions, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
+        events = _salted(events, key, hot, _salt_of(minute))
+        versions = _salted(versions, key, hot, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
         key = [*key, "_salt"]
-    return _left_join(events, versions, key, in_force).drop(start, end)
+    return _left_join(events, versions, key, f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})").drop(start, end)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``with_keys`` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
-    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), how)
+    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), "left_semi")
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str = "true") -> DataFrame:
@@ -82,33 +79,36 @@ def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition
     return joined.drop("_salt", *renamed.values())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _measured(lookup: DataFrame) -> DataFrame:
+    """A summary of large tables may itself be small, which shows once it is written."""
+    return lookup if fits_broadcast(lookup) else rereadable(lookup)
 
 
-def _salt_of(value: str) -> str:
-    return f"pmod(xxhash64({value}), _salts)"
+def _hot_keys(key: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """The ``_key_hash`` of each key that overfills a shuffle partition, with the ``_salts`` that it needs.
 
-
-def _salter(key: Sequence[str], weigh: Sequence[DataFrame]) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that adds ``_salt`` to a join side, from an SQL expression that may read ``_salts``.
-
-    A key has as many ``_salts`` as its rows would fill shuffle partitions in any of the weighed
-    tables. The counts are exact and salts are hashes, so a recomputed task salts its rows alike.
+    In each table, fewer keys than there are partitions can do that, which bounds what is collected.
     """
-    partitions = int(weigh[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * partitions))
-
-    def overfull(rows: DataFrame) -> DataFrame:
-        loads = rows.groupBy(bucket.alias("_bucket")).count()
-        salts = F.ceil(F.col("count") / overall(loads, F.sum("count")) * partitions)
-        return loads.select("_bucket", salts.alias("_salts")).where("_salts > 1")
+    spark = tables[0].sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts: dict[int, int] = {}
+    for rows in tables:
+        fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
+        loads = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+        heaviest = dict(loads.orderBy(F.desc("count"), "hash").take(partitions + 1))
+        total = heaviest.pop(None, 0)
+        for key_hash, count in heaviest.items():
+            if count * partitions > total:
+                salts[key_hash] = max(salts.get(key_hash, 0), math.ceil(count * partitions / total))
+    columns = {"_key_hash": pa.array(salts.keys(), pa.int64()), "_salts": pa.array(salts.values(), pa.int64())}
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+
+def _salted(side: DataFrame, key: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(hot, "_key_hash", "left").fillna(1, "_salts")
+    return weighed.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    # In each table, fewer buckets than there are partitions can exceed one partition's share.
-    hot = F.broadcast(union_all(map(overfull, weigh)).groupBy("_bucket").agg(F.max("_salts").alias("_salts")))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        weighed = side.withColumn("_bucket", bucket).join(hot, "_bucket", "left").fillna(1, "_salts")
-        return weighed.selectExpr(*side.columns, f"{salt} AS _salt")
-
-    return salted
+def _salt_of(value: str) -> str:
+    """A hash and not a random number, so that a recomputed task salts its rows alike."""
+    return f"pmod(xxhash64({value}), _salts)"

@@ -25,14 +25,23 @@ def stream_daily_sales(raw: DataFrame, products: DataFrame, output_dir: str, int
     def apply(batch: DataFrame, label: str) -> None:
         with cached(clean_sales(batch)) as updates:
             before = stored_rows(lines, updates.select(*SALES_KEY)) if lines.exists() else updates.limit(0)
-            after = keep_latest(before.unionByName(updates), SALES_KEY)
-            signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-            changes = (
-                with_product_version(valid_rows(signed), products, "order_timestamp")
-                .groupBy("product_sk", F.to_date("order_timestamp").alias("sale_date"))
-                .agg(F.sum("sign").alias("order_lines"), F.expr("sum(sign * fulfilled_qty) AS units"))
-            )
-            add_totals(live.table, changes, ["sale_date", "product_sk"], label, keep="order_lines > 0")
+            with cached(before):
+                changes = _changes(before, updates, products)
+                add_totals(live.table, changes, ["sale_date", "product_sk"], label, keep="order_lines > 0")
             upsert_latest(lines, updates, SALES_KEY, label)
 
     return live.feed(raw, apply)
+
+
+def _changes(before: DataFrame, updates: DataFrame, products: DataFrame) -> DataFrame:
+    """By how much the updates move each product's daily lines and units, given the lines' earlier winners."""
+
+    def signed(lines: DataFrame, sign: int) -> DataFrame:
+        return valid_rows(lines).selectExpr("sku_id", "order_timestamp", "fulfilled_qty", f"{sign} AS sign")
+
+    after = keep_latest(before.unionByName(updates), SALES_KEY)
+    return (
+        with_product_version(signed(before, -1).union(signed(after, 1)), products, "order_timestamp")
+        .groupBy("product_sk", F.to_date("order_timestamp").alias("sale_date"))
+        .agg(F.sum("sign").alias("order_lines"), F.expr("sum(sign * fulfilled_qty) AS units"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockwarden.operators.components import component_roots
 from stockwarden.operators.frames import cached, materialize
 from stockwarden.operators.history import governing_periods, repair_history, with_next_start
-from stockwarden.operators.joins import join_in_force, lookup_join, with_keys, without_keys
+from stockwarden.operators.joins import join_in_force, lookup_join, with_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine, valid_rows
 from stockwarden.session import settings
@@ -126,11 +126,10 @@ def test_identical_rows_are_split_by_adaptive_execution(spark, no_broadcast):
         assert largest_share(lookup_join(rows, lookup, ["key"], spread_by=["key"]).where("payload >= count")) < 0.5
 
 
-def test_key_filters_treat_nulls_as_equal(spark):
+def test_the_key_filter_treats_nulls_as_equal(spark):
     rows = spark.createDataFrame([("a", 1), ("a", None), (None, None), ("", 1)], "id string, line int")
     keys = spark.createDataFrame([("a", None), ("a", None), (None, None), (None, 1)], "id string, line int")
     assert tuples(with_keys(rows, keys)) == [(None, None), ("a", None)]
-    assert tuples(without_keys(rows, keys)) == [("", 1), ("a", 1)]
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
