@@ -16,7 +16,7 @@ from stockwarden.incremental.snapshots import refresh_snapshot_days
 from stockwarden.session import create_session
 from stockwarden.sources.extracts import load_extracts
 from stockwarden.sources.feeds import FEEDS, stream_feed
-from stockwarden.sources.tables import StoredTable
+from stockwarden.sources.tables import StoredTable, publish_views
 from stockwarden.streaming import health, receipts, sales, tracking, warehouse
 
 _JOB_PACKAGES = "plans staging mart forecasting risk quality inventory purchasing logistics sales".split()
@@ -83,6 +83,10 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return start(*streams, *stored, arguments.output_dir, arguments.interval).result()
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return publish_views(spark, arguments.output_dir, arguments.database)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockwarden", description="Supply-chain analytics on Spark.")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
@@ -114,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing_dir", help="holds one folder of arriving Parquet files per feed")
     stream.add_argument("output_dir")
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+
+    publish = commands.add_parser("publish", help="point catalog views at the stored tables of a folder")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("output_dir")
+    publish.add_argument("database")
     return parser
 
 

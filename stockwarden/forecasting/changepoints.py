@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_FLEXIBILITY = 0.05
 
-# Bends may lie in the first 80% of a series, which leaves data to judge the last slope by.
+# Bends may lie in the first 80% of a series, which leaves data to fit the last slope to.
 _BENDS = np.linspace(0, 0.8, 26)[1:]
 _HARMONICS = np.arange(1, 4)
 # Prior variances of level, slope and weekly terms, for units scaled to the product's peak.

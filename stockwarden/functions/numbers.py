@@ -5,7 +5,10 @@ from stockwarden.functions.text import matches
 DECIMAL_TYPE = "decimal(38,9)"
 
 _INTEGER = r"[+-]?\d+"
-_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_DECIMAL = rf"{_MANTISSA}(?:[eE]{_INTEGER})?"
+# Zero under any exponent, which the cast takes for an overflow, and exponents so low that it would stall on them.
+_VANISHING = rf"(?=[+-]?[0.]+[eE]){_DECIMAL}|{_MANTISSA}[eE]-0*[1-9]\d{{4,}}"
 
 
 def integer(text: str) -> str:
@@ -15,7 +18,8 @@ def integer(text: str) -> str:
 
 def decimal(text: str, sql_type: str = DECIMAL_TYPE) -> str:
     """An exact decimal with an optional exponent, rounded half away from zero to the type's scale."""
-    return f"CASE WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {sql_type}) END"
+    return f"""CASE WHEN {matches(text, _VANISHING)} THEN CAST(0 AS {sql_type})
+        WHEN {matches(text, _DECIMAL)} THEN try_cast({text} AS {sql_type}) END"""
 
 
 def _amount_characters(text: str) -> str:

@@ -47,3 +47,8 @@ def phantom_inventory_by_warehouse(spark: SparkSession, source_dir: str) -> Data
     """Phantom and missing stock per warehouse and product category."""
     build = Build(spark, source_dir).hold(*STOCK_SUMMARIES)
     return discrepancies.phantom_stock(build.recon_inventory, build.dim_product, build.dim_warehouse)
+
+
+def stock_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old the stock of each warehouse and SKU is under first in, first out, to find stock that does not move."""
+    return ledger.stock_ages(Build(spark, source_dir).hold("stock_ledger_daily").stock_ledger_daily)

@@ -5,11 +5,13 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockwarden.functions.measures import days_between, overall, total_if
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.staging.stock import INBOUND_TYPES, OUTBOUND_TYPES
 
 STOCK_KEY = ("warehouse_id", "sku_id")
 FAST_MOVER_SHARE = 0.002
+AGE_LIMITS = (30, 90)
 
 # Sketches are merged in this many groups first, so that no task has to merge one per input task.
 _SKETCH_GROUPS = 512
@@ -40,6 +42,25 @@ def daily_ledger(movements: DataFrame) -> DataFrame:
     return days.withColumn("closing_qty", F.expr("sum(units_in - units_out)").over(to_date))
 
 
+def stock_ages(ledger: DataFrame) -> DataFrame:
+    """How long each pair's remaining stock has lain in its warehouse, if the oldest units always leave first.
+
+    What remains is then the newest arrivals, as far back as the balance reaches. Ages count to the
+    last day of the whole ``daily_ledger``. Pairs without a positive balance are left out.
+    """
+    pair = Window.partitionBy(*STOCK_KEY)
+    balance = F.expr("sum(units_in - units_out)").over(pair)
+    arrived_later = F.sum("units_in").over(pair.orderBy(F.desc("posting_day"))) - F.col("units_in")
+    layers = ledger.withColumn("remaining", F.least("units_in", balance - arrived_later)).where("remaining > 0")
+    aged = layers.withColumn("age", days_between("posting_day", overall(ledger, F.max("posting_day"))))
+    return aged.groupBy(*STOCK_KEY).agg(
+        F.sum("remaining").alias("ledger_qty"),
+        *(total_if(F.col("age") > days, "remaining").alias(f"over_{days}_days_qty") for days in AGE_LIMITS),
+        F.expr("sum(double(remaining) * age) / sum(remaining) AS mean_age_days"),
+        F.min("posting_day").alias("oldest_day"),
+    )
+
+
 def transfer_problems(movements: DataFrame) -> DataFrame:
     """Transfers, per SKU, that lack a side or whose sides differ. A repeated movement counts once."""
     sides = (

@@ -2,7 +2,8 @@ SELECT
     product_sk,
     sku_id,
     effective_from AS valid_from,
-    CASE WHEN next_from IS NOT NULL THEN next_from WHEN effective_to >= effective_from THEN effective_to END AS valid_to,
+    CASE WHEN next_from IS NOT NULL THEN next_from WHEN effective_to >= effective_from THEN effective_to END
+        AS valid_to,
     CASE
         WHEN valid_to IS NOT DISTINCT FROM effective_to THEN 'NONE'
         WHEN effective_to IS NULL THEN 'CLOSED'

@@ -3,11 +3,13 @@
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.session import scratch_dir
+from stockwarden.sources.files import Folder
 
 # Compressed input that is worth a task of its own when every field has to be parsed.
 _PARSING_TASK_BYTES = 256 * 1024
@@ -16,6 +18,8 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 _COSTLY_STEP = re.compile(r"\b(?:Aggregate|Deduplicate|Generate|Join|Window)\b")
 
+_written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind a DataFrame, from their metadata; huge where it is unknown."""
@@ -47,9 +51,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared scratch folder and read them back, free of their lineage."""
     path = scratch_dir(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _written_in_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Afterwards remove what ``materialize`` wrote inside the block, so that a stream does not fill the disk."""
+    written: list[str] = []
+    token = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(token)
+        for path in written:
+            Folder(spark, path).remove()
+
+
 def rereadable(rows: DataFrame) -> DataFrame:
     """Rows that are cheap to read twice: as they are if they only scan files, otherwise materialized."""
     plan = rows._jdf.queryExecution().analyzed().toString()

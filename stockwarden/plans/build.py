@@ -176,15 +176,16 @@ class Build(TableSet):
 
     @table
     def warehouse_sales(self) -> DataFrame:
-        return demand.warehouse_sales(self.fact_sales)
+        return demand.warehouse_sales(self._narrow_fact("sales", "warehouse_id", "fulfilled_qty"))
 
     @table
     def receipt_totals(self) -> DataFrame:
-        return reconciliation.receipt_totals(self.fact_receipts)
+        return reconciliation.receipt_totals(self._narrow_fact("receipts", "warehouse_id", "received_qty"))
 
     @table
     def movement_totals(self) -> DataFrame:
-        return reconciliation.movement_totals(self.fact_movements, self.options.movement_types)
+        movements = self._narrow_fact("movements", "from_warehouse_id", "to_warehouse_id", "movement_type", "quantity")
+        return reconciliation.movement_totals(movements, self.options.movement_types)
 
     @table
     def closing_counts(self) -> DataFrame:
@@ -274,5 +275,12 @@ class Build(TableSet):
     def validate_quality_summary(self) -> DataFrame:
         return checks.quality_summary(self.named(list(CLEAN_TABLES)), self.recon_inventory, self.recon_lead_times)
 
+    def _narrow_fact(self, feed: str, *columns: str) -> DataFrame:
+        """A fact with at least these columns. If it is made just for a summary, it carries no others."""
+        if self.is_kept(f"fact_{feed}"):
+            return getattr(self, f"fact_{feed}")
+        clean = getattr(self, f"clean_{feed}").select("sku_id", facts.EVENT_TIMES[feed], "is_valid_record", *columns)
+        return facts.product_fact(clean, self.dim_product, feed)
+
     def _by_product_feed(self, layer: str) -> dict[str, DataFrame]:
         return {feed: getattr(self, f"{layer}_{feed}") for feed in facts.EVENT_TIMES}

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.plans.build import Build
-from stockwarden.purchasing import orders, reorder, suppliers
+from stockwarden.purchasing import orders, reorder, safety, suppliers, transfers
 
 
 def open_purchase_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,6 +31,20 @@ def reorder_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return reorder.plan_orders(build.reorder_inputs)
 
 
+def transfer_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which warehouse can send how much of a SKU to which other one, so that less has to be bought."""
+    build = Build(spark, source_dir).hold("latest_stock_position", "clean_purchase_orders")
+    return transfers.suggest_transfers(build.reorder_inputs)
+
+
+def safety_stock_review(spark: SparkSession, source_dir: str, service_level: float = 0.95) -> DataFrame:
+    """The agreed safety stock of each warehouse and SKU beside what its real demand and lead times call for."""
+    build = Build(spark, source_dir)
+    build.hold("clean_sales", "clean_purchase_orders", "clean_receipts", "latest_stock_position", "reorder_inputs")
+    lead_times = safety.supplier_lead_times(build.clean_purchase_orders, build.clean_receipts)
+    return safety.review_safety_stock(build.reorder_inputs, build.clean_sales, lead_times, service_level)
+
+
 def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Short, late and on-time order lines per supplier, apart from the delays that carriers caused."""
     build = Build(spark, source_dir).hold("dim_product", "clean_purchase_orders")

@@ -11,6 +11,12 @@ from stockwarden.staging.master import POLICY_KEY
 _ORDER_ITEM = ("po_id", "sku_id", "warehouse_id")
 
 
+def order_headers(purchase_orders: DataFrame) -> DataFrame:
+    """One row per order, with the supplier and dates of its first valid line."""
+    first_line = F.min(F.struct("po_line", "supplier_id", "po_date", "supplier_promised_ship_date"))
+    return valid_rows(purchase_orders).groupBy("po_id").agg(first_line.alias("line")).select("po_id", "line.*")
+
+
 def open_orders(purchase_orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """What is ordered and not yet accepted at the dock, per order, SKU and warehouse.
 

@@ -39,6 +39,7 @@ def reorder_inputs(positions: DataFrame, policies: DataFrame, open_orders: DataF
         *STOCK_KEY,
         "today",
         *(f"terms.{name} AS {name}" for name in _TERMS),
+        "available_qty",
         "available_qty + coalesce(open_qty, 0) AS stock_position",
         "coalesce(sold_28d, 0) AS sold_28d",
     )

@@ -2,7 +2,7 @@ WITH pairs AS (
     SELECT *, max(snapshot_day) OVER () AS today FROM latest_stock_position
 )
 SELECT
-    warehouse_id, sku_id, today, supplier_id, lead_time_days, moq, reorder_point, safety_stock,
+    warehouse_id, sku_id, today, supplier_id, lead_time_days, moq, reorder_point, safety_stock, available_qty,
     available_qty + (
         SELECT coalesce(sum(open_qty), 0)::BIGINT
         FROM open_purchase_orders AS item

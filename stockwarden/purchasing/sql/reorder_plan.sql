@@ -9,7 +9,8 @@ WITH RECURSIVE days AS (
         remaining,
         lost + greatest(demand - morning, 0),
         list_append(
-            placed, if(cover <= reorder_point, greatest(1, ceil(moq), ceil(reorder_point + safety_stock - cover)), 0)::BIGINT
+            placed,
+            if(cover <= reorder_point, greatest(1, ceil(moq), ceil(reorder_point + safety_stock - cover)), 0)::BIGINT
         )
     FROM (
         SELECT

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import days_between, overall
 from stockwarden.operators.joins import lookup_join
-from stockwarden.operators.quarantine import valid_rows
+from stockwarden.purchasing.orders import order_headers
 
 # Scorecard columns, each with the fulfillment statuses that it counts.
 _LINE_COUNTS = {
@@ -46,9 +46,8 @@ def scorecard(outcomes: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def labelled_orders(purchase_orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One row per order, described by its first valid line; ``was_late`` is null until it has shipped."""
-    first_line = F.min(F.struct("po_line", "supplier_id", "po_date", "supplier_promised_ship_date"))
-    orders = valid_rows(purchase_orders).groupBy("po_id").agg(first_line.alias("line")).select("po_id", "line.*")
+    """One row per order; ``was_late`` is null until it has shipped."""
+    orders = order_headers(purchase_orders)
     handovers = shipments.groupBy("po_id").agg(F.max("supplier_handover_date").alias("handed_over_at"))
     was_late = days_between("supplier_promised_ship_date", "handed_over_at") > 0
     return orders.join(handovers, "po_id", "left").select("po_id", "supplier_id", "po_date", was_late.alias("was_late"))

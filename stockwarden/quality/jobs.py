@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.mart.facts import EVENT_TIMES
 from stockwarden.plans.build import Build
+from stockwarden.quality.dates import misread_dates
 
 
 def validate_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,3 +31,9 @@ def validate_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row: the quarantine share, its commonest reason, phantom stock, and supplier against carrier delays."""
     read_repeatedly = [f"clean_{feed}" for feed in (*EVENT_TIMES, "shipments")]
     return Build(spark, source_dir).hold("clean_product", *read_repeatedly).validate_quality_summary
+
+
+def validate_ambiguous_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many event dates of each feed are ambiguous, and how many of those the day-first rule likely misreads."""
+    build = Build(spark, source_dir)
+    return misread_dates({feed: build.raw(feed) for feed in EVENT_TIMES})

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.functions.measures import month_of
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.staging.orders import SALES_KEY
 
+_SHIPPED_LATE = "to_date(last_shipped_at) > to_date(customer_promised_delivery_date)"
+
 
 def fulfillment_events(fulfillments: DataFrame) -> DataFrame:
     """The business columns of valid fulfillment rows. Equal rows are one event, delivered repeatedly."""
@@ -14,6 +17,36 @@ def fulfillment_events(fulfillments: DataFrame) -> DataFrame:
 
 def audit_fulfillment(sales: DataFrame, fulfillments: DataFrame) -> DataFrame:
     """Whether each order line shipped what it calls fulfilled, by the promised day; quantity is judged first."""
+    return _with_shipments(valid_rows(sales), fulfillments, "full").selectExpr(
+        *SALES_KEY,
+        "fulfilled_qty",
+        "shipped_qty",
+        "last_shipped_at",
+        f"""CASE WHEN fulfilled_qty IS NULL THEN 'NO_VALID_ORDER'
+                 WHEN shipped_qty < fulfilled_qty THEN 'UNDER_SHIPPED'
+                 WHEN shipped_qty > fulfilled_qty THEN 'OVER_SHIPPED'
+                 WHEN {_SHIPPED_LATE} THEN 'SHIPPED_LATE'
+                 ELSE 'OK' END AS audit_status""",
+    )
+
+
+def service_levels(sales: DataFrame, fulfillments: DataFrame) -> DataFrame:
+    """Per warehouse and month, the share of ordered units that shipped and of lines that shipped in full on time.
+
+    Open lines are not judged yet, and cancelled ones only if they were cancelled for lack of stock.
+    """
+    settled = valid_rows(sales).where(
+        "ordered_qty > 0 AND status != 'OPEN' AND (status != 'CANCELLED' OR cancel_reason = 'OUT_OF_STOCK')"
+    )
+    lines = _with_shipments(settled, fulfillments, "left")
+    return lines.groupBy("warehouse_id", month_of("order_timestamp").alias("order_month")).agg(
+        F.count("*").alias("order_lines"),
+        F.expr("sum(least(greatest(shipped_qty, 0), ordered_qty)) / sum(ordered_qty) AS fill_rate"),
+        F.expr(f"count_if(shipped_qty >= ordered_qty AND NOT {_SHIPPED_LATE}) / count(*) AS on_time_in_full_share"),
+    )
+
+
+def _with_shipments(lines: DataFrame, fulfillments: DataFrame, how: str) -> DataFrame:
     shipped = (
         fulfillment_events(fulfillments)
         .where("event_type = 'SHIPPED'")
@@ -21,15 +54,4 @@ def audit_fulfillment(sales: DataFrame, fulfillments: DataFrame) -> DataFrame:
         .groupBy(*SALES_KEY)
         .agg(F.sum("qty").alias("shipped_qty"), F.max("event_timestamp").alias("last_shipped_at"))
     )
-    lines = valid_rows(sales).join(shipped, list(SALES_KEY), "full").fillna(0, "shipped_qty")
-    return lines.selectExpr(
-        *SALES_KEY,
-        "fulfilled_qty",
-        "shipped_qty",
-        "last_shipped_at",
-        """CASE WHEN fulfilled_qty IS NULL THEN 'NO_VALID_ORDER'
-                WHEN shipped_qty < fulfilled_qty THEN 'UNDER_SHIPPED'
-                WHEN shipped_qty > fulfilled_qty THEN 'OVER_SHIPPED'
-                WHEN to_date(last_shipped_at) > to_date(customer_promised_delivery_date) THEN 'SHIPPED_LATE'
-                ELSE 'OK' END AS audit_status""",
-    )
+    return lines.join(shipped, list(SALES_KEY), how).fillna(0, "shipped_qty")

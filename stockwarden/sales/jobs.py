@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwarden.operators.frames import materialize
 from stockwarden.plans.build import Build
-from stockwarden.sales import currency, fulfillment, volumes
+from stockwarden.sales import classes, currency, fulfillment, volumes
 
 
 def sales_in_home_currency(
@@ -35,3 +36,16 @@ def order_fulfillment_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order line's fulfilled quantity against its shipping events and its promised date."""
     build = Build(spark, source_dir)
     return fulfillment.audit_fulfillment(build.clean_sales, build.clean_fulfillments)
+
+
+def warehouse_service_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers got per warehouse and month: the fill rate, and the lines shipped in full and on time."""
+    build = Build(spark, source_dir)
+    return fulfillment.service_levels(build.clean_sales, build.clean_fulfillments)
+
+
+def sku_abc_classes(spark: SparkSession, source_dir: str, home_currency: str = currency.HOME_CURRENCY) -> DataFrame:
+    """SKUs in classes A, B and C by revenue, to tell buyers which stockouts matter most."""
+    build = Build(spark, source_dir).hold("precise_fx_rates")
+    lines = currency.priced_lines(build.clean_sales, build.precise_fx_rates, home_currency)
+    return classes.abc_classes(materialize(classes.sku_revenue(lines), "sku_revenue"))

@@ -12,8 +12,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles longer methods to machine code, so Spark had better split the stage.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Further settings for a session that the library starts itself.

@@ -43,3 +43,7 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._path_type(self._path, name)):
             raise FileExistsError(f"Could not create {name} in {self.path}")
+
+    def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the running job has made itself."""
+        self._system.delete(self._path, True)

@@ -39,10 +39,7 @@ class StoredTable:
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in some of the table's ``files()``."""
-        commits = self._commits.names()
-        if not commits:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        state = json.loads(self._commits.read_text(commits[-1]))
+        state = self._state()
         paths = [f"{self.path}/data/{path}" for path in (state["paths"] if files is None else files)]
         schema = StructType.fromJson(state["schema"])
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
@@ -89,6 +86,28 @@ class StoredTable:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
 
+    def publish_view(self, view: str) -> None:
+        """Point a lasting catalog view at the current rows, for SQL clients and dashboards."""
+        folders = self._state()["paths"]
+        paths = ",".join(folders if len(folders) == 1 else sorted(self.files()))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/data/{{{paths}}}`")
+
+    def _state(self) -> dict:
+        commits = self._commits.names()
+        if not commits:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return json.loads(self._commits.read_text(commits[-1]))
+
+
+def publish_views(spark: SparkSession, output_dir: str, database: str) -> DataFrame:
+    """Give every stored table of a folder a view of its name in a catalog database; returns the views there."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in Folder(spark, output_dir).names():
+        table = StoredTable(spark, output_dir, name)
+        if table.exists():
+            table.publish_view(f"{database}.`{name}`")
+    return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary")
+
 
 def _relative(uri: str) -> str:
     return unquote(uri.rpartition("/data/")[2])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockwarden.operators.frames import temporary_scratch
 from stockwarden.operators.quarantine import quarantined_rows
 from stockwarden.session import settings
 from stockwarden.sources.tables import StoredTable
@@ -38,8 +39,12 @@ class LiveTable:
 
     def feed(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> Self:
         """Call ``apply(batch, label)`` for each batch. A replayed batch has the label of its first attempt."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-        return self._start(writer, "updates")
+
+        def apply_batch(batch: DataFrame, number: int) -> None:
+            with temporary_scratch(self.table.spark):
+                apply(batch, f"batch-{number}")
+
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply_batch), "updates")
 
     def quarantine(self, clean: DataFrame) -> Self:
         """Append the stream's invalid rows, with their reasons, to Parquet files in the subfolder ``quarantine``."""

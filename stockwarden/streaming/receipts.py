@@ -47,7 +47,7 @@ def stream_receipt_matching(
 
 
 def _verdicts(receipts: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Judge each receipt once, against the earliest of the lines with its order and SKU."""
+    """Check each receipt once, against the earliest of the lines with its order and SKU."""
     items = order_lines.groupBy("po_id", "sku_id").agg(
         F.count("*").alias("order_lines"), F.min("po_date").alias("po_date")
     )

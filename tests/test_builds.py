@@ -87,11 +87,12 @@ def test_the_mart_has_no_audit_or_quarantine_columns(spark, story_build, tmp_pat
 
 
 def test_options_change_the_standard_rules(spark, tmp_path):
+    returned = {"movement_type": "RETURN", "from_warehouse_id": "", "to_warehouse_id": "DC-1"}
     feeds = {
         "shipments": [{}, {}],
         "suppliers": [{"supplier_name": "N/A"}],
         "purchase_orders": [{"unit_cost_foreign": "1.499,00"}],
-        "movements": [{}, {"movement_type": "RETURN", "from_warehouse_id": "", "to_warehouse_id": "DC-1", "quantity": 1}],
+        "movements": [{}, {**returned, "quantity": 1}],
     }
     source = write_feeds(tmp_path, **{**STORY, **feeds})
 

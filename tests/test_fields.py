@@ -11,7 +11,7 @@ import pytest
 from stockwarden.functions import fields
 from stockwarden.functions.keys import version_key
 from stockwarden.session import settings
-from tests.support import settings, tuples
+from tests.support import tuples
 
 CASES = {
     "TEXT": {" a  b\t": "A  B", "\u3000straße\u00a0": "STRASSE", "n/a": "N/A", "": "", "null": "NULL", "A\n": "A",
@@ -24,7 +24,8 @@ CASES = {
     "INTEGER": {"+12": 12, "\u00a0-007 ": -7, "12.0": None, "12 pcs": None, "١٢": None, "1e3": None, "12\x01": None,
                 "-9223372036854775808": -(2**63), "9223372036854775808": None, "12\n": 12},
     "DECIMAL": {".5": Decimal("0.5"), "5.": 5, " +1E3": 1000, "0.0000000005": Decimal("1e-9"), "12,50": None,
-                "-5e-10": Decimal("-1e-9"), "1e29": None, "9" * 30: None, "NaN": None, ".": None, "1.5d": None},
+                "-5e-10": Decimal("-1e-9"), "1e29": None, "9" * 30: None, "NaN": None, ".": None, "1.5d": None,
+                "0.0e400": 0, "7e-999999999": 0, "7e999999999": None},
     "MONEY": {"50,00": 50, "$50.00": 50, "1 499,00": 1499, "1,499.00": None, "1.499,00": None, "-": None,
               " -3.5 SEK ": Decimal("-3.5"), "N/A": None, "1e3": 13, "5-": None},
     "GROUPED_MONEY": {"1,499.00": 1499, "1.499,00": 1499, " 1,499.00 SEK ": 1499, "50,00": 50, "7": 7, ",": None,

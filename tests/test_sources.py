@@ -6,10 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from stockwarden.operators.frames import materialize, temporary_scratch
 from stockwarden.session import scratch_dir
 from stockwarden.sources.extracts import load_extracts, read_extract, write_extract
 from stockwarden.sources.feeds import FeedSchemaError, check_feed, feed_columns
-from stockwarden.sources.tables import StoredTable
+from stockwarden.sources.tables import StoredTable, publish_views
 from stockwarden.staging.jobs import clean_fx_rates
 from tests.feeds import field_names, raw
 from tests.support import assert_same_rows, interrupted_before_commit, tuples
@@ -93,6 +94,25 @@ def test_only_the_named_files_are_replaced(spark, tmp_path):
     assert len(untouched) == 2 and untouched < table.files()
 
 
+def test_catalog_views_show_the_rows_as_last_published(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "numbers")
+    table.replace(spark.range(2))
+    (tmp_path / "notes.txt").write_text("not a table")
+    assert tuples(publish_views(spark, str(tmp_path), "showroom"), "viewName") == [("numbers",)]
+    table.append(spark.range(5, 6))
+    assert spark.newSession().table("showroom.numbers").count() == 2
+    publish_views(spark, str(tmp_path), "showroom")
+    assert tuples(spark.newSession().table("showroom.numbers")) == [(0,), (1,), (5,)]
+
+
+def test_temporary_scratch_removes_only_what_was_written_inside_it(spark):
+    kept = materialize(spark.range(1), "kept")
+    with temporary_scratch(spark):
+        inside = materialize(kept, "inside").inputFiles()
+    assert kept.count() == 1
+    assert inside and not any(Path(uri.removeprefix("file:")).exists() for uri in inside)
+
+
 def test_an_unfinished_table_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path), "absent").read()
