@@ -8,16 +8,19 @@ from stockwarden.functions.measures import overall
 HORIZON_DAYS = 30
 
 
+def dated_sales(sales: DataFrame) -> DataFrame:
+    """The sales fact with the ``sale_date`` of each line."""
+    return sales.withColumn("sale_date", F.to_date("order_timestamp"))
+
+
 def warehouse_sales(sales: DataFrame) -> DataFrame:
-    """The sales fact summed per warehouse, product and day: all that stock and forecast jobs need of it."""
-    return sales.groupBy("warehouse_id", "product_sk", F.to_date("order_timestamp").alias("sale_date")).agg(
-        F.sum("fulfilled_qty").alias("fulfilled_qty")
-    )
+    """``dated_sales`` summed per warehouse, product and day: all that stock and forecast jobs need of them."""
+    return sales.groupBy("warehouse_id", "product_sk", "sale_date").agg(F.sum("fulfilled_qty").alias("fulfilled_qty"))
 
 
-def daily_demand(sales_by_warehouse: DataFrame) -> DataFrame:
-    """Fulfilled ``units`` per product and day with order lines. The null product is included."""
-    return sales_by_warehouse.groupBy("product_sk", "sale_date").agg(F.sum("fulfilled_qty").alias("units"))
+def daily_demand(sales: DataFrame) -> DataFrame:
+    """Fulfilled ``units`` per product and day, from ``dated_sales`` or their sums. The null product is included."""
+    return sales.groupBy("product_sk", "sale_date").agg(F.sum("fulfilled_qty").alias("units"))
 
 
 def of_known_products(demand: DataFrame) -> DataFrame:

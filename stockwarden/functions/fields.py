@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions import numbers, text, timestamps
 
-_USUAL_CODE = "[A-Z0-9_-]++"
+# Upper-case ASCII without padding, other than the placeholder N/A.
+_USUAL_CODE = r"(?! |N/A)[ -_]++(?<! )"
 _USUAL_INTEGER = r"-?\d++"
 _USUAL_DECIMAL = r"\d++\.?\d*+"
 _USUAL_TIME = r"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"

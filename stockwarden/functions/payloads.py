@@ -2,33 +2,40 @@
 
 from stockwarden.functions.text import let
 
+# The path of the JSON value within what ``document`` returns.
+ROOT = "$[0]"
+
 
 def document(text: str) -> str:
-    """The text as a variant, or null unless it is exactly one well-formed JSON value.
+    """A variant with the text's value at ``ROOT``, or null unless the text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsed as the first
     element of an array, the value has to be followed by the end mark.
     """
     pair = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
-    return let("pair", pair, "IF(try_variant_get(pair, '$[1]', 'string') = 'end', try_variant_get(pair, '$[0]'), NULL)")
+    return let("pair", pair, "IF(try_variant_get(pair, '$[1]', 'string') = 'end', pair, NULL)")
+
+
+def elements(value: str, path: str) -> str:
+    """The elements of the array at a path, as variants; null if anything else is there."""
+    return f"try_variant_get({value}, '{path}', 'array<variant>')"
 
 
-def elements(value: str, field: str) -> str:
-    """The elements of an array field, as variants; null if the field is anything else."""
-    return f"try_variant_get({value}, '$.{field}', 'array<variant>')"
+def scalar_text(value: str, path: str) -> str:
+    """The string, number or boolean at a path, as text; null for objects, arrays and absent fields."""
+    text = _text(value, path)
+    looks_nested = f"(startswith({text}, '{{') OR startswith({text}, '['))"
+    return f"IF({looks_nested} AND {_type(value, path)} != 'STRING', NULL, {text})"
 
 
-def scalar_text(value: str, field: str) -> str:
-    """A string, number or boolean field as text; null for objects, arrays and absent fields."""
-    return _text_unless(value, field, "OBJECT", "ARRAY")
+def whole_number_text(value: str, path: str) -> str:
+    """The string or integer at a path, as text. A number like ``60.0`` would print as whole, and gives null."""
+    return f"IF({_type(value, path)} IN ('BIGINT', 'STRING'), {_text(value, path)}, NULL)"
 
 
-def whole_number_text(value: str, field: str) -> str:
-    """A field as text, but null for numbers written with a fraction, which may print as whole ones."""
-    return _text_unless(value, field, "DECIMAL", "DOUBLE")
+def _text(value: str, path: str) -> str:
+    return f"try_variant_get({value}, '{path}', 'string')"
 
 
-def _text_unless(value: str, field: str, *json_types: str) -> str:
-    patterns = ", ".join(f"'{name}%'" for name in json_types)
-    return f"""CASE WHEN schema_of_variant(try_variant_get({value}, '$.{field}')) NOT LIKE ALL ({patterns})
-        THEN try_variant_get({value}, '$.{field}', 'string') END"""
+def _type(value: str, path: str) -> str:
+    return f"schema_of_variant(try_variant_get({value}, '{path}'))"

@@ -1,11 +1,7 @@
 """SQL expressions that normalise raw text."""
 
-# The code points with the Unicode White_Space property, as SQL escapes.
-WHITE_SPACE = (
-    r"\u0009\u000A\u000B\u000C\u000D\u0020\u0085\u00A0\u1680"
-    r"\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200A"
-    r"\u2028\u2029\u202F\u205F\u3000"
-)
+# Runs of Unicode white space at the start and at the end.
+_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -25,7 +21,7 @@ def unchanged(text: str) -> str:
 
 def stripped(text: str) -> str:
     """The text without white space at either end, tabs and no-break spaces included."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    return f"regexp_replace({text}, r'{_PADDING}', '')"
 
 
 def normalised(text: str) -> str:

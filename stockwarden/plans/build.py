@@ -174,9 +174,13 @@ class Build(TableSet):
     def fact_telemetry(self) -> DataFrame:
         return facts.business_rows(self.clean_telemetry)
 
+    @table
+    def dated_sales(self) -> DataFrame:
+        return demand.dated_sales(self._narrow_fact("sales", "warehouse_id", "fulfilled_qty"))
+
     @table
     def warehouse_sales(self) -> DataFrame:
-        return demand.warehouse_sales(self._narrow_fact("sales", "warehouse_id", "fulfilled_qty"))
+        return demand.warehouse_sales(self.dated_sales)
 
     @table
     def receipt_totals(self) -> DataFrame:
@@ -210,7 +214,7 @@ class Build(TableSet):
 
     @table
     def daily_demand(self) -> DataFrame:
-        return demand.daily_demand(self.warehouse_sales)
+        return demand.daily_demand(self.warehouse_sales if self.is_kept("warehouse_sales") else self.dated_sales)
 
     @table
     def sales_forecast(self) -> DataFrame:

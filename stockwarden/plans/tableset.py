@@ -49,16 +49,21 @@ class TableSet:
         return run_together(self.spark, lambda name: getattr(self, name), names)
 
     def hold(self, *names: str) -> Self:
-        """Compute tables into the scratch folder now, because several later steps will read them."""
-        self._held.update(names)
-        self._rebuild(names)
+        """Have tables computed into the scratch folder, because several later steps will read them.
+
+        From raw feeds they are computed now, side by side. From an earlier build, which may make
+        them needless, each waits until it is asked for.
+        """
+        self._mark(self._held, names)
+        if not any(isinstance(getattr(type(self), entry, None), property) for entry in self._source_entries):
+            self.named(names)
         return self
 
     def store(self, *names: str) -> Self:
         """Write tables to the output folder in place of their earlier rows, and publish them."""
         self.output_dir = self.output_dir or scratch_dir(self.spark, "tables")
-        self._stored.update(names)
-        self._rebuild(names)
+        self._mark(self._stored, names)
+        self.named(names)
         return self.publish(*names)
 
     def publish(self, *names: str) -> Self:
@@ -78,10 +83,10 @@ class TableSet:
                 self._tables[name] = self._make(name, define)
             return self._tables[name]
 
-    def _rebuild(self, names: Sequence[str]) -> None:
+    def _mark(self, marks: set[str], names: Sequence[str]) -> None:
+        marks.update(names)
         for name in names:
             self._tables.pop(name, None)
-        self.named(names)
 
     def _make(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         if name in self._stored:

@@ -30,7 +30,7 @@ def action_list(
     """
     demand = forecast.groupBy("product_sk").agg(F.sum("predicted_sales_qty").alias("forecast_30d_qty"))
     described = (
-        risk.join(demand, "product_sk", "left")
+        risk.join(demand.hint("merge"), "product_sk", "left")
         .fillna(0, "forecast_30d_qty")
         .join(products.select("product_sk", "sku_id", "brand", "category"), "product_sk", "left")
     )

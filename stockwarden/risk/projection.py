@@ -109,7 +109,8 @@ def _stock_and_demand(inventory: DataFrame, forecast: DataFrame) -> DataFrame:
         .groupBy("product_sk")
         .agg(F.expr("sort_array(collect_list(struct(forecast_date, predicted_sales_qty AS units, to_date))) AS demand"))
     )
-    return stock.join(demand, "product_sk", "left")
+    # Both sides are already partitioned by product, and size estimates miss how long the arrays are.
+    return stock.join(demand.hint("merge"), "product_sk", "left")
 
 
 def _with_sku(depletion: DataFrame, products: DataFrame, how: str) -> DataFrame:

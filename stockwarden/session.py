@@ -61,7 +61,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def _fallback_scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stockwarden-"))
     return context.getCheckpointDir()

@@ -2,8 +2,9 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,21 +22,22 @@ class StoredTable:
     table, and a stopped job leaves the earlier state intact. Nothing is ever deleted.
 
     A commit carries a label, such as the name of a delivery, by which a restarted job knows what
-    it has already done.
+    it has already done. A stream only ever repeats its last batch and needs no ``label_history``.
     """
 
-    def __init__(self, spark: SparkSession, parent_dir: str, name: str):
+    def __init__(self, spark: SparkSession, parent_dir: str, name: str, label_history: bool = True):
         self.spark = configure(spark)
         self.path = f"{str(parent_dir).rstrip('/')}/{name}"
+        self._label_history = label_history
         self._commits = Folder(spark, f"{self.path}/commits")
 
     def labels(self) -> list[str]:
-        """The labels of all commits, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._commits.names()]
+        """The labels of the commits so far, oldest first."""
+        return self._state()["labels"] if self.exists() else []
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return bool(self._commits.names())
+        return self._commits.has("0.json")
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in some of the table's ``files()``."""
@@ -64,17 +66,17 @@ class StoredTable:
     ) -> None:
         """Put the rows in place of the whole table, or of only some of its ``files()``.
 
-        ``partition_by`` columns only name subfolders and are not read back.
+        ``partition_by`` columns only name subfolders and are not read back. If another job commits
+        during the write, this one fails with ``FileExistsError``.
         """
-        position = len(self._commits.names())
+        commit = f"{self._commit_count()}.json"
+        labels = self.labels() if self._label_history else []
         kept = [] if files is None else sorted(self.files().difference(files))
         folder = uuid.uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
-        if len(self._commits.names()) != position:
-            raise RuntimeError(f"Another job changed {self.path} during this write.")
         schema = StructType([field for field in rows.schema if field.name not in partition_by])
-        state = {"schema": schema.jsonValue(), "paths": [*kept, folder]}
-        self._commits.create_text(f"{position:010d}-{quote(label, safe='')}.json", json.dumps(state))
+        state = {"schema": schema.jsonValue(), "paths": [*kept, folder], "labels": [*labels, label]}
+        self._commits.create_text(commit, json.dumps(state))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add the rows to those already stored."""
@@ -93,10 +95,20 @@ class StoredTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/data/{{{paths}}}`")
 
     def _state(self) -> dict:
-        commits = self._commits.names()
-        if not commits:
+        if not self.exists():
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return json.loads(self._commits.read_text(commits[-1]))
+        return json.loads(self._commits.read_text(f"{self._commit_count() - 1}.json"))
+
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so a few probes count them, however many a stream has made."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(f"{number}.json")
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, key=is_free)
 
 
 def publish_views(spark: SparkSession, output_dir: str, database: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.functions import payloads
-from stockwarden.functions.fields import IDENTIFIER, TEXT, TIME, UNIX_TIME, VERBATIM
+from stockwarden.functions import payloads, text
+from stockwarden.functions.fields import IDENTIFIER, TIME, UNIX_TIME, VERBATIM
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine
 from stockwarden.operators.typed import type_columns
@@ -71,18 +71,27 @@ def clean_telemetry(raw: DataFrame) -> DataFrame:
 
     A call with a malformed payload or without events leaves one row with null event fields.
     """
-    calls = type_columns(raw, CALL_FIELDS).selectExpr("*", f"{payloads.document('carrier_payload')} AS payload")
-    calls = calls.selectExpr("*", f"{payloads.scalar_text('payload', 'status')} AS status")
-    events = calls.selectExpr("*", f"explode_outer({payloads.elements('payload', 'events')}) AS event")
-    events = events.selectExpr("*", f"{payloads.whole_number_text('event', 'epoch_time')} AS epoch_time")
-    reports = events.selectExpr(
-        "tracking_id",
-        "shipment_id",
-        f"{TEXT.sql('status')} AS delivery_status",
-        f"{payloads.scalar_text('event', 'event')} AS event_name",
-        f"{payloads.scalar_text('event', 'location')} AS location",
-        f"{payloads.scalar_text('event', 'exception_code')} AS exception_code",
-        f"{UNIX_TIME.sql('epoch_time')} AS event_timestamp",
-        *AUDIT_COLUMNS,
-    )
+    reports = _event_reports(type_columns(raw, CALL_FIELDS))
     return quarantine(keep_latest(reports, MILESTONE_KEY, MILESTONE_RECENCY), MILESTONE_RULES)
+
+
+def _event_reports(calls: DataFrame) -> DataFrame:
+    """One row per event of each call. The payload is parsed once and is not carried along with its events."""
+    status = payloads.scalar_text("payload", f"{payloads.ROOT}.status")
+    events = payloads.elements("payload", f"{payloads.ROOT}.events")
+    return (
+        calls.selectExpr("*", f"{payloads.document('carrier_payload')} AS payload")
+        .selectExpr("*", f"{text.normalised(status)} AS delivery_status")
+        .selectExpr("*", f"explode_outer({events}) AS event")
+        .selectExpr(
+            "tracking_id",
+            "shipment_id",
+            "delivery_status",
+            f"{payloads.scalar_text('event', '$.event')} AS event_name",
+            f"{payloads.scalar_text('event', '$.location')} AS location",
+            f"{payloads.scalar_text('event', '$.exception_code')} AS exception_code",
+            f"{payloads.whole_number_text('event', '$.epoch_time')} AS event_timestamp",
+            *AUDIT_COLUMNS,
+        )
+        .withColumn("event_timestamp", UNIX_TIME.read("event_timestamp"))
+    )

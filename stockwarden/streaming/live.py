@@ -29,20 +29,28 @@ class LiveTable:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, interval: str | None = None):
-        self.table = StoredTable(spark, output_dir, name)
+        self.table = StoredTable(spark, output_dir, name, label_history=False)
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def state_table(self, name: str) -> StoredTable:
         """A helper table that is kept with this table and its checkpoints."""
-        return StoredTable(self.table.spark, f"{self.table.path}/state", name)
+        return StoredTable(self.table.spark, f"{self.table.path}/state", name, label_history=False)
 
     def feed(self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append") -> Self:
-        """Call ``apply(batch, label)`` for each batch. A replayed batch has the label of its first attempt."""
+        """Call ``apply(batch, label)`` for each batch. A replayed batch has the label of its first attempt.
+
+        Streams with an aggregation name their output ``mode``. If the table already has such a batch,
+        it is still run to its end, because that is what commits the aggregation's state.
+        """
 
         def apply_batch(batch: DataFrame, number: int) -> None:
+            label = f"batch-{number}"
+            if mode != "append" and label in self.table.labels():
+                batch.write.format("noop").mode("overwrite").save()
+                return
             with temporary_scratch(self.table.spark):
-                apply(batch, f"batch-{number}")
+                apply(batch, label)
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply_batch), "updates")
 

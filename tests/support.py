@@ -66,14 +66,16 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def interrupted_before_commit(table: str) -> Iterator[None]:
-    """Expect the block to die after it has written the data of the named table, but before its commit."""
+def interrupted(table: str, committed: bool = False) -> Iterator[None]:
+    """Expect the block to die once it has written the named table, just before or just after the commit."""
     commit = Folder.create_text
 
     def fail_on_table(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(f"/{table}/commits"):
+        is_target = folder.path.endswith(f"/{table}/commits")
+        if committed or not is_target:
+            commit(folder, name, text)
+        if is_target:
             raise Interrupted(f"interrupted at {table}")
-        commit(folder, name, text)
 
     with mock.patch.object(Folder, "create_text", fail_on_table), pytest.raises(Exception, match="interrupted at"):
         yield

@@ -16,7 +16,7 @@ from stockwarden.sources.feeds import FEEDS, FeedSchemaError
 from stockwarden.sources.tables import StoredTable
 from stockwarden.statements import statement
 from tests.feeds import day, feed_table, write_feeds
-from tests.support import assert_same_rows, interrupted_before_commit, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, tuples
 
 # Twenty units received and three sold on each of four days: eight are left, for under three days.
 STORY = {
@@ -52,7 +52,7 @@ def test_reports_run_on_stored_tables_alone(spark, story_build):
 
 
 def test_a_stopped_refresh_resumes_without_rebuilding_finished_tables(spark, tangled_dir, tmp_path):
-    with interrupted_before_commit("recon_inventory"):
+    with interrupted("recon_inventory"):
         full_refresh(spark, tangled_dir, str(tmp_path))
     assert StoredTable(spark, str(tmp_path), "fact_sales").exists()
     assert not StoredTable(spark, str(tmp_path), "replenishment_risk").exists()

@@ -17,7 +17,7 @@ from stockwarden.staging.master import clean_product
 from stockwarden.staging.orders import SALES_KEY
 from stockwarden.statements import statement
 from tests.feeds import day, raw, tangled_feeds
-from tests.support import assert_same_rows, interrupted_before_commit, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, tuples
 
 
 @pytest.fixture(params=["small", "large"])
@@ -35,7 +35,7 @@ def thirds(spark, feed):
 def test_upserted_sales_equal_a_rebuild(spark, tangled_dir, tmp_path, either_size):
     first, second, third = thirds(spark, "sales")
     upsert_sales(third, str(tmp_path), "c")
-    with interrupted_before_commit("clean_sales"):
+    with interrupted("clean_sales"):
         upsert_sales(first, str(tmp_path), "a")
     for name, delivery in [("a", first), ("a", first), ("b", second), ("c again", third), ("empty", third.limit(0))]:
         stored = upsert_sales(delivery, str(tmp_path), name)
@@ -58,7 +58,7 @@ def test_a_delivery_leaves_the_files_of_other_orders_alone(spark, tmp_path, larg
 def test_the_merged_dimension_equals_a_rebuild_after_every_delivery(spark, tmp_path, either_size):
     first, second, third = thirds(spark, "product_scd")
     merge_product_versions(first, str(tmp_path), "a")
-    with interrupted_before_commit("dim_product"):
+    with interrupted("dim_product"):
         merge_product_versions(second, str(tmp_path), "b")
     so_far = first
     for name, delivery in [("b", second), ("c", third), ("a again", first)]:
@@ -84,7 +84,7 @@ def test_restating_corrects_the_fact_and_logs_the_difference(spark, tangled_dir,
         log = restate_sales(build.clean_sales, old_products, build.dim_product, str(tmp_path), name)
         return tuples(log, *SALES_KEY, "product_sk", "change_type")
 
-    with interrupted_before_commit("fact_sales"):
+    with interrupted("fact_sales"):
         restate("late")
     log = restate("late")
     assert len(log) == len(before ^ after) > 0
@@ -98,7 +98,7 @@ def test_refreshed_days_equal_a_rebuild(spark, tangled_dir, tmp_path):
     first, second, third = thirds(spark, "snapshots")
     assert refresh_snapshot_days(first.limit(0), str(tmp_path), "empty").collect() == []
     refresh_snapshot_days(first.union(third), str(tmp_path), "a")
-    with interrupted_before_commit("daily_snapshots"):
+    with interrupted("daily_snapshots"):
         refresh_snapshot_days(second, str(tmp_path), "b")
     assert_same_rows(*(refresh_snapshot_days(second, str(tmp_path), "b") for _ in range(2)))
     stored = StoredTable(spark, str(tmp_path), "daily_snapshots").read()

@@ -13,7 +13,7 @@ from stockwarden.sources.feeds import FeedSchemaError, check_feed, feed_columns
 from stockwarden.sources.tables import StoredTable, publish_views
 from stockwarden.staging.jobs import clean_fx_rates
 from tests.feeds import field_names, raw
-from tests.support import assert_same_rows, interrupted_before_commit, tuples
+from tests.support import assert_same_rows, interrupted, tuples
 
 # Made-up values that CSV readers tend to alter.
 AWKWARD_TEXTS = [
@@ -76,7 +76,7 @@ def test_a_feed_with_a_missing_or_typed_column_is_refused(spark):
 def test_an_interrupted_write_leaves_the_earlier_table(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/with space/data", "numbers")
     table.replace(spark.range(2), "first/try")
-    with interrupted_before_commit("numbers"):
+    with interrupted("numbers"):
         table.replace(spark.range(5), "second")
     assert (tuples(table.read()), table.labels()) == ([(0,), (1,)], ["first/try"])
     table.replace(spark.range(7, 8), "third")
@@ -84,6 +84,13 @@ def test_an_interrupted_write_leaves_the_earlier_table(spark, tmp_path):
     assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True, True]
 
 
+def test_the_latest_of_many_commits_is_found(spark, tmp_path):
+    for number in range(10):
+        table = StoredTable(spark, str(tmp_path), "numbers", label_history=False)
+        table.replace(spark.range(number, number + 1, numPartitions=1), str(number))
+        assert (tuples(table.read()), table.labels()) == ([(number,)], [str(number)])
+
+
 def test_only_the_named_files_are_replaced(spark, tmp_path):
     table = StoredTable(spark, f"{tmp_path}/with space/data", "numbers")
     table.replace(spark.range(6, numPartitions=3))

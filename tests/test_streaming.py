@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from stockwarden.streaming.sales import stream_daily_sales
 from stockwarden.streaming.tracking import stream_tracking_status
 from stockwarden.streaming.warehouse import stream_fulfillment_hourly, stream_stock_ledger
 from tests.feeds import day, feed_table, tangled_feeds
-from tests.support import assert_same_rows, interrupted_before_commit, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, tuples
 
 
 class Landing:
@@ -34,17 +35,20 @@ class Landing:
         pq.write_table(feed_table(feed, list(rows)), self.folder / feed / f"{uuid.uuid4()}.parquet")
 
     def replay(self, start, crash_at, *tables):
-        """Stream the tangled feeds in thirds, with a restart after the first and a crash in the second."""
+        """Stream the tangled feeds in thirds, crashing in the second both before and after its commit."""
         feeds = tangled_feeds()
-        for part in range(3):
-            for feed in self.feeds:
+
+        def land_and_run(*parts):
+            for feed, part in product(self.feeds, parts):
                 self.land(feed, *feeds[feed][part::3])
-            if part == 1:
-                with interrupted_before_commit(crash_at):
-                    self.run(start, *tables)
-            else:
-                result = self.run(start, *tables)
-        return result
+            return self.run(start, *tables)
+
+        land_and_run(0)
+        with interrupted(crash_at):
+            land_and_run(1)
+        with interrupted(crash_at, committed=True):
+            land_and_run()
+        return land_and_run(2)
 
     def run(self, start, *tables):
         return start(*self.streams, *tables, self.output).result()
