@@ -5,7 +5,7 @@ import dataclasses
 import importlib
 import inspect
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,7 @@ _STREAMS = {
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of the ``jobs`` modules, by name."""
-    return public_functions(f"stockwarden.{package}.jobs" for package in _JOB_PACKAGES)
-
-
-def public_functions(module_names: Iterable[str]) -> dict[str, Callable]:
-    """The public functions that the modules define, by name."""
-    modules = map(importlib.import_module, module_names)
+    modules = [importlib.import_module(f"stockwarden.{package}.jobs") for package in _JOB_PACKAGES]
     return {
         name: job
         for module in modules
@@ -130,9 +125,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataF
     parser.add_argument("source_dir", help="holds the raw tables, or the output of an earlier build")
     parser.add_argument("--save-in", metavar="DIR", help="store the result in this folder, under the job's name")
     for name, default in _optional_parameters(job).items():
-        shown = json.dumps(dataclasses.asdict(default)) if dataclasses.is_dataclass(default) else default
         option = f"--{name.replace('_', '-')}"
-        parser.add_argument(option, type=_reader(default), default=default, help=f"default: {shown}")
+        parser.add_argument(option, type=_reader(default), default=default, help=f"default: {_shown(default)}")
 
 
 def _optional_parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
@@ -140,10 +134,21 @@ def _optional_parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
 
 
+def _shown(default: object) -> object:
+    return json.dumps(dataclasses.asdict(default)) if dataclasses.is_dataclass(default) else default
+
+
 def _reader(default: object) -> Callable[[str], object]:
     """How to read an argument, by the type of its default. Settings classes take a JSON object of changes."""
+
+    def changes(text: str) -> object:
+        try:
+            return _changed(default, json.loads(text))
+        except (AttributeError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"expected part of {_shown(default)}") from error
+
     if dataclasses.is_dataclass(default):
-        return lambda text: _changed(default, json.loads(text))
+        return changes
     if isinstance(default, date):
         return date.fromisoformat
     return str if default is None else type(default)

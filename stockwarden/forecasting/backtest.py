@@ -61,3 +61,11 @@ def model_ranking(errors: DataFrame) -> DataFrame:
         "IF(actual_qty > 0, absolute_error / actual_qty, NULL) AS wape",
         "IF(actual_qty > 0, predicted_qty / actual_qty - 1, NULL) AS bias",
     )
+
+
+def compare_models(demands: Mapping[str, DataFrame], models: Mapping[str, Forecaster]) -> DataFrame:
+    """The ``model_ranking`` of several demand tables, each under its name as ``grain``."""
+    return union_all(
+        model_ranking(holdout_errors(demand, models)).select(F.lit(grain).alias("grain"), "*")
+        for grain, demand in demands.items()
+    )

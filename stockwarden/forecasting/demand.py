@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import overall
+from stockwarden.operators.quarantine import valid_rows
 
 HORIZON_DAYS = 30
 
@@ -23,6 +24,11 @@ def daily_demand(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_sk", "sale_date").agg(F.sum("fulfilled_qty").alias("units"))
 
 
+def sku_demand(clean_sales: DataFrame) -> DataFrame:
+    """``daily_demand`` with each SKU as one product across its versions, and its id as ``product_sk``."""
+    return daily_demand(dated_sales(valid_rows(clean_sales).withColumnRenamed("sku_id", "product_sk")))
+
+
 def of_known_products(demand: DataFrame) -> DataFrame:
     """The demand that can be forecast: lines that found no product version cannot."""
     return demand.where("product_sk IS NOT NULL")

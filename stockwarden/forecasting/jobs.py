@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.forecasting import backtest, changepoints, demand, smoothing
+from stockwarden.forecasting import backtest, changepoints, demand, smoothing, trend
 from stockwarden.plans.build import Build
 
 
@@ -25,6 +25,15 @@ def sales_forecast_changepoints(
     return changepoints.changepoint_forecast(daily, demand.as_of_day(daily), flexibility)
 
 
+def sku_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30 days of demand per SKU, from its whole history.
+
+    Per version, a change of attributes cuts the history short, and the retired version is still forecast to sell.
+    """
+    daily = Build(spark, source_dir).hold("sku_demand").sku_demand
+    return trend.trend_forecast(daily, demand.as_of_day(daily)).withColumnRenamed("product_sk", "sku_id")
+
+
 def moving_average_forecast(
     spark: SparkSession, source_dir: str, window_days: int = smoothing.DEFAULT_WINDOW_DAYS
 ) -> DataFrame:
@@ -43,7 +52,7 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Error and bias of all three daily models over the whole range, to choose the one to plan with."""
-    daily = Build(spark, source_dir).hold("daily_demand").daily_demand
+    """Held-out error and bias of all three daily models, per version and per SKU, to choose how to plan."""
+    build = Build(spark, source_dir).hold("dim_product", "clean_sales", "daily_demand", "sku_demand")
     models = {**backtest.STANDARD_MODELS, "CHANGEPOINTS": changepoints.changepoint_forecast}
-    return backtest.model_ranking(backtest.holdout_errors(daily, models))
+    return backtest.compare_models({"VERSION": build.daily_demand, "SKU": build.sku_demand}, models)

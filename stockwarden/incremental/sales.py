@@ -23,6 +23,13 @@ def upsert_sales(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     return table.read()
 
 
+def store_sales_fact(sales: DataFrame, products: DataFrame, output_dir: str) -> DataFrame:
+    """Store and return ``fact_sales`` for the clean ``sales`` and the product dimension as known so far."""
+    fact = StoredTable(sales.sparkSession, output_dir, "fact_sales")
+    fact.replace(product_fact(sales, products, "sales"))
+    return fact.read()
+
+
 def restate_sales(
     sales: DataFrame, old_products: DataFrame, new_products: DataFrame, output_dir: str, correction: str
 ) -> DataFrame:

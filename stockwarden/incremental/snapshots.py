@@ -16,16 +16,16 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
-    """Merge one delivery into the stored ``daily_snapshots``, rewriting only the days that it touches.
+    """Merge one delivery into the stored ``clean_snapshots``, rewriting only the days that it touches.
 
-    The table holds the rows of ``clean_snapshots``. Returns its totals per day, and whether this
-    delivery replaced the day.
+    A table that a build stored without day folders is laid out by day on its first merge. Returns
+    the table's totals per day, and whether this delivery replaced the day.
     """
-    table = StoredTable(raw.sparkSession, output_dir, "daily_snapshots")
+    table = StoredTable(raw.sparkSession, output_dir, "clean_snapshots")
     days = [row.snapshot_day for row in counted_days(check_feed(raw, "snapshots")).collect()]
     if delivery not in table.labels():
         folders = {f"snapshot_day={day or _NULL_FOLDER}" for day in days}
-        files = {path for path in table.files() if path.split("/")[-2] in folders}
+        files = {path for path in table.files() if path.split("/")[-2] in folders or "snapshot_day=" not in path}
         counts = snapshot_updates(raw)
         merged = latest_count_per_day(table.read(files).unionByName(counts) if files else counts)
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.

@@ -67,7 +67,11 @@ def join_in_force(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns; null equals null."""
+    """The rows that agree with some row of ``keys`` in all of its columns; null equals null.
+
+    No row is multiplied. Unless Spark broadcasts the keys, it shuffles both sides afresh, so adaptive
+    execution splits the partition of a hot key.
+    """
     wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
     return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), "left_semi")
 

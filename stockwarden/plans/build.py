@@ -132,7 +132,7 @@ class Build(TableSet):
 
     @table
     def clean_warehouses(self) -> DataFrame:
-        return master.clean_warehouses(self.raw("warehouses"))
+        return master.clean_warehouses(self.raw("warehouses"), from_csv=self.is_kept("raw_warehouses"))
 
     @table
     def dim_supplier(self) -> DataFrame:
@@ -216,6 +216,10 @@ class Build(TableSet):
     def daily_demand(self) -> DataFrame:
         return demand.daily_demand(self.warehouse_sales if self.is_kept("warehouse_sales") else self.dated_sales)
 
+    @table
+    def sku_demand(self) -> DataFrame:
+        return demand.sku_demand(self.clean_sales)
+
     @table
     def sales_forecast(self) -> DataFrame:
         return trend.trend_forecast(self.daily_demand, demand.as_of_day(self.daily_demand))

@@ -72,7 +72,7 @@ def top_skus(actions: DataFrame, count: int = 10) -> DataFrame:
     at_risk = actions.where("sku_id IS NOT NULL AND revenue_at_risk > 0")
     sums = at_risk.rollup("sku_id").agg(F.sum("revenue_at_risk").alias("revenue_at_risk"))
     # The total, under a null SKU, sorts first and rides along with the few rows that the window sees.
-    order = [F.desc("revenue_at_risk"), F.asc_nulls_first("sku_id")]
+    order = [F.isnotnull("sku_id"), F.desc("revenue_at_risk"), F.asc("sku_id")]
     ranking = Window.orderBy(*order)
     leaders = sums.orderBy(*order).limit(count + 1)
     return leaders.select(

@@ -91,8 +91,8 @@ class StoredTable:
     def publish_view(self, view: str) -> None:
         """Point a lasting catalog view at the current rows, for SQL clients and dashboards."""
         folders = self._state()["paths"]
-        paths = ",".join(folders if len(folders) == 1 else sorted(self.files()))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/data/{{{paths}}}`")
+        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(sorted(self.files())) + "}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/data/{pattern}`")
 
     def _state(self) -> dict:
         if not self.exists():

@@ -112,8 +112,13 @@ def clean_suppliers(raw: DataFrame, require_name: bool = False) -> DataFrame:
     return quarantine(type_columns(raw, SUPPLIER_FIELDS), {**SUPPLIER_RULES, **name_rule})
 
 
-def clean_warehouses(raw: DataFrame) -> DataFrame:
-    """Every warehouse row, repeats included. An unreadable capacity or active flag fails the job."""
+def clean_warehouses(raw: DataFrame, from_csv: bool = False) -> DataFrame:
+    """Every warehouse row, repeats included. An unreadable capacity or active flag fails the job.
+
+    CSV has no null, so in rows that came ``from_csv`` an empty value is missing, not unreadable.
+    """
+    if from_csv:
+        raw = raw.replace("", None, [f"{name}_raw" for name in _STRICT_WAREHOUSE_FIELDS])
     checked = require_readable(raw, _STRICT_WAREHOUSE_FIELDS)
     return quarantine(type_columns(checked, WAREHOUSE_FIELDS), WAREHOUSE_RULES)
 

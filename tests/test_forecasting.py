@@ -10,8 +10,8 @@ from stockwarden.forecasting.backtest import STANDARD_MODELS, holdout_errors, mo
 from stockwarden.forecasting.changepoints import changepoint_forecast
 from stockwarden.forecasting.demand import as_of_day
 from stockwarden.forecasting.trend import trend_forecast
-from stockwarden.statements import expand
-from tests.support import run_sql, tuples
+from stockwarden.statements import expand, statement
+from tests.support import assert_same_rows, run_sql, tuples
 
 MODELS = {**STANDARD_MODELS, "CHANGEPOINTS": changepoint_forecast}
 WEEK = np.array([8, 4, 0, 0, 6, -9, -9])
@@ -101,13 +101,23 @@ def test_changepoints_cover_the_products_and_days_of_the_trend_forecast(spark, s
 
 
 def test_model_comparison_sums_up_the_backtest(spark, sample_dir):
-    found = dict(tuples(jobs.forecast_model_comparison(spark, sample_dir), "model", "wape"))
+    rows = tuples(jobs.forecast_model_comparison(spark, sample_dir), "grain", "model", "wape")
+    found, by_sku = ({row[1]: row[2] for row in rows if row[0] == grain} for grain in ("VERSION", "SKU"))
+    assert all(by_sku[model] < found[model] for model in MODELS)
     sql = "SELECT model, sum(absolute_error) / sum(actual_qty) FROM forecast_backtest GROUP BY model"
     expected = dict(tuples(run_sql(sample_dir, expand(sql))))
     assert found.pop("CHANGEPOINTS") < 1.1 * expected["TREND_WEEKLY"]
     assert found == pytest.approx(expected)
 
 
+def test_the_sku_forecast_is_that_of_a_dimension_with_one_version_per_sku(spark, sample_dir):
+    forecast = statement("sales_forecast").replace(
+        "FROM fact_sales", "FROM (SELECT sku_id AS product_sk, * FROM clean_sales WHERE is_valid_record)"
+    )
+    expected = run_sql(sample_dir, f"SELECT * RENAME (product_sk AS sku_id) FROM ({forecast})")
+    assert_same_rows(jobs.sku_sales_forecast(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "tangled_dir"])
 def test_slow_sellers_equal_step_by_step_smoothing(spark, request, source):
     def smooth(values):

@@ -6,17 +6,16 @@ import pytest
 
 from stockwarden.incremental.merge import compact
 from stockwarden.incremental.products import merge_product_versions
-from stockwarden.incremental.sales import restate_sales, upsert_sales
+from stockwarden.incremental.sales import restate_sales, store_sales_fact, upsert_sales
 from stockwarden.incremental.snapshots import refresh_snapshot_days
 from stockwarden.mart.dimensions import dim_product
-from stockwarden.mart.facts import product_fact
 from stockwarden.operators.frames import materialize
 from stockwarden.plans.build import Build
 from stockwarden.sources.tables import StoredTable
 from stockwarden.staging.master import clean_product
 from stockwarden.staging.orders import SALES_KEY
 from stockwarden.statements import statement
-from tests.feeds import day, raw, tangled_feeds
+from tests.feeds import day, raw, tangled_feeds, write_feeds
 from tests.support import assert_same_rows, interrupted, run_sql, tuples
 
 
@@ -76,7 +75,7 @@ def test_restating_corrects_the_fact_and_logs_the_difference(spark, tangled_dir,
     build = Build(spark, tangled_dir).hold("clean_sales", "dim_product")
     old_products = materialize(dim_product(clean_product(thirds(spark, "product_scd")[0])), "products")
     fact = StoredTable(spark, str(tmp_path), "fact_sales")
-    fact.replace(product_fact(build.clean_sales, old_products, "sales"))
+    store_sales_fact(build.clean_sales, old_products, str(tmp_path))
     expected = run_sql(tangled_dir, statement("fact_sales"))
     before, after = (set(tuples(rows, *SALES_KEY, "product_sk")) for rows in (fact.read(), expected))
 
@@ -98,15 +97,21 @@ def test_refreshed_days_equal_a_rebuild(spark, tangled_dir, tmp_path):
     first, second, third = thirds(spark, "snapshots")
     assert refresh_snapshot_days(first.limit(0), str(tmp_path), "empty").collect() == []
     refresh_snapshot_days(first.union(third), str(tmp_path), "a")
-    with interrupted("daily_snapshots"):
+    with interrupted("clean_snapshots"):
         refresh_snapshot_days(second, str(tmp_path), "b")
     assert_same_rows(*(refresh_snapshot_days(second, str(tmp_path), "b") for _ in range(2)))
-    stored = StoredTable(spark, str(tmp_path), "daily_snapshots").read()
+    stored = StoredTable(spark, str(tmp_path), "clean_snapshots").read()
     assert_same_rows(stored, run_sql(tangled_dir, statement("clean_snapshots")))
 
 
+def test_counts_stored_by_a_build_are_not_doubled_by_a_delivery(spark, tmp_path):
+    Build(spark, write_feeds(tmp_path, snapshots=[{}]), str(tmp_path)).store("clean_snapshots")
+    totals = refresh_snapshot_days(raw(spark, "snapshots", {"on_hand_qty": 16}), str(tmp_path), "a")
+    assert tuples(totals, "stored_rows", "on_hand_qty") == [(1, 16)]
+
+
 def test_only_touched_days_are_replaced_even_by_a_losing_recount(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "daily_snapshots")
+    table = StoredTable(spark, str(tmp_path), "clean_snapshots")
     counts = [{"snapshot_date": text} for text in (day(0), day(1), "tbd")]
     refresh_snapshot_days(raw(spark, "snapshots", *counts), str(tmp_path), "a")
     before = table.files()

@@ -11,7 +11,7 @@ from stockwarden.session import scratch_dir
 from stockwarden.sources.extracts import load_extracts, read_extract, write_extract
 from stockwarden.sources.feeds import FeedSchemaError, check_feed, feed_columns
 from stockwarden.sources.tables import StoredTable, publish_views
-from stockwarden.staging.jobs import clean_fx_rates
+from stockwarden.staging.jobs import clean_fx_rates, clean_warehouses
 from tests.feeds import field_names, raw
 from tests.support import assert_same_rows, interrupted, tuples
 
@@ -67,6 +67,12 @@ def test_loading_again_replaces_rows_and_jobs_read_the_loaded_tables(spark, tmp_
     assert tuples(clean_fx_rates(spark, f"{tmp_path}/raw"), "base_currency") == [("",), ("GBP",)]
 
 
+def test_a_warehouse_without_a_capacity_can_be_cleaned_after_a_csv_load(spark, tmp_path):
+    write_extract(raw(spark, "warehouses", {"capacity_units": None}), f"{tmp_path}/warehouses")
+    load_extracts(spark, str(tmp_path), f"{tmp_path}/raw", ["warehouses"])
+    assert tuples(clean_warehouses(spark, f"{tmp_path}/raw"), "capacity_units", "active_flag") == [(None, True)]
+
+
 def test_a_feed_with_a_missing_or_typed_column_is_refused(spark):
     faulty = raw(spark, "sales", {}).drop("status_raw").withColumn("order_line_raw", F.lit(1))
     with pytest.raises(FeedSchemaError, match="order_line_raw is int, status_raw is missing"):

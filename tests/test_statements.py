@@ -1,10 +1,12 @@
 """Every job with an exact result against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from stockwarden.cli import batch_jobs
 from stockwarden.plans.jobs import full_refresh
-from stockwarden.session import settings
 from stockwarden.statements import statement, statement_names
 from tests.feeds import tangled_feeds, write_feeds
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -13,39 +15,60 @@ JOBS = batch_jobs()
 EXACT_JOBS = [name for name in JOBS if name in statement_names()]
 
 
+@contextmanager
+def running(request, spark, folder):
+    """Start the jobs of the selected tests a few at a time; each future gives rows, expected rows and plan."""
+
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result.toArrow(), run_sql(folder, statement(name)) if name in EXACT_JOBS else None, physical_plan(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    with running(request, spark, sample_dir) as runs:
+        yield runs
+
+
 @pytest.fixture(scope="module")
-def tangled_build(spark, tmp_path_factory):
+def tangled_runs(request, spark, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     folder = write_feeds(tmp_path_factory.mktemp("tangled-build"), **tangled_feeds())
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        full_refresh(spark, folder, folder)
-    return folder
+    full_refresh(session, folder, folder)
+    with running(request, session, folder) as runs:
+        yield runs
 
 
 @pytest.fixture(scope="module")
-def empty_build(spark, tmp_path_factory):
+def empty_runs(request, spark, tmp_path_factory):
     folder = write_feeds(tmp_path_factory.mktemp("empty-build"))
     full_refresh(spark, folder, folder)
-    return folder
+    with running(request, spark, folder) as runs:
+        yield runs
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_from_the_raw_sample(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_same_rows(result, run_sql(sample_dir, statement(name)))
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in physical_plan(result)]
+def test_from_the_raw_sample(sample_runs, name):
+    rows, expected, plan = sample_runs[name].result()
+    assert_same_rows(rows, expected)
+    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_from_a_stored_build_of_tangled_rows_without_broadcasts(spark, tangled_build, no_broadcast, name):
-    expected = run_sql(tangled_build, statement(name))
+def test_from_a_stored_build_of_tangled_rows_without_broadcasts(tangled_runs, name):
+    rows, expected, _ = tangled_runs[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, tangled_build), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_from_empty_feeds(spark, empty_build, name):
-    result = JOBS[name](spark, empty_build)
-    if name in EXACT_JOBS:
-        assert_same_rows(result, run_sql(empty_build, statement(name)))
-    else:
-        assert result.collect() == []
+def test_from_empty_feeds(empty_runs, name):
+    rows, expected, _ = empty_runs[name].result()
+    assert_same_rows(rows, rows.schema.empty_table() if expected is None else expected)
