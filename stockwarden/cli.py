@@ -15,7 +15,7 @@ from stockwarden.incremental.sales import upsert_sales
 from stockwarden.incremental.snapshots import refresh_snapshot_days
 from stockwarden.session import create_session
 from stockwarden.sources.extracts import load_extracts
-from stockwarden.sources.feeds import FEEDS, stream_feed
+from stockwarden.sources.feeds import FEEDS, FILES_PER_BATCH, stream_feed
 from stockwarden.sources.tables import StoredTable, publish_views
 from stockwarden.streaming import health, receipts, sales, tracking, warehouse
 
@@ -73,7 +73,7 @@ def _merge(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     start, feeds, tables = _STREAMS[arguments.table]
-    streams = [stream_feed(spark, f"{arguments.landing_dir}/{feed}", feed) for feed in feeds]
+    streams = [stream_feed(spark, f"{arguments.landing_dir}/{feed}", feed, arguments.batch_files) for feed in feeds]
     stored = [StoredTable(spark, arguments.output_dir, name).read() for name in tables]
     return start(*streams, *stored, arguments.output_dir, arguments.interval).result()
 
@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("table", choices=_STREAMS)
     stream.add_argument("landing_dir", help="holds one folder of arriving Parquet files per feed")
     stream.add_argument("output_dir")
+    stream.add_argument("--batch-files", type=int, default=FILES_PER_BATCH, help="files per feed in one batch")
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
 
     publish = commands.add_parser("publish", help="point catalog views at the stored tables of a folder")

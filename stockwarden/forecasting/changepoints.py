@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.forecasting.demand import HORIZON_DAYS, of_known_products
 from stockwarden.forecasting.trend import WEEKLY_PATTERN_MIN_DAYS
+from stockwarden.operators.frames import input_bytes
 
 # Tasks receive this module's functions with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +31,8 @@ _NOISE_FLOOR = 1e-9
 _ITERATIONS = 30
 _PRODUCTS_PER_SOLVE = 512
 _DAYS_PER_BLOCK = 8192
+# Fitting is heavy for its bytes, so tasks get far less input than Spark would coalesce them to.
+_BYTES_PER_TASK = 32 * 1024
 
 
 def changepoint_forecast(demand: DataFrame, as_of: Column, flexibility: float = DEFAULT_FLEXIBILITY) -> DataFrame:
@@ -46,8 +49,8 @@ def changepoint_forecast(demand: DataFrame, as_of: Column, flexibility: float =
             predictions.extend(_predict(days.iloc[part], units.iloc[part], last_day.iloc[0], flexibility))
         return pd.Series(predictions, dtype=object)
 
-    # Fitting is heavy for its bytes, so the number of tasks is fixed instead of coalesced by size.
-    tasks = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, 1 + input_bytes(demand) // _BYTES_PER_TASK)
     histories = (
         of_known_products(demand)
         .repartition(tasks, "product_sk")

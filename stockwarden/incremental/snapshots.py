@@ -30,7 +30,7 @@ def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> Dat
         merged = latest_count_per_day(table.read(files).unionByName(counts) if files else counts)
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         by_day = merged.withColumn("snapshot_day", F.to_date("snapshot_date")).hint("rebalance", "snapshot_day")
-        table.replace(by_day, delivery, files, partition_by=["snapshot_day"])
+        table.replace(by_day, delivery, files, partition_by="snapshot_day")
     return _day_totals(table.read(), days)
 
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.forecasting import demand, trend
+from stockwarden.forecasting import changepoints, demand, trend
 from stockwarden.functions.fields import GROUPED_MONEY, MONEY
 from stockwarden.inventory import counts, ledger
 from stockwarden.logistics import carriers
 from stockwarden.mart import dimensions, facts, reconciliation
+from stockwarden.operators.quarantine import valid_rows
 from stockwarden.plans.options import Options
 from stockwarden.plans.tableset import TableSet, table
 from stockwarden.purchasing import orders as purchase_orders
@@ -222,7 +223,8 @@ class Build(TableSet):
 
     @table
     def sales_forecast(self) -> DataFrame:
-        return trend.trend_forecast(self.daily_demand, demand.as_of_day(self.daily_demand))
+        model = changepoints.changepoint_forecast if self.options.bending_trend else trend.trend_forecast
+        return model(self.daily_demand, demand.as_of_day(self.daily_demand))
 
     @table
     def replenishment_risk(self) -> DataFrame:
@@ -240,9 +242,16 @@ class Build(TableSet):
     def latest_stock_position(self) -> DataFrame:
         return counts.latest_positions(self.clean_snapshots)
 
+    @table
+    def accepted_receipts(self) -> DataFrame:
+        """Each valid receipt once, even where it matches several lines of its order."""
+        if self.is_kept("clean_receipts"):
+            return valid_rows(self.clean_receipts).distinct()
+        return valid_rows(procurement.receipts_judged_once(self.raw("receipts"), self.clean_purchase_orders))
+
     @table
     def open_purchase_orders(self) -> DataFrame:
-        return purchase_orders.open_orders(self.clean_purchase_orders, self.clean_receipts)
+        return purchase_orders.open_orders(self.clean_purchase_orders, self.accepted_receipts)
 
     @table
     def reorder_inputs(self) -> DataFrame:

@@ -15,6 +15,7 @@ class Options:
         require_supplier_name: quarantine suppliers without a name.
         movement_types: the types that the inventory reconciliation counts; by default all, although
             sales and receipts also come from their own facts.
+        bending_trend: base ``sales_forecast`` and the risk tables on the changepoint model.
         restock: the what-if delivery in the daily depletion.
     """
 
@@ -22,4 +23,5 @@ class Options:
     latest_shipments_only: bool = False
     require_supplier_name: bool = False
     movement_types: tuple[str, ...] | None = None
+    bending_trend: bool = False
     restock: Restock = Restock()

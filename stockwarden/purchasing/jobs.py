@@ -40,8 +40,8 @@ def transfer_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
 def safety_stock_review(spark: SparkSession, source_dir: str, service_level: float = 0.95) -> DataFrame:
     """The agreed safety stock of each warehouse and SKU beside what its real demand and lead times call for."""
     build = Build(spark, source_dir)
-    build.hold("clean_sales", "clean_purchase_orders", "clean_receipts", "latest_stock_position", "reorder_inputs")
-    lead_times = safety.supplier_lead_times(build.clean_purchase_orders, build.clean_receipts)
+    build.hold("clean_sales", "clean_purchase_orders", "accepted_receipts", "latest_stock_position", "reorder_inputs")
+    lead_times = safety.supplier_lead_times(build.clean_purchase_orders, build.accepted_receipts)
     return safety.review_safety_stock(build.reorder_inputs, build.clean_sales, lead_times, service_level)
 
 

@@ -17,24 +17,15 @@ def order_headers(purchase_orders: DataFrame) -> DataFrame:
     return valid_rows(purchase_orders).groupBy("po_id").agg(first_line.alias("line")).select("po_id", "line.*")
 
 
-def open_orders(purchase_orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """What is ordered and not yet accepted at the dock, per order, SKU and warehouse.
-
-    A receipt counts once, even where it matched two lines of its order.
-    """
+def open_orders(purchase_orders: DataFrame, accepted_receipts: DataFrame) -> DataFrame:
+    """What is ordered and not yet accepted at the dock, per order, SKU and warehouse."""
     ordered = (
         valid_rows(purchase_orders)
         .where("status NOT IN ('CANCELLED', 'CLOSED')")
         .groupBy(*_ORDER_ITEM)
         .agg(F.expr("to_date(max(expected_delivery_date)) AS expected_day"), F.sum("ordered_qty").alias("ordered_qty"))
     )
-    received = (
-        valid_rows(receipts)
-        .select(*_ORDER_ITEM, "receipt_id", "received_qty")
-        .distinct()
-        .groupBy(*_ORDER_ITEM)
-        .agg(F.sum("received_qty").alias("received_qty"))
-    )
+    received = accepted_receipts.groupBy(*_ORDER_ITEM).agg(F.sum("received_qty").alias("received_qty"))
     items = ordered.join(received, list(_ORDER_ITEM), "left").fillna(0, "received_qty")
     return items.withColumn("open_qty", F.col("ordered_qty") - F.col("received_qty")).where("open_qty > 0")
 

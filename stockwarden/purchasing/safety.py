@@ -14,9 +14,9 @@ from stockwarden.purchasing.orders import order_headers
 HISTORY_DAYS = 91
 
 
-def supplier_lead_times(purchase_orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def supplier_lead_times(purchase_orders: DataFrame, accepted_receipts: DataFrame) -> DataFrame:
     """Per supplier, the mean and variance of the days from placing an order to its first receipt."""
-    arrivals = valid_rows(receipts).groupBy("po_id").agg(F.min("actual_receipt_date").alias("arrived_at"))
+    arrivals = accepted_receipts.groupBy("po_id").agg(F.min("actual_receipt_date").alias("arrived_at"))
     days = F.greatest(days_between("po_date", "arrived_at"), F.lit(0))
     return (
         order_headers(purchase_orders)

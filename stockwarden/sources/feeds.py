@@ -31,6 +31,7 @@ _BUSINESS_COLUMNS = {
 }
 
 FEEDS = tuple(_BUSINESS_COLUMNS)
+FILES_PER_BATCH = 1000
 
 # These feeds arrive together in raw_site_master, told apart by its extract_name column.
 _SITE_FEEDS = ("suppliers", "warehouses")
@@ -68,7 +69,7 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     return check_feed(raw, feed)
 
 
-def stream_feed(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_feed(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the Parquet files of a feed as they land in a folder or its subfolders."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(feed_schema(feed)).options(**options).parquet(landing_dir)

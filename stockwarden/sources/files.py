@@ -21,6 +21,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern."""
+        statuses = self._system.globStatus(self._path_type(self._path, pattern))
+        return [status.getPath().toString() for status in statuses or []]
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._system.exists(self._path_type(self._path, name))

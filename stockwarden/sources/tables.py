@@ -3,7 +3,7 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,33 +48,33 @@ class StoredTable:
 
     def files(self) -> set[str]:
         """The current data files."""
-        return {_relative(uri) for uri in self.read().inputFiles()} if self.exists() else set()
+        paths = self._state()["paths"] if self.exists() else []
+        files = {path for path in paths if path.endswith(".parquet")}
+        for folder in set(paths) - files:
+            files.update(map(_relative, Folder(self.spark, f"{self.path}/data/{folder}").matching("{*,*/*}.parquet")))
+        return files
 
     def files_holding(self, keys: DataFrame) -> set[str]:
         """The data files with a row for any of the keys. Only the key columns are read."""
         if not self.exists():
             return set()
         located = with_keys(self.read().select(*keys.columns, "_metadata.file_path"), keys)
-        return {_relative(row.file_path) for row in located.select("file_path").distinct().collect()}
+        return {_relative(unquote(row.file_path)) for row in located.select("file_path").distinct().collect()}
 
     def replace(
-        self,
-        rows: DataFrame,
-        label: str = "",
-        files: Collection[str] | None = None,
-        partition_by: Sequence[str] = (),
+        self, rows: DataFrame, label: str = "", files: Collection[str] | None = None, partition_by: str | None = None
     ) -> None:
         """Put the rows in place of the whole table, or of only some of its ``files()``.
 
-        ``partition_by`` columns only name subfolders and are not read back. If another job commits
+        The ``partition_by`` column only names subfolders and is not read back. If another job commits
         during the write, this one fails with ``FileExistsError``.
         """
         commit = f"{self._commit_count()}.json"
         labels = self.labels() if self._label_history else []
         kept = [] if files is None else sorted(self.files().difference(files))
         folder = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
-        schema = StructType([field for field in rows.schema if field.name not in partition_by])
+        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partition_by)
+        schema = StructType([field for field in rows.schema if field.name != partition_by])
         state = {"schema": schema.jsonValue(), "paths": [*kept, folder], "labels": [*labels, label]}
         self._commits.create_text(commit, json.dumps(state))
 
@@ -121,5 +121,5 @@ def publish_views(spark: SparkSession, output_dir: str, database: str) -> DataFr
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary")
 
 
-def _relative(uri: str) -> str:
-    return unquote(uri.rpartition("/data/")[2])
+def _relative(path: str) -> str:
+    return path.rpartition("/data/")[2]

@@ -49,6 +49,7 @@ SUPPLIER_FIELDS = {
     **audit_fields(),
 }
 
+# The exception reasons of a supplier; the first that applies is reported.
 SUPPLIER_RULES = {"MISSING_SUPPLIER_ID": blank("supplier_id"), **AUDIT_TIME_RULES}
 
 _STRICT_WAREHOUSE_FIELDS = {"capacity_units": INTEGER, "active_flag": BOOLEAN}
@@ -62,6 +63,7 @@ WAREHOUSE_FIELDS = {
     **audit_fields(),
 }
 
+# The exception reasons of a warehouse; the first that applies is reported.
 WAREHOUSE_RULES = {
     "MISSING_WAREHOUSE_ID": blank("warehouse_id"),
     "MISSING_WAREHOUSE_NAME": blank("warehouse_name"),
@@ -75,6 +77,7 @@ RATE_FIELDS = {
     **audit_fields(LOCAL_TIME),
 }
 
+# The exception reasons of a quote; the first that applies is reported.
 RATE_RULES = {
     "INVALID_OR_MISSING_RATE_DATE": absent("rate_date"),
     "MISSING_BASE_CURRENCY": blank("base_currency"),

@@ -27,6 +27,7 @@ SALES_FIELDS = {
     **audit_fields(),
 }
 
+# The exception reasons of an order line; the first that applies is reported.
 SALES_RULES = {
     "MISSING_ORDER_ID": blank("order_id"),
     "INVALID_ORDER_LINE": absent("order_line"),
@@ -54,6 +55,7 @@ FULFILLMENT_FIELDS = {
     **audit_fields(MONTH_FIRST_TIME),
 }
 
+# The exception reasons of a fulfillment event; the first that applies is reported.
 FULFILLMENT_RULES = {
     "MISSING_ORDER_ID": blank("order_id"),
     "INVALID_ORDER_LINE": absent("order_line"),

@@ -1,6 +1,7 @@
 """Purchase order lines and the goods receipts that are checked against them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockwarden.functions.fields import IDENTIFIER, INTEGER, MONEY, TEXT, TIME, FieldType
 from stockwarden.operators.joins import lookup_join
@@ -27,6 +28,7 @@ PURCHASE_ORDER_FIELDS = {
     **audit_fields(),
 }
 
+# The exception reasons of a purchase order line; the first that applies is reported.
 PURCHASE_ORDER_RULES = {
     "MISSING_PO_ID": blank("po_id"),
     "INVALID_PO_LINE": absent("po_line"),
@@ -58,6 +60,7 @@ RECEIPT_FIELDS = {
     **audit_fields(),
 }
 
+# The exception reasons of a receipt; the first that applies is reported.
 # Besides the receipt's own columns these read order_lines (null without an order) and po_date.
 RECEIPT_RULES = {
     "MISSING_RECEIPT_ID": blank("receipt_id"),
@@ -97,3 +100,12 @@ def clean_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
     lines = purchase_orders.selectExpr("po_id", "sku_id", "po_date", "1 AS order_lines")
     matched = lookup_join(latest_scans(raw), lines, ["po_id", "sku_id"], spread_by=["receipt_id"])
     return quarantine(matched, RECEIPT_RULES).drop("po_date", "order_lines")
+
+
+def receipts_judged_once(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """One row per receipt, valid if any of its ``clean_receipts`` rows is; receipts and lines are never paired.
+
+    Only the most lenient of the matching lines matters: one without a date, or else the earliest.
+    """
+    lenient = F.expr("IF(bool_or(po_date IS NULL), NULL, min(po_date)) AS po_date")
+    return clean_receipts(raw, purchase_orders.groupBy("po_id", "sku_id").agg(lenient))

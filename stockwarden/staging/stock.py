@@ -28,6 +28,7 @@ MOVEMENT_FIELDS = {
     **audit_fields(LOCAL_TIME),
 }
 
+# The exception reasons of a movement; the first that applies is reported.
 MOVEMENT_RULES = {
     "INVALID_POSITIVE_QUANTITY": f"quantity > 0 AND movement_type IN {OUTBOUND_TYPES}",
     "INVALID_NEGATIVE_QUANTITY": f"quantity < 0 AND movement_type IN {INBOUND_TYPES}",
@@ -53,6 +54,7 @@ SNAPSHOT_FIELDS = {
     "batch_id": BATCH,
 }
 
+# The exception reasons of a count; the first that applies is reported.
 SNAPSHOT_RULES = {
     "MISSING_SNAPSHOT_DATE": absent("snapshot_date"),
     "MISSING_WAREHOUSE_ID": blank("warehouse_id"),

@@ -24,6 +24,7 @@ SHIPMENT_FIELDS = {
     **audit_fields(source_system=IDENTIFIER),
 }
 
+# The exception reasons of a shipment; the first that applies is reported.
 SHIPMENT_RULES = {
     "MISSING_SHIPMENT_ID": blank("shipment_id"),
     "MISSING_PO_ID": blank("po_id"),
@@ -50,6 +51,7 @@ CALL_FIELDS = {
     **audit_fields(source_system=IDENTIFIER),
 }
 
+# The exception reasons of a milestone; the first that applies is reported.
 MILESTONE_RULES = {
     "MISSING_TRACKING_ID": absent("tracking_id"),
     "MISSING_EVENT_TIMESTAMP": absent("event_timestamp"),

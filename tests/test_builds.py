@@ -105,3 +105,13 @@ def test_options_change_the_standard_rules(spark, tmp_path):
     assert figures(Options()) == ([2, 1, 0], [(14, date(2024, 7, 20), 500)])
     changed = Options(True, True, True, movement_types=("RETURN",), restock=Restock(quantity=40, day=2, below=10))
     assert figures(changed) == ([1, 0, 1], [(9, date(2024, 7, 15), 40)])
+
+
+def test_a_bending_trend_sees_that_growth_has_stopped(spark, tmp_path):
+    sales = [{"order_line": n, "order_timestamp": day(n), "fulfilled_qty": min(n, 40)} for n in range(100)]
+    source = write_feeds(tmp_path, product_scd=[{}], sales=sales)
+    straight, bent = (
+        tuples(Build(spark, source, options=Options(bending_trend=choice)).sales_forecast, "predicted_sales_qty")
+        for choice in (False, True)
+    )
+    assert set(bent) == {(40,)} and min(straight) > (45,)
