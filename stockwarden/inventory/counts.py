@@ -18,9 +18,9 @@ def daily_counts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_positions(snapshots: DataFrame) -> DataFrame:
-    """Each pair's own last count, and by how many days it trails the newest count of all."""
-    latest = (
+def last_counts(snapshots: DataFrame) -> DataFrame:
+    """Each warehouse and SKU's own last valid count, however old."""
+    return (
         daily_counts(snapshots)
         .groupBy(*STOCK_KEY)
         .agg(
@@ -28,6 +28,10 @@ def latest_positions(snapshots: DataFrame) -> DataFrame:
             *(F.max_by(name, "snapshot_day").alias(name) for name in ("on_hand_qty", "available_qty")),
         )
     )
+
+
+def with_staleness(latest: DataFrame) -> DataFrame:
+    """Add by how many days each of the ``last_counts`` trails the newest count of all."""
     return latest.withColumn("days_stale", days_between("snapshot_day", overall(latest, F.max("snapshot_day"))))
 
 

@@ -8,7 +8,7 @@ from stockwarden.plans.build import STOCK_SUMMARIES, Build
 
 def latest_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last known count of every SKU in every warehouse, and how stale it is."""
-    return Build(spark, source_dir).latest_stock_position
+    return counts.with_staleness(Build(spark, source_dir).hold("last_counts").last_counts)
 
 
 def stockout_spells(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def approx_frequent_skus(spark: SparkSession, source_dir: str, share: float = le
 def recon_inventory_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each warehouse and SKU's own last count against the ledger of that day."""
     build = Build(spark, source_dir)
-    return discrepancies.reconcile_by_sku(build.latest_stock_position, build.stock_ledger_daily)
+    return discrepancies.reconcile_by_sku(build.last_counts, build.stock_ledger_daily)
 
 
 def stock_drift_history(spark: SparkSession, source_dir: str) -> DataFrame:

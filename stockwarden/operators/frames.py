@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.session import scratch_dir
 from stockwarden.sources.files import Folder
 
+# The size that Spark reports for a source without statistics.
+UNKNOWN_BYTES = 2**63 - 1
+
 # Compressed input that is worth a task of its own when every field has to be parsed.
 _PARSING_TASK_BYTES = 256 * 1024
 # Spark does not split files into pieces below this size.
@@ -22,7 +25,7 @@ _written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind a DataFrame, from their metadata; huge where it is unknown."""
+    """The size of the tables behind a DataFrame, from their metadata; at least ``UNKNOWN_BYTES`` without any."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 

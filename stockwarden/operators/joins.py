@@ -7,17 +7,24 @@ to the scratch folder before it is weighed, so that its work is done once.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.frames import fits_broadcast, input_bytes, rereadable
+from stockwarden.operators.frames import UNKNOWN_BYTES, fits_broadcast, input_bytes, rereadable
 
 # Keys are weighed on about this much input per shuffle partition. The join itself takes every row.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 1024
 
+# A history is split from this many versions on. A table under this size is not searched for long ones.
+_LONG_HISTORY = 256
+_FEW_VERSIONS_BYTES = 256 * 1024
+_VERSIONS_PER_SALT = 16
+_MOST_SALTED_HISTORIES = 10_000
+
 _ALL_SALTS = "sequence(0L, _salts - 1)"
 
 
@@ -29,13 +36,15 @@ def lookup_join(
     Hot keys are salted by a hash of the ``spread_by`` columns (default: all). A pile of identical
     rows gets one salt, but both sides are shuffled afresh, which lets adaptive execution split it.
     """
-    lookup = _measured(lookup)
+    if not fits_broadcast(lookup):
+        # A summary of large tables may itself be small, which shows once it is written.
+        lookup = rereadable(lookup)
     if fits_broadcast(lookup):
         return _left_join(rows, lookup, key)
     rows = rereadable(rows)
-    hot = _hot_keys(key, rows)
-    rows = _salted(rows, key, hot, _salt_of(", ".join(spread_by or rows.columns)))
-    return _left_join(rows, _salted(lookup, key, hot, f"explode({_ALL_SALTS})"), [*key, "_salt"])
+    salts = _hot_keys(rows, key)
+    rows = _salted(rows, key, salts, _salt_of(", ".join(spread_by or rows.columns)))
+    return _left_join(rows, _salted(lookup, key, salts, f"explode({_ALL_SALTS})"), [*key, "_salt"])
 
 
 def join_in_force(
@@ -54,16 +63,23 @@ def join_in_force(
     salts of the minutes that it covers, so an event is not compared with the whole of a long history.
     """
     start, end = period
-    versions = _measured(versions)
+    in_force = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})"
+    salts = Counter()
+    if input_bytes(versions) > _FEW_VERSIONS_BYTES or not fits_broadcast(versions):
+        versions = rereadable(versions)
+        salts |= _long_histories(versions, key)
     if not fits_broadcast(versions):
         events = rereadable(events)
-        hot = _hot_keys(key, events, versions)
-        minute, first, last = (f"unix_seconds({instant}) DIV 60" for instant in (at, start, end))
-        covered = f"array_distinct(transform(sequence({first}, greatest({first}, {last})), m -> {_salt_of('m')}))"
-        events = _salted(events, key, hot, _salt_of(minute))
-        versions = _salted(versions, key, hot, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
-        key = [*key, "_salt"]
-    return _left_join(events, versions, key, f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})").drop(start, end)
+        salts |= _hot_keys(events, key)
+    if not salts:
+        return _left_join(events, versions, key, in_force).drop(start, end)
+
+    minute, first, last = (f"unix_seconds({instant}) DIV 60" for instant in (at, start, end))
+    covered = f"array_distinct(transform(sequence({first}, greatest({first}, {last})), m -> {_salt_of('m')}))"
+    copies = _salted(versions, key, salts, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
+    events = _salted(events, key, salts, _salt_of(minute))
+    # Size estimates do not see the copies, so they must not be broadcast.
+    return _left_join(events, copies.hint("merge"), [*key, "_salt"], in_force).drop(start, end)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -83,33 +99,29 @@ def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition
     return joined.drop("_salt", *renamed.values())
 
 
-def _measured(lookup: DataFrame) -> DataFrame:
-    """A summary of large tables may itself be small, which shows once it is written."""
-    return lookup if fits_broadcast(lookup) else rereadable(lookup)
-
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> Counter[int]:
+    """By key hash, the salts of keys that overfill a shuffle partition. Fewer keys than partitions can."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted, size = partitions * _SAMPLE_BYTES_PER_PARTITION, input_bytes(rows)
+    fraction = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
+    loads = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
+    heaviest = dict(loads.orderBy(F.desc("count"), "hash").take(partitions + 1))
+    share = heaviest.pop(None, 0) / partitions
+    return Counter({key_hash: math.ceil(count / share) for key_hash, count in heaviest.items() if count > share})
 
-def _hot_keys(key: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """The ``_key_hash`` of each key that overfills a shuffle partition, with the ``_salts`` that it needs.
 
-    In each table, fewer keys than there are partitions can do that, which bounds what is collected.
-    """
-    spark = tables[0].sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts: dict[int, int] = {}
-    for rows in tables:
-        fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / max(input_bytes(rows), 1))
-        loads = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-        heaviest = dict(loads.orderBy(F.desc("count"), "hash").take(partitions + 1))
-        total = heaviest.pop(None, 0)
-        for key_hash, count in heaviest.items():
-            if count * partitions > total:
-                salts[key_hash] = max(salts.get(key_hash, 0), math.ceil(count * partitions / total))
-    columns = {"_key_hash": pa.array(salts.keys(), pa.int64()), "_salts": pa.array(salts.values(), pa.int64())}
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+def _long_histories(versions: DataFrame, key: Sequence[str]) -> Counter[int]:
+    """By key hash, the salts of the longest histories. Keys that are not listed are joined unsalted."""
+    lengths = versions.groupBy(F.xxhash64(*key)).count().where(F.col("count") > _LONG_HISTORY)
+    longest = lengths.orderBy(F.desc("count")).take(_MOST_SALTED_HISTORIES)
+    return Counter({key_hash: count // _VERSIONS_PER_SALT for key_hash, count in longest})
 
 
-def _salted(side: DataFrame, key: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(hot, "_key_hash", "left").fillna(1, "_salts")
+def _salted(side: DataFrame, key: Sequence[str], salts: Counter[int], salt: str) -> DataFrame:
+    """Add ``_salt`` from an SQL expression, in which ``_salts`` is the number of salts of the row's key."""
+    columns = {"_key_hash": pa.array(salts.keys(), pa.int64()), "_salts": pa.array(salts.values(), pa.int64())}
+    listed = F.broadcast(side.sparkSession.createDataFrame(pa.table(columns)))
+    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(listed, "_key_hash", "left").fillna(1, "_salts")
     return weighed.selectExpr(*side.columns, f"{salt} AS _salt")
 
 

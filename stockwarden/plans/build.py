@@ -239,8 +239,8 @@ class Build(TableSet):
         return ledger.daily_ledger(self.clean_movements)
 
     @table
-    def latest_stock_position(self) -> DataFrame:
-        return counts.latest_positions(self.clean_snapshots)
+    def last_counts(self) -> DataFrame:
+        return counts.last_counts(self.clean_snapshots)
 
     @table
     def accepted_receipts(self) -> DataFrame:
@@ -255,9 +255,7 @@ class Build(TableSet):
 
     @table
     def reorder_inputs(self) -> DataFrame:
-        return reorder.reorder_inputs(
-            self.latest_stock_position, self.clean_policy, self.open_purchase_orders, self.clean_sales
-        )
+        return reorder.reorder_inputs(self.last_counts, self.clean_policy, self.open_purchase_orders, self.clean_sales)
 
     @table
     def labelled_orders(self) -> DataFrame:
@@ -273,11 +271,11 @@ class Build(TableSet):
 
     @table
     def validate_fanout(self) -> DataFrame:
-        return checks.fanout(self._by_product_feed("clean"), self._by_product_feed("fact"))
+        return checks.fanout(self._fact_sources(), {feed: self._narrow_fact(feed) for feed in facts.EVENT_TIMES})
 
     @table
     def validate_unmatched_products(self) -> DataFrame:
-        return checks.unmatched_products(self._by_product_feed("clean"), self.dim_product)
+        return checks.unmatched_products(self._fact_sources(), self.dim_product)
 
     @table
     def validate_scd_overlap(self) -> DataFrame:
@@ -299,5 +297,5 @@ class Build(TableSet):
         clean = getattr(self, f"clean_{feed}").select("sku_id", facts.EVENT_TIMES[feed], "is_valid_record", *columns)
         return facts.product_fact(clean, self.dim_product, feed)
 
-    def _by_product_feed(self, layer: str) -> dict[str, DataFrame]:
-        return {feed: getattr(self, f"{layer}_{feed}") for feed in facts.EVENT_TIMES}
+    def _fact_sources(self) -> dict[str, DataFrame]:
+        return {feed: getattr(self, f"clean_{feed}") for feed in facts.EVENT_TIMES}

@@ -21,26 +21,26 @@ def purchase_policy_compliance(spark: SparkSession, source_dir: str) -> DataFram
 
 def policy_reorder(spark: SparkSession, source_dir: str) -> DataFrame:
     """Today's orders per warehouse and SKU from the agreed lead time, reorder point and minimum quantity."""
-    build = Build(spark, source_dir).hold("latest_stock_position", "clean_purchase_orders")
+    build = Build(spark, source_dir).hold("last_counts", "clean_purchase_orders")
     return reorder.recommend_orders(build.reorder_inputs)
 
 
 def reorder_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next 30 days of orders, where each planned order changes the stock that later decisions see."""
-    build = Build(spark, source_dir).hold("latest_stock_position", "clean_purchase_orders")
+    build = Build(spark, source_dir).hold("last_counts", "clean_purchase_orders")
     return reorder.plan_orders(build.reorder_inputs)
 
 
 def transfer_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which warehouse can send how much of a SKU to which other one, so that less has to be bought."""
-    build = Build(spark, source_dir).hold("latest_stock_position", "clean_purchase_orders")
+    build = Build(spark, source_dir).hold("last_counts", "clean_purchase_orders")
     return transfers.suggest_transfers(build.reorder_inputs)
 
 
 def safety_stock_review(spark: SparkSession, source_dir: str, service_level: float = 0.95) -> DataFrame:
     """The agreed safety stock of each warehouse and SKU beside what its real demand and lead times call for."""
     build = Build(spark, source_dir)
-    build.hold("clean_sales", "clean_purchase_orders", "accepted_receipts", "latest_stock_position", "reorder_inputs")
+    build.hold("clean_sales", "clean_purchase_orders", "accepted_receipts", "last_counts", "reorder_inputs")
     lead_times = safety.supplier_lead_times(build.clean_purchase_orders, build.accepted_receipts)
     return safety.review_safety_stock(build.reorder_inputs, build.clean_sales, lead_times, service_level)
 

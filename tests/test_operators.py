@@ -92,6 +92,19 @@ def test_join_in_force_finds_every_version(spark, threshold):
         assert ("_salt" in physical_plan(joined)) == (threshold == "-1")
 
 
+def test_a_long_history_is_split_even_where_it_could_be_broadcast(spark):
+    versions = spark.range(100_000).selectExpr(
+        "'A' AS key",
+        "timestamp_seconds(id * 150) AS effective_from",
+        "timestamp_seconds(id * 150 + 150) AS effective_to",
+        "id AS number",
+    )
+    events = spark.range(1_000_000).selectExpr("'A' AS key", "timestamp_seconds(id * 15) AS at", "id DIV 10 AS due")
+    joined = join_in_force(events, materialize(versions, "versions"), ["key"], "at")
+    assert "_salt" in physical_plan(joined)
+    assert tuples(joined.selectExpr("count(*)", "count_if(number = due)")) == [(1_000_000, 1_000_000)]
+
+
 def test_governing_periods_give_each_instant_the_newest_version_in_force(spark):
     repaired = repair_history(spark.createDataFrame(random_history(random.Random(4), 14), VERSIONS), ["key"])
     versions = tuples(repaired, "key", "effective_from", "effective_to", "number")
