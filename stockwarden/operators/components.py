@@ -20,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = materialize(edges.where("node > root").distinct(), "links")
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        edges = materialize(_small_star(_large_star(edges), edges), "links")
     return edges
 
 
@@ -30,10 +30,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return lookup_join(edges, least, ["root"]).selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the least of them."""
+def _small_star(edges: DataFrame, before: DataFrame) -> DataFrame:
+    """Link each node and all its lower neighbours to the least of them; ``before`` shows which nodes are hot."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    linked = lookup_join(edges, least, ["node"])
+    linked = lookup_join(edges, least, ["node"], proxy=before)
     return linked.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 

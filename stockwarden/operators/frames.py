@@ -1,31 +1,23 @@
-"""Sizing, spreading, stacking and keeping DataFrames."""
+"""Making, sizing, stacking and keeping DataFrames."""
 
-import re
+import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from stockwarden.session import scratch_dir
 from stockwarden.sources.files import Folder
 
-# The size that Spark reports for a source without statistics.
-UNKNOWN_BYTES = 2**63 - 1
-
-# Compressed input that is worth a task of its own when every field has to be parsed.
-_PARSING_TASK_BYTES = 256 * 1024
-# Spark does not split files into pieces below this size.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
-_COSTLY_STEP = re.compile(r"\b(?:Aggregate|Deduplicate|Generate|Join|Window)\b")
-
 _written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind a DataFrame, from their metadata; at least ``UNKNOWN_BYTES`` without any."""
+    """The size of the tables behind a DataFrame, from their metadata; immense where there is none."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
@@ -35,14 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Share out an input too small for the scan to split. Larger inputs and streams pass untouched."""
-    if rows.isStreaming:
-        return rows
-    size = input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _PARSING_TASK_BYTES)
-    splits = 1 + size // _SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, *rows.columns[:3]) if tasks > 2 * splits else rows
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a constant of the plan, which needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    encoded = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(encoded), ArrayType(fields))))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,12 +60,6 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def rereadable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read twice: as they are if they only scan files, otherwise materialized."""
-    plan = rows._jdf.queryExecution().analyzed().toString()
-    return materialize(rows, "rows") if _COSTLY_STEP.search(plan) else rows
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows until the outermost ``with`` block on them ends. Lost blocks are recomputed."""

@@ -1,50 +1,52 @@
 """Joins that stay even when one key holds a large share of the rows.
 
-A lookup that is under the session's broadcast threshold is left for Spark to broadcast, and then
-hot keys do not matter. Beyond that size the keys are weighed first. Rows of hot keys are salted,
-and only the lookup rows of those keys are copied. A side that is still to be computed is written
-to the scratch folder before it is weighed, so that its work is done once.
+A lookup under the session's broadcast threshold is left for Spark to broadcast: no row moves, so
+hot keys do not matter. Whenever rows have to be shuffled, a sample of their keys is weighed first.
+Rows of hot keys are salted, and only the lookup rows of those keys are copied.
+
+Rows that are costly to compute can be weighed by a ``proxy``: a cheap table with about the same
+keys in the same columns, such as the raw feed. It decides the layout only, never the result.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.frames import UNKNOWN_BYTES, fits_broadcast, input_bytes, rereadable
+from stockwarden.operators.frames import fits_broadcast, literal_rows, materialize
 
-# Keys are weighed on about this much input per shuffle partition. The join itself takes every row.
-_SAMPLE_BYTES_PER_PARTITION = 64 * 1024
+_SAMPLE_SHARE = 0.01
+# Salts are hashed to partitions, so each is kept small enough for several to share one.
+_SALTS_PER_PARTITION = 16
 
-# A history is split from this many versions on. A table under this size is not searched for long ones.
+# A history of more versions than this is cut into slices of time, each this many versions long on average.
 _LONG_HISTORY = 256
-_FEW_VERSIONS_BYTES = 256 * 1024
-_VERSIONS_PER_SALT = 16
-_MOST_SALTED_HISTORIES = 10_000
-
-_ALL_SALTS = "sequence(0L, _salts - 1)"
+_VERSIONS_PER_SLICE = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str] | None = None,
+    proxy: DataFrame | None = None,
+    condition: str = "true",
 ) -> DataFrame:
-    """Left join on equal, non-null ``key`` columns.
+    """Left join on equal, non-null ``key`` columns and a further SQL ``condition``.
 
-    Hot keys are salted by a hash of the ``spread_by`` columns (default: all). A pile of identical
-    rows gets one salt, but both sides are shuffled afresh, which lets adaptive execution split it.
+    The salt is a hash of the ``spread_by`` columns (default: all) and of the input task's number.
+    So even identical rows gather no more than they did in the input, and a recomputed task salts
+    its rows as before.
     """
-    if not fits_broadcast(lookup):
-        # A summary of large tables may itself be small, which shows once it is written.
-        lookup = rereadable(lookup)
     if fits_broadcast(lookup):
-        return _left_join(rows, lookup, key)
-    rows = rereadable(rows)
-    salts = _hot_keys(rows, key)
-    rows = _salted(rows, key, salts, _salt_of(", ".join(spread_by or rows.columns)))
-    return _left_join(rows, _salted(lookup, key, salts, f"explode({_ALL_SALTS})"), [*key, "_salt"])
+        return _left_join(rows, lookup, key, condition)
+    hot = _hot_keys(rows if proxy is None else proxy, key)
+    row_hash = f"xxhash64({', '.join(spread_by or rows.columns)}, spark_partition_id())"
+    rows = _salted(rows, key, hot, f"pmod({row_hash}, _salts)")
+    lookup = _salted(lookup, key, hot, "explode(sequence(0L, _salts - 1))")
+    # Size estimates do not see the copies, so they must not be broadcast.
+    return _left_join(rows, lookup.hint("merge"), [*key, "_salt"], condition).drop("_salt")
 
 
 def join_in_force(
@@ -53,78 +55,88 @@ def join_in_force(
     key: Sequence[str],
     at: str,
     period: tuple[str, str] = ("effective_from", "effective_to"),
+    proxy: DataFrame | None = None,
 ) -> DataFrame:
     """Each event once per version of its key in force ``at`` its time, or once with nulls if none is.
 
     A period includes its start and excludes its end. Without an end it is open; without a start
     it is never in force. The two period columns are dropped.
 
-    Keys with many events or many versions are salted by the minute. A version goes only to the
-    salts of the minutes that it covers, so an event is not compared with the whole of a long history.
+    An event of a key with a long history meets only the versions in its own slice of time. Finding
+    those histories reads ``versions`` once more, so they should be stored. A ``proxy`` needs ``at`` too.
     """
     start, end = period
     in_force = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})"
-    salts = Counter()
-    if input_bytes(versions) > _FEW_VERSIONS_BYTES or not fits_broadcast(versions):
-        versions = rereadable(versions)
-        salts |= _long_histories(versions, key)
-    if not fits_broadcast(versions):
-        events = rereadable(events)
-        salts |= _hot_keys(events, key)
-    if not salts:
-        return _left_join(events, versions, key, in_force).drop(start, end)
-
-    minute, first, last = (f"unix_seconds({instant}) DIV 60" for instant in (at, start, end))
-    covered = f"array_distinct(transform(sequence({first}, greatest({first}, {last})), m -> {_salt_of('m')}))"
-    copies = _salted(versions, key, salts, f"explode(IF({last} - {first} < _salts, {covered}, {_ALL_SALTS}))")
-    events = _salted(events, key, salts, _salt_of(minute))
-    # Size estimates do not see the copies, so they must not be broadcast.
-    return _left_join(events, copies.hint("merge"), [*key, "_salt"], in_force).drop(start, end)
+    spans = _long_histories(versions, key, start)
+    if spans.isEmpty():
+        return lookup_join(events, versions, key, proxy=proxy, condition=in_force).drop(start, end)
 
+    slicing = materialize(_slice_widths(versions, spans, key, period), "slicing")
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns; null equals null.
+    def sliced(rows: DataFrame, slices: str, stand_in: DataFrame | None = None) -> DataFrame:
+        return lookup_join(rows, slicing, key, proxy=stand_in).selectExpr(*rows.columns, f"{slices} AS _slice")
 
-    No row is multiplied. Unless Spark broadcasts the keys, it shuffles both sides afresh, so adaptive
-    execution splits the partition of a hot key.
-    """
-    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
-    return rows.join(wanted, F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)), "left_semi")
+    covered = f"explode(sequence({_slice_of(start)}, greatest({_slice_of(start)}, {_slice_of(end)})))"
+    return lookup_join(
+        sliced(events, _slice_of(at), proxy),
+        materialize(sliced(versions, covered), "versions"),
+        [*key, "_slice"],
+        proxy=sliced((events if proxy is None else proxy).select(*key, at), _slice_of(at)),
+        condition=in_force,
+    ).drop(start, end, "_slice")
 
 
-def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str = "true") -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns; null equals null."""
+    # Structs compare their null fields as equal.
+    packed = F.struct(*keys.columns).alias("_key")
+    wanted = keys.distinct().select(packed, F.lit(True).alias("_is_wanted"))
+    return lookup_join(rows.select("*", packed), wanted, ["_key"]).where("_is_wanted").drop(*wanted.columns)
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
     renamed = {name: f"_lookup_{name}" for name in key}
     equal_keys = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(f"{equal_keys} AND {condition}"), "left")
-    return joined.drop("_salt", *renamed.values())
+    return joined.drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> Counter[int]:
-    """By key hash, the salts of keys that overfill a shuffle partition. Fewer keys than partitions can."""
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``_salts`` by ``_key_hash`` of keys that fill over half a shuffle partition; so, under two per partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted, size = partitions * _SAMPLE_BYTES_PER_PARTITION, input_bytes(rows)
-    fraction = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
-    loads = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-    heaviest = dict(loads.orderBy(F.desc("count"), "hash").take(partitions + 1))
-    share = heaviest.pop(None, 0) / partitions
-    return Counter({key_hash: math.ceil(count / share) for key_hash, count in heaviest.items() if count > share})
+    # Unlike ``sample``, a filter is pushed below the projections, so that only sampled rows are parsed.
+    sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(F.xxhash64(*key).alias("hash"))
+    loads = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(2 * partitions + 1))
+    fair = loads.pop(None, 0) / partitions
+    salts = [
+        (key_hash, min(load, math.ceil(_SALTS_PER_PARTITION * load / fair)))
+        for key_hash, load in loads.items()
+        if load > fair / 2
+    ]
+    return literal_rows(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
+
+
+def _salted(side: DataFrame, key: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
+    """Add ``_salt`` from an SQL expression, in which ``_salts`` is the number of salts of the row's key."""
+    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(F.broadcast(hot), "_key_hash", "left")
+    return weighed.fillna(1, "_salts").selectExpr(*side.columns, f"{salt} AS _salt")
 
 
-def _long_histories(versions: DataFrame, key: Sequence[str]) -> Counter[int]:
-    """By key hash, the salts of the longest histories. Keys that are not listed are joined unsalted."""
-    lengths = versions.groupBy(F.xxhash64(*key)).count().where(F.col("count") > _LONG_HISTORY)
-    longest = lengths.orderBy(F.desc("count")).take(_MOST_SALTED_HISTORIES)
-    return Counter({key_hash: count // _VERSIONS_PER_SALT for key_hash, count in longest})
+def _long_histories(versions: DataFrame, key: Sequence[str], start: str) -> DataFrame:
+    """The ``_first`` and ``_last`` start, in seconds, of every key with a long history."""
+    starts = F.unix_seconds(start)
+    spans = versions.groupBy(*key).agg(F.min(starts).alias("_first"), F.max(starts).alias("_last"), F.count(starts))
+    return spans.where(spans[-1] > _LONG_HISTORY).select(*key, "_first", "_last")
 
 
-def _salted(side: DataFrame, key: Sequence[str], salts: Counter[int], salt: str) -> DataFrame:
-    """Add ``_salt`` from an SQL expression, in which ``_salts`` is the number of salts of the row's key."""
-    columns = {"_key_hash": pa.array(salts.keys(), pa.int64()), "_salts": pa.array(salts.values(), pa.int64())}
-    listed = F.broadcast(side.sparkSession.createDataFrame(pa.table(columns)))
-    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(listed, "_key_hash", "left").fillna(1, "_salts")
-    return weighed.selectExpr(*side.columns, f"{salt} AS _salt")
+def _slice_widths(versions: DataFrame, spans: DataFrame, key: Sequence[str], period: tuple[str, str]) -> DataFrame:
+    """Add a ``_width`` of several mean version lengths. However versions overlap, they then average under 3 slices."""
+    start, end = period
+    length = f"greatest(least(unix_seconds({end}), _last) - unix_seconds({start}), 1)"
+    width = F.expr(f"ceil({_VERSIONS_PER_SLICE} * avg({length})) AS _width")
+    return versions.join(spans, list(key)).groupBy(*spans.columns).agg(width)
 
 
-def _salt_of(value: str) -> str:
-    """A hash and not a random number, so that a recomputed task salts its rows alike."""
-    return f"pmod(xxhash64({value}), _salts)"
+def _slice_of(instant: str) -> str:
+    """The slice that an instant falls in: the last one if it is null, and 0 if the key's history is short."""
+    return f"coalesce((greatest(least(unix_seconds({instant}), _last), _first) - _first) DIV _width, 0)"

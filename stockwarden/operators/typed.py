@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from stockwarden.functions.fields import FieldType
-from stockwarden.operators.frames import spread_small_input
 
 Fields = Mapping[str, FieldType]
 
@@ -15,8 +14,7 @@ def type_columns(raw: DataFrame, fields: Fields) -> DataFrame:
 
     Every row stays; text that cannot be read becomes null. Works on streams too.
     """
-    columns = [f"{kind.sql(_source(raw, name))} AS {name}" for name, kind in fields.items()]
-    return spread_small_input(raw).selectExpr(*columns)
+    return raw.selectExpr(*(f"{kind.sql(_source(raw, name))} AS {name}" for name, kind in fields.items()))
 
 
 def with_readings(rows: DataFrame, column: str, readings: Fields) -> DataFrame:

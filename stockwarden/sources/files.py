@@ -14,6 +14,10 @@ class Folder:
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its scheme and from the root, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, except hidden ones."""
         if not self._system.exists(self._path):
