@@ -13,7 +13,7 @@ _CHUNK_BYTES = 256
 _OVERLAP_BYTES = 32
 _EMBEDDING_SIZE = 8
 _FILTER_BYTES = 5
-_FILTERS = 24
+_FILTERS = 48
 # The symbol that fills up the only chunk of a short text.
 _PADDING = 256
 # So many chunks are convolved at a time, which keeps the work in the processor's cache.
@@ -30,6 +30,11 @@ class Weights(NamedTuple):
     head_bias: np.ndarray
 
 
+_LEARNING_RATES = Weights(embedding=0.01, filters=0.003, filter_bias=0.003, head=0.1, head_bias=0.1)
+_HEAD_PENALTY = 0.05
+_NEWTON_STEPS = 15
+
+
 def initial_weights(rng: np.random.Generator) -> Weights:
     """Random filters under a head of zeros, which gives every text the probability 0.5."""
     taps = _FILTER_BYTES * _EMBEDDING_SIZE
@@ -40,10 +45,7 @@ def initial_weights(rng: np.random.Generator) -> Weights:
 
 def probability(weights: Weights, text: bytes) -> float:
     """The network's output for a whole text."""
-    chunks = _chunks(text)
-    blocks = (chunks[start : start + _CHUNKS_PER_BLOCK] for start in range(0, len(chunks), _CHUNKS_PER_BLOCK))
-    peaks = np.hstack([_responses(weights, _windows(weights, block)).max(axis=2) for block in blocks])
-    return _output(weights, _pooled(_activations(weights, peaks)))
+    return _output(weights, _features(weights, text))
 
 
 def gradient(weights: Weights, text: bytes, label: float) -> Weights:
@@ -67,19 +69,47 @@ def gradient(weights: Weights, text: bytes, label: float) -> Weights:
 
 
 def train(texts: list[bytes], labels: list[float], steps: int, seed: int, batch_size: int = 16) -> Weights:
-    """Fit the network with Adam on random batches, at a falling rate. Without texts it stays as initialised."""
+    """Fit the network with Adam at a falling rate. Without texts it stays as initialised.
+
+    Batches draw good and bad texts equally often, so that rare kinds of junk are seen enough. The
+    head is then fitted again to all texts as they are, which makes its output a fair probability.
+    """
     rng = np.random.default_rng(seed)
     weights = initial_weights(rng)
+    if not texts:
+        return weights
+    is_good = np.array(labels) >= 0.5
+    chances = 1 / np.where(is_good, is_good.sum(), (~is_good).sum())
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
-    for step in range(1, steps + 1 if texts else 1):
-        gradients = [gradient(weights, texts[pick], labels[pick]) for pick in rng.integers(len(texts), size=batch_size)]
-        rate = 0.03 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for part, (mean, square), slopes in zip(weights, moments, zip(*gradients)):
+    for step, picks in enumerate(rng.choice(len(texts), (steps, batch_size), p=chances / chances.sum()), 1):
+        gradients = [gradient(weights, texts[pick], labels[pick]) for pick in picks]
+        decay = (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for part, rate, (mean, square), slopes in zip(weights, _LEARNING_RATES, moments, zip(*gradients)):
             slope = np.mean(slopes, axis=0)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            part -= rate * mean / (np.sqrt(square) + 1e-8)
-    return weights
+            part -= rate * decay * mean / (np.sqrt(square) + 1e-8)
+    return _refit_head(weights, texts, labels)
+
+
+def _refit_head(weights: Weights, texts: list[bytes], labels: list[float]) -> Weights:
+    """Solve for the logistic unit under frozen filters, by Newton's method with a small ridge penalty."""
+    features = np.array([_features(weights, text) for text in texts], float)
+    centre = features.mean(axis=0)
+    design = np.column_stack([features - centre, np.ones(len(texts))])
+    head = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        fitted = _sigmoid(design @ head)
+        curvature = (design.T * fitted * (1 - fitted)) @ design + _HEAD_PENALTY * np.eye(len(head))
+        head -= np.linalg.solve(curvature, design.T @ (fitted - labels) + _HEAD_PENALTY * head)
+    return weights._replace(head=head[:-1], head_bias=head[-1:] - head[:-1] @ centre)
+
+
+def _features(weights: Weights, text: bytes) -> np.ndarray:
+    chunks = _chunks(text)
+    blocks = (chunks[start : start + _CHUNKS_PER_BLOCK] for start in range(0, len(chunks), _CHUNKS_PER_BLOCK))
+    peaks = np.hstack([_responses(weights, _windows(weights, block)).max(axis=2) for block in blocks])
+    return _pooled(_activations(weights, peaks))
 
 
 def _chunks(text: bytes) -> np.ndarray:
@@ -111,4 +141,8 @@ def _pooled(activations: np.ndarray) -> np.ndarray:
 
 
 def _output(weights: Weights, pooled: np.ndarray) -> float:
-    return float(np.exp(-np.logaddexp(0, -float(weights.head @ pooled + weights.head_bias[0]))))
+    return float(_sigmoid(weights.head @ pooled + weights.head_bias[0]))
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

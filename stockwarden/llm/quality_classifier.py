@@ -12,7 +12,7 @@ def fit_quality(
     labels: DataFrame,
     max_rows: int = 4000,
     max_text_bytes: int = 16_384,
-    steps: int = 300,
+    steps: int = 200,
     seed: int = 0,
 ) -> convnet.Weights:
     """Learn ``quality``, 0 or 1, from the texts of labelled documents.
