@@ -8,29 +8,37 @@ and the fractional answer is rounded. The work depends on the capacity, not on t
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-_ROUNDS = 24
-_STEPS_PER_ROUND = 40
-# The step size of the multiplicative updates falls from the first of these to the last.
-_RATES = (0.02, 0.001)
+# The step size of the multiplicative updates in each round of pricing. The last one sets the accuracy.
+_RATES = np.geomspace(0.02, 0.001, 10)
+_STEPS_PER_ROUND = 60
+# What rounding leaves over is solved again, up to so many times, while the plan wastes more than this share.
+_PASSES = 3
+_TOLERATED_WASTE = 0.001
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
-    """How many sequences get each configuration. Together they hold exactly the pieces of the histogram."""
-    left, plan = Counter(histogram), Counter()
-    uses = solve_program(histogram, capacity) if histogram else {}
-    for configuration in sorted(uses, key=lambda configuration: (-uses[configuration], configuration)):
-        sequences = min(round(uses[configuration]), *(left[length] // copies for length, copies in configuration))
-        if sequences:
-            plan[configuration] = sequences
-            left.subtract({length: copies * sequences for length, copies in configuration})
-    return best_fit(left, capacity, plan)
+    """How many sequences get each configuration. Together they hold exactly the pieces of the histogram.
+
+    The program's answer is rounded as far as the pieces reach, and the rest is placed by best fit.
+    """
+    left, rounded, plans = Counter(histogram), Counter(), []
+    enough = _tokens(histogram.items()) / capacity * (1 + _TOLERATED_WASTE) + 1
+    while +left and len(plans) < _PASSES and all(plan.total() > enough for plan in plans):
+        uses = solve_program(+left, capacity)
+        for configuration in sorted(uses, key=lambda configuration: (-uses[configuration], configuration)):
+            sequences = min(round(uses[configuration]), *(left[length] // copies for length, copies in configuration))
+            if sequences:
+                rounded[configuration] += sequences
+                left.subtract({length: copies * sequences for length, copies in configuration})
+        plans.append(best_fit(left, capacity, rounded))
+    return min(plans, key=Counter.total, default=rounded)
 
 
 def solve_program(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
@@ -42,12 +50,16 @@ def solve_program(histogram: Mapping[int, int], capacity: int) -> dict[Configura
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     prices = np.arange(capacity + 1) / capacity
-    pool = {configuration: float(uses) for configuration, uses in best_fit(histogram, capacity).items()}
-    for rate in np.geomspace(*_RATES, _ROUNDS):
-        for configuration in _best_configurations(prices, histogram, capacity):
-            pool.setdefault(configuration, 0.1 * min(histogram[length] / copies for length, copies in configuration))
-        columns, lengths, copies = np.array([(i, *item) for i, items in enumerate(pool) for item in items]).T
-        base = np.array(list(pool.values()))
+    start = best_fit(histogram, capacity)
+    pool: dict[Configuration, int] = {}
+    entries, base = np.zeros((3, 0), int), np.zeros(0)
+    for rate in _RATES:
+        found = dict.fromkeys([*start, *_best_configurations(prices, histogram, capacity)])
+        if new := [configuration for configuration in found if configuration not in pool]:
+            pool.update({configuration: column for column, configuration in enumerate(new, len(pool))})
+            entries = np.hstack([entries, np.array([(pool[items], *item) for items in new for item in items]).T])
+            base = np.append(base, [start[items] or 0.1 * min(histogram[i] / n for i, n in items) for items in new])
+        columns, lengths, copies = np.ascontiguousarray(entries)
         for _ in range(_STEPS_PER_ROUND):
             worth = np.bincount(columns, prices[lengths] * copies)
             uses = base * np.exp(np.clip((worth - 1) / rate, -200, 200))
@@ -67,7 +79,7 @@ def best_fit(
             room, items, count = groups.pop(place) if place < len(groups) else (capacity, (), left)
             copies = min(room // length, left)
             filled = min(count, left // copies)
-            insort(groups, (room - copies * length, _joined(items, ((length, copies),)), filled))
+            insort(groups, (room - copies * length, _with(items, length, copies), filled))
             if items and filled < count:
                 insort(groups, (room, items, count - filled))
             left -= filled * copies
@@ -93,18 +105,20 @@ def _best_configurations(prices: np.ndarray, histogram: Mapping[int, int], capac
             left -= copies
             copies = min(2 * copies, left)
 
-    chosen = [Counter({length: 1}) for length in sorted(histogram)]
+    chosen = [{length: 1} for length in sorted(histogram)]
     rooms = capacity - np.array(sorted(histogram))
     for length, copies, is_taken in reversed(bundles):
-        for index in np.flatnonzero(is_taken[rooms]):
-            chosen[index][length] = min(chosen[index][length] + copies, histogram[length])
-            rooms[index] -= length * copies
+        takers = np.flatnonzero(is_taken[rooms])
+        rooms[takers] -= length * copies
+        for index in takers.tolist():
+            chosen[index][length] = min(chosen[index].get(length, 0) + copies, histogram[length])
     return [tuple(sorted(items.items(), reverse=True)) for items in chosen]
 
 
-def _joined(left: Configuration, right: Configuration) -> Configuration:
-    return tuple(sorted((Counter(dict(left)) + Counter(dict(right))).items(), reverse=True))
+def _with(configuration: Configuration, length: int, copies: int) -> Configuration:
+    items = dict(configuration)
+    return tuple(sorted({**items, length: items.get(length, 0) + copies}.items(), reverse=True))
 
 
-def _tokens(configuration: Configuration) -> int:
-    return sum(length * copies for length, copies in configuration)
+def _tokens(pieces: Iterable[tuple[int, int]]) -> int:
+    return sum(length * copies for length, copies in pieces)
