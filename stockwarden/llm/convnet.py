@@ -129,7 +129,8 @@ def _windows(weights: Weights, chunks: np.ndarray) -> np.ndarray:
 
 
 def _responses(weights: Weights, windows: np.ndarray) -> np.ndarray:
-    return (weights.filters @ windows.reshape(len(windows), -1)).reshape(_FILTERS, *windows.shape[1:])
+    """One product per chunk, small enough that the linear algebra library starts no threads for it."""
+    return (weights.filters @ windows.swapaxes(0, 1)).swapaxes(0, 1)
 
 
 def _activations(weights: Weights, peaks: np.ndarray) -> np.ndarray:
