@@ -12,14 +12,14 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_fulfillments
 ), judged AS (
-    SELECT *, coalesce(
-        if(order_id <> '', NULL, 'MISSING_ORDER_ID'),
-        if(order_line IS NULL, 'INVALID_ORDER_LINE', NULL),
-        if(qty IS NULL, 'INVALID_QUANTITY', NULL),
-        if(event_timestamp IS NULL, 'MISSING_EVENT_TIMESTAMP', NULL),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(order_id, '') = '' THEN 'MISSING_ORDER_ID'
+        WHEN order_line IS NULL THEN 'INVALID_ORDER_LINE'
+        WHEN qty IS NULL THEN 'INVALID_QUANTITY'
+        WHEN event_timestamp IS NULL THEN 'MISSING_EVENT_TIMESTAMP'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

@@ -15,18 +15,18 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_movements
 ), judged AS (
-    SELECT *, coalesce(
-        if(quantity > 0 AND movement_type ~ 'SALE|TRANSFER_OUT|DAMAGE', 'INVALID_POSITIVE_QUANTITY', NULL),
-        if(quantity < 0
-            AND movement_type ~ 'OPENING_BALANCE|RECEIPT|TRANSFER_IN|RETURN', 'INVALID_NEGATIVE_QUANTITY', NULL),
-        if(movement_id <> '', NULL, 'INVALID_OR_MISSING_MOVEMENT_ID'),
-        if(movement_timestamp IS NULL, 'INVALID_OR_MISSING_MOVEMENT_TIMESTAMP', NULL),
-        if(sku_id IS NULL, 'INVALID_OR_MISSING_SKU_ID', NULL),
-        if(movement_type IS NULL, 'INVALID_OR_MISSING_MOVEMENT_TYPE', NULL),
-        if(quantity IS NULL, 'INVALID_OR_MISSING_QUANTITY', NULL),
-        if(ingestion_timestamp IS NULL, 'INVALID_OR_MISSING_CLEAN_INGESTION_TIMESTAMP', NULL),
-        if(batch_id IS NULL, 'INVALID_OR_MISSING_CLEAN_BATCH_ID', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN quantity > 0 AND movement_type IN ('SALE', 'TRANSFER_OUT', 'DAMAGE') THEN 'INVALID_POSITIVE_QUANTITY'
+        WHEN quantity < 0 AND movement_type IN ('OPENING_BALANCE', 'RECEIPT', 'TRANSFER_IN', 'RETURN')
+            THEN 'INVALID_NEGATIVE_QUANTITY'
+        WHEN coalesce(movement_id, '') = '' THEN 'INVALID_OR_MISSING_MOVEMENT_ID'
+        WHEN movement_timestamp IS NULL THEN 'INVALID_OR_MISSING_MOVEMENT_TIMESTAMP'
+        WHEN sku_id IS NULL THEN 'INVALID_OR_MISSING_SKU_ID'
+        WHEN movement_type IS NULL THEN 'INVALID_OR_MISSING_MOVEMENT_TYPE'
+        WHEN quantity IS NULL THEN 'INVALID_OR_MISSING_QUANTITY'
+        WHEN ingestion_timestamp IS NULL THEN 'INVALID_OR_MISSING_CLEAN_INGESTION_TIMESTAMP'
+        WHEN batch_id IS NULL THEN 'INVALID_OR_MISSING_CLEAN_BATCH_ID'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

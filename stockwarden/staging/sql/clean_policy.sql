@@ -30,11 +30,12 @@ WITH typed AS (
     FROM latest
     WINDOW history AS (PARTITION BY supplier_id, sku_id, warehouse_id ORDER BY effective_from NULLS FIRST)
 ), graded AS (
-    SELECT *, coalesce(
-        if(effective_from IS NULL, 'MISSING_START_DATE', NULL),
-        if(effective_to < effective_from, 'END_BEFORE_START', NULL),
-        if(successor <= effective_to, 'OVERLAP', 'OK')
-    ) AS scd_status
+    SELECT *, CASE
+        WHEN effective_from IS NULL THEN 'MISSING_START_DATE'
+        WHEN effective_to < effective_from THEN 'END_BEFORE_START'
+        WHEN successor <= effective_to THEN 'OVERLAP'
+        ELSE 'OK'
+    END AS scd_status
     FROM ordered
 )
 SELECT

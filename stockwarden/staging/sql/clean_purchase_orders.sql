@@ -27,24 +27,24 @@ WITH typed AS (
             batch_id DESC
     ) = 1
 ), judged AS (
-    SELECT *, coalesce(
-        if(po_id <> '', NULL, 'MISSING_PO_ID'),
-        if(po_line IS NULL, 'INVALID_PO_LINE', NULL),
-        if(po_date IS NULL, 'MISSING_PO_DATE', NULL),
-        if(supplier_id <> '', NULL, 'MISSING_SUPPLIER_ID'),
-        if(sku_id <> '', NULL, 'MISSING_SKU_ID'),
-        if(warehouse_id <> '', NULL, 'MISSING_WAREHOUSE_ID'),
-        if(ordered_qty IS NULL, 'INVALID_ORDERED_QUANTITY', NULL),
-        if(unit_cost_foreign IS NULL, 'INVALID_UNIT_COST', NULL),
-        if(currency_code <> '', NULL, 'MISSING_CURRENCY_CODE'),
-        if(expected_delivery_date IS NULL, 'MISSING_EXPECTED_DELIVERY_DATE', NULL),
-        if(supplier_promised_ship_date IS NULL, 'MISSING_PROMISED_SHIP_DATE', NULL),
-        if(status <> '', NULL, 'MISSING_STATUS'),
-        if(source_system <> '', NULL, 'MISSING_SOURCE_SYSTEM'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL),
-        if(batch_id <> '', NULL, 'MISSING_BATCH_ID')
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(po_id, '') = '' THEN 'MISSING_PO_ID'
+        WHEN po_line IS NULL THEN 'INVALID_PO_LINE'
+        WHEN po_date IS NULL THEN 'MISSING_PO_DATE'
+        WHEN coalesce(supplier_id, '') = '' THEN 'MISSING_SUPPLIER_ID'
+        WHEN coalesce(sku_id, '') = '' THEN 'MISSING_SKU_ID'
+        WHEN coalesce(warehouse_id, '') = '' THEN 'MISSING_WAREHOUSE_ID'
+        WHEN ordered_qty IS NULL THEN 'INVALID_ORDERED_QUANTITY'
+        WHEN unit_cost_foreign IS NULL THEN 'INVALID_UNIT_COST'
+        WHEN coalesce(currency_code, '') = '' THEN 'MISSING_CURRENCY_CODE'
+        WHEN expected_delivery_date IS NULL THEN 'MISSING_EXPECTED_DELIVERY_DATE'
+        WHEN supplier_promised_ship_date IS NULL THEN 'MISSING_PROMISED_SHIP_DATE'
+        WHEN coalesce(status, '') = '' THEN 'MISSING_STATUS'
+        WHEN coalesce(source_system, '') = '' THEN 'MISSING_SOURCE_SYSTEM'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+        WHEN coalesce(batch_id, '') = '' THEN 'MISSING_BATCH_ID'
+    END AS reason
     FROM latest
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

@@ -14,22 +14,22 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_shipments
 ), judged AS (
-    SELECT *, coalesce(
-        if(shipment_id <> '', NULL, 'MISSING_SHIPMENT_ID'),
-        if(po_id <> '', NULL, 'MISSING_PO_ID'),
-        if(tracking_id <> '', NULL, 'MISSING_TRACKING_ID'),
-        if(carrier_id <> '', NULL, 'MISSING_CARRIER_ID'),
-        if(supplier_handover_date IS NULL, 'MISSING_SUPPLIER_HANDOVER_DATE', NULL),
-        if(ship_date IS NULL, 'MISSING_SHIP_DATE', NULL),
-        if(expected_arrival_date IS NULL, 'MISSING_EXPECTED_ARRIVAL_DATE', NULL),
-        if(destination_warehouse_id <> '', NULL, 'MISSING_DESTINATION_WAREHOUSE_ID'),
-        if(source_system <> '', NULL, 'MISSING_SOURCE_SYSTEM'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL),
-        if(batch_id <> '', NULL, 'MISSING_BATCH_ID'),
-        if(expected_arrival_date < ship_date, 'INVALID_TIMETRAVEL_ARRIVAL', NULL),
-        if(ship_date < supplier_handover_date, 'INVALID_TIMETRAVEL_SHIP_DATE', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(shipment_id, '') = '' THEN 'MISSING_SHIPMENT_ID'
+        WHEN coalesce(po_id, '') = '' THEN 'MISSING_PO_ID'
+        WHEN coalesce(tracking_id, '') = '' THEN 'MISSING_TRACKING_ID'
+        WHEN coalesce(carrier_id, '') = '' THEN 'MISSING_CARRIER_ID'
+        WHEN supplier_handover_date IS NULL THEN 'MISSING_SUPPLIER_HANDOVER_DATE'
+        WHEN ship_date IS NULL THEN 'MISSING_SHIP_DATE'
+        WHEN expected_arrival_date IS NULL THEN 'MISSING_EXPECTED_ARRIVAL_DATE'
+        WHEN coalesce(destination_warehouse_id, '') = '' THEN 'MISSING_DESTINATION_WAREHOUSE_ID'
+        WHEN coalesce(source_system, '') = '' THEN 'MISSING_SOURCE_SYSTEM'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+        WHEN coalesce(batch_id, '') = '' THEN 'MISSING_BATCH_ID'
+        WHEN expected_arrival_date < ship_date THEN 'INVALID_TIMETRAVEL_ARRIVAL'
+        WHEN ship_date < supplier_handover_date THEN 'INVALID_TIMETRAVEL_SHIP_DATE'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

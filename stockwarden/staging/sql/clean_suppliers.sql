@@ -12,11 +12,11 @@ WITH typed AS (
     FROM raw_site_master
     WHERE extract_name = 'suppliers'
 ), judged AS (
-    SELECT *, coalesce(
-        if(supplier_id <> '', NULL, 'MISSING_SUPPLIER_ID'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(supplier_id, '') = '' THEN 'MISSING_SUPPLIER_ID'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

@@ -13,10 +13,10 @@ WITH typed AS (
     FROM raw_site_master
     WHERE extract_name = 'warehouses'
 ), judged AS (
-    SELECT *, coalesce(
-        if(warehouse_id <> '', NULL, 'MISSING_WAREHOUSE_ID'),
-        if(warehouse_name <> '', NULL, 'MISSING_WAREHOUSE_NAME')
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(warehouse_id, '') = '' THEN 'MISSING_WAREHOUSE_ID'
+        WHEN coalesce(warehouse_name, '') = '' THEN 'MISSING_WAREHOUSE_NAME'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

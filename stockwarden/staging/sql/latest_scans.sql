@@ -25,19 +25,19 @@ WITH typed AS (
 )
 SELECT
     *,
-    coalesce(
-        if(receipt_id <> '', NULL, 'MISSING_RECEIPT_ID'),
-        if(po_id <> '', NULL, 'MISSING_PO_ID'),
-        if(sku_id <> '', NULL, 'MISSING_SKU_ID'),
-        if(warehouse_id <> '', NULL, 'MISSING_WAREHOUSE_ID'),
-        if(actual_receipt_date IS NULL, 'MISSING_ACTUAL_RECEIPT_DATE', NULL),
-        if(putaway_date IS NULL, 'MISSING_PUTAWAY_DATE', NULL),
-        if(received_qty IS NULL, 'INVALID_RECEIVED_QUANTITY', NULL),
-        if(rejected_qty IS NULL, 'INVALID_REJECTED_QUANTITY', NULL),
-        if(wms_bin_location <> '', NULL, 'MISSING_WMS_BIN_LOCATION'),
-        if(source_system <> '', NULL, 'MISSING_SOURCE_SYSTEM'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL),
-        if(batch_id <> '', NULL, 'MISSING_BATCH_ID')
-    ) AS missing_field
+    CASE
+        WHEN coalesce(receipt_id, '') = '' THEN 'MISSING_RECEIPT_ID'
+        WHEN coalesce(po_id, '') = '' THEN 'MISSING_PO_ID'
+        WHEN coalesce(sku_id, '') = '' THEN 'MISSING_SKU_ID'
+        WHEN coalesce(warehouse_id, '') = '' THEN 'MISSING_WAREHOUSE_ID'
+        WHEN actual_receipt_date IS NULL THEN 'MISSING_ACTUAL_RECEIPT_DATE'
+        WHEN putaway_date IS NULL THEN 'MISSING_PUTAWAY_DATE'
+        WHEN received_qty IS NULL THEN 'INVALID_RECEIVED_QUANTITY'
+        WHEN rejected_qty IS NULL THEN 'INVALID_REJECTED_QUANTITY'
+        WHEN coalesce(wms_bin_location, '') = '' THEN 'MISSING_WMS_BIN_LOCATION'
+        WHEN coalesce(source_system, '') = '' THEN 'MISSING_SOURCE_SYSTEM'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+        WHEN coalesce(batch_id, '') = '' THEN 'MISSING_BATCH_ID'
+    END AS missing_field
 FROM latest

@@ -10,15 +10,15 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_fx_rates
 ), judged AS (
-    SELECT *, coalesce(
-        if(rate_date IS NULL, 'INVALID_OR_MISSING_RATE_DATE', NULL),
-        if(base_currency <> '', NULL, 'MISSING_BASE_CURRENCY'),
-        if(target_currency <> '', NULL, 'MISSING_TARGET_CURRENCY'),
-        if(exchange_rate IS NULL, 'INVALID_OR_MISSING_EXCHANGE_RATE', NULL),
-        if(source_system <> '', NULL, 'MISSING_SOURCE_SYSTEM'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN rate_date IS NULL THEN 'INVALID_OR_MISSING_RATE_DATE'
+        WHEN coalesce(base_currency, '') = '' THEN 'MISSING_BASE_CURRENCY'
+        WHEN coalesce(target_currency, '') = '' THEN 'MISSING_TARGET_CURRENCY'
+        WHEN exchange_rate IS NULL THEN 'INVALID_OR_MISSING_EXCHANGE_RATE'
+        WHEN coalesce(source_system, '') = '' THEN 'MISSING_SOURCE_SYSTEM'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), (

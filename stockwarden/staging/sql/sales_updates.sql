@@ -19,25 +19,25 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_sales
 ), judged AS (
-    SELECT *, coalesce(
-        if(order_id <> '', NULL, 'MISSING_ORDER_ID'),
-        if(order_line IS NULL, 'INVALID_ORDER_LINE', NULL),
-        if(order_timestamp IS NULL, 'MISSING_ORDER_TIMESTAMP', NULL),
-        if(sku_id <> '', NULL, 'MISSING_SKU_ID'),
-        if(warehouse_id = '', 'MISSING_WAREHOUSE_ID', NULL),
-        if(ordered_qty IS NULL, 'INVALID_ORDERED_QUANTITY', NULL),
-        if(fulfilled_qty IS NULL, 'INVALID_FULFILLED_QUANTITY', NULL),
-        if(unit_price_foreign IS NULL, 'INVALID_UNIT_PRICE', NULL),
-        if(discount_amount_foreign IS NULL, 'INVALID_DISCOUNT_AMOUNT', NULL),
-        if(currency_code <> '', NULL, 'MISSING_CURRENCY_CODE'),
-        if(status <> '', NULL, 'MISSING_STATUS'),
-        if(customer_promised_delivery_date IS NULL, 'MISSING_CUSTOMER_PROMISED_DELIVERY_DATE', NULL),
-        if(source_system <> '', NULL, 'MISSING_SOURCE_SYSTEM'),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL),
-        if(batch_id <> '', NULL, 'MISSING_BATCH_ID'),
-        if(status = 'CANCELLED' AND fulfilled_qty > 0, 'INVALID_FULFILLED_CANCELLED_ORDER', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN coalesce(order_id, '') = '' THEN 'MISSING_ORDER_ID'
+        WHEN order_line IS NULL THEN 'INVALID_ORDER_LINE'
+        WHEN order_timestamp IS NULL THEN 'MISSING_ORDER_TIMESTAMP'
+        WHEN coalesce(sku_id, '') = '' THEN 'MISSING_SKU_ID'
+        WHEN warehouse_id = '' THEN 'MISSING_WAREHOUSE_ID'
+        WHEN ordered_qty IS NULL THEN 'INVALID_ORDERED_QUANTITY'
+        WHEN fulfilled_qty IS NULL THEN 'INVALID_FULFILLED_QUANTITY'
+        WHEN unit_price_foreign IS NULL THEN 'INVALID_UNIT_PRICE'
+        WHEN discount_amount_foreign IS NULL THEN 'INVALID_DISCOUNT_AMOUNT'
+        WHEN coalesce(currency_code, '') = '' THEN 'MISSING_CURRENCY_CODE'
+        WHEN coalesce(status, '') = '' THEN 'MISSING_STATUS'
+        WHEN customer_promised_delivery_date IS NULL THEN 'MISSING_CUSTOMER_PROMISED_DELIVERY_DATE'
+        WHEN coalesce(source_system, '') = '' THEN 'MISSING_SOURCE_SYSTEM'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+        WHEN coalesce(batch_id, '') = '' THEN 'MISSING_BATCH_ID'
+        WHEN status = 'CANCELLED' AND fulfilled_qty > 0 THEN 'INVALID_FULFILLED_CANCELLED_ORDER'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged

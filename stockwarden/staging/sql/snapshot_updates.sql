@@ -12,21 +12,21 @@ WITH typed AS (
         read_batch(batch_id) AS batch_id
     FROM raw_snapshots
 ), judged AS (
-    SELECT *, coalesce(
-        if(snapshot_date IS NULL, 'MISSING_SNAPSHOT_DATE', NULL),
-        if(warehouse_id <> '', NULL, 'MISSING_WAREHOUSE_ID'),
-        if(sku_id <> '', NULL, 'MISSING_SKU_ID'),
-        if(on_hand_qty IS NULL, 'INVALID_ON_HAND_QUANTITY', NULL),
-        if(reserved_qty IS NULL, 'INVALID_RESERVED_QUANTITY', NULL),
-        if(damaged_qty IS NULL, 'INVALID_DAMAGED_QUANTITY', NULL),
-        if(source_timestamp IS NULL, 'MISSING_SOURCE_TIMESTAMP', NULL),
-        if(record_updated_at IS NULL, 'MISSING_RECORD_UPDATED_AT', NULL),
-        if(ingestion_timestamp IS NULL, 'MISSING_INGESTION_TIMESTAMP', NULL),
-        if(batch_id IS NULL, 'MISSING_BATCH_ID', NULL),
-        if(on_hand_qty < 0, 'NEGATIVE_ON_HAND_QTY', NULL),
-        if(reserved_qty < 0, 'NEGATIVE_RESERVED_QTY', NULL),
-        if(damaged_qty < 0, 'NEGATIVE_DAMAGED_QTY', NULL)
-    ) AS reason
+    SELECT *, CASE
+        WHEN snapshot_date IS NULL THEN 'MISSING_SNAPSHOT_DATE'
+        WHEN coalesce(warehouse_id, '') = '' THEN 'MISSING_WAREHOUSE_ID'
+        WHEN coalesce(sku_id, '') = '' THEN 'MISSING_SKU_ID'
+        WHEN on_hand_qty IS NULL THEN 'INVALID_ON_HAND_QUANTITY'
+        WHEN reserved_qty IS NULL THEN 'INVALID_RESERVED_QUANTITY'
+        WHEN damaged_qty IS NULL THEN 'INVALID_DAMAGED_QUANTITY'
+        WHEN source_timestamp IS NULL THEN 'MISSING_SOURCE_TIMESTAMP'
+        WHEN record_updated_at IS NULL THEN 'MISSING_RECORD_UPDATED_AT'
+        WHEN ingestion_timestamp IS NULL THEN 'MISSING_INGESTION_TIMESTAMP'
+        WHEN batch_id IS NULL THEN 'MISSING_BATCH_ID'
+        WHEN on_hand_qty < 0 THEN 'NEGATIVE_ON_HAND_QTY'
+        WHEN reserved_qty < 0 THEN 'NEGATIVE_RESERVED_QTY'
+        WHEN damaged_qty < 0 THEN 'NEGATIVE_DAMAGED_QTY'
+    END AS reason
     FROM typed
 )
 SELECT * EXCLUDE (reason), reason IS NULL AS is_valid_record, reason AS exception_reason FROM judged
