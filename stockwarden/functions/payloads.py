@@ -10,10 +10,12 @@ def document(text: str) -> str:
     """A variant with the text's value at ``ROOT``, or null unless the text is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsed as the first
-    element of an array, the value has to be followed by the end mark.
+    element of an array, the value has to be followed by an end mark. That is the text's own hash,
+    which the text cannot supply itself.
     """
-    pair = f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
-    return let("pair", pair, "IF(try_variant_get(pair, '$[1]', 'string') = 'end', pair, NULL)")
+    mark = f"string(xxhash64({text}))"
+    pair = f"try_parse_json(concat('[', {text}, ',', {mark}, ']'))"
+    return let("pair", pair, f"IF(try_variant_get(pair, '$[1]', 'string') = {mark}, pair, NULL)")
 
 
 def elements(value: str, path: str) -> str:

@@ -86,6 +86,8 @@ def test_the_newest_counts_fall_back_to_history_when_the_last_day_is_invalid(spa
         ('{"Status": "ok", "events": [{"Event": "a", "epoch_time": 1720000000000}]}', (None, None, None, None)),
         ('{"status": "ok", "events": [{"event": "a"}', (None, None, None, None)),
         ('{"status": "ok"} trailing', (None, None, None, None)),
+        ('{"status": "ok"},"end"', (None, None, None, None)),
+        ('{"status": "ok"},0] trailing', (None, None, None, None)),
         ('{"status": "ok"}, {"status": "ok"}', (None, None, None, None)),
         ("{'status': 'ok'}", (None, None, None, None)),
         ("", (None, None, None, None)),
