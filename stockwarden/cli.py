@@ -5,22 +5,32 @@ import dataclasses
 import importlib
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwarden.incremental.deliveries import apply_delivery
 from stockwarden.incremental.products import merge_product_versions
 from stockwarden.incremental.sales import upsert_sales
 from stockwarden.incremental.snapshots import refresh_snapshot_days
+from stockwarden.operators.frames import literal_rows
+from stockwarden.plans.options import with_changes
+from stockwarden.plans.tableset import traced
+from stockwarden.risk.report import READING_ORDER
 from stockwarden.session import create_session
 from stockwarden.sources.extracts import load_extracts
-from stockwarden.sources.feeds import FEEDS, FILES_PER_BATCH, stream_feed
+from stockwarden.sources.feeds import FEEDS, FILES_PER_BATCH, feed_entry, read_feed, stream_feed
+from stockwarden.sources.files import Folder
 from stockwarden.sources.tables import StoredTable, publish_views
 from stockwarden.streaming import health, receipts, sales, tracking, warehouse
 
 _JOB_PACKAGES = "plans staging mart forecasting risk quality inventory purchasing logistics sales".split()
 
+# Only the first rows of a result are shown, so these lead with the products that run out first.
+_SHOWN_BY = {**READING_ORDER, "buyer_action_list": READING_ORDER["replenishment_risk"]}
+
 _MERGES = {"sales": upsert_sales, "product_scd": merge_product_versions, "snapshots": refresh_snapshot_days}
 
 # Each live table with the function that starts it, the feeds that it streams and the stored tables that it reads.
@@ -54,12 +64,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[arguments.job]
     given = {name: getattr(arguments, name) for name in _optional_parameters(job)}
-    result = job(spark, arguments.source_dir, **given)
-    if arguments.save_in is None:
-        return result
-    table = StoredTable(spark, arguments.save_in, arguments.job)
-    table.replace(result)
-    return table.read()
+    result, inputs, _ = traced(lambda: job(spark, arguments.source_dir, **given))
+    if arguments.save_in is not None:
+        made_from = {name: version for name, version in inputs.items() if name != arguments.job}
+        result = StoredTable(spark, arguments.save_in, arguments.job).replace(result, made_from=made_from)
+    order = _SHOWN_BY.get(arguments.job)
+    return result.orderBy(*(F.col(name).asc_nulls_last() for name in order)) if order else result
+
+
+def _deliver(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    folder = Folder(spark, arguments.delivery_dir)
+    feeds = {feed: read_feed(spark, folder.path, feed) for feed in FEEDS if folder.has(feed_entry(feed))}
+    if not feeds:
+        raise FileNotFoundError(f"No raw tables in {folder.path}")
+    return apply_delivery(spark, arguments.build_dir, feeds, arguments.delivery).orderBy("table_name")
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    table = StoredTable(spark, arguments.output_dir, arguments.table)
+    table.compact(*arguments.key)
+    return literal_rows(spark, [(folder,) for folder in table.unused_folders()], "unused_folder string")
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -100,6 +124,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("output_dir")
     load.add_argument("--feeds", nargs="+", choices=FEEDS, default=FEEDS)
 
+    deliver = commands.add_parser("deliver", help="carry a delivery of any feeds through all tables of a build")
+    deliver.set_defaults(action=_deliver)
+    deliver.add_argument("delivery_dir", help="holds the new raw rows, laid out like a source folder")
+    deliver.add_argument("build_dir", help="the output of a full refresh")
+    deliver.add_argument("--delivery", required=True, help="its name; one that was applied before is skipped")
+
+    compact = commands.add_parser("compact", help="gather a table's small files, and list the folders that can go")
+    compact.set_defaults(action=_compact)
+    compact.add_argument("output_dir")
+    compact.add_argument("table")
+    compact.add_argument("--key", nargs="+", default=[], help="the columns that merges look its rows up by")
+
     merge = commands.add_parser("merge", help="merge one delivery of raw rows into its stored table")
     merge.set_defaults(action=_merge)
     merge.add_argument("feed", choices=_MERGES)
@@ -125,26 +161,27 @@ def _parser() -> argparse.ArgumentParser:
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     parser.add_argument("source_dir", help="holds the raw tables, or the output of an earlier build")
     parser.add_argument("--save-in", metavar="DIR", help="store the result in this folder, under the job's name")
-    for name, default in _optional_parameters(job).items():
-        option = f"--{name.replace('_', '-')}"
-        parser.add_argument(option, type=_reader(default), default=default, help=f"default: {_shown(default)}")
+    for name, parameter in _optional_parameters(job).items():
+        option, default = f"--{name.replace('_', '-')}", parameter.default
+        parser.add_argument(option, type=_reader(parameter), default=default, help=f"default: {_shown(default)}")
 
 
-def _optional_parameters(job: Callable[..., DataFrame]) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+def _optional_parameters(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
 
 
 def _shown(default: object) -> object:
     return json.dumps(dataclasses.asdict(default)) if dataclasses.is_dataclass(default) else default
 
 
-def _reader(default: object) -> Callable[[str], object]:
-    """How to read an argument, by the type of its default. Settings classes take a JSON object of changes."""
+def _reader(parameter: inspect.Parameter) -> Callable[[str], object]:
+    """How to read an argument. Settings classes take a JSON object of changes, and collections a comma list."""
+    default = parameter.default
 
     def changes(text: str) -> object:
         try:
-            return _changed(default, json.loads(text))
+            return with_changes(default, json.loads(text))
         except (AttributeError, TypeError, ValueError) as error:
             raise argparse.ArgumentTypeError(f"expected part of {_shown(default)}") from error
 
@@ -152,11 +189,6 @@ def _reader(default: object) -> Callable[[str], object]:
         return changes
     if isinstance(default, date):
         return date.fromisoformat
-    return str if default is None else type(default)
-
-
-def _changed(default: object, change: object) -> object:
-    if not dataclasses.is_dataclass(default):
-        return tuple(change) if isinstance(change, list) else change
-    fields = {name: _changed(getattr(default, name, None), value) for name, value in change.items()}
-    return dataclasses.replace(default, **fields)
+    if default is None:
+        return {int | None: int, Collection[str] | None: lambda text: text.split(",")}.get(parameter.annotation, str)
+    return type(default)

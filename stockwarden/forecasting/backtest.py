@@ -5,9 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.forecasting.changepoints import changepoint_forecast, version_forecast
 from stockwarden.forecasting.demand import HORIZON_DAYS, as_of_day, horizon
 from stockwarden.forecasting.smoothing import moving_average
 from stockwarden.forecasting.trend import trend_forecast
+from stockwarden.functions.measures import total
 from stockwarden.operators.frames import union_all
 
 # From daily demand and an as-of day to rows of product_sk, forecast_date and predicted_sales_qty.
@@ -50,9 +52,9 @@ def holdout_errors(demand: DataFrame, models: Mapping[str, Forecaster] = STANDAR
     )
 
 
-def model_ranking(errors: DataFrame) -> DataFrame:
+def model_ranking(errors: DataFrame, *by: str) -> DataFrame:
     """``holdout_errors`` over all products, per model. A positive ``bias`` means it predicts too much."""
-    totals = errors.groupBy("model").agg(
+    totals = errors.groupBy(*by, "model").agg(
         F.count("*").alias("products"),
         *(F.sum(name).alias(name) for name in ("actual_qty", "predicted_qty", "absolute_error")),
     )
@@ -63,9 +65,40 @@ def model_ranking(errors: DataFrame) -> DataFrame:
     )
 
 
-def compare_models(demands: Mapping[str, DataFrame], models: Mapping[str, Forecaster]) -> DataFrame:
-    """The ``model_ranking`` of several demand tables, each under its name as ``grain``."""
-    return union_all(
-        model_ranking(holdout_errors(demand, models)).select(F.lit(grain).alias("grain"), "*")
-        for grain, demand in demands.items()
+def compare_grains(version_demand: DataFrame, sku_demand: DataFrame, products: DataFrame) -> DataFrame:
+    """The held-out error of each model, fitted per version and per SKU, on the same daily demand of all SKUs.
+
+    Forecasts of versions are summed to their SKU. Where a model has nothing to say it predicts 0.
+    """
+    cutoff = F.date_sub(as_of_day(sku_demand), HORIZON_DAYS)
+    is_past = F.col("sale_date") <= cutoff
+    ended = products.where(F.to_date("effective_to") <= cutoff)
+    by_sku = {**STANDARD_MODELS, "CHANGEPOINTS": changepoint_forecast}
+    by_version = {**STANDARD_MODELS, "CHANGEPOINTS": lambda past, as_of: version_forecast(past, ended, as_of)}
+
+    def predictions(grain: str, demand: DataFrame, models: Mapping[str, Forecaster]) -> DataFrame:
+        return union_all(
+            model(demand.where(is_past), cutoff).selectExpr(f"'{grain}' AS grain", f"'{name}' AS model", "*")
+            for name, model in models.items()
+        )
+
+    actuals = (
+        sku_demand.where(~is_past)
+        .selectExpr("product_sk AS sku_id", "sale_date AS forecast_date", "units")
+        .withColumn("grain", F.explode(F.lit(["VERSION", "SKU"])))
+        .withColumn("model", F.explode(F.lit(list(by_sku))))
+    )
+    entries = [
+        predictions("VERSION", version_demand, by_version).join(products.select("product_sk", "sku_id"), "product_sk"),
+        predictions("SKU", sku_demand, by_sku).withColumnRenamed("product_sk", "sku_id"),
+        actuals,
+    ]
+    days = union_all(entries).groupBy("grain", "model", "sku_id", "forecast_date").agg(
+        total("units").alias("actual"), total(F.col("predicted_sales_qty").cast("double")).alias("predicted")
+    )
+    errors = days.groupBy("grain", "model", "sku_id").agg(
+        F.sum("actual").alias("actual_qty"),
+        F.sum("predicted").alias("predicted_qty"),
+        F.expr("sum(abs(actual - predicted)) AS absolute_error"),
     )
+    return model_ranking(errors, "grain")

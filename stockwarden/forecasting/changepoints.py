@@ -1,8 +1,9 @@
 """A forecast whose trend may bend, after Taylor and Letham, "Forecasting at Scale" (2018).
 
 Each product gets a piecewise linear trend plus a weekly pattern. The slope may change at evenly
-spaced points, and a Laplace prior keeps a change at zero unless the data call for it. Spark hands
-each task a batch of products, one row of daily totals each, and NumPy fits the batch as a whole.
+spaced points, and a Laplace prior keeps a change at zero unless the data call for it. Past the last
+sale the slope fades out, the sooner the shorter the history is. Spark hands each task a batch of
+products, one row of daily totals each, and NumPy fits the batch as a whole.
 """
 
 import sys
@@ -13,9 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.forecasting.demand import HORIZON_DAYS, of_known_products
+from stockwarden.forecasting.demand import HORIZON_DAYS, as_of_day, of_known_products
 from stockwarden.forecasting.trend import WEEKLY_PATTERN_MIN_DAYS
-from stockwarden.operators.frames import input_bytes
 
 # Tasks receive this module's functions with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,8 +31,8 @@ _NOISE_FLOOR = 1e-9
 _ITERATIONS = 30
 _PRODUCTS_PER_SOLVE = 512
 _DAYS_PER_BLOCK = 8192
-# Fitting is heavy for its bytes, so tasks get far less input than Spark would coalesce them to.
-_BYTES_PER_TASK = 32 * 1024
+# However far ahead, the trend goes on for no more than this share of the days that it was fitted to.
+_TREND_REACH = 1 / 3
 
 
 def changepoint_forecast(demand: DataFrame, as_of: Column, flexibility: float = DEFAULT_FLEXIBILITY) -> DataFrame:
@@ -49,14 +49,12 @@ def changepoint_forecast(demand: DataFrame, as_of: Column, flexibility: float =
             predictions.extend(_predict(days.iloc[part], units.iloc[part], last_day.iloc[0], flexibility))
         return pd.Series(predictions, dtype=object)
 
-    partitions = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(partitions, 1 + input_bytes(demand) // _BYTES_PER_TASK)
     histories = (
         of_known_products(demand)
-        .repartition(tasks, "product_sk")
         .groupBy("product_sk")
         .agg(F.expr("sort_array(collect_list(struct(unix_date(sale_date) AS day, double(units) AS units))) AS sales"))
         .where("size(sales) >= 2")
+        .hint("rebalance")
         .withColumn("as_of", as_of)
     )
     predicted = F.posexplode(predict("sales.day", "sales.units", F.unix_date("as_of")))
@@ -65,6 +63,18 @@ def changepoint_forecast(demand: DataFrame, as_of: Column, flexibility: float =
     )
 
 
+def version_forecast(
+    demand: DataFrame, products: DataFrame, as_of: Column | None = None, flexibility: float = DEFAULT_FLEXIBILITY
+) -> DataFrame:
+    """The ``changepoint_forecast`` of product versions, with 0 from the end of each in the dimension on."""
+    forecast = changepoint_forecast(demand, as_of_day(demand) if as_of is None else as_of, flexibility)
+    return forecast.join(products.select("product_sk", "effective_to"), "product_sk", "left").selectExpr(
+        "product_sk",
+        "forecast_date",
+        "IF(forecast_date >= effective_to, 0, predicted_sales_qty) AS predicted_sales_qty",
+    )
+
+
 def _predict(days: pd.Series, units: pd.Series, as_of: int, flexibility: float) -> list[np.ndarray]:
     """Fit a batch of products from their days with sales; the zeros between enter through the Gram matrices."""
     spans = [int(day[-1] - day[0]) + 1 for day in days]
@@ -88,6 +98,7 @@ def _predict(days: pd.Series, units: pd.Series, as_of: int, flexibility: float)
 def _design(offsets: np.ndarray, span: int) -> np.ndarray:
     """Level, slope, weekly waves and one ramp per bend, for days counted from a series' first."""
     progress = offsets[:, None] / (span - 1)
+    progress = np.minimum(progress, 1) - _TREND_REACH * np.expm1(np.minimum(1 - progress, 0) / _TREND_REACH)
     angles = 2 * np.pi * (offsets[:, None] % 7) * _HARMONICS / 7
     weekly = np.hstack([np.sin(angles), np.cos(angles)]) * (span >= WEEKLY_PATTERN_MIN_DAYS)
     return np.hstack([np.ones_like(progress), progress, weekly, np.maximum(progress - _BENDS, 0)])

@@ -29,6 +29,12 @@ def sku_demand(clean_sales: DataFrame) -> DataFrame:
     return daily_demand(dated_sales(valid_rows(clean_sales).withColumnRenamed("sku_id", "product_sk")))
 
 
+def archived_demand(archive: DataFrame) -> DataFrame:
+    """``daily_demand`` from rows of ``item_id``, ``sale_date`` and ``units``. Incomplete rows are left out."""
+    dated = archive.dropna(subset=["sale_date", "units"]).withColumnRenamed("item_id", "product_sk")
+    return daily_demand(dated.withColumnRenamed("units", "fulfilled_qty"))
+
+
 def of_known_products(demand: DataFrame) -> DataFrame:
     """The demand that can be forecast: lines that found no product version cannot."""
     return demand.where("product_sk IS NOT NULL")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.forecasting import backtest, changepoints, demand, smoothing, trend
+from stockwarden.operators.frames import materialize
 from stockwarden.plans.build import Build
+from stockwarden.session import configure
 
 
 def daily_sales_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,8 +23,18 @@ def sales_forecast_changepoints(
     spark: SparkSession, source_dir: str, flexibility: float = changepoints.DEFAULT_FLEXIBILITY
 ) -> DataFrame:
     """30 days of demand per product version, from a weekly pattern and a trend that bends where demand did."""
-    daily = Build(spark, source_dir).hold("daily_demand").daily_demand
-    return changepoints.changepoint_forecast(daily, demand.as_of_day(daily), flexibility)
+    build = Build(spark, source_dir).hold("daily_demand")
+    return changepoints.version_forecast(build.daily_demand, build.dim_product, flexibility=flexibility)
+
+
+def item_demand_forecast(
+    spark: SparkSession, source_dir: str, flexibility: float = changepoints.DEFAULT_FLEXIBILITY
+) -> DataFrame:
+    """30 days of demand per item of the typed sales archive ``demand_history``, from a trend that may bend."""
+    archive = configure(spark).read.parquet(f"{source_dir}/demand_history.parquet")
+    daily = materialize(demand.archived_demand(archive), "item_demand")
+    forecast = changepoints.changepoint_forecast(daily, demand.as_of_day(daily), flexibility)
+    return forecast.withColumnRenamed("product_sk", "item_id")
 
 
 def sku_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,5 +66,4 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out error and bias of all three daily models, per version and per SKU, to choose how to plan."""
     build = Build(spark, source_dir).hold("dim_product", "clean_sales", "daily_demand", "sku_demand")
-    models = {**backtest.STANDARD_MODELS, "CHANGEPOINTS": changepoints.changepoint_forecast}
-    return backtest.compare_models({"VERSION": build.daily_demand, "SKU": build.sku_demand}, models)
+    return backtest.compare_grains(build.daily_demand, build.sku_demand, build.dim_product)

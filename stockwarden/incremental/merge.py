@@ -1,67 +1,50 @@
-"""Merge keyed changes into a stored table by rewriting only the files that hold those keys."""
+"""Merge keyed changes into a stored table by rewriting only the files that hold those keys.
 
-from collections.abc import Callable, Sequence
+Changes and keys are read several times, so callers materialize those that are costly to compute.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Collection, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.frames import cached, input_bytes
-from stockwarden.operators.joins import with_keys
+from stockwarden.operators.joins import without_keys
 from stockwarden.operators.latest import RECENCY, keep_latest
 from stockwarden.sources.tables import StoredTable
 
-# Up to this size, rewriting a whole table costs less than finding out which of its files to rewrite.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-
 
 def merge(
-    table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Rewrite the files that the changes touch, once per ``label``.
-
-    ``combine`` gets their rows together with the changes, told apart by ``_is_new``, and settles
-    each key. The changes should already be reduced per key. Rows are shuffled once, into ranges of
-    the key, so that later changes to recent documents or days leave older files alone.
+    table: StoredTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    label: str,
+    combine: Callable[[DataFrame], DataFrame],
+    files: Collection[str] | None = None,
+) -> DataFrame:
+    """Rewrite the files that the changes touch, once per ``label``; returns at least the rows that were in them.
+
+    ``combine`` gets their rows together with the changes, and settles each key. The changes should
+    already be reduced per key. Rows are shuffled into ranges of the key, so that later changes to recent
+    documents leave older files alone. A caller that has looked up the ``files`` passes them on.
     """
     if label in table.labels():
-        return
-
-    def with_changes(stored: DataFrame) -> DataFrame:
-        return stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
-
-    stored = table.read() if table.exists() else changes.limit(0)
-    if max(input_bytes(stored), input_bytes(changes)) <= SMALL_TABLE_BYTES:
-        table.replace(combine(with_changes(stored)).selectExpr(*changes.columns), label)
-        return
-    with cached(changes):
+        return table.read()
+    if files is None:
         files = table.files_holding(changes.select(*key))
-        ranges = with_changes(table.read(files) if files else stored.limit(0)).repartitionByRange(*key)
-        table.replace(combine(ranges).selectExpr(*changes.columns), label, files)
-
-
-def stored_rows(table: StoredTable, keys: DataFrame) -> DataFrame:
-    """The stored rows with any of the keys. Of a large table, only the files that hold them are read in full."""
-    rows = table.read()
-    if input_bytes(rows) > SMALL_TABLE_BYTES:
-        rows = table.read(table.files_holding(keys))
-    return with_keys(rows, keys)
+    both = table.read(files).unionByName(changes) if files else changes
+    return table.replace(combine(both.repartitionByRange(*key)).selectExpr(*changes.columns), label, files)
 
 
 def upsert_latest(
-    table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, recency: Sequence[str] = RECENCY
-) -> None:
+    table: StoredTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    label: str,
+    recency: Sequence[str] = RECENCY,
+    files: Collection[str] | None = None,
+) -> DataFrame:
     """Insert new keys, and update a stored row only with one that beats it under ``keep_latest``."""
-    merge(table, changes, key, label, lambda both: keep_latest(both.drop("_is_new"), key, recency))
-
-
-def upsert(table: StoredTable, changes: DataFrame, key: Sequence[str], label: str, keep: str = "true") -> None:
-    """Put the changes in place of the stored rows with their keys. One that fails the SQL ``keep`` only deletes."""
-
-    def prefer_new(both: DataFrame) -> DataFrame:
-        marked = both.withColumn("_is_changed", F.max("_is_new").over(Window.partitionBy(*key)))
-        return marked.where("_is_new = _is_changed").where(keep)
-
-    merge(table, changes, key, label, prefer_new)
+    return merge(table, changes, key, label, lambda both: keep_latest(both, key, recency), files)
 
 
 def add_totals(
@@ -80,6 +63,10 @@ def add_totals(
     merge(table, changes, key, label, lambda both: both.groupBy(*key).agg(*aggregates).where(keep))
 
 
-def compact(table: StoredTable, key: Sequence[str]) -> None:
-    """Rewrite the table in fresh key ranges, after many small deliveries have left many small files."""
-    table.replace(table.read().repartitionByRange(*key))
+def replace_keys(
+    table: StoredTable, keys: DataFrame, rows: DataFrame, label: str, made_from: Mapping[str, str] | None = None
+) -> None:
+    """Put the rows in place of all stored rows with any of the keys. Doing so twice changes nothing."""
+    files = table.files_holding(keys)
+    others = without_keys(table.read(files), keys) if files else rows.limit(0)
+    table.replace(others.unionByName(rows), label, files, made_from=made_from)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from stockwarden.incremental.merge import upsert, upsert_latest
+from stockwarden.incremental.merge import replace_keys, upsert_latest
 from stockwarden.mart.dimensions import dim_product
-from stockwarden.operators.joins import with_keys
+from stockwarden.operators.frames import materialize, temporary_scratch
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
 from stockwarden.staging.master import PRODUCT_VERSION_KEY, product_entries, repair_products
@@ -15,14 +15,16 @@ def merge_product_versions(raw: DataFrame, output_dir: str, delivery: str) -> Da
 
     A repair overwrites ends and flags that a later delivery may need again. So the entries are
     stored as they came, in ``product_entries``, and the history of every SKU that the delivery
-    touches is repaired from there.
+    touches is repaired from there. A full refresh stores those entries too.
     """
     entries = StoredTable(raw.sparkSession, output_dir, "product_entries")
     dimension = StoredTable(raw.sparkSession, output_dir, "dim_product")
     if dimension.exists() and not entries.exists():
-        raise ValueError(f"{dimension.path} was not built by merging; deliver its history to a new folder first.")
-    delivered = product_entries(check_feed(raw, "product_scd"))
-    upsert_latest(entries, delivered, PRODUCT_VERSION_KEY, delivery)
-    histories = with_keys(entries.read(), delivered.select("sku_id"))
-    upsert(dimension, dim_product(repair_products(histories)), PRODUCT_VERSION_KEY, delivery)
+        raise ValueError(f"{dimension.path} was not built by merging or by a full refresh, and lacks its entries.")
+    with temporary_scratch(raw.sparkSession):
+        delivered = materialize(product_entries(check_feed(raw, "product_scd")), "delivery")
+        upsert_latest(entries, delivered, PRODUCT_VERSION_KEY, delivery)
+        if delivery not in dimension.labels():
+            skus = delivered.select("sku_id")
+            replace_keys(dimension, skus, dim_product(repair_products(entries.rows_with(skus))), delivery)
     return dimension.read()

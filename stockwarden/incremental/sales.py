@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
+from stockwarden.incremental.merge import replace_keys, upsert_latest
 from stockwarden.mart.facts import product_fact
-from stockwarden.operators.frames import cached
+from stockwarden.operators.frames import materialize, temporary_scratch
 from stockwarden.operators.joins import with_keys
+from stockwarden.plans.build import Build
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
 from stockwarden.staging.orders import SALES_KEY, clean_sales
@@ -16,10 +17,14 @@ def upsert_sales(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     """Clean one delivery and merge it into the stored ``clean_sales``, which is returned.
 
     A late, older update changes nothing, and a newer invalid one replaces a valid row. So the table
-    always equals that of cleaning all deliveries at once, whatever their order.
+    always equals that of cleaning all deliveries at once, whatever their order. Tables that were built
+    from it are out of date afterwards, and reports recompute them; ``apply_delivery`` updates them too.
     """
     table = StoredTable(raw.sparkSession, output_dir, "clean_sales")
-    upsert_latest(table, clean_sales(check_feed(raw, "sales")), SALES_KEY, delivery)
+    if delivery not in table.labels():
+        lines = clean_sales(check_feed(raw, "sales"), Build(raw.sparkSession, output_dir).money())
+        with temporary_scratch(raw.sparkSession):
+            upsert_latest(table, materialize(lines, "delivery"), SALES_KEY, delivery)
     return table.read()
 
 
@@ -42,13 +47,17 @@ def restate_sales(
     fact = StoredTable(sales.sparkSession, output_dir, "fact_sales")
     log = StoredTable(sales.sparkSession, output_dir, "fact_sales_changes")
     changed = _differences(old_products, new_products, ["sku_id", "effective_from", "effective_to"])
-    with cached(product_fact(with_keys(sales, changed.select("sku_id")), new_products, "sales")) as rematched:
+    with temporary_scratch(sales.sparkSession):
+        lines = with_keys(sales, materialize(changed.select("sku_id"), "skus"))
+        rematched = materialize(product_fact(lines, new_products, "sales"), "rematched")
         if correction not in log.labels():
-            stored = stored_rows(fact, rematched.select(*SALES_KEY))
+            stored = fact.rows_with(rematched.select(*SALES_KEY))
             changes = _differences(stored, rematched, [*SALES_KEY, "product_sk", "fulfilled_qty"])
             log.append(changes.withColumn("correction", F.lit(correction)), correction)
         changes = log.read().where(F.col("correction") == correction)
-        upsert(fact, with_keys(rematched, changes.select(*SALES_KEY)), SALES_KEY, correction)
+        if correction not in fact.labels():
+            keys = changes.select(*SALES_KEY)
+            replace_keys(fact, keys, with_keys(rematched, keys), correction)
     return changes.select(*SALES_KEY, "product_sk", "change_type", "fulfilled_qty")
 
 

@@ -7,38 +7,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import total_if
+from stockwarden.plans.build import Build
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
 from stockwarden.staging.stock import counted_days, latest_count_per_day, snapshot_updates
 
-# The name that Spark gives the folder of rows without a date.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
     """Merge one delivery into the stored ``clean_snapshots``, rewriting only the days that it touches.
 
-    A table that a build stored without day folders is laid out by day on its first merge. Returns
-    the table's totals per day, and whether this delivery replaced the day.
+    Returns the table's totals per day, and whether this delivery replaced the day.
     """
     table = StoredTable(raw.sparkSession, output_dir, "clean_snapshots")
     days = [row.snapshot_day for row in counted_days(check_feed(raw, "snapshots")).collect()]
-    if delivery not in table.labels():
-        folders = {f"snapshot_day={day or _NULL_FOLDER}" for day in days}
-        files = {path for path in table.files() if path.split("/")[-2] in folders or "snapshot_day=" not in path}
-        counts = snapshot_updates(raw)
-        merged = latest_count_per_day(table.read(files).unionByName(counts) if files else counts)
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        by_day = merged.withColumn("snapshot_day", F.to_date("snapshot_date")).hint("rebalance", "snapshot_day")
-        table.replace(by_day, delivery, files, partition_by="snapshot_day")
+    merge_counts(table, snapshot_updates(raw), days, delivery)
     return _day_totals(table.read(), days)
 
 
+def merge_counts(table: StoredTable, counts: DataFrame, days: Collection[date | None], label: str) -> None:
+    """Rewrite the ``days`` that the judged counts belong to, once per ``label``."""
+    if label not in table.labels():
+        files = table.files_of_days(days)
+        merged = latest_count_per_day(table.read(files).unionByName(counts) if files else counts)
+        table.replace(merged, label, files, Build.DAY_FOLDERS["clean_snapshots"])
+
+
 def _day_totals(counts: DataFrame, replaced_days: Collection[date | None]) -> DataFrame:
     totals = counts.groupBy(F.to_date("snapshot_date").alias("snapshot_day")).agg(
         F.count("*").alias("stored_rows"),
         F.count_if("is_valid_record").alias("valid_rows"),
         total_if(F.col("is_valid_record"), "on_hand_qty").alias("on_hand_qty"),
     )
-    replaced = ", ".join(f"'{day or _NULL_FOLDER}'" for day in replaced_days) or "''"
-    return totals.withColumn("replaced", F.expr(f"coalesce(string(snapshot_day), '{_NULL_FOLDER}') IN ({replaced})"))
+    replaced = ", ".join(f"'{day}'" for day in replaced_days) or "''"
+    return totals.withColumn("replaced", F.expr(f"coalesce(string(snapshot_day), '{None}') IN ({replaced})"))

@@ -16,18 +16,17 @@ AGE_LIMITS = (30, 90)
 # Sketches are merged in this many groups first, so that no task has to merge one per input task.
 _SKETCH_GROUPS = 512
 
+# The one warehouse whose stock a movement changes.
+_WAREHOUSE = f"""CASE WHEN movement_type IN {OUTBOUND_TYPES} THEN from_warehouse_id
+    WHEN movement_type IN {(*INBOUND_TYPES, "CYCLE_COUNT")} THEN to_warehouse_id END"""
+
+IS_POSTED = f"is_valid_record AND {_WAREHOUSE} != '' AND sku_id != ''"
+POSTING_FIELDS = ("movement_id", "movement_timestamp", f"{_WAREHOUSE} AS warehouse_id", "sku_id", "quantity")
+
 
 def postings(movements: DataFrame) -> DataFrame:
-    """Valid movements booked to the one warehouse whose stock they change. Equal rows are one posting."""
-    booked = valid_rows(movements).selectExpr(
-        "movement_id",
-        "movement_timestamp",
-        f"""CASE WHEN movement_type IN {OUTBOUND_TYPES} THEN from_warehouse_id
-                 WHEN movement_type IN {(*INBOUND_TYPES, "CYCLE_COUNT")} THEN to_warehouse_id END AS warehouse_id""",
-        "sku_id",
-        "quantity",
-    )
-    return booked.where("warehouse_id != '' AND sku_id != ''")
+    """Valid movements booked to their warehouse. Equal rows are one posting."""
+    return movements.where(IS_POSTED).selectExpr(*POSTING_FIELDS)
 
 
 def daily_ledger(movements: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ def consignment_groups(shipments: DataFrame) -> DataFrame:
     """
     loads = shipments.select("shipment_id", "po_id").distinct()
     leaders = loads.groupBy("shipment_id").agg(F.min("po_id").alias("leader"))
-    links = materialize(lookup_join(loads, leaders, ["shipment_id"]).select("po_id", "leader"), "links")
+    led = lookup_join(loads, leaders, ["shipment_id"], proxy=shipments)
+    links = materialize(led.select("po_id", "leader"), "links")
     roots = component_roots(links).withColumnRenamed("node", "po_id")
     orders = (
         links.groupBy("po_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.mart import dimensions
 from stockwarden.plans.build import STOCK_SUMMARIES, Build
-from stockwarden.plans.options import Options
+from stockwarden.plans.options import AS_BUILT, Options
 
 
 def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def fact_telemetry(spark: SparkSession, source_dir: str, output_dir: str | None
 
 
 def recon_inventory(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = AS_BUILT
 ) -> DataFrame:
     """Calculated stock against the latest warehouse count, exposing phantom and missing stock."""
     build = Build(spark, source_dir, output_dir, options).hold(*STOCK_SUMMARIES)

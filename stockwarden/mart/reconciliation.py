@@ -91,7 +91,7 @@ def order_line_outcomes(order_lines: DataFrame, receipts: DataFrame, shipments:
         F.max("supplier_handover_date").alias("handed_over_at"), F.max("expected_arrival_date").alias("expected_at")
     )
     lines = lookup_join(order_lines, received, ["po_id", "product_sk"], spread_by=["po_line"])
-    lines = lookup_join(lines, shipped, ["po_id"], spread_by=["po_line"]).fillna(0, "received_qty")
+    lines = lookup_join(lines, shipped, ["po_id"], spread_by=["po_line"], proxy=order_lines).fillna(0, "received_qty")
     measured = lines.withColumns(
         {
             "shortage_qty": F.col("ordered_qty") - F.col("received_qty"),

@@ -58,15 +58,3 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         _written_in_block.reset(token)
         for path in written:
             Folder(spark, path).remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows until the outermost ``with`` block on them ends. Lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

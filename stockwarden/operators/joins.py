@@ -88,10 +88,19 @@ def join_in_force(
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null equals null."""
+    return _marked(rows, keys).where("_is_listed").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _marked(rows, keys).where("_is_listed IS NULL").select(*rows.columns)
+
+
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
     # Structs compare their null fields as equal.
     packed = F.struct(*keys.columns).alias("_key")
-    wanted = keys.distinct().select(packed, F.lit(True).alias("_is_wanted"))
-    return lookup_join(rows.select("*", packed), wanted, ["_key"]).where("_is_wanted").drop(*wanted.columns)
+    listed = keys.distinct().select(packed, F.lit(True).alias("_is_listed"))
+    return lookup_join(rows.select("*", packed), listed, ["_key"])
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str) -> DataFrame:

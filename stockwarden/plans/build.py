@@ -1,19 +1,29 @@
 """The lineage of every shared table, from the raw feeds to the buyer's action list."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from dataclasses import asdict
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwarden.forecasting import changepoints, demand, trend
-from stockwarden.functions.fields import GROUPED_MONEY, MONEY
+from stockwarden.functions.fields import GROUPED_MONEY, IDENTIFIER, MONEY, TIME, FieldType
+from stockwarden.functions.measures import overall
 from stockwarden.inventory import counts, ledger
 from stockwarden.logistics import carriers
 from stockwarden.mart import dimensions, facts, reconciliation
 from stockwarden.operators.quarantine import valid_rows
-from stockwarden.plans.options import Options
+from stockwarden.operators.typed import type_columns
+from stockwarden.plans.options import AS_BUILT, Options, with_changes
 from stockwarden.plans.tableset import TableSet, table
 from stockwarden.purchasing import orders as purchase_orders
 from stockwarden.purchasing import reorder, suppliers
 from stockwarden.quality import checks
 from stockwarden.risk import projection
+from stockwarden.session import scratch_dir
+from stockwarden.sources.tables import DayFolders, stored_tables
 from stockwarden.staging import master, orders, procurement, stock, transport
 
 # The clean tables, each with the raw feed that it is made from.
@@ -33,6 +43,16 @@ CLEAN_TABLES = {
     "clean_warehouses": "warehouses",
 }
 
+# The tables that a raw feed goes straight into. Histories and receipts are kept there as they came, because
+# their clean tables must be redone when a later version or order arrives.
+FED_TABLES = {
+    **{name: feed for name, feed in CLEAN_TABLES.items() if feed not in ("product_scd", "policy_scd", "receipts")},
+    "product_entries": "product_scd",
+    "policy_entries": "policy_scd",
+    "receipt_scans": "receipts",
+    "precise_fx_rates": "fx_rates",
+}
+
 MART_TABLES = (
     "dim_product",
     "dim_supplier",
@@ -58,28 +78,83 @@ CHECK_TABLES = (
     "validate_quality_summary",
 )
 
+REFRESHED_TABLES = (*{**CLEAN_TABLES, **FED_TABLES}, *MART_TABLES, *RISK_TABLES, *CHECK_TABLES)
+
 # The small summaries that stock and risk tables are made of. Holding them takes one pass per large feed.
 STOCK_SUMMARIES = ("dim_product", "warehouse_sales", "movement_totals", "receipt_totals", "closing_counts")
 
+# What sets an option apart from the tables among a stored table's inputs.
+_OPTION = "option "
+
 
 class Build(TableSet):
     """One run over the feeds in a folder: ``Build(spark, source_dir).store("fact_sales").fact_sales``."""
 
+    DAY_FOLDERS = {
+        "clean_sales": DayFolders("order_day", "order_timestamp"),
+        "clean_snapshots": DayFolders("snapshot_day", "snapshot_date"),
+        "fact_snapshots": DayFolders("snapshot_day", "snapshot_date"),
+    }
+
     def __init__(
         self,
         spark: SparkSession,
         source_dir: str,
         output_dir: str | None = None,
-        options: Options = Options(),
+        options: Options = AS_BUILT,
         run_id: str = "",
     ):
         super().__init__(spark, source_dir, output_dir, run_id)
-        self.options = options
-        self._money = GROUPED_MONEY if options.grouped_money else MONEY
+        self._asked_options = options
+        # Every fact reads the dimension twice: to look for long histories, and to join it.
+        self._held.add("dim_product")
+
+    @classmethod
+    def of(cls, spark: SparkSession, options: Options, **tables: DataFrame) -> Self:
+        """A build that has nothing to go on but the given tables or ``raw_`` feeds."""
+        return cls(spark, scratch_dir(spark, "nothing"), options=options).given(**tables)
+
+    @cached_property
+    def options(self) -> Options:
+        """The options in force."""
+        if self._asked_options is not AS_BUILT:
+            return self._asked_options
+        recorded = {
+            name.removeprefix(_OPTION): json.loads(value)
+            for stored in stored_tables(self.spark, self.source_dir).values()
+            for name, value in stored.current().made_from.items()
+            if name.startswith(_OPTION)
+        }
+        return with_changes(Options(), recorded)
+
+    def option(self, name: str) -> object:
+        """One of the options. A table that asks for it is not taken for current under another value."""
+        self._note(_OPTION + name)
+        return getattr(self.options, name)
+
+    def version(self, name: str) -> str | None:
+        if name.startswith(_OPTION):
+            return json.dumps(asdict(self.options)[name.removeprefix(_OPTION)])
+        return super().version(name)
+
+    def money(self) -> FieldType:
+        """How amounts are read."""
+        return GROUPED_MONEY if self.option("grouped_money") else MONEY
+
+    def sku_proxy(self, feed: str) -> DataFrame | None:
+        """Where a join finds a feed's hot SKUs without cleaning it twice; ``None`` if its clean rows are in files."""
+        if self.is_kept(f"clean_{feed}"):
+            return None
+        return type_columns(self.raw(feed), {"sku_id": IDENTIFIER, facts.EVENT_TIMES[feed]: TIME})
+
+    def recent_sales(self, days: int, today: Column) -> DataFrame:
+        """At least the clean order lines of the last ``days``. Of a stored table, only their folders are read."""
+        stored = self.stored_table("clean_sales")
+        return stored.read_since(F.date_sub(today, days - 1)) if stored else self.clean_sales
 
     @table
     def clean_sales(self) -> DataFrame:
-        return orders.clean_sales(self.raw("sales"), self._money)
+        return orders.clean_sales(self.raw("sales"), self.money())
 
     @table
     def clean_fulfillments(self) -> DataFrame:
@@ -87,10 +162,16 @@ class Build(TableSet):
 
     @table
     def clean_purchase_orders(self) -> DataFrame:
-        return procurement.clean_purchase_orders(self.raw("purchase_orders"), self._money)
+        return procurement.clean_purchase_orders(self.raw("purchase_orders"), self.money())
+
+    @table
+    def receipt_scans(self) -> DataFrame:
+        return procurement.latest_scans(self.raw("receipts"))
 
     @table
     def clean_receipts(self) -> DataFrame:
+        if self.is_kept("receipt_scans"):
+            return procurement.judge_receipts(self.receipt_scans, self.clean_purchase_orders)
         return procurement.clean_receipts(self.raw("receipts"), self.clean_purchase_orders)
 
     @table
@@ -104,19 +185,29 @@ class Build(TableSet):
     @table
     def clean_shipments(self) -> DataFrame:
         shipments = transport.clean_shipments(self.raw("shipments"))
-        return transport.latest_shipments(shipments).drop("copies") if self.options.latest_shipments_only else shipments
+        if self.option("latest_shipments_only"):
+            return transport.latest_shipments(shipments).drop("copies")
+        return shipments
 
     @table
     def clean_telemetry(self) -> DataFrame:
         return transport.clean_telemetry(self.raw("telemetry"))
 
+    @table
+    def product_entries(self) -> DataFrame:
+        return master.product_entries(self.raw("product_scd"))
+
     @table
     def clean_product(self) -> DataFrame:
-        return master.clean_product(self.raw("product_scd"))
+        return master.repair_products(self.product_entries)
+
+    @table
+    def policy_entries(self) -> DataFrame:
+        return master.policy_entries(self.raw("policy_scd"))
 
     @table
     def clean_policy(self) -> DataFrame:
-        return master.clean_policy(self.raw("policy_scd"))
+        return master.repair_policies(self.policy_entries)
 
     @table
     def clean_fx_rates(self) -> DataFrame:
@@ -129,11 +220,11 @@ class Build(TableSet):
 
     @table
     def clean_suppliers(self) -> DataFrame:
-        return master.clean_suppliers(self.raw("suppliers"), self.options.require_supplier_name)
+        return master.clean_suppliers(self.raw("suppliers"), self.option("require_supplier_name"))
 
     @table
     def clean_warehouses(self) -> DataFrame:
-        return master.clean_warehouses(self.raw("warehouses"), from_csv=self.is_kept("raw_warehouses"))
+        return master.clean_warehouses(self.raw("warehouses"), self.option("blank_warehouse_fields"))
 
     @table
     def dim_supplier(self) -> DataFrame:
@@ -149,23 +240,23 @@ class Build(TableSet):
 
     @table
     def fact_sales(self) -> DataFrame:
-        return facts.product_fact(self.clean_sales, self.dim_product, "sales")
+        return self._product_fact("sales")
 
     @table
     def fact_purchase_orders(self) -> DataFrame:
-        return facts.product_fact(self.clean_purchase_orders, self.dim_product, "purchase_orders")
+        return self._product_fact("purchase_orders")
 
     @table
     def fact_movements(self) -> DataFrame:
-        return facts.product_fact(self.clean_movements, self.dim_product, "movements")
+        return self._product_fact("movements")
 
     @table
     def fact_receipts(self) -> DataFrame:
-        return facts.product_fact(self.clean_receipts, self.dim_product, "receipts")
+        return self._product_fact("receipts")
 
     @table
     def fact_snapshots(self) -> DataFrame:
-        return facts.snapshot_fact(self.clean_snapshots, self.dim_product)
+        return facts.snapshot_fact(self.clean_snapshots, self.dim_product, self.sku_proxy("snapshots"))
 
     @table
     def fact_shipments(self) -> DataFrame:
@@ -190,12 +281,14 @@ class Build(TableSet):
     @table
     def movement_totals(self) -> DataFrame:
         movements = self._narrow_fact("movements", "from_warehouse_id", "to_warehouse_id", "movement_type", "quantity")
-        return reconciliation.movement_totals(movements, self.options.movement_types)
+        return reconciliation.movement_totals(movements, self.option("movement_types"))
 
     @table
     def closing_counts(self) -> DataFrame:
         if self.is_kept("fact_snapshots") or self.is_kept("clean_snapshots"):
-            return reconciliation.closing_counts(self.fact_snapshots)
+            stored = self.stored_table("fact_snapshots")
+            recent = stored.read_since(F.lit(str(stored.last_day())).cast("date")) if stored else self.fact_snapshots
+            return reconciliation.closing_counts(recent)
         newest = stock.newest_snapshots(self.raw("snapshots"))
         return reconciliation.closing_counts(facts.snapshot_fact(newest, self.dim_product))
 
@@ -223,8 +316,9 @@ class Build(TableSet):
 
     @table
     def sales_forecast(self) -> DataFrame:
-        model = changepoints.changepoint_forecast if self.options.bending_trend else trend.trend_forecast
-        return model(self.daily_demand, demand.as_of_day(self.daily_demand))
+        if self.option("bending_trend"):
+            return changepoints.version_forecast(self.daily_demand, self.dim_product)
+        return trend.trend_forecast(self.daily_demand, demand.as_of_day(self.daily_demand))
 
     @table
     def replenishment_risk(self) -> DataFrame:
@@ -232,7 +326,7 @@ class Build(TableSet):
 
     @table
     def fact_daily_depletion(self) -> DataFrame:
-        return projection.daily_depletion(self.recon_inventory, self.sales_forecast, self.options.restock)
+        return projection.daily_depletion(self.recon_inventory, self.sales_forecast, self.option("restock"))
 
     @table
     def stock_ledger_daily(self) -> DataFrame:
@@ -247,7 +341,8 @@ class Build(TableSet):
         """Each valid receipt once, even where it matches several lines of its order."""
         if self.is_kept("clean_receipts"):
             return valid_rows(self.clean_receipts).distinct()
-        return valid_rows(procurement.receipts_judged_once(self.raw("receipts"), self.clean_purchase_orders))
+        lines = procurement.most_lenient_lines(self.clean_purchase_orders)
+        return valid_rows(procurement.clean_receipts(self.raw("receipts"), lines))
 
     @table
     def open_purchase_orders(self) -> DataFrame:
@@ -255,7 +350,8 @@ class Build(TableSet):
 
     @table
     def reorder_inputs(self) -> DataFrame:
-        return reorder.reorder_inputs(self.last_counts, self.clean_policy, self.open_purchase_orders, self.clean_sales)
+        sales = self.recent_sales(reorder.DEMAND_DAYS, overall(self.last_counts, F.max("snapshot_day")))
+        return reorder.reorder_inputs(self.last_counts, self.clean_policy, self.open_purchase_orders, sales)
 
     @table
     def labelled_orders(self) -> DataFrame:
@@ -271,11 +367,11 @@ class Build(TableSet):
 
     @table
     def validate_fanout(self) -> DataFrame:
-        return checks.fanout(self._fact_sources(), {feed: self._narrow_fact(feed) for feed in facts.EVENT_TIMES})
+        return checks.fanout(self._fact_sources(), self._fact_keys())
 
     @table
     def validate_unmatched_products(self) -> DataFrame:
-        return checks.unmatched_products(self._fact_sources(), self.dim_product)
+        return checks.unmatched_products(self._fact_sources(), self._fact_keys(), self.dim_product)
 
     @table
     def validate_scd_overlap(self) -> DataFrame:
@@ -290,12 +386,18 @@ class Build(TableSet):
     def validate_quality_summary(self) -> DataFrame:
         return checks.quality_summary(self.named(list(CLEAN_TABLES)), self.recon_inventory, self.recon_lead_times)
 
+    def _product_fact(self, feed: str, *columns: str) -> DataFrame:
+        clean = getattr(self, f"clean_{feed}").select(*columns or "*")
+        return facts.product_fact(clean, self.dim_product, feed, self.sku_proxy(feed))
+
     def _narrow_fact(self, feed: str, *columns: str) -> DataFrame:
         """A fact with at least these columns. If it is made just for a summary, it carries no others."""
         if self.is_kept(f"fact_{feed}"):
             return getattr(self, f"fact_{feed}")
-        clean = getattr(self, f"clean_{feed}").select("sku_id", facts.EVENT_TIMES[feed], "is_valid_record", *columns)
-        return facts.product_fact(clean, self.dim_product, feed)
+        return self._product_fact(feed, "sku_id", facts.EVENT_TIMES[feed], "is_valid_record", *columns)
+
+    def _fact_keys(self) -> dict[str, DataFrame]:
+        return {feed: self._narrow_fact(feed) for feed in facts.EVENT_TIMES}
 
     def _fact_sources(self) -> dict[str, DataFrame]:
         return {feed: getattr(self, f"clean_{feed}") for feed in facts.EVENT_TIMES}

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,11 +16,12 @@ _CONCURRENT_JOBS = 8
 def run_together(spark: SparkSession, action: Callable[[str], Result], names: Sequence[str]) -> dict[str, Result]:
     """Call ``action`` for every name, so that small jobs use the cores that large ones leave idle.
 
-    The calls keep the caller's job group and tags. If any fails, the first error is raised once
-    the running ones have ended.
+    The calls keep the caller's job group, tags and context variables. If any fails, the first error
+    is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        calls = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        inheriting = inheritable_thread_target(spark)
+        calls = {name: pool.submit(copy_context().run, inheriting(action), name) for name in names}
         try:
             return {name: call.result() for name, call in calls.items()}
         finally:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from stockwarden import __version__
 from stockwarden.functions.measures import total
 from stockwarden.operators.frames import union_all
-from stockwarden.plans.build import CHECK_TABLES, CLEAN_TABLES, MART_TABLES, RISK_TABLES, Build
+from stockwarden.plans.build import CLEAN_TABLES, MART_TABLES, REFRESHED_TABLES, Build
 from stockwarden.plans.concurrency import run_together
-from stockwarden.plans.options import Options
+from stockwarden.plans.options import AS_BUILT, Options
 from stockwarden.quality.controls import mart_totals, staging_counts
 from stockwarden.risk.exposure import action_list
 
@@ -25,7 +25,7 @@ def build_staging_layer(
 
 
 def build_mart(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = AS_BUILT
 ) -> DataFrame:
     """Store and publish the star schema and both reconciliations; returns control totals per table."""
     build = Build(spark, source_dir, output_dir, options).store(*MART_TABLES)
@@ -43,11 +43,12 @@ def full_refresh(
 
     Tables that are already stored under ``run_id`` are kept, so a stopped refresh goes on where it
     was. By default the id is a fingerprint of the raw files and options: a change rebuilds every table.
-    Failed checks are stored like any table and stop nothing.
+    Deliveries that were applied since are undone, and can be applied again. Failed checks are stored
+    like any table and stop nothing.
     """
     build = Build(spark, source_dir, output_dir, options, run_id or _fingerprint(spark, source_dir, options))
     _checked_feeds(build)
-    build.store(*CLEAN_TABLES, "precise_fx_rates", *MART_TABLES, *RISK_TABLES, *CHECK_TABLES)
+    build.store(*REFRESHED_TABLES)
     return _headline_figures(build)
 
 

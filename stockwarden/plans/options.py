@@ -1,9 +1,12 @@
 """The choices that change what a build computes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, is_dataclass, replace
+from typing import TypeVar
 
 from stockwarden.risk.projection import Restock
 
+Settings = TypeVar("Settings")
+
 
 @dataclass(frozen=True)
 class Options:
@@ -17,6 +20,8 @@ class Options:
             sales and receipts also come from their own facts.
         bending_trend: base ``sales_forecast`` and the risk tables on the changepoint model.
         restock: the what-if delivery in the daily depletion.
+        blank_warehouse_fields: take an empty capacity or active flag for a missing one, instead of
+            stopping the job. CSV has no null, so tables that were loaded from it need this.
     """
 
     grouped_money: bool = False
@@ -25,3 +30,16 @@ class Options:
     movement_types: tuple[str, ...] | None = None
     bending_trend: bool = False
     restock: Restock = Restock()
+    blank_warehouse_fields: bool = False
+
+
+# As an argument, this very object stands for the options of the source folder's stored tables, if it has any.
+AS_BUILT = Options()
+
+
+def with_changes(settings: Settings, changes: object) -> Settings:
+    """A settings object with the fields that a parsed JSON object gives, nested ones included."""
+    if not is_dataclass(settings):
+        return tuple(changes) if isinstance(changes, list) else changes
+    fields = {name: with_changes(getattr(settings, name, None), value) for name, value in changes.items()}
+    return replace(settings, **fields)

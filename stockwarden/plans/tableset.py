@@ -1,17 +1,33 @@
 """A set of named tables, each defined once and computed lazily, held for reuse, or stored."""
 
 import threading
-from collections.abc import Callable, Sequence
-from typing import Self
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import ContextVar
+from typing import NamedTuple, Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators.frames import materialize
 from stockwarden.plans.concurrency import run_together
 from stockwarden.session import configure, scratch_dir
-from stockwarden.sources.feeds import check_feed, read_feed
+from stockwarden.sources.feeds import check_feed, feed_entry, read_feed
 from stockwarden.sources.files import Folder
-from stockwarden.sources.tables import StoredTable
+from stockwarden.sources.tables import DayFolders, StoredTable
+
+_inputs_read: ContextVar[dict[str, str]] = ContextVar("inputs_read")
+
+
+class StaleTableError(ValueError):
+    """A stored table does not fit its inputs or the options, and its raw feeds are not there to redo it."""
+
+
+class Made(NamedTuple):
+    """Rows, the versions of all stored tables, raw files and options behind them, and where they are stored."""
+
+    rows: DataFrame
+    inputs: Mapping[str, str]
+    stored: StoredTable | None = None
 
 
 def table(define: Callable[..., DataFrame]) -> property:
@@ -19,35 +35,62 @@ def table(define: Callable[..., DataFrame]) -> property:
     return property(lambda self: self.resolve(define.__name__, lambda: define(self)), doc=define.__doc__)
 
 
+def traced(define: Callable[[], DataFrame]) -> Made:
+    """Call ``define`` and note which inputs of any ``TableSet`` it uses."""
+    inputs: dict[str, str] = {}
+    token = _inputs_read.set(inputs)
+    try:
+        return Made(define(), inputs)
+    finally:
+        _inputs_read.reset(token)
+
+
 class TableSet:
     """Tables made from the feeds in ``source_dir``.
 
     A table is a lazy DataFrame unless it is named in ``hold`` or ``store``. If ``source_dir`` has a
-    stored table of the same name, that is read instead, so reports can run on an earlier build.
+    stored table of the same name, that is read instead, so reports can run on an earlier build. But
+    each stored table records the versions of its inputs, and is passed over once any of them has changed.
 
     Stored tables go to ``output_dir``, by default a new folder under ``spark.checkpoint.dir``. With
-    a ``run_id``, a table that was already stored under that id is not built again.
+    a ``run_id``, a table that was stored under that id and is still current is not built again.
     """
 
+    DAY_FOLDERS: Mapping[str, DayFolders] = {}
+
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str | None = None, run_id: str = ""):
         self.spark = configure(spark)
         self.source_dir = str(source_dir)
         self.output_dir = output_dir
         self.run_id = run_id
-        self._source_entries = set(Folder(spark, self.source_dir).names())
+        self._source = Folder(spark, self.source_dir)
+        self._source_entries = set(self._source.names())
+        self._source_versions: dict[str, str] = {}
         self._held: set[str] = set()
         self._stored: set[str] = set()
-        self._tables: dict[str, DataFrame] = {}
+        self._kept_if_current: set[str] = set()
+        self._tables: dict[str, Made] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     def raw(self, feed: str) -> DataFrame:
         """A raw feed, checked for its text columns."""
-        return check_feed(self.resolve(f"raw_{feed}", lambda: read_feed(self.spark, self.source_dir, feed)), feed)
+
+        def read() -> DataFrame:
+            self._note(feed_entry(feed))
+            return read_feed(self.spark, self.source_dir, feed)
+
+        return check_feed(self.resolve(f"raw_{feed}", read), feed)
 
     def named(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name. They are built side by side, each waiting only for its own inputs."""
         return run_together(self.spark, lambda name: getattr(self, name), names)
 
+    def given(self, **tables: DataFrame) -> Self:
+        """Use these rows, which should be cheap to read, as the tables or ``raw_`` feeds of their names."""
+        self._held.update(tables)
+        self._tables.update({name: Made(rows, {}) for name, rows in tables.items()})
+        return self
+
     def hold(self, *names: str) -> Self:
         """Have tables computed into the scratch folder, because several later steps will read them.
 
@@ -66,6 +109,11 @@ class TableSet:
         self.named(names)
         return self.publish(*names)
 
+    def update(self, *names: str) -> Self:
+        """Like ``store``, but leave alone the tables that are there and current."""
+        self._kept_if_current.update(names)
+        return self.store(*names)
+
     def publish(self, *names: str) -> Self:
         """Make tables available to the session's SQL under their names, replacing earlier views."""
         for name in names:
@@ -76,24 +124,67 @@ class TableSet:
         """Whether a table is read from files, and not computed anew for each reader."""
         return name in self._held or name in self._stored or name in self._source_entries
 
+    def stored_table(self, name: str) -> StoredTable | None:
+        """Where a table is read from, if it is stored; for readers that want only some of its files."""
+        getattr(self, name)
+        return self._tables[name].stored
+
     def resolve(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
         """The named table, made on first use. A second thread that needs it waits for the first."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._tables:
                 self._tables[name] = self._make(name, define)
-            return self._tables[name]
+            made = self._tables[name]
+        _inputs_read.get({}).update(made.inputs)
+        return made.rows
+
+    def version(self, name: str) -> str | None:
+        """The present version of a stored table or raw file; ``None`` if it lies in no folder known here."""
+        if name in self._stored:
+            getattr(self, name)
+            return self._tables[name].inputs[name]
+        if name in self._source_entries and name not in self._source_versions:
+            if name.endswith(".parquet"):
+                self._source_versions[name] = self._source.summary(name)
+            else:
+                self._source_versions[name] = StoredTable(self.spark, self.source_dir, name).current().version
+        return self._source_versions.get(name) or None
+
+    def changed_inputs(self, made_from: Mapping[str, str]) -> list[str]:
+        """The names of the inputs that no longer have the recorded version."""
+        return [name for name, version in made_from.items() if self.version(name) not in (version, None)]
+
+    def _note(self, name: str) -> None:
+        """Count something other than a table among the inputs of the table that is being defined."""
+        _inputs_read.get({})[name] = self.version(name)
 
     def _mark(self, marks: set[str], names: Sequence[str]) -> None:
         marks.update(names)
         for name in names:
             self._tables.pop(name, None)
 
-    def _make(self, name: str, define: Callable[[], DataFrame]) -> DataFrame:
+    def _make(self, name: str, define: Callable[[], DataFrame]) -> Made:
         if name in self._stored:
             target = StoredTable(self.spark, self.output_dir, name)
-            if not self.run_id or target.labels()[-1:] != [self.run_id]:
-                target.replace(define(), self.run_id)
-            return target.read()
-        if name in self._source_entries and (given := StoredTable(self.spark, self.source_dir, name)).exists():
-            return given.read()
-        return materialize(define(), name) if name in self._held else define()
+            found = target.current()
+            may_stay = found.paths if name in self._kept_if_current else self.run_id and found.labels == [self.run_id]
+            if not may_stay or self.changed_inputs(found.made_from):
+                rows, inputs, _ = traced(define)
+                target.replace(rows, self.run_id, by_day=self.DAY_FOLDERS.get(name), made_from=inputs)
+            return _as_stored(name, target)
+        changed = []
+        if name in self._source_entries and (earlier := StoredTable(self.spark, self.source_dir, name)).exists():
+            if not (changed := self.changed_inputs(earlier.current().made_from)):
+                return _as_stored(name, earlier)
+        try:
+            rows, inputs, _ = traced(define)
+        except AnalysisException as error:
+            if changed and error.getCondition() == "PATH_NOT_FOUND":
+                raise StaleTableError(f"{name} was built with another {', '.join(changed)}; rebuild it") from error
+            raise
+        return Made(materialize(rows, name) if name in self._held else rows, inputs)
+
+
+def _as_stored(name: str, stored: StoredTable) -> Made:
+    commit = stored.current()
+    return Made(stored.read(commit.paths), {**commit.made_from, name: commit.version}, stored)

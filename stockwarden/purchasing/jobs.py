@@ -3,7 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwarden.functions.measures import overall
 from stockwarden.plans.build import Build
 from stockwarden.purchasing import orders, reorder, safety, suppliers, transfers
 
@@ -42,7 +44,8 @@ def safety_stock_review(spark: SparkSession, source_dir: str, service_level: flo
     build = Build(spark, source_dir)
     build.hold("clean_sales", "clean_purchase_orders", "accepted_receipts", "last_counts", "reorder_inputs")
     lead_times = safety.supplier_lead_times(build.clean_purchase_orders, build.accepted_receipts)
-    return safety.review_safety_stock(build.reorder_inputs, build.clean_sales, lead_times, service_level)
+    sales = build.recent_sales(safety.HISTORY_DAYS, overall(build.reorder_inputs, F.max("today")))
+    return safety.review_safety_stock(build.reorder_inputs, sales, lead_times, service_level)
 
 
 def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def review_safety_stock(inputs: DataFrame, sales: DataFrame, lead_times: DataFra
     pairs = inputs.join(demand, list(STOCK_KEY), "left").fillna(0, ["units", "squares"])
     demand_variance = f"greatest(squares / {HISTORY_DAYS} - power(mean_daily_qty, 2), 0)"
     deviation = f"sqrt(mean_lead_days * {demand_variance} + power(mean_daily_qty, 2) * lead_variance)"
-    return lookup_join(pairs, lead_times, ["supplier_id"], spread_by=STOCK_KEY).selectExpr(
+    return lookup_join(pairs, lead_times, ["supplier_id"], spread_by=STOCK_KEY, proxy=inputs).selectExpr(
         *STOCK_KEY,
         "supplier_id",
         f"units / {HISTORY_DAYS} AS mean_daily_qty",

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwarden.functions.measures import total, total_if
-from stockwarden.mart.facts import EVENT_TIMES, with_product_version
+from stockwarden.functions.measures import total
 from stockwarden.operators.frames import union_all
 from stockwarden.operators.history import with_next_start
 from stockwarden.operators.quarantine import valid_rows
@@ -23,20 +22,17 @@ def fanout(clean: Mapping[str, DataFrame], facts: Mapping[str, DataFrame]) -> Da
     return counts.selectExpr("*", "fact_rows - valid_clean_rows AS extra_rows", "extra_rows = 0 AS passed")
 
 
-def unmatched_products(clean: Mapping[str, DataFrame], products: DataFrame) -> DataFrame:
+def unmatched_products(
+    clean: Mapping[str, DataFrame], facts: Mapping[str, DataFrame], products: DataFrame
+) -> DataFrame:
     """Per fact, the rows without a product version: of an unknown SKU, or outside its SKU's versions."""
-    events = [
-        (f"fact_{feed}", valid_rows(rows).selectExpr("sku_id", f"{EVENT_TIMES[feed]} AS happened_at"))
-        for feed, rows in clean.items()
-    ]
-    matched = with_product_version(stack_tables(events), products, "happened_at")
-    unmatched = matched.where("product_sk IS NULL").groupBy("table_name", "sku_id").count()
-    known_skus = products.selectExpr("sku_id", "true AS is_known").distinct()
-    return by_table(unmatched.join(known_skus, "sku_id", "left"), dict(events)).agg(
-        total("count").alias("facts_without_product_sk"),
-        total_if(F.isnull("is_known"), "count").alias("unknown_sku"),
-        total_if(F.col("is_known"), "count").alias("outside_versions"),
+    events = stack_tables((f"fact_{feed}", valid_rows(rows).select("sku_id")) for feed, rows in clean.items())
+    unknown = events.groupBy("table_name", "sku_id").count().join(products, "sku_id", "left_anti")
+    missed = {f"fact_{feed}": rows.selectExpr("product_sk IS NULL AS is_missed") for feed, rows in facts.items()}
+    counts = by_table(union_all([unknown, stack_tables(missed.items())]), missed).agg(
+        F.count_if("is_missed").alias("facts_without_product_sk"), total("count").alias("unknown_sku")
     )
+    return counts.selectExpr("*", "facts_without_product_sk - unknown_sku AS outside_versions")
 
 
 def overlapping_versions(products: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.measures import total
 from stockwarden.operators.frames import union_all
 
-# The column that each mart table's control total sums.
+# The column that each table's control total sums.
 CONTROL_COLUMNS = {
     "fact_sales": "fulfilled_qty",
     "fact_purchase_orders": "ordered_qty",
@@ -17,6 +17,9 @@ CONTROL_COLUMNS = {
     "fact_snapshots": "on_hand_qty",
     "recon_inventory": "discrepancy_qty",
     "recon_lead_times": "shortage_qty",
+    "sales_forecast": "predicted_sales_qty",
+    "replenishment_risk": "starting_stock",
+    "fact_daily_depletion": "projected_inventory_left",
 }
 
 

@@ -1,4 +1,4 @@
-"""How much harm the day-first reading of ambiguous dates does."""
+"""How much harm the fixed reading of ambiguous dates does."""
 
 from collections.abc import Mapping
 
@@ -6,29 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.fields import MONTH_FIRST_TIME, TIME
-from stockwarden.mart.facts import EVENT_TIMES
+from stockwarden.operators.frames import literal_rows, union_all
 from stockwarden.operators.typed import with_readings
-from stockwarden.quality.controls import by_table, stack_tables
+from stockwarden.sources.feeds import AUDIT_COLUMNS
+from stockwarden.staging import master, orders, procurement, stock, transport
+
+# The feeds that have business dates, each with its fields.
+DATED_FEEDS = {
+    "sales": orders.SALES_FIELDS,
+    "fulfillments": orders.FULFILLMENT_FIELDS,
+    "movements": stock.MOVEMENT_FIELDS,
+    "snapshots": stock.SNAPSHOT_FIELDS,
+    "purchase_orders": procurement.PURCHASE_ORDER_FIELDS,
+    "shipments": transport.SHIPMENT_FIELDS,
+    "receipts": procurement.RECEIPT_FIELDS,
+    "product_scd": master.PRODUCT_FIELDS,
+    "policy_scd": master.POLICY_FIELDS,
+    "fx_rates": master.RATE_FIELDS,
+}
 
 
 def misread_dates(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Per raw feed, the rows whose event date can be read two ways, and those that were likely meant month first.
+    """Per raw feed and business date, the values that can be read two ways, and those likely read the wrong way.
 
-    A source writes a record soon after its event, so the reading nearer to ``record_updated_at`` is
-    taken for the one that was meant. ``max_shift_days`` is the furthest that such a row was moved.
+    A source writes a record near the dates in it, so the reading nearer to ``record_updated_at`` is taken
+    for the one that was meant, and is compared with that of the feed's own parser. ``max_shift_days``
+    is the furthest that a misread date was moved.
     """
-    feeds = {
-        f"raw_{feed}": rows.selectExpr(f"{EVENT_TIMES[feed]}_raw AS text", "record_updated_at")
-        for feed, rows in raw.items()
-    }
-    year_last = stack_tables(feeds.items()).where(F.col("text").rlike(r"[-/]\d{4}"))
+    texts, names = [], []
+    for feed, rows in raw.items():
+        dates = {
+            f"{name}_raw": kind is MONTH_FIRST_TIME
+            for name, kind in DATED_FEEDS[feed].items()
+            if kind in (TIME, MONTH_FIRST_TIME) and name not in AUDIT_COLUMNS
+        }
+        cells = ", ".join(f"'{column}', {column}, {is_month_first}" for column, is_month_first in dates.items())
+        unpivoted = f"stack({len(dates)}, {cells}) AS (column_name, text, is_month_first)"
+        texts.append(rows.selectExpr(f"'raw_{feed}' AS table_name", unpivoted, "record_updated_at"))
+        names += [(f"raw_{feed}", column) for column in dates]
+
+    year_last = union_all(texts).where(F.col("text").rlike(r"[-/]\d{4}"))
     readings = with_readings(year_last, "text", {"day_first": TIME, "month_first": MONTH_FIRST_TIME}).selectExpr(
         "table_name",
-        f"{TIME.sql('record_updated_at')} AS written_at",
-        "abs(datediff(day_first, month_first)) AS shift_days",
-        "abs(datediff(written_at, month_first)) < abs(datediff(written_at, day_first)) AS is_misread",
+        "column_name",
+        "IF(is_month_first, month_first, day_first) AS taken",
+        "IF(is_month_first, day_first, month_first) AS other",
+        f"IF(is_month_first, {MONTH_FIRST_TIME.sql('record_updated_at')}, {TIME.sql('record_updated_at')}) AS written",
+        "abs(datediff(taken, other)) AS shift_days",
+        "abs(datediff(written, other)) < abs(datediff(written, taken)) AS is_misread",
     )
-    return by_table(readings, feeds).agg(
+    every_column = literal_rows(readings.sparkSession, names, "table_name string, column_name string")
+    return union_all([every_column, readings]).groupBy(every_column.columns).agg(
         F.expr("count_if(shift_days > 0) AS ambiguous_rows"),
         F.expr("count_if(is_misread) AS likely_misread_rows"),
         F.expr("bigint(max(shift_days) FILTER (WHERE is_misread)) AS max_shift_days"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.mart.facts import EVENT_TIMES
 from stockwarden.plans.build import Build
-from stockwarden.quality.dates import misread_dates
+from stockwarden.quality.dates import DATED_FEEDS, misread_dates
 
 
 def validate_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +34,6 @@ def validate_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_ambiguous_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many event dates of each feed are ambiguous, and how many of those the day-first rule likely misreads."""
+    """How many values of each business date are ambiguous, and how many of those its feed's rule likely misreads."""
     build = Build(spark, source_dir)
-    return misread_dates({feed: build.raw(feed) for feed in EVENT_TIMES})
+    return misread_dates({feed: build.raw(feed) for feed in DATED_FEEDS})

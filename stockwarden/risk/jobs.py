@@ -1,13 +1,22 @@
 """Jobs on stockout risk. Point them at the output of a full refresh to spare them the cleaning."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockwarden.forecasting.demand import HORIZON_DAYS
+from stockwarden.functions.measures import overall
+from stockwarden.mart.facts import EVENT_TIMES
 from stockwarden.plans.build import STOCK_SUMMARIES, Build
-from stockwarden.plans.options import Options
-from stockwarden.risk import exposure, projection
+from stockwarden.plans.options import AS_BUILT, Options
+from stockwarden.risk import exposure, hindsight, projection, report
 from stockwarden.risk.exposure import Assumptions
 from stockwarden.sales.currency import HOME_CURRENCY, priced_lines
 
+# Most jobs read the forecast twice, and should fit it once.
+_HELD = (*STOCK_SUMMARIES, "sales_forecast")
+
 
 def replenishment_risk(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the day on which each product version is projected to run out, with a grade for its risk."""
@@ -15,28 +24,28 @@ def replenishment_risk(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def fact_daily_depletion(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = Options()
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, options: Options = AS_BUILT
 ) -> DataFrame:
     """Store every product version's stock for each of the next 30 days, with a what-if delivery."""
-    build = Build(spark, source_dir, output_dir, options).hold(*STOCK_SUMMARIES)
+    build = Build(spark, source_dir, output_dir, options).hold(*_HELD)
     return build.store("fact_daily_depletion").fact_daily_depletion
 
 
 def sku_depletion_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily forecast demand against projected stock for every SKU, and for all products together."""
-    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES)
+    build = Build(spark, source_dir).hold(*_HELD)
     return projection.sku_curves(build.fact_daily_depletion, build.dim_product)
 
 
 def depletion_with_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each SKU's stock for the next 30 days with its real open purchase orders as inbound."""
-    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES, "clean_purchase_orders", "clean_receipts")
+    build = Build(spark, source_dir).hold(*_HELD, "clean_purchase_orders", "clean_receipts")
     return projection.depletion_with_orders(build.fact_daily_depletion, build.dim_product, build.open_purchase_orders)
 
 
 def buyer_action_list(spark: SparkSession, source_dir: str, assume: Assumptions = Assumptions()) -> DataFrame:
     """Forecast demand, reorder quantity and revenue at risk for every product version."""
-    return _actions(Build(spark, source_dir).hold(*STOCK_SUMMARIES), assume)
+    return _actions(Build(spark, source_dir).hold(*_HELD), assume)
 
 
 def risk_overview(spark: SparkSession, source_dir: str, assume: Assumptions = Assumptions()) -> DataFrame:
@@ -53,10 +62,33 @@ def top_revenue_at_risk(
 
 def revenue_at_risk_priced(spark: SparkSession, source_dir: str, home_currency: str = HOME_CURRENCY) -> DataFrame:
     """Revenue at risk valued at each SKU's real selling price instead of a flat one."""
-    build = Build(spark, source_dir).hold(*STOCK_SUMMARIES, "clean_sales", "precise_fx_rates")
+    build = Build(spark, source_dir).hold(*_HELD, "clean_sales", "precise_fx_rates", "replenishment_risk")
     lines = priced_lines(build.clean_sales, build.precise_fx_rates, home_currency)
     return exposure.at_selling_prices(_actions(build, Assumptions()), lines)
 
 
+def risk_report(
+    spark: SparkSession, source_dir: str, statuses: Collection[str] | None = None, max_days: int | None = None
+) -> DataFrame:
+    """The risk list and the depletion calendar with line numbers in reading order, for all or the urgent products."""
+    build = Build(spark, source_dir).hold(*_HELD, "recon_inventory", "replenishment_risk", "fact_daily_depletion")
+    tables = build.replenishment_risk, build.fact_daily_depletion, build.dim_product
+    return report.numbered_reports(*tables, statuses, max_days)
+
+
+def stockout_warning_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warnings that the facts of 30 days ago would have given, beside the shortages that followed."""
+    build = Build(spark, source_dir).hold("fact_sales", "fact_snapshots")
+    holdout_start = F.date_sub(overall(build.fact_sales, F.to_date(F.max("order_timestamp"))), HORIZON_DAYS - 1)
+    earlier = {
+        f"fact_{feed}": getattr(build, f"fact_{feed}").where(F.to_date(EVENT_TIMES[feed]) < holdout_start)
+        for feed in ("sales", "movements", "receipts", "snapshots")
+    }
+    past = Build.of(spark, build.options, dim_product=build.dim_product, **earlier)
+    past.hold(*(name for name in STOCK_SUMMARIES if name != "dim_product"))
+    later_sales = build.fact_sales.where(F.to_date("order_timestamp") >= holdout_start)
+    return hindsight.warning_outcomes(past.replenishment_risk, later_sales)
+
+
 def _actions(build: Build, assume: Assumptions) -> DataFrame:
     return exposure.action_list(build.replenishment_risk, build.sales_forecast, build.dim_product, assume)

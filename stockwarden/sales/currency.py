@@ -11,6 +11,10 @@ from stockwarden.staging.orders import SALES_KEY
 
 HOME_CURRENCY = "CAD"
 
+# The condition that an order line got less than it asked for because stock ran out.
+IS_SHORT = """ordered_qty > fulfilled_qty
+    AND (status = 'PARTIAL' OR status = 'CANCELLED' AND cancel_reason = 'OUT_OF_STOCK')"""
+
 
 def daily_rates(quotes: DataFrame, home_currency: str = HOME_CURRENCY) -> DataFrame:
     """The latest usable quote into the home currency per ``currency_code`` and ``rate_day``."""
@@ -55,8 +59,7 @@ def home_values(lines: DataFrame) -> DataFrame:
 
 def lost_sales(lines: DataFrame) -> DataFrame:
     """Units and revenue that ``priced_lines`` lost for lack of stock, per SKU and month, before discounts."""
-    short = lines.where("""ordered_qty > fulfilled_qty
-        AND (status = 'PARTIAL' OR status = 'CANCELLED' AND cancel_reason = 'OUT_OF_STOCK')""")
+    short = lines.where(IS_SHORT)
     loss = F.col("ordered_qty") - F.col("fulfilled_qty")
     return short.groupBy("sku_id", month_of("order_timestamp").alias("order_month")).agg(
         F.count("*").alias("short_lines"),

@@ -9,10 +9,8 @@ from stockwarden.staging.orders import SALES_KEY
 
 _SHIPPED_LATE = "to_date(last_shipped_at) > to_date(customer_promised_delivery_date)"
 
-
-def fulfillment_events(fulfillments: DataFrame) -> DataFrame:
-    """The business columns of valid fulfillment rows. Equal rows are one event, delivered repeatedly."""
-    return valid_rows(fulfillments).select(*SALES_KEY, "event_timestamp", "warehouse_id", "event_type", "qty")
+# Valid fulfillment rows that agree in these columns are one event, delivered repeatedly.
+EVENT_FIELDS = (*SALES_KEY, "event_timestamp", "warehouse_id", "event_type", "qty")
 
 
 def audit_fulfillment(sales: DataFrame, fulfillments: DataFrame) -> DataFrame:
@@ -48,7 +46,8 @@ def service_levels(sales: DataFrame, fulfillments: DataFrame) -> DataFrame:
 
 def _with_shipments(lines: DataFrame, fulfillments: DataFrame, how: str) -> DataFrame:
     shipped = (
-        fulfillment_events(fulfillments)
+        valid_rows(fulfillments)
+        .select(*EVENT_FIELDS)
         .where("event_type = 'SHIPPED'")
         .distinct()
         .groupBy(*SALES_KEY)

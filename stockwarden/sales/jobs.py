@@ -24,7 +24,7 @@ def lost_sales(spark: SparkSession, source_dir: str, home_currency: str = curren
 def sales_by_category_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales by the category that a SKU had then and has now, each line counted once."""
     build = Build(spark, source_dir).hold("dim_product")
-    return volumes.by_category_then_and_now(build.clean_sales, build.dim_product)
+    return volumes.by_category_then_and_now(build.clean_sales, build.dim_product, build.sku_proxy("sales"))
 
 
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stockwarden.operators.quarantine import valid_rows
 _SKETCH_BITS = 14
 
 
-def by_category_then_and_now(sales: DataFrame, products: DataFrame) -> DataFrame:
+def by_category_then_and_now(sales: DataFrame, products: DataFrame, proxy: DataFrame | None = None) -> DataFrame:
     """Monthly sales by the category that a SKU had when ordered and the one that it has now.
 
     Here a version lasts until the next starts, so each line counts once whatever gaps and overlaps
@@ -22,8 +22,9 @@ def by_category_then_and_now(sales: DataFrame, products: DataFrame) -> DataFrame
     periods = with_next_start(versions, ["sku_id"], "effective_to").withColumnRenamed("category", "category_then")
     current = versions.groupBy("sku_id").agg(F.max_by("category", "effective_from").alias("category_now"))
     quantities = [F.sum(name).alias(name) for name in ("ordered_qty", "fulfilled_qty")]
+    lines = valid_rows(sales).select("sku_id", "order_timestamp", "ordered_qty", "fulfilled_qty")
     by_sku = (
-        join_in_force(valid_rows(sales), periods, ["sku_id"], "order_timestamp")
+        join_in_force(lines, periods, ["sku_id"], "order_timestamp", proxy=proxy)
         .groupBy("sku_id", month_of("order_timestamp").alias("order_month"), "category_then")
         .agg(F.count("*").alias("order_lines"), *quantities)
     )

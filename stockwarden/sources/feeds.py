@@ -60,13 +60,15 @@ def check_feed(raw: DataFrame, feed: str) -> DataFrame:
     return raw.selectExpr(*feed_columns(feed))
 
 
+def feed_entry(feed: str) -> str:
+    """The name of the Parquet file or folder that holds a feed in a source folder."""
+    return "raw_site_master.parquet" if feed in _SITE_FEEDS else f"raw_{feed}.parquet"
+
+
 def read_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    """Read and check a feed from ``raw_<feed>.parquet``, a file or a folder in ``source_dir``."""
-    if feed in _SITE_FEEDS:
-        raw = spark.read.parquet(f"{source_dir}/raw_site_master.parquet").where(F.col("extract_name") == feed)
-    else:
-        raw = spark.read.parquet(f"{source_dir}/raw_{feed}.parquet")
-    return check_feed(raw, feed)
+    """Read and check a feed from its ``feed_entry`` in ``source_dir``."""
+    raw = spark.read.parquet(f"{source_dir}/{feed_entry(feed)}")
+    return check_feed(raw.where(F.col("extract_name") == feed) if feed in _SITE_FEEDS else raw, feed)
 
 
 def stream_feed(spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -34,6 +34,12 @@ class Folder:
         """Whether the entry exists."""
         return self._system.exists(self._path_type(self._path, name))
 
+    def summary(self, name: str) -> str:
+        """The size, file count and modification time of an entry, which change when it is written anew."""
+        entry = self._path_type(self._path, name)
+        content, status = self._system.getContentSummary(entry), self._system.getFileStatus(entry)
+        return f"{content.getLength()} bytes in {content.getFileCount()} files at {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._path_type(self._path, name))

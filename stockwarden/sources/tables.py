@@ -3,16 +3,52 @@
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwarden.operators.joins import with_keys
+from stockwarden.operators.ranges import in_key_ranges
 from stockwarden.session import configure
 from stockwarden.sources.files import Folder
 
+# The name that Spark gives the folder of rows without a date.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+class DayFolders(NamedTuple):
+    """A layout with a folder ``<name>=<day>`` for each day of the column ``instant``."""
+
+    name: str
+    instant: str
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table.
+
+    Attributes:
+        paths: the folders and single files, under ``data``, that hold its rows.
+        labels: those of the last whole write and of all changes since, oldest first.
+        version: changes whenever the rows may have.
+        changed_version: the version that this one is a partial change of, if any.
+        made_from: the versions of the tables, and the options, that the rows were computed from.
+    """
+
+    schema: dict = field(default_factory=dict)
+    paths: list[str] = field(default_factory=list)
+    labels: list[str] = field(default_factory=list)
+    version: str = ""
+    changed_version: str | None = None
+    made_from: dict[str, str] = field(default_factory=dict)
+    by_day: DayFolders | None = None
+
 
 class StoredTable:
     """A table in a folder of its own, with one writer at a time.
@@ -22,7 +58,8 @@ class StoredTable:
     table, and a stopped job leaves the earlier state intact. Nothing is ever deleted.
 
     A commit carries a label, such as the name of a delivery, by which a restarted job knows what
-    it has already done. A stream only ever repeats its last batch and needs no ``label_history``.
+    it has already done. Replacing the whole table clears the labels, since their rows are gone.
+    A stream only ever repeats its last batch and needs no ``label_history``.
     """
 
     def __init__(self, spark: SparkSession, parent_dir: str, name: str, label_history: bool = True):
@@ -31,76 +68,156 @@ class StoredTable:
         self._label_history = label_history
         self._commits = Folder(spark, f"{self.path}/commits")
 
-    def labels(self) -> list[str]:
-        """The labels of the commits so far, oldest first."""
-        return self._state()["labels"] if self.exists() else []
-
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
         return self._commits.has("0.json")
 
+    def current(self) -> Commit:
+        """The latest commit; an empty one before the first write."""
+        return self._latest()[1]
+
+    def labels(self) -> list[str]:
+        """The labels of the writes that the current rows reflect, oldest first."""
+        return self.current().labels
+
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those in some of the table's ``files()``."""
-        state = self._state()
-        paths = [f"{self.path}/data/{path}" for path in (state["paths"] if files is None else files)]
-        schema = StructType.fromJson(state["schema"])
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        commit = self._finished()
+        return self._scan(commit, commit.paths if files is None else files)
+
+    def read_since(self, first_day: Column) -> DataFrame:
+        """At least the rows from a day on. Of a table with day folders, no earlier file is opened."""
+        commit = self._finished()
+        if commit.by_day is None:
+            return self.read()
+        data, day = f"{self.path}/data", commit.by_day.name
+        schema = StructType.fromJson(commit.schema).add("write", "string").add(day, "date")
+        rows = self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{p}" for p in commit.paths))
+        return rows.where(F.col(day) >= first_day).drop("write", day)
+
+    def last_day(self) -> date:
+        """The last day that has a folder; without any, the first day of the calendar."""
+        days = {_day_of(path) for path in self.files()} - {None, _NULL_FOLDER}
+        return max(map(date.fromisoformat, days), default=date.min)
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows with any of the keys. Files outside the keys' ranges are skipped by their statistics."""
+        return with_keys(self.read().where(in_key_ranges(keys)), keys)
 
     def files(self) -> set[str]:
         """The current data files."""
-        paths = self._state()["paths"] if self.exists() else []
-        files = {path for path in paths if path.endswith(".parquet")}
-        for folder in set(paths) - files:
-            files.update(map(_relative, Folder(self.spark, f"{self.path}/data/{folder}").matching("{*,*/*}.parquet")))
-        return files
+        return {file for path in self.current().paths for file in self._files_in(path)}
 
     def files_holding(self, keys: DataFrame) -> set[str]:
-        """The data files with a row for any of the keys. Only the key columns are read."""
+        """The data files with a row for any of the keys. Only key columns within the keys' ranges are read."""
         if not self.exists():
             return set()
-        located = with_keys(self.read().select(*keys.columns, "_metadata.file_path"), keys)
+        located = with_keys(self.read().select(*keys.columns, "_metadata.file_path").where(in_key_ranges(keys)), keys)
         return {_relative(unquote(row.file_path)) for row in located.select("file_path").distinct().collect()}
 
+    def files_of_days(self, days: Iterable[date | None]) -> set[str]:
+        """The data files that may hold rows of the days: those in their folders, and any outside a day folder."""
+        folders = {None, *(str(day or _NULL_FOLDER) for day in days)}
+        return {path for path in self.files() if _day_of(path) in folders}
+
     def replace(
-        self, rows: DataFrame, label: str = "", files: Collection[str] | None = None, partition_by: str | None = None
-    ) -> None:
-        """Put the rows in place of the whole table, or of only some of its ``files()``.
+        self,
+        rows: DataFrame,
+        label: str = "",
+        files: Collection[str] | None = None,
+        by_day: DayFolders | None = None,
+        made_from: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Put the rows in place of the whole table, or of only some of its ``files()``; returns them as written.
 
-        The ``partition_by`` column only names subfolders and is not read back. If another job commits
-        during the write, this one fails with ``FileExistsError``.
+        A partial change keeps the table's layout and what it was ``made_from``, unless they are given.
+        If another job commits during the write, this one fails with ``FileExistsError``.
         """
-        commit = f"{self._commit_count()}.json"
-        labels = self.labels() if self._label_history else []
-        kept = [] if files is None else sorted(self.files().difference(files))
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partition_by)
-        schema = StructType([field for field in rows.schema if field.name != partition_by])
-        state = {"schema": schema.jsonValue(), "paths": [*kept, folder], "labels": [*labels, label]}
-        self._commits.create_text(commit, json.dumps(state))
+        number, before = self._latest()
+        if files is None:
+            before = Commit()
+        by_day = by_day or before.by_day
+        folder = self._write(rows, by_day)
+        commit = Commit(
+            schema=rows.schema.jsonValue(),
+            paths=[*self._without(before.paths, set(files or ())), folder],
+            labels=[*before.labels, label] if self._label_history else [label],
+            version=folder,
+            changed_version=before.version or None,
+            made_from=dict(before.made_from if made_from is None else made_from),
+            by_day=by_day,
+        )
+        self._commit(number, commit)
+        return self._scan(commit, [folder])
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add the rows to those already stored."""
-        self.replace(rows, label, files=())
+        """Add the rows to those already stored, unless that was done under this label before."""
+        if not label or label not in self.labels():
+            self.replace(rows, label, files=())
+
+    def compact(self, *key: str) -> None:
+        """Gather the small files of many deliveries by day, or else into ranges of a key. The version stays."""
+        number, commit = self._latest()
+        rows = self.read()
+        if commit.by_day is None:
+            rows = rows.repartitionByRange(*key) if key else rows.hint("rebalance")
+        self._commit(number, replace(commit, paths=[self._write(rows, commit.by_day)]))
 
     def unused_folders(self) -> list[str]:
         """Data folders that hold no current row, for a retention job to remove between writes."""
-        used = {path.partition("/")[0] for path in self.files()}
+        used = {path.partition("/")[0] for path in self.current().paths}
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
 
     def publish_view(self, view: str) -> None:
         """Point a lasting catalog view at the current rows, for SQL clients and dashboards."""
-        folders = self._state()["paths"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(sorted(self.files())) + "}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{self.path}/data/{pattern}`")
+        commit, files = self._finished(), self.files()
+        fields = StructType.fromJson(commit.schema).fields
+        if files:
+            pattern = commit.paths[0] if len(commit.paths) == 1 else "{" + ",".join(sorted(files)) + "}"
+            query = f"SELECT {', '.join(f'`{f.name}`' for f in fields)} FROM parquet.`{self.path}/data/{pattern}`"
+        else:
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
-    def _state(self) -> dict:
-        if not self.exists():
+    def _write(self, rows: DataFrame, by_day: DayFolders | None) -> str:
+        # Named like a partition, so that Spark discovers the day folders of many writes under one base.
+        folder = f"write={uuid.uuid4().hex}"
+        writer = rows.write
+        if by_day is not None:
+            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+            dated = rows.withColumn(by_day.name, F.to_date(by_day.instant)).hint("rebalance", by_day.name)
+            writer = dated.write.partitionBy(by_day.name)
+        writer.parquet(f"{self.path}/data/{folder}")
+        return folder
+
+    def _scan(self, commit: Commit, paths: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(*(f"{self.path}/data/{path}" for path in paths), recursiveFileLookup=True)
+
+    def _files_in(self, path: str) -> list[str]:
+        if path.endswith(".parquet"):
+            return [path]
+        return [_relative(file) for file in Folder(self.spark, f"{self.path}/data/{path}").matching("{*,*/*}.parquet")]
+
+    def _without(self, paths: list[str], files: set[str]) -> list[str]:
+        """The paths less some files. A folder is listed file by file only once it loses one of them."""
+        opened = {file.partition("/")[0] for file in files}
+        listed = (file for path in paths for file in (self._files_in(path) if path in opened else [path]))
+        return [path for path in listed if path not in files]
+
+    def _commit(self, number: int, commit: Commit) -> None:
+        self._commits.create_text(f"{number}.json", json.dumps(asdict(commit)))
+
+    def _finished(self) -> Commit:
+        commits, commit = self._latest()
+        if not commits:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        return json.loads(self._commits.read_text(f"{self._commit_count() - 1}.json"))
+        return commit
 
-    def _commit_count(self) -> int:
-        """Commits are numbered without gaps, so a few probes count them, however many a stream has made."""
+    def _latest(self) -> tuple[int, Commit]:
+        """The number of commits and the last. They are numbered without gaps, so a few probes count them."""
 
         def is_free(number: int) -> bool:
             return not self._commits.has(f"{number}.json")
@@ -108,18 +225,32 @@ class StoredTable:
         limit = 1
         while not is_free(limit):
             limit *= 2
-        return bisect_left(range(limit), True, key=is_free)
+        commits = bisect_left(range(limit), True, key=is_free)
+        if not commits:
+            return 0, Commit()
+        commit = Commit(**json.loads(self._commits.read_text(f"{commits - 1}.json")))
+        return commits, replace(commit, by_day=commit.by_day and DayFolders(*commit.by_day))
+
+
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
+    """The finished tables of a folder, by name."""
+    names = [name for name in Folder(spark, folder).names() if not name.endswith(".parquet")]
+    return {name: table for name in names if (table := StoredTable(spark, folder, name)).exists()}
 
 
 def publish_views(spark: SparkSession, output_dir: str, database: str) -> DataFrame:
     """Give every stored table of a folder a view of its name in a catalog database; returns the views there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in Folder(spark, output_dir).names():
-        table = StoredTable(spark, output_dir, name)
-        if table.exists():
-            table.publish_view(f"{database}.`{name}`")
+    for name, table in stored_tables(spark, output_dir).items():
+        table.publish_view(f"{database}.`{name}`")
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary")
 
 
 def _relative(path: str) -> str:
     return path.rpartition("/data/")[2]
+
+
+def _day_of(file: str) -> str | None:
+    """The value in the name of a file's day folder, if it lies in one."""
+    folders = file.split("/")[1:-1]
+    return folders[0].partition("=")[2] if folders else None

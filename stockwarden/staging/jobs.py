@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.plans.build import Build
+from stockwarden.plans.options import AS_BUILT, Options
 from stockwarden.staging import master, profiles, transport
 
 
@@ -66,9 +67,9 @@ def clean_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
     return Build(spark, source_dir).publish("clean_suppliers").clean_suppliers
 
 
-def clean_warehouses(spark: SparkSession, source_dir: str) -> DataFrame:
+def clean_warehouses(spark: SparkSession, source_dir: str, options: Options = AS_BUILT) -> DataFrame:
     """The warehouse master normalised and validated; fails on an unreadable capacity or flag."""
-    return Build(spark, source_dir).publish("clean_warehouses").clean_warehouses
+    return Build(spark, source_dir, options=options).publish("clean_warehouses").clean_warehouses
 
 
 def dedupe_latest(spark: SparkSession, source_dir: str) -> DataFrame:

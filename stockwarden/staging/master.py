@@ -25,6 +25,7 @@ PRODUCT_FIELDS = {
 }
 
 POLICY_KEY = ("supplier_id", "sku_id", "warehouse_id")
+POLICY_VERSION_KEY = (*POLICY_KEY, "effective_from")
 
 POLICY_FIELDS = {
     "supplier_id": IDENTIFIER,
@@ -103,9 +104,13 @@ def clean_product(raw: DataFrame) -> DataFrame:
     return repair_products(product_entries(raw))
 
 
-def clean_policy(raw: DataFrame) -> DataFrame:
-    """The repaired history of buying terms per supplier, SKU and warehouse. Nothing is quarantined."""
-    entries = keep_latest(type_columns(raw, POLICY_FIELDS), [*POLICY_KEY, "effective_from"])
+def policy_entries(raw: DataFrame) -> DataFrame:
+    """The latest entry of each version of buying terms, as the source wrote it."""
+    return keep_latest(type_columns(raw, POLICY_FIELDS), POLICY_VERSION_KEY)
+
+
+def repair_policies(entries: DataFrame) -> DataFrame:
+    """The repaired history of ``policy_entries`` per supplier, SKU and warehouse. Nothing is quarantined."""
     return repair_history(entries, POLICY_KEY)
 
 
@@ -115,12 +120,12 @@ def clean_suppliers(raw: DataFrame, require_name: bool = False) -> DataFrame:
     return quarantine(type_columns(raw, SUPPLIER_FIELDS), {**SUPPLIER_RULES, **name_rule})
 
 
-def clean_warehouses(raw: DataFrame, from_csv: bool = False) -> DataFrame:
+def clean_warehouses(raw: DataFrame, blank_is_missing: bool = False) -> DataFrame:
     """Every warehouse row, repeats included. An unreadable capacity or active flag fails the job.
 
-    CSV has no null, so in rows that came ``from_csv`` an empty value is missing, not unreadable.
+    With ``blank_is_missing``, as for rows from CSV, an empty value is null and not unreadable.
     """
-    if from_csv:
+    if blank_is_missing:
         raw = raw.replace("", None, [f"{name}_raw" for name in _STRICT_WAREHOUSE_FIELDS])
     checked = require_readable(raw, _STRICT_WAREHOUSE_FIELDS)
     return quarantine(type_columns(checked, WAREHOUSE_FIELDS), WAREHOUSE_RULES)

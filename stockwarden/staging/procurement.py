@@ -93,19 +93,21 @@ def latest_scans(raw: DataFrame) -> DataFrame:
 
 
 def clean_receipts(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """Each receipt judged once per order line with its order and SKU, or once as an orphan.
+    """The ``latest_scans`` of a raw feed, judged against the clean purchase orders."""
+    return judge_receipts(latest_scans(raw), purchase_orders, type_columns(raw, RECEIPT_FIELDS))
+
+
+def judge_receipts(scans: DataFrame, purchase_orders: DataFrame, proxy: DataFrame | None = None) -> DataFrame:
+    """Each of the ``latest_scans`` judged once per order line with its order and SKU, or once as an orphan.
 
     A quarantined order line still shows that the order exists, so it takes part.
     """
     lines = purchase_orders.selectExpr("po_id", "sku_id", "po_date", "1 AS order_lines")
-    matched = lookup_join(latest_scans(raw), lines, ["po_id", "sku_id"], spread_by=["receipt_id"])
+    matched = lookup_join(scans, lines, ["po_id", "sku_id"], spread_by=["receipt_id"], proxy=proxy)
     return quarantine(matched, RECEIPT_RULES).drop("po_date", "order_lines")
 
 
-def receipts_judged_once(raw: DataFrame, purchase_orders: DataFrame) -> DataFrame:
-    """One row per receipt, valid if any of its ``clean_receipts`` rows is; receipts and lines are never paired.
-
-    Only the most lenient of the matching lines matters: one without a date, or else the earliest.
-    """
+def most_lenient_lines(purchase_orders: DataFrame) -> DataFrame:
+    """One line per order and SKU, that accepts a receipt if any does: one without a date, or else the earliest."""
     lenient = F.expr("IF(bool_or(po_date IS NULL), NULL, min(po_date)) AS po_date")
-    return clean_receipts(raw, purchase_orders.groupBy("po_id", "sku_id").agg(lenient))
+    return purchase_orders.groupBy("po_id", "sku_id").agg(lenient)

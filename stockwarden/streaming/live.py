@@ -1,14 +1,13 @@
 """What the streaming jobs share: starting queries, quarantining, and counting a repeated row once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from stockwarden.operators.frames import temporary_scratch
-from stockwarden.operators.quarantine import quarantined_rows
+from stockwarden.operators.frames import materialize, temporary_scratch
 from stockwarden.session import settings
 from stockwarden.sources.tables import StoredTable
 
@@ -30,6 +29,7 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, interval: str | None = None):
         self.table = StoredTable(spark, output_dir, name, label_history=False)
+        self.quarantine = StoredTable(spark, self.table.path, "quarantine", label_history=False)
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
@@ -52,12 +52,39 @@ class LiveTable:
             with temporary_scratch(self.table.spark):
                 apply(batch, label)
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply_batch), "updates")
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch).trigger(**self._trigger)
+        spark = self.table.spark
+        with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
+            self.queries.append(writer.start(checkpointLocation=f"{self.table.path}/checkpoints/updates"))
+        return self
+
+    def feed_new_events(
+        self, clean: DataFrame, counts: str, fields: Sequence[str], apply: Callable[[DataFrame, str], None]
+    ) -> Self:
+        """Call ``apply`` with each distinct event in the batch that first brings it, and quarantine invalid rows.
 
-    def quarantine(self, clean: DataFrame) -> Self:
-        """Append the stream's invalid rows, with their reasons, to Parquet files in the subfolder ``quarantine``."""
-        writer = quarantined_rows(clean).writeStream.format("parquet").option("path", f"{self.table.path}/quarantine")
-        return self._start(writer, "quarantine")
+        An event is the SQL ``fields`` of a clean row that meets the condition ``counts``. Events and
+        invalid rows pass through one aggregation, so each raw row is read and parsed once.
+
+        ``dropDuplicates`` would send every copy of an event to one task. An aggregation folds copies before
+        the shuffle, and an event is new while the first batch that brought it is also the last.
+        """
+        stamped = clean.where(f"{counts} OR NOT is_valid_record").selectExpr(
+            f"IF(is_valid_record, struct({', '.join(fields)}), NULL) AS event",
+            "IF(is_valid_record, NULL, struct(struct(*) AS row, current_timestamp() AS arrival)) AS rejected",
+            "current_timestamp() AS batch_time",
+        )
+        seen = stamped.groupBy("event", "rejected").agg(
+            F.expr("min(batch_time) = max(batch_time) AS is_new"), F.count("*").alias("copies")
+        )
+
+        def split(batch: DataFrame, label: str) -> None:
+            new = materialize(batch, "batch")
+            rejected = new.where("rejected IS NOT NULL").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            self.quarantine.append(rejected.select("rejected.row.*"), label)
+            apply(new.where("event IS NOT NULL").select("event.*"), label)
+
+        return self.feed(seen.where("is_new"), split, "update")
 
     def result(self) -> DataFrame:
         """Wait for the queries to end and read the table. If one fails, stop the others and raise its error."""
@@ -72,21 +99,3 @@ class LiveTable:
         """Stop the queries."""
         for query in self.queries:
             query.stop()
-
-    def _start(self, writer: DataStreamWriter, name: str) -> Self:
-        checkpoint = f"{self.table.path}/checkpoints/{name}"
-        spark = self.table.spark
-        with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}):
-            self.queries.append(writer.trigger(**self._trigger).start(checkpointLocation=checkpoint))
-        return self
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it; needs the output mode ``update``.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation folds copies before
-    the shuffle, and a row is new while the first batch that brought it is also the last.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").drop("is_new")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
-from stockwarden.operators.frames import cached, union_all
-from stockwarden.operators.joins import lookup_join
+from stockwarden.incremental.merge import replace_keys, upsert_latest
+from stockwarden.operators.frames import materialize, union_all
+from stockwarden.operators.joins import lookup_join, with_keys
 from stockwarden.operators.quarantine import quarantine
 from stockwarden.plans.concurrency import run_together
 from stockwarden.staging.procurement import (
@@ -30,17 +30,21 @@ def stream_receipt_matching(
     receipts, orders = live.state_table("receipts"), live.state_table("order_lines")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with (
-            cached(latest_scans(batch.where("is_receipt"))) as scans,
-            cached(clean_purchase_orders(batch.where("NOT is_receipt"))) as lines,
-        ):
-            sides = {"receipts": (receipts, scans, RECEIPT_KEY), "orders": (orders, lines, PURCHASE_ORDER_KEY)}
-            run_together(batch.sparkSession, lambda side: upsert_latest(*sides[side], label), list(sides))
-            rescanned = stored_rows(receipts, scans.select(*RECEIPT_KEY))
-            reordered = stored_rows(receipts, lines.select("po_id").dropna())
-            with cached(rescanned.union(reordered).distinct()) as affected:
-                verdicts = _verdicts(affected, stored_rows(orders, affected.select("po_id")))
-                upsert(live.table, verdicts, RECEIPT_KEY, label)
+        sides = {
+            "receipts": (receipts, latest_scans(batch.where("is_receipt")), RECEIPT_KEY),
+            "orders": (orders, clean_purchase_orders(batch.where("NOT is_receipt")), PURCHASE_ORDER_KEY),
+        }
+
+        def merge(side: str) -> DataFrame:
+            table, updates, key = sides[side]
+            updates = materialize(updates, "batch")
+            return with_keys(upsert_latest(table, updates, key, label), updates.select(*key))
+
+        rescanned, lines = run_together(batch.sparkSession, merge, list(sides)).values()
+        reordered = receipts.rows_with(materialize(lines.select("po_id").dropna(), "orders"))
+        affected = materialize(rescanned.union(reordered).distinct(), "receipts")
+        verdicts = _verdicts(affected, orders.rows_with(affected.select("po_id")))
+        replace_keys(live.table, affected.select(*RECEIPT_KEY), verdicts, label)
 
     both = [raw_receipts.withColumn("is_receipt", F.lit(True)), raw_orders.withColumn("is_receipt", F.lit(False))]
     return live.feed(union_all(both), apply)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import add_totals, stored_rows, upsert_latest
+from stockwarden.incremental.merge import add_totals, upsert_latest
 from stockwarden.mart.facts import with_product_version
-from stockwarden.operators.frames import cached
+from stockwarden.operators.frames import materialize
+from stockwarden.operators.joins import with_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.staging.orders import SALES_KEY, clean_sales
@@ -23,12 +24,13 @@ def stream_daily_sales(raw: DataFrame, products: DataFrame, output_dir: str, int
     lines = live.state_table("order_lines")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(clean_sales(batch)) as updates:
-            before = stored_rows(lines, updates.select(*SALES_KEY)) if lines.exists() else updates.limit(0)
-            with cached(before):
-                changes = _changes(before, updates, products)
-                add_totals(live.table, changes, ["sale_date", "product_sk"], label, keep="order_lines > 0")
-            upsert_latest(lines, updates, SALES_KEY, label)
+        updates = materialize(clean_sales(batch), "batch")
+        keys = updates.select(*SALES_KEY)
+        files = lines.files_holding(keys)
+        before = materialize(with_keys(lines.read(files), keys), "superseded") if files else updates.limit(0)
+        changes = materialize(_changes(before, updates, products), "totals")
+        add_totals(live.table, changes, ["sale_date", "product_sk"], label, keep="order_lines > 0")
+        upsert_latest(lines, updates, SALES_KEY, label, files=files)
 
     return live.feed(raw, apply)
 
@@ -41,7 +43,7 @@ def _changes(before: DataFrame, updates: DataFrame, products: DataFrame) -> Data
 
     after = keep_latest(before.unionByName(updates), SALES_KEY)
     return (
-        with_product_version(signed(before, -1).union(signed(after, 1)), products, "order_timestamp")
+        with_product_version(signed(before, -1).union(signed(after, 1)), products, "order_timestamp", updates)
         .groupBy("product_sk", F.to_date("order_timestamp").alias("sale_date"))
         .agg(F.sum("sign").alias("order_lines"), F.expr("sum(sign * fulfilled_qty) AS units"))
     )

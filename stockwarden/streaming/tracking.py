@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import stored_rows, upsert, upsert_latest
+from stockwarden.incremental.merge import replace_keys, upsert_latest
 from stockwarden.logistics.carriers import milestone_time
-from stockwarden.operators.frames import cached
+from stockwarden.operators.frames import materialize
+from stockwarden.operators.joins import with_keys
 from stockwarden.staging.transport import MILESTONE_KEY, MILESTONE_RECENCY, clean_telemetry
 from stockwarden.streaming.live import LiveTable
 
@@ -20,10 +21,11 @@ def stream_tracking_status(raw: DataFrame, output_dir: str, interval: str | None
     milestones = live.state_table("milestones")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(clean_telemetry(batch).where("tracking_id != ''")) as reports:
-            upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY)
-            statuses = _statuses(stored_rows(milestones, reports.select("tracking_id")))
-            upsert(live.table, statuses, ["tracking_id"], label, keep="milestones > 0")
+        reports = materialize(clean_telemetry(batch).where("tracking_id != ''"), "batch")
+        trucks = reports.select("tracking_id")
+        files = milestones.files_holding(trucks)
+        merged = upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY, files)
+        replace_keys(live.table, trucks, _statuses(with_keys(merged, trucks)).where("milestones > 0"), label)
 
     return live.feed(raw, apply)
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.incremental.merge import add_totals
-from stockwarden.inventory.ledger import STOCK_KEY, postings
-from stockwarden.sales.fulfillment import fulfillment_events
+from stockwarden.inventory.ledger import IS_POSTED, POSTING_FIELDS, STOCK_KEY
+from stockwarden.operators.frames import materialize
+from stockwarden.sales.fulfillment import EVENT_FIELDS
 from stockwarden.staging.orders import clean_fulfillments
 from stockwarden.staging.stock import clean_movements
-from stockwarden.streaming.live import LiveTable, first_arrivals
+from stockwarden.streaming.live import LiveTable
 
 
 def stream_stock_ledger(raw: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
@@ -21,10 +22,9 @@ def stream_stock_ledger(raw: DataFrame, output_dir: str, interval: str | None =
             F.sum("quantity").alias("balance_qty"),
             F.max("movement_timestamp").alias("last_posted_at"),
         )
-        add_totals(live.table, changes, STOCK_KEY, label, latest=["last_posted_at"])
+        add_totals(live.table, materialize(changes, "totals"), STOCK_KEY, label, latest=["last_posted_at"])
 
-    movements = clean_movements(raw)
-    return live.feed(first_arrivals(postings(movements)), post, "update").quarantine(movements)
+    return live.feed_new_events(clean_movements(raw), IS_POSTED, POSTING_FIELDS, post)
 
 
 def stream_fulfillment_hourly(raw: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
@@ -36,7 +36,6 @@ def stream_fulfillment_hourly(raw: DataFrame, output_dir: str, interval: str | N
         changes = new.groupBy("warehouse_id", "event_type", hour).agg(
             F.count("*").alias("event_count"), F.sum("qty").alias("units")
         )
-        add_totals(live.table, changes, ["hour_start", "warehouse_id", "event_type"], label)
+        add_totals(live.table, materialize(changes, "totals"), ["hour_start", "warehouse_id", "event_type"], label)
 
-    fulfillments = clean_fulfillments(raw)
-    return live.feed(first_arrivals(fulfillment_events(fulfillments)), count, "update").quarantine(fulfillments)
+    return live.feed_new_events(clean_fulfillments(raw), "is_valid_record", EVENT_FIELDS, count)

@@ -5,9 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stockwarden.incremental import merge
-from stockwarden.session import create_session
-from stockwarden.session import settings
+from stockwarden.session import create_session, settings
 from tests.feeds import tangled_feeds, write_feeds
 
 
@@ -15,8 +13,10 @@ from tests.feeds import tangled_feeds, write_feeds
 def spark(tmp_path_factory):
     session = create_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Tests run many plans once each, which the optimizing compiler would only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -48,9 +48,3 @@ def no_broadcast(spark):
     """Make joins run as they do on tables too large to broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
-
-
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Make merges run as they do on tables too large to rewrite whole."""
-    monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", -1)

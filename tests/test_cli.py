@@ -1,8 +1,11 @@
 """The command line."""
 
+import re
+
 import pyarrow.parquet as pq
 
 from stockwarden.cli import batch_jobs, main
+from stockwarden.plans.build import RISK_TABLES, Build
 from stockwarden.sources.extracts import write_extract
 from stockwarden.sources.tables import StoredTable
 from tests.feeds import day, feed_table, raw, write_feeds
@@ -20,6 +23,25 @@ def test_run_passes_parameters_and_saves_the_result(spark, tmp_path):
     assert tuples(stored.selectExpr("count(*)", "sum(daily_inbound_qty)")) == [(30, 9)]
 
 
+def test_the_urgent_products_are_shown_first_and_can_be_picked_out(spark, tmp_path, capsys):
+    stock = {"SLOW": 1000, "SOON": 20, "LATER": 110}
+    source = write_feeds(
+        tmp_path,
+        product_scd=[{"sku_id": sku} for sku in stock],
+        purchase_orders=[{"po_line": number, "sku_id": sku} for number, sku in enumerate(stock)],
+        receipts=[{"sku_id": sku, "received_qty": units} for sku, units in stock.items()],
+        sales=[{"order_id": f"{sku}{n}", "sku_id": sku, "order_timestamp": day(n)} for sku in stock for n in (8, 9)],
+    )
+    Build(spark, source, source).store("dim_product", "recon_inventory", *RISK_TABLES)
+
+    def shown(*command):
+        main(["--rows", "3", "run", command[0], source, *command[1:]])
+        return re.findall("SLOW|SOON|LATER", capsys.readouterr().out)
+
+    assert shown("buyer_action_list") == ["SOON", "LATER", "SLOW"]
+    assert shown("risk_report", "--max-days", "20", "--statuses", "HEALTHY,WARNING_LOW_STOCK") == ["LATER"] * 3
+
+
 def test_load_merge_and_stream(spark, tmp_path, capsys):
     output = f"{tmp_path}/output"
     write_extract(raw(spark, "fx_rates", {}), f"{tmp_path}/fx_rates")
@@ -29,6 +51,7 @@ def test_load_merge_and_stream(spark, tmp_path, capsys):
     for command, shown in [
         (["load", str(tmp_path), output, "--feeds", "fx_rates"], "exchange_rate_raw"),
         (["merge", "sales", f"{tmp_path}/sales", output, "--delivery", "first"], "SO-1"),
+        (["compact", output, "clean_sales", "--key", "order_id"], "clean_sales/data"),
         (["stream", "stock_balances", str(tmp_path), output], "-5"),
     ]:
         main(command)

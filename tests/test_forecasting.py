@@ -1,5 +1,6 @@
 """Forecasts against NumPy, step-by-step smoothing and held-out days."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,11 +8,11 @@ import pytest
 
 from stockwarden.forecasting import jobs
 from stockwarden.forecasting.backtest import STANDARD_MODELS, holdout_errors, model_ranking
-from stockwarden.forecasting.changepoints import changepoint_forecast
-from stockwarden.forecasting.demand import as_of_day
+from stockwarden.forecasting.changepoints import changepoint_forecast, version_forecast
+from stockwarden.forecasting.demand import archived_demand, as_of_day
 from stockwarden.forecasting.trend import trend_forecast
 from stockwarden.statements import expand, statement
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, records, run_sql, tuples
 
 MODELS = {**STANDARD_MODELS, "CHANGEPOINTS": changepoint_forecast}
 WEEK = np.array([8, 4, 0, 0, 6, -9, -9])
@@ -100,14 +101,32 @@ def test_changepoints_cover_the_products_and_days_of_the_trend_forecast(spark, s
     assert min(row[2] for row in predicted) == 0 < max(row[2] for row in predicted)
 
 
-def test_model_comparison_sums_up_the_backtest(spark, sample_dir):
-    rows = tuples(jobs.forecast_model_comparison(spark, sample_dir), "grain", "model", "wape")
-    found, by_sku = ({row[1]: row[2] for row in rows if row[0] == grain} for grain in ("VERSION", "SKU"))
-    assert all(by_sku[model] < found[model] for model in MODELS)
-    sql = "SELECT model, sum(absolute_error) / sum(actual_qty) FROM forecast_backtest GROUP BY model"
-    expected = dict(tuples(run_sql(sample_dir, expand(sql))))
-    assert found.pop("CHANGEPOINTS") < 1.1 * expected["TREND_WEEKLY"]
-    assert found == pytest.approx(expected)
+def test_all_models_are_compared_on_the_same_demand_and_bends_beat_the_moving_average(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    rows = {(row["grain"], row["model"]): row for row in records(jobs.forecast_model_comparison(spark, folder))}
+    held_out = """SELECT sum(fulfilled_qty)::BIGINT FROM clean_sales
+        WHERE is_valid_record AND order_timestamp::DATE > (SELECT min(as_of) - 30 FROM forecast_calendar)"""
+    sql = f"SELECT model, sum(predicted_qty) AS predicted, ({held_out}) AS actual FROM forecast_backtest GROUP BY model"
+    for model, predicted, actual in tuples(run_sql(folder, expand(sql))):
+        assert rows["VERSION", model]["predicted_qty"] == pytest.approx(predicted)
+        assert [row["actual_qty"] for row in rows.values()] == [actual] * 6
+    for grain in ("VERSION", "SKU"):
+        assert rows[grain, "CHANGEPOINTS"]["wape"] < min(rows[grain, model]["wape"] for model in STANDARD_MODELS)
+
+
+def test_an_ended_version_is_forecast_to_sell_nothing_and_a_short_rise_does_not_go_on(spark):
+    demand = demand_of(spark, {"ending": dict.fromkeys(range(40), 7), "brief": {0: 1, 1: 4, 2: 7, 3: 10}})
+    products = spark.sql("SELECT 'ending' AS product_sk, TIMESTAMP '2024-08-12' AS effective_to")
+    found = forecasts(lambda *_: version_forecast(demand, products), demand)
+    assert found == {"ending": [7, 7] + [0] * 28, "brief": [13] * 30}
+
+
+def test_bends_pay_off_on_the_held_out_days_of_the_sales_archive(spark, sample_dir):
+    demand = archived_demand(spark.read.parquet(f"{sample_dir}/demand_history.parquet"))
+    errors = dict(tuples(model_ranking(holdout_errors(demand, MODELS)), "model", "wape"))
+    assert errors["CHANGEPOINTS"] < min(errors["TREND_WEEKLY"], errors["MOVING_AVERAGE"])
+    days = Counter(item for item, _, units in tuples(jobs.item_demand_forecast(spark, sample_dir)) if units >= 0)
+    assert set(days.values()) == {30}
 
 
 def test_the_sku_forecast_is_that_of_a_dimension_with_one_version_per_sku(spark, sample_dir):

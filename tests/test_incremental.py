@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from stockwarden.incremental.merge import compact
 from stockwarden.incremental.products import merge_product_versions
 from stockwarden.incremental.sales import restate_sales, store_sales_fact, upsert_sales
 from stockwarden.incremental.snapshots import refresh_snapshot_days
@@ -19,10 +18,9 @@ from tests.feeds import day, raw, tangled_feeds, write_feeds
 from tests.support import assert_same_rows, interrupted, run_sql, tuples
 
 
-@pytest.fixture(params=["small", "large"])
-def either_size(request):
-    if request.param == "large":
-        request.getfixturevalue("large_tables")
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
         request.getfixturevalue("no_broadcast")
 
 
@@ -31,7 +29,7 @@ def thirds(spark, feed):
     return [materialize(raw(spark, feed, *rows[start::3]).coalesce(1), "delivery") for start in range(3)]
 
 
-def test_upserted_sales_equal_a_rebuild(spark, tangled_dir, tmp_path, either_size):
+def test_upserted_sales_equal_a_rebuild(spark, tangled_dir, tmp_path, either_join):
     first, second, third = thirds(spark, "sales")
     upsert_sales(third, str(tmp_path), "c")
     with interrupted("clean_sales"):
@@ -42,19 +40,33 @@ def test_upserted_sales_equal_a_rebuild(spark, tangled_dir, tmp_path, either_siz
     assert StoredTable(spark, str(tmp_path), "clean_sales").labels() == ["c", "a", "b", "c again", "empty"]
 
 
-def test_a_delivery_leaves_the_files_of_other_orders_alone(spark, tmp_path, large_tables):
+def test_a_delivery_leaves_the_files_of_other_orders_alone(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "clean_sales")
     upsert_sales(raw(spark, "sales", {"order_id": "OLD"}), str(tmp_path), "a")
     old_files = table.files()
     upsert_sales(raw(spark, "sales", {"order_id": "NEW"}), str(tmp_path), "b")
     upsert_sales(raw(spark, "sales", {"order_id": "NEW", "ordered_qty": 9}), str(tmp_path), "c")
     assert old_files < table.files() and len(table.files()) == 2
-    compact(table, SALES_KEY)
-    assert len(table.files()) == 1
+    table.compact(*SALES_KEY)
+    assert len(table.files()) == 1 and table.labels() == ["a", "b", "c"]
     assert tuples(table.read(), "order_id", "ordered_qty") == [("NEW", 9), ("OLD", 5)]
 
 
-def test_the_merged_dimension_equals_a_rebuild_after_every_delivery(spark, tmp_path, either_size):
+def test_a_narrow_delivery_does_not_even_read_the_rows_of_other_files(spark, tmp_path):
+    upsert_sales(raw(spark, "sales", {"order_id": "SO-1"}), str(tmp_path), "a")
+    [file] = tmp_path.glob("clean_sales/data/*/*.parquet")
+    content = file.read_bytes()
+    footer = 8 + int.from_bytes(content[-8:-4], "little")
+    # The file is deliberately ruined but for its footer, and is no longer covered by a checksum.
+    file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink()
+    stored = upsert_sales(raw(spark, "sales", {"order_id": "SO-2"}, {"order_id": ""}), str(tmp_path), "b")
+    assert tuples(stored.where("order_id = 'SO-2'"), "order_id") == [("SO-2",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stored.collect()
+
+
+def test_the_merged_dimension_equals_a_rebuild_after_every_delivery(spark, tmp_path, either_join):
     first, second, third = thirds(spark, "product_scd")
     merge_product_versions(first, str(tmp_path), "a")
     with interrupted("dim_product"):
@@ -71,7 +83,7 @@ def test_a_dimension_without_its_original_entries_is_not_merged_into(spark, tang
         merge_product_versions(raw(spark, "product_scd", {}), str(tmp_path), "a")
 
 
-def test_restating_corrects_the_fact_and_logs_the_difference(spark, tangled_dir, tmp_path, either_size):
+def test_restating_corrects_the_fact_and_logs_the_difference(spark, tangled_dir, tmp_path, either_join):
     build = Build(spark, tangled_dir).hold("clean_sales", "dim_product")
     old_products = materialize(dim_product(clean_product(thirds(spark, "product_scd")[0])), "products")
     fact = StoredTable(spark, str(tmp_path), "fact_sales")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwarden.operators.components import component_roots
-from stockwarden.operators.frames import cached, materialize
+from stockwarden.operators.frames import materialize
 from stockwarden.operators.history import governing_periods, repair_history, with_next_start
-from stockwarden.operators.joins import join_in_force, lookup_join, with_keys
+from stockwarden.operators.joins import join_in_force, lookup_join, with_keys, without_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine, valid_rows
+from stockwarden.operators.ranges import in_key_ranges, with_line_numbers
 from stockwarden.session import settings
 from stockwarden.sources.feeds import read_feed
 from stockwarden.staging.stock import clean_movements
@@ -101,10 +102,47 @@ def test_a_long_history_is_split_even_where_it_could_be_broadcast(spark):
     )
     events = spark.range(1_000_000).selectExpr("'A' AS key", "timestamp_seconds(id * 15) AS at", "id DIV 10 AS due")
     joined = join_in_force(events, materialize(versions, "versions"), ["key"], "at")
-    assert "_salt" in physical_plan(joined)
+    assert "_slice" in physical_plan(joined)
     assert tuples(joined.selectExpr("count(*)", "count_if(number = due)")) == [(1_000_000, 1_000_000)]
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_slices_lose_no_open_overlapping_or_backward_version(spark, threshold):
+    rng = random.Random(6)
+    lengths = [-5, 0, 1, 2, 3, 9] * 10 + [700]
+    history = [
+        (key, instant(start), instant(start + rng.choice(lengths)) if start % 200 else None)
+        for key, size in (("long", 600), ("short", 5))
+        for start in range(size)
+    ]
+    events = [(key, instant(step)) for key in ("long", "short") for step in (-9, *range(0, 1400, 13))]
+    expected = [(*event, at) for event in events for at in [v[1] for v in history if in_force(v, *event)] or [None]]
+    versions = spark.createDataFrame(history, ["key", "effective_from", "effective_to"])
+    versions = materialize(versions.selectExpr("*", "effective_from AS start"), "versions")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = join_in_force(spark.createDataFrame(events, ["key", "at"]), versions, ["key"], "at")
+        assert_same_rows(joined, spark.createDataFrame(expected, ["key", "at", "start"]))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("seconds", ["id", "0"], ids=["spread", "one instant"])
+def test_a_hot_key_is_spread_beside_a_long_history_and_at_one_instant(spark, threshold, seconds):
+    events = spark.range(400_000, numPartitions=8).selectExpr(
+        "IF(id % 16 < 9, 0, id % 1000) AS key", f"timestamp_seconds({seconds}) AS at", "id AS event"
+    )
+    versions = spark.range(1300).selectExpr(
+        "least(id, 1000) AS key", "timestamp_seconds(id - key) AS effective_from", "timestamp(NULL) AS effective_to"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(join_in_force(events, materialize(versions, "versions"), ["key"], "at")) < 0.2
+
+
+def test_a_proxy_spares_the_rows_from_being_computed_before_the_join(spark, no_broadcast):
+    rows = spark.range(1000).selectExpr("IF(id < 0, id, raise_error('computed')) AS key")
+    keys = spark.range(1000).selectExpr("id AS key")
+    assert "_salt" in physical_plan(lookup_join(rows, keys, ["key"], proxy=keys))
+
+
 def test_governing_periods_give_each_instant_the_newest_version_in_force(spark):
     repaired = repair_history(spark.createDataFrame(random_history(random.Random(4), 14), VERSIONS), ["key"])
     versions = tuples(repaired, "key", "effective_from", "effective_to", "number")
@@ -128,14 +166,10 @@ def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, no_broadcast, h
             assert joined.where("key <=> found").count() == 40_000
 
 
-def test_identical_rows_are_split_by_adaptive_execution(spark, no_broadcast):
+def test_identical_rows_are_split_without_adaptive_execution(spark, no_broadcast):
     rows = spark.range(200_000, numPartitions=16).selectExpr("IF(id % 10 > 0, 0, id) AS key", "id AS payload")
     lookup = spark.range(200_000).groupBy(F.col("id").alias("key")).count()
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
-    }
-    with settings(spark, small_partitions):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(lookup_join(rows, lookup, ["key"], spread_by=["key"]).where("payload >= count")) < 0.5
 
 
@@ -143,6 +177,25 @@ def test_the_key_filter_treats_nulls_as_equal(spark):
     rows = spark.createDataFrame([("a", 1), ("a", None), (None, None), ("", 1)], "id string, line int")
     keys = spark.createDataFrame([("a", None), ("a", None), (None, None), (None, 1)], "id string, line int")
     assert tuples(with_keys(rows, keys)) == [(None, None), ("a", None)]
+    assert tuples(without_keys(rows, keys)) == [("", 1), ("a", 1)]
+
+
+def test_the_key_filter_spreads_a_hot_key(spark, no_broadcast):
+    rows = spark.range(100_000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(with_keys(rows, rows.select("key"))) < 0.2
+
+
+def test_stray_keys_do_not_stretch_the_range_of_the_others(spark):
+    keys = spark.createDataFrame([(key,) for key in ("", None, "UNKNOWN", "SO-500", "SO-520")], "id string")
+    stored = spark.createDataFrame([(key,) for key in (None, "SO-100", "SO-510", "SO-900", "UNKNOWN")], "id string")
+    assert tuples(stored.where(in_key_ranges(keys))) == [(None,), ("SO-510",), ("UNKNOWN",)]
+
+
+def test_line_numbers_run_through_all_ranges(spark):
+    rows = spark.range(1000, numPartitions=3).selectExpr("nullif(id * 7 % 1000, 0) AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert tuples(with_line_numbers(rows, ["value"], "line")) == [(n + 1, n or None) for n in range(1000)]
 
 
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
@@ -158,11 +211,3 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, threshold):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         found = tuples(component_roots(spark.createDataFrame(links, ["left", "right"])))
     assert Counter(found) == Counter((node, min(group)) for node, group in groups.items() if node != min(group))
-
-
-def test_an_inner_cached_block_leaves_the_cache_to_the_outer_one(spark):
-    with cached(spark.range(3)) as rows:
-        with cached(rows):
-            pass
-        assert rows.is_cached
-    assert not rows.is_cached

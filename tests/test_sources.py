@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwarden.operators.frames import materialize, temporary_scratch
+from stockwarden.plans.options import Options
 from stockwarden.session import scratch_dir
 from stockwarden.sources.extracts import load_extracts, read_extract, write_extract
 from stockwarden.sources.feeds import FeedSchemaError, check_feed, feed_columns
-from stockwarden.sources.tables import StoredTable, publish_views
+from stockwarden.sources.tables import DayFolders, StoredTable, publish_views
 from stockwarden.staging.jobs import clean_fx_rates, clean_warehouses
 from tests.feeds import field_names, raw
 from tests.support import assert_same_rows, interrupted, tuples
@@ -70,7 +71,10 @@ def test_loading_again_replaces_rows_and_jobs_read_the_loaded_tables(spark, tmp_
 def test_a_warehouse_without_a_capacity_can_be_cleaned_after_a_csv_load(spark, tmp_path):
     write_extract(raw(spark, "warehouses", {"capacity_units": None}), f"{tmp_path}/warehouses")
     load_extracts(spark, str(tmp_path), f"{tmp_path}/raw", ["warehouses"])
-    assert tuples(clean_warehouses(spark, f"{tmp_path}/raw"), "capacity_units", "active_flag") == [(None, True)]
+    with pytest.raises(Exception, match="Unreadable capacity_units"):
+        clean_warehouses(spark, f"{tmp_path}/raw").collect()
+    lenient = clean_warehouses(spark, f"{tmp_path}/raw", Options(blank_warehouse_fields=True))
+    assert tuples(lenient, "capacity_units", "active_flag") == [(None, True)]
 
 
 def test_a_feed_with_a_missing_or_typed_column_is_refused(spark):
@@ -118,6 +122,20 @@ def test_catalog_views_show_the_rows_as_last_published(spark, tmp_path):
     assert tuples(spark.newSession().table("showroom.numbers")) == [(0,), (1,), (5,)]
 
 
+def test_a_table_in_day_folders_is_pruned_and_published_even_when_empty(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "dated")
+    rows = spark.range(4).selectExpr("id", "timestamp_seconds(nullif(id, 0) * 86400) AS at")
+    table.replace(rows.limit(0), by_day=DayFolders("day", "at"))
+    publish_views(spark, str(tmp_path), "calendar")
+    assert_same_rows(spark.table("calendar.dated"), table.read_since(F.lit(table.last_day())))
+    table.append(rows)
+    table.replace(rows.where("id = 2").selectExpr("9L AS id", "at"), files=table.files_of_days(["1970-01-03"]))
+    assert tuples(table.read_since(F.date_sub(F.lit(table.last_day()), 1)), "id") == [(3,), (9,)]
+    table.compact()
+    publish_views(spark, str(tmp_path), "calendar")
+    assert_same_rows(spark.table("calendar.dated"), table.read())
+
+
 def test_temporary_scratch_removes_only_what_was_written_inside_it(spark):
     kept = materialize(spark.range(1), "kept")
     with temporary_scratch(spark):

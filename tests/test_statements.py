@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -14,18 +15,22 @@ from tests.support import assert_same_rows, physical_plan, run_sql
 JOBS = batch_jobs()
 EXACT_JOBS = [name for name in JOBS if name in statement_names()]
 
+# Between them, these take every shortcut that a build has when it starts from raw feeds.
+SHORTCUT_JOBS = ["buyer_action_list", "recon_inventory", "policy_reorder", "validate_fanout", "sales_by_category_asof"]
 
-@contextmanager
-def running(request, spark, folder):
-    """Start the jobs of the selected tests a few at a time; each future gives rows, expected rows and plan."""
 
-    def run(name):
-        result = JOBS[name](spark, folder)
-        return result.toArrow(), run_sql(folder, statement(name)) if name in EXACT_JOBS else None, physical_plan(result)
+def run_job(spark, folder, name):
+    """A job's rows, the expected rows and its plan."""
+    result = JOBS[name](spark, folder)
+    return result.toArrow(), run_sql(folder, statement(name)) if name in EXACT_JOBS else None, physical_plan(result)
+
 
+@contextmanager
+def running(request, spark, folder):
+    """Start the jobs of the selected tests a few at a time."""
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {name: pool.submit(run_job, spark, folder, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
@@ -54,6 +59,22 @@ def empty_runs(request, spark, tmp_path_factory):
         yield runs
 
 
+@pytest.fixture(scope="module", params=["tangled", "empty", "odd"])
+def raw_runs(request, spark, data_dir, tangled_dir, tmp_path_factory):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folders = {"tangled": tangled_dir, "empty": write_feeds(tmp_path_factory.mktemp("empty")), "odd": f"{data_dir}/odd"}
+    if not Path(folders[request.param]).is_dir():
+        pytest.skip("The sample with nulls and repeats is not there")
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run_job, session, folders[request.param], name) for name in SHORTCUT_JOBS}
+
+
+@pytest.mark.parametrize("name", SHORTCUT_JOBS)
+def test_from_awkward_raw_feeds_without_broadcasts(raw_runs, name):
+    assert_same_rows(*raw_runs[name].result()[:2])
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_from_the_raw_sample(sample_runs, name):
     rows, expected, plan = sample_runs[name].result()

@@ -10,6 +10,7 @@ import pytest
 
 from stockwarden.plans.build import Build
 from stockwarden.sources.feeds import stream_feed
+from stockwarden.sources.tables import StoredTable
 from stockwarden.statements import expand, statement
 from stockwarden.streaming.health import stream_feed_health
 from stockwarden.streaming.receipts import stream_receipt_matching
@@ -70,17 +71,23 @@ def test_events_count_once_and_invalid_ones_are_quarantined(spark, tangled_dir,
     landing = Landing(spark, tmp_path, feed)
     assert_same_rows(landing.replay(start, table), run_sql(tangled_dir, statement(table)))
     invalid = run_sql(tangled_dir, expand(f"FROM clean_{feed} WHERE NOT is_valid_record"))
-    assert_same_rows(spark.read.parquet(f"{landing.output}/{table}/quarantine"), invalid)
+    assert_same_rows(StoredTable(spark, f"{landing.output}/{table}", "quarantine").read(), invalid)
 
 
-def test_large_balances(spark, tangled_dir, tmp_path, large_tables):
-    balances = Landing(spark, tmp_path, "movements").replay(stream_stock_ledger, "stock_balances")
+def test_balances_without_broadcasts(spark, tangled_dir, tmp_path, no_broadcast):
+    balances = Landing(spark, tmp_path, "movements").replay(stream_stock_ledger, "quarantine")
     assert_same_rows(balances, run_sql(tangled_dir, statement("stock_balances")))
 
 
-def test_daily_sales_are_not_doubled_by_a_crash_between_their_two_commits(
-    spark, tangled_dir, tmp_path, products, large_tables
-):
+def test_each_raw_row_is_read_once(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "movements")
+    landing.land("movements", {}, {}, {"quantity": "x"})
+    live = stream_stock_ledger(*landing.streams, landing.output)
+    assert live.result().count() == live.quarantine.read().count() == 1
+    assert [progress.numInputRows for query in live.queries for progress in query.recentProgress] == [3]
+
+
+def test_daily_sales_are_not_doubled_by_a_crash_between_their_two_commits(spark, tangled_dir, tmp_path, products):
     daily = Landing(spark, tmp_path, "sales").replay(stream_daily_sales, "order_lines", products)
     assert_same_rows(daily, run_sql(tangled_dir, statement("daily_sales")))
 
@@ -110,7 +117,7 @@ def test_a_line_takes_its_units_along_to_another_day_and_away_when_it_turns_inva
     assert tuples(landing.run(stream_daily_sales, products)) == []
 
 
-def test_an_orphan_is_released_by_its_order_and_orphaned_again_when_that_changes_sku(spark, tmp_path, large_tables):
+def test_an_orphan_is_released_by_its_order_and_orphaned_again_when_that_changes_sku(spark, tmp_path):
     landing = Landing(spark, tmp_path, "receipts", "purchase_orders")
     for feed, row, verdict in [
         ("receipts", {}, (0, "ORPHAN_RECEIPT")),
