@@ -287,7 +287,7 @@ class Build(TableSet):
     def closing_counts(self) -> DataFrame:
         if self.is_kept("fact_snapshots") or self.is_kept("clean_snapshots"):
             stored = self.stored_table("fact_snapshots")
-            recent = stored.read_since(F.lit(str(stored.last_day())).cast("date")) if stored else self.fact_snapshots
+            recent = stored.read_since(stored.last_day()) if stored else self.fact_snapshots
             return reconciliation.closing_counts(recent)
         newest = stock.newest_snapshots(self.raw("snapshots"))
         return reconciliation.closing_counts(facts.snapshot_fact(newest, self.dim_product))

@@ -95,10 +95,10 @@ class StoredTable:
         rows = self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{p}" for p in commit.paths))
         return rows.where(F.col(day) >= first_day).drop("write", day)
 
-    def last_day(self) -> date:
-        """The last day that has a folder; without any, the first day of the calendar."""
+    def last_day(self) -> Column:
+        """The last day that has a folder, as a constant; without any, the first day of the calendar."""
         days = {_day_of(path) for path in self.files()} - {None, _NULL_FOLDER}
-        return max(map(date.fromisoformat, days), default=date.min)
+        return F.lit(max(days, default=date.min.isoformat())).cast("date")
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows with any of the keys. Files outside the keys' ranges are skipped by their statistics."""

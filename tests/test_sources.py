@@ -127,10 +127,10 @@ def test_a_table_in_day_folders_is_pruned_and_published_even_when_empty(spark, t
     rows = spark.range(4).selectExpr("id", "timestamp_seconds(nullif(id, 0) * 86400) AS at")
     table.replace(rows.limit(0), by_day=DayFolders("day", "at"))
     publish_views(spark, str(tmp_path), "calendar")
-    assert_same_rows(spark.table("calendar.dated"), table.read_since(F.lit(table.last_day())))
+    assert_same_rows(spark.table("calendar.dated"), table.read_since(table.last_day()))
     table.append(rows)
     table.replace(rows.where("id = 2").selectExpr("9L AS id", "at"), files=table.files_of_days(["1970-01-03"]))
-    assert tuples(table.read_since(F.date_sub(F.lit(table.last_day()), 1)), "id") == [(3,), (9,)]
+    assert tuples(table.read_since(F.date_sub(table.last_day(), 1)), "id") == [(3,), (9,)]
     table.compact()
     publish_views(spark, str(tmp_path), "calendar")
     assert_same_rows(spark.table("calendar.dated"), table.read())

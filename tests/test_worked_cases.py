@@ -123,7 +123,7 @@ CASES = {
         [(date(2024, 6, 1), None, "TOYS", 1, 1), (july(1), "GARDEN", "TOYS", 2, 6)],
     ),
     "validate_unmatched_products": Case(
-        {"product_scd": HISTORY, "sales": [line(1, -1, 1), {}], "movements": [{"sku_id": "UNLISTED"}] * 2},
+        {"product_scd": HISTORY, "sales": [line(2, -1, 1), {}], "movements": [{"sku_id": "UNLISTED"}] * 2},
         "table_name facts_without_product_sk unknown_sku outside_versions",
         [("fact_movements", 2, 2, 0), ("fact_sales", 1, 0, 1)],
         "facts_without_product_sk > 0",
