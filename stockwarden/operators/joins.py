@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.functions.measures import overall
 from stockwarden.operators.frames import fits_broadcast, literal_rows, materialize
 
 _SAMPLE_SHARE = 0.01
@@ -115,12 +116,11 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike ``sample``, a filter is pushed below the projections, so that only sampled rows are parsed.
     sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(F.xxhash64(*key).alias("hash"))
-    loads = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(2 * partitions + 1))
-    fair = loads.pop(None, 0) / partitions
+    loads = sample.groupBy("hash").count()
+    weighed = loads.withColumn("fair", overall(loads, F.sum("count")) / partitions)
     salts = [
         (key_hash, min(load, math.ceil(_SALTS_PER_PARTITION * load / fair)))
-        for key_hash, load in loads.items()
-        if load > fair / 2
+        for key_hash, load, fair in weighed.where("count > fair / 2").collect()
     ]
     return literal_rows(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
 
