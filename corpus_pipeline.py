@@ -5,6 +5,8 @@ costs at most part of one stage. All stages but the last return the columns of `
 any others. They accept nulls in every column, repeated rows and ids, and empty tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from stockwarden.llm.mixing import mix
 from stockwarden.llm.quality_rules import clean_lines
 from stockwarden.llm.simhash import near_duplicates
 from stockwarden.llm.topics import label_topics
-from stockwarden.operators.frames import materialize
+from stockwarden.operators.frames import materialize, temporary_scratch
+from stockwarden.session import create_session, scratch_dir
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +58,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn to the ``documents`` of a folder, and return the result of the last."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages in turn to the ``documents`` of a folder, and return the result of the last.
+
+    What the stages wrote on the way is removed once that result is stored.
+    """
+    result_dir = scratch_dir(spark, "packed_corpus")
+    with temporary_scratch(spark):
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        docs.write.parquet(result_dir)
+    return spark.read.parquet(result_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source_dir", help="holds documents.parquet")
+    parser.add_argument("result_dir", help="a new folder")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.source_dir).write.parquet(arguments.result_dir)
