@@ -6,6 +6,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.llm.corpus import common_rows
+
 _LONGEST_WORD = 24
 # What each letter of an unknown word costs, on top of the cost of a word that was seen once.
 _UNKNOWN_LETTER_COST = math.log(10)
@@ -37,14 +39,14 @@ class Segmenter:
         return words[::-1]
 
 
-def fit_segmenter(texts: DataFrame, known_words: Collection[str] = (), max_words: int = 200_000) -> Segmenter:
-    """Count the ASCII words of every ``text``, and keep the ``max_words`` commonest.
+def fit_segmenter(texts: DataFrame, known_words: Collection[str] = (), max_words: int = 1_000_000) -> Segmenter:
+    """Count the ASCII words of every ``text``, and keep those that make up one ``max_words``-th of them or more.
 
     The ``known_words`` count as at least one in ten thousand, whether or not the texts have them.
     """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
     counted = texts.select(words).where(F.col("word").rlike(f"^[a-z]{{1,{_LONGEST_WORD}}}$")).groupBy("word").count()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
+    commonest = common_rows(counted, max_words)
     counts = dict(zip(commonest["word"].to_pylist(), commonest["count"].to_pylist()))
     least = 1 + sum(counts.values()) / 10_000
     return Segmenter(counts | {word: max(counts.get(word, 0), least) for word in known_words})

@@ -6,10 +6,11 @@ from collections.abc import Collection, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.llm.corpus import described_by, with_fields
+from stockwarden.llm.corpus import common_rows, described_by, with_fields
 from stockwarden.llm.segmentation import Segmenter
 from stockwarden.llm.url_rules import ALLOW, BLOCK, Rule, fitting_rule, split_urls
 from stockwarden.operators.frames import materialize
@@ -58,11 +59,12 @@ def names_any(words: Collection[str] = UNWANTED_WORDS) -> Column:
     return F.arrays_overlap("tokens", F.lit(list(words)))
 
 
-def fit_url_classifier(examples: DataFrame, max_tokens: int = 200_000) -> UrlClassifier:
-    """Learn from ``tokens`` and ``blocked``, with add-one smoothing over the ``max_tokens`` commonest tokens.
+def fit_url_classifier(examples: DataFrame, max_tokens: int = 1_000_000) -> UrlClassifier:
+    """Learn from ``tokens`` and ``blocked``, with add-one smoothing.
 
-    URLs with the same tokens count once, so that a large site does not outvote the others. Rows with a
-    null label are ignored. With examples of only one verdict, the classifier always gives that one.
+    URLs with the same tokens count once, so that a large site does not outvote the others. Tokens
+    rarer than one in ``max_tokens`` stay unknown, and rows with a null label are ignored. With examples
+    of only one verdict, the classifier always gives that one.
     """
     distinct = materialize(examples.select("tokens", "blocked").dropna().distinct(), "url_examples")
     by_verdict = (F.expr("count_if(blocked) AS blocked"), F.expr("count_if(NOT blocked) AS allowed"))
@@ -71,13 +73,10 @@ def fit_url_classifier(examples: DataFrame, max_tokens: int = 200_000) -> UrlCla
     if not blocked_urls or not allowed_urls:
         return UrlClassifier(prior, {})
     counts = distinct.select(F.explode("tokens").alias("token"), "blocked").groupBy("token").agg(*by_verdict)
-    commonest = counts.orderBy((F.col("blocked") + F.col("allowed")).desc(), "token").take(max_tokens)
-    blocked_mass, allowed_mass = (sum(row[verdict] + 1 for row in commonest) for verdict in ("blocked", "allowed"))
-    evidence = {
-        token: math.log((blocked + 1) / blocked_mass) - math.log((allowed + 1) / allowed_mass)
-        for token, blocked, allowed in commonest
-    }
-    return UrlClassifier(prior, evidence)
+    commonest = common_rows(counts.selectExpr("*", "blocked + allowed AS count"), max_tokens)
+    blocked, allowed = (commonest[verdict].to_numpy() + 1 for verdict in ("blocked", "allowed"))
+    evidence = np.log(blocked / blocked.sum()) - np.log(allowed / allowed.sum())
+    return UrlClassifier(prior, dict(zip(commonest["token"].to_pylist(), evidence.tolist())))
 
 
 def judge_urls(urls: DataFrame, classifier: UrlClassifier, rules: Sequence[Rule] = ()) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stockwarden.llm import jobs
+from stockwarden.llm.__main__ import main
 from stockwarden.llm.license_templates import NOTICES
 from stockwarden.llm.licenses import LicenseScanner, scan_licenses
 from stockwarden.llm.statements import LICENSE_PHRASES_SQL
@@ -54,7 +54,8 @@ def test_base_phrases_equal_sql_and_notices_add_labels(spark, sample_dir, tmp_pa
     odd = [*ODD_TEXTS, "CC_BY cc\ncc-by", "écc by cc by cc bye", prose(1, 10_000) + " All (rights) RESERVED"]
     docs = sample_rows(sample_dir, "documents") + list(enumerate(odd, -50))
     folder = write_tables(tmp_path, documents=docs)
-    found, expected = jobs.license_findings(spark, folder).toArrow(), run_sql(folder, LICENSE_PHRASES_SQL)
+    main(["license_findings", folder, f"{folder}/findings"])
+    found, expected = spark.read.parquet(f"{folder}/findings").toArrow(), run_sql(folder, LICENSE_PHRASES_SQL)
     assert_same_rows(found.select(expected.column_names), expected)
     assert set(tuples(found, "base_labels", "labels", "score")) == {
         *[("", "", 0), ("", "mit", 1), ("", "apache-2.0", 1), ("gpl", "gpl,gpl-3.0", 1)],

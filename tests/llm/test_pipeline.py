@@ -22,15 +22,21 @@ def near_copy(text):
 def test_every_decision_takes_effect(spark, tmp_path, monkeypatch):
     clean = [(n, prose(n), "en", "hot" if n % 4 else "rare") for n in range(100, 300)]
     planted = [(1, "Too short."), (2, LONG.upper()), (3, f"Home | News | About\n{LONG}"), (4, near_copy(LONG))]
-    states = {}
-    store = corpus_pipeline.materialize
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows, name: states.setdefault(name, store(rows, name)))
+    inputs = []
+
+    def watched(stage):
+        def run_stage(spark, docs, folder):
+            inputs.append(docs.toArrow())
+            return stage(spark, docs, folder)
+
+        return run_stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     folder = write_tables(tmp_path, documents=clean + [(*row, "en", "hot") for row in planted])
     pieces = corpus_pipeline.run(spark, folder)
 
-    *filtered, _ = states.values()
-    assert all(tuple(state.columns) == DOCUMENT_COLUMNS for state in filtered)
-    ruled, distinct, unlike, mixed = ({row["doc_id"]: row for row in records(state)} for state in filtered)
+    assert all(tuple(docs.column_names) == DOCUMENT_COLUMNS for docs in inputs)
+    _, ruled, distinct, unlike, mixed = ({row["doc_id"]: row for row in records(docs)} for docs in inputs)
     ids = {row[0] for row in clean}
     assert (ruled.keys() - ids, distinct.keys() - ids, unlike.keys()) == ({2, 3, 4}, {3, 4}, ids | {3})
     assert (unlike[3]["text"], unlike[3]["n_chars"]) == (LONG, len(LONG))
