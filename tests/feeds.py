@@ -78,6 +78,8 @@ def write_feeds(folder: Path, **changes: list[dict]) -> str:
     folder.mkdir(exist_ok=True)
     for name, table in tables.items():
         pq.write_table(table, folder / f"raw_{name}.parquet")
+    archive = pa.schema({"item_id": pa.int64(), "sale_date": pa.date32(), "units": pa.int64()})
+    pq.write_table(archive.empty_table(), folder / "demand_history.parquet")
     return str(folder)
 
 
