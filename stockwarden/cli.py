@@ -67,7 +67,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     result, inputs, _ = traced(lambda: job(spark, arguments.source_dir, **given))
     if arguments.save_in is not None:
         made_from = {name: version for name, version in inputs.items() if name != arguments.job}
-        result = StoredTable(spark, arguments.save_in, arguments.job).replace(result, made_from=made_from)
+        table = StoredTable(spark, arguments.save_in, arguments.job)
+        result = table.read(table.replace(result, made_from=made_from))
     order = _SHOWN_BY.get(arguments.job)
     return result.orderBy(*(F.col(name).asc_nulls_last() for name in order)) if order else result
 

@@ -20,15 +20,15 @@ def merge(
     label: str,
     combine: Callable[[DataFrame], DataFrame],
     files: Collection[str] | None = None,
-) -> DataFrame:
-    """Rewrite the files that the changes touch, once per ``label``; returns at least the rows that were in them.
+) -> list[str]:
+    """Rewrite the files that the changes touch, once per ``label``; returns paths that now hold their keys.
 
     ``combine`` gets their rows together with the changes, and settles each key. The changes should
     already be reduced per key. Rows are shuffled into ranges of the key, so that later changes to recent
     documents leave older files alone. A caller that has looked up the ``files`` passes them on.
     """
     if label in table.labels():
-        return table.read()
+        return table.current().paths
     if files is None:
         files = table.files_holding(changes.select(*key))
     both = table.read(files).unionByName(changes) if files else changes
@@ -42,7 +42,7 @@ def upsert_latest(
     label: str,
     recency: Sequence[str] = RECENCY,
     files: Collection[str] | None = None,
-) -> DataFrame:
+) -> list[str]:
     """Insert new keys, and update a stored row only with one that beats it under ``keep_latest``."""
     return merge(table, changes, key, label, lambda both: keep_latest(both, key, recency), files)
 

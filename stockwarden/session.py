@@ -34,6 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply ``REQUIRED_SETTINGS`` to a running session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # By default Spark lists a table's day folders in one task each, which takes longer than the listing.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
 
 

@@ -127,8 +127,8 @@ class StoredTable:
         files: Collection[str] | None = None,
         by_day: DayFolders | None = None,
         made_from: Mapping[str, str] | None = None,
-    ) -> DataFrame:
-        """Put the rows in place of the whole table, or of only some of its ``files()``; returns them as written.
+    ) -> list[str]:
+        """Put the rows in place of the whole table, or of some of its ``files()``; returns where to ``read`` them.
 
         A partial change keeps the table's layout and what it was ``made_from``, unless they are given.
         If another job commits during the write, this one fails with ``FileExistsError``.
@@ -148,7 +148,7 @@ class StoredTable:
             by_day=by_day,
         )
         self._commit(number, commit)
-        return self._scan(commit, [folder])
+        return [folder]
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add the rows to those already stored, unless that was done under this label before."""

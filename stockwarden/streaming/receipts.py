@@ -38,7 +38,7 @@ def stream_receipt_matching(
         def merge(side: str) -> DataFrame:
             table, updates, key = sides[side]
             updates = materialize(updates, "batch")
-            return with_keys(upsert_latest(table, updates, key, label), updates.select(*key))
+            return with_keys(table.read(upsert_latest(table, updates, key, label)), updates.select(*key))
 
         rescanned, lines = run_together(batch.sparkSession, merge, list(sides)).values()
         reordered = receipts.rows_with(materialize(lines.select("po_id").dropna(), "orders"))

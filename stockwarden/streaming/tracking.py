@@ -24,7 +24,7 @@ def stream_tracking_status(raw: DataFrame, output_dir: str, interval: str | None
         reports = materialize(clean_telemetry(batch).where("tracking_id != ''"), "batch")
         trucks = reports.select("tracking_id")
         files = milestones.files_holding(trucks)
-        merged = upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY, files)
+        merged = milestones.read(upsert_latest(milestones, reports, MILESTONE_KEY, label, MILESTONE_RECENCY, files))
         replace_keys(live.table, trucks, _statuses(with_keys(merged, trucks)).where("milestones > 0"), label)
 
     return live.feed(raw, apply)
