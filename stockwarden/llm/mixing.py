@@ -110,7 +110,7 @@ class _Marginal:
 
 
 def _marginal(combinations: DataFrame, column: str, target: Weights | Tempered) -> _Marginal:
-    """Only the named levels and the total reach the driver."""
+    """Only the named levels and the total are collected."""
     totals = combinations.where(F.isnotnull(column)).groupBy(column).agg(F.sum("tokens").alias("tokens"))
     if isinstance(target, Tempered):
         tokens = dict(totals.orderBy(F.desc("tokens"), column).take(target.named_levels))

@@ -1,6 +1,6 @@
 """Packing pieces of documents into as few sequences as possible, without cutting them further.
 
-Only the histogram of lengths reaches the driver, where a linear program decides how many sequences
+Only the histogram of lengths is collected, and a linear program decides how many sequences
 get each combination of lengths. Spark then numbers the pieces of each length and looks up their places.
 """
 

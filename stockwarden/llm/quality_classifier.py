@@ -18,7 +18,7 @@ def fit_quality(
     """Learn ``quality``, 0 or 1, from the texts of labelled documents.
 
     The sample is drawn by a hash of the id. It has at most ``max_rows`` whole texts, none longer than
-    ``max_text_bytes``, and only it reaches the driver. Labels with a null id or quality are ignored,
+    ``max_text_bytes``, and nothing else is collected. Labels with a null id or quality are ignored,
     and several for one id are averaged. A null text counts as empty. Without any label the network
     scores every text 0.5.
     """
