@@ -1,6 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from struct import pack
@@ -14,16 +15,21 @@ from stockwarden.llm.text import word_stretches
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED_BYTES = 48
 _DOCUMENTS_PER_BATCH = 1000
 
+# Nearly all words are Latin letters, perhaps with marks after them. Such letters are normalised one by one.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 # Words that a tokenizer must treat alike alone and in any company, if it is to be run word by word.
-_PROBE = " The quick  brown\tfox's 12 cafés,\n\n(don't) stop . antidisestablishmentarianism "
+_PROBE = " The quick  brown\tfox's 12 cafés,\n\n(don't) stop . Größe!! camelCase, antidisestablishmentarianism "
 
 
 class WordMemo(dict):
-    """Packed ids by word, filled by the tokenizer on first use and emptied when it has grown too large.
+    """Packed ids by word, filled by the tokenizer on first use, up to a bounded size.
 
     Most of a tokenizer's time goes into words that it has seen before. For one that drops white space,
     a text's ids are just those of its words in a row. Any other tokenizer gets whole texts.
@@ -33,9 +39,10 @@ class WordMemo(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
-        self._added = {token["content"] for token in json.loads(definition)["added_tokens"]}
-        words = _PROBE.split()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._word, words))
+        self._spellings = {code: self._spelling(chr(code)) for code in range(256) if _PLAIN_WORD.match(chr(code))}
+        added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        probe = " ".join([_PROBE, *added])
+        self._by_word = self._whole(probe) == b"".join(map(self._word, probe.split()))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text, without special tokens, as little-endian unsigned 32-bit numbers."""
@@ -46,16 +53,28 @@ class WordMemo(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self._word(word.decode(errors="replace"))
         if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+            # Common words were met early, so it is the latest arrivals that make room.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
         if len(word) <= _LONGEST_REMEMBERED_BYTES:
             self[word] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
-        """Plain lower-case letters need no normalising or splitting, which take longer than the model itself."""
-        if word.isascii() and word.isalpha() and word.islower() and not any(added in word for added in self._added):
-            return _packed([token.id for token in self._model.tokenize(word)])
-        return self._whole(word)
+        """A plain word goes straight to the model, since normalising and splitting it would take far longer."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return self._whole(word)
+        letters, marks = plain.groups()
+        if marks:
+            return self[letters.encode()] + self[marks.encode()]
+        return _packed([token.id for token in self._model.tokenize(letters.translate(self._spellings))])
+
+    def _spelling(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)

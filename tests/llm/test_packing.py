@@ -43,6 +43,8 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
     rng = random.Random(1)
     parts = [*"ab Z'st1. \t\n\x0b\x1c\x85 ́İΣß🚚", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = [*filter(None, ODD_TEXTS), prose(1), *("".join(rng.choices(parts, k=25)) for _ in range(300))]
+    latin = [*map(chr, range(160, 256)), *"abcXYZ    .,;:!?#$%&*" * 3]
+    texts += ["".join(rng.choices(latin, k=60)) for _ in range(300)]
     tokenizer, memo = Tokenizer.from_file(tokenizer_file(name)), WordMemo(Path(tokenizer_file(name)).read_text("utf-8"))
     for text in texts:
         assert memo.encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
