@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With isolation, compiling a stage asks for each unknown name over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after every stage, whether or not anyone listens.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
