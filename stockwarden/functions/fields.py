@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions import numbers, text, timestamps
 
-# Upper-case ASCII without padding, other than the placeholder N/A.
-_USUAL_CODE = r"(?! |N/A)[ -_]++(?<! )"
 _USUAL_INTEGER = r"-?\d++"
 _USUAL_DECIMAL = r"\d++\.?\d*+"
 _USUAL_TIME = r"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -19,8 +17,8 @@ _USUAL_TIME = r"[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 class FieldType:
     """How raw text becomes a value of ``sql_type``: ``prepare`` tidies it, and ``convert`` reads the tidy text.
 
-    Nearly all values match the ``usual`` pattern, for which a plain cast gives the same result.
-    They cost one match, and only the others take the two steps.
+    Nearly all numbers and times match their ``usual`` pattern, for which a plain cast gives the same
+    result. They cost one match, and only the others take the two steps.
     """
 
     sql_type: str
@@ -44,10 +42,10 @@ class FieldType:
         return F.expr(self.sql(f"`{column}`"))
 
 
-TEXT = FieldType("string", text.unchanged, usual=_USUAL_CODE)
-IDENTIFIER = FieldType("string", text.null_if_placeholder, usual=_USUAL_CODE)
-NOTE = FieldType("string", text.null_if_empty, usual=_USUAL_CODE)
-DOCUMENT_NUMBER = FieldType("string", text.null_if_empty_or_placeholder, text.stripped, _USUAL_CODE)
+TEXT = FieldType("string", text.unchanged)
+IDENTIFIER = FieldType("string", text.null_if_placeholder)
+NOTE = FieldType("string", text.null_if_empty)
+DOCUMENT_NUMBER = FieldType("string", text.null_if_empty_or_placeholder, text.stripped)
 VERBATIM = FieldType("string", text.unchanged, text.unchanged)
 BATCH = FieldType("string", text.batch_prefix, text.unchanged)
 BOOLEAN = FieldType("boolean", text.boolean, usual="True|False")

@@ -20,8 +20,12 @@ def unchanged(text: str) -> str:
 
 
 def stripped(text: str) -> str:
-    """The text without white space at either end, tabs and no-break spaces included."""
-    return f"regexp_replace({text}, r'{_PADDING}', '')"
+    """The text without white space at either end, tabs and no-break spaces included.
+
+    Most texts are empty or have visible ASCII at both ends. Seeing that costs far less than a regular expression.
+    """
+    is_bare = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (text, f"substr({text}, -1)"))
+    return f"IF({text} = '' OR {is_bare}, {text}, regexp_replace({text}, r'{_PADDING}', ''))"
 
 
 def normalised(text: str) -> str:

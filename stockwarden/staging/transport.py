@@ -83,7 +83,7 @@ def _event_reports(calls: DataFrame) -> DataFrame:
     events = payloads.elements("payload", f"{payloads.ROOT}.events")
     return (
         calls.selectExpr("*", f"{payloads.document('carrier_payload')} AS payload")
-        .selectExpr("*", f"{text.normalised(status)} AS delivery_status")
+        .selectExpr("*", f"{text.let('status', status, text.normalised('status'))} AS delivery_status")
         .selectExpr("*", f"explode_outer({events}) AS event")
         .selectExpr(
             "tracking_id",
