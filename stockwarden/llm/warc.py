@@ -6,6 +6,7 @@ Payloads are shuffled once, into ranges of URL and page id. An archive exists on
 
 import hashlib
 import json
+import math
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,11 +21,13 @@ from stockwarden.llm import warc_records as records
 from stockwarden.llm.warc_files import ArchiveFile, open_archive, write_shard
 from stockwarden.operators.frames import materialize
 from stockwarden.operators.joins import lookup_join
+from stockwarden.operators.ranges import with_line_numbers
 from stockwarden.sources.files import Folder
 
 MANIFEST = "manifest.json"
 
-_KEY = ("url", "page_id", "digest")
+_PLACE = ("url", "page_id")
+_KEY = (*_PLACE, "digest")
 _SAMPLES_PER_SHARD = 32
 _BATCH_BYTES = 8 << 20
 _ROWS_PER_CONVERSION = 500
@@ -42,6 +45,7 @@ def write_archive(
     max_file_bytes: int = 10**9,
     min_revisit_bytes: int = 1000,
     date: str = "1970-01-01T00:00:00Z",
+    shard_bytes: int = 1 << 30,
 ) -> list[ArchiveFile]:
     """Write a record per row of ``page_id``, ``url`` and ``html``, and return the manifest.
 
@@ -50,7 +54,8 @@ def write_archive(
     and is left out of the record, a null or empty URL becomes ``about:blank``, and null HTML is empty.
     Other columns are ignored, and an empty table gives an empty manifest.
 
-    ``shards``, by default the session's shuffle partitions, is the number of ranges and of writing tasks.
+    ``shards``, by default the session's shuffle partitions, is the least number of ranges and of writing
+    tasks. There are more if they would otherwise average over ``shard_bytes`` before compression.
     Executors write through Arrow's file systems. A stopped run can be repeated in the same folder; a
     finished archive is never replaced.
     """
@@ -58,10 +63,12 @@ def write_archive(
     target = Folder(spark, folder)
     if target.has(MANIFEST):
         raise FileExistsError(f"{folder} already holds an archive")
-    shards, location = shards or int(spark.conf.get("spark.sql.shuffle.partitions")), target.full_path()
+    location = target.full_path()
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("url", F.col("page_id").cast("long"), F.sha1(payload).alias("digest"), payload.alias("payload"))
     heads = materialize(rows.select(*_KEY, F.length("payload").alias("size")), "page_digests")
+    total_bytes = heads.agg(F.sum(_record_bytes())).first()[0] or 0
+    shards = max(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total_bytes / shard_bytes))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, members in groupby(_dictionaries(batches), itemgetter("shard")):
@@ -70,7 +77,7 @@ def write_archive(
 
     # Notes on equal payloads are sorted in ahead of their pages; a join would shuffle the payloads again.
     noted = rows.unionByName(_originals(heads, min_revisit_bytes), allowMissingColumns=True)
-    ranges = noted.withColumn("shard", _shard(heads, shards)).repartitionById(shards, "shard")
+    ranges = noted.withColumn("shard", _shard(_cuts(heads, total_bytes, shards))).repartitionById(shards, "shard")
     ordered = ranges.sortWithinPartitions("shard", *_KEY, F.isnull("original"))
     written = ordered.mapInArrow(write, "name string, records bigint, size bigint, sha1 string")
     manifest = sorted(ArchiveFile(*file) for file in written.collect())
@@ -109,24 +116,33 @@ def _originals(heads: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return lookup_join(large, groups.where("pages > 1").drop("pages"), ["digest"]).where("original IS NOT NULL")
 
 
-def _shard(heads: DataFrame, shards: int) -> Column:
-    """The number of a row's range of URL and id, among ranges of about equally many bytes.
+def _record_bytes() -> Column:
+    return F.col("size") + _HEADER_BYTES
+
+
+def _cuts(heads: DataFrame, total_bytes: int, shards: int) -> list[dict]:
+    """The URL and id at which each range but the first begins, so that all hold about equally many bytes.
 
     Spark's own range partitioning draws a new sample in every run. Here a page is drawn by its hash, with
-    a chance in proportion to its size, and a binary search over the resulting cuts places each row.
+    a chance in proportion to its size. The sample is sorted on the executors, and only the cuts are collected.
     """
-    weight = F.col("size") + _HEADER_BYTES
-    stride = 1 + (heads.agg(F.sum(weight)).first()[0] or 0) // (shards * _SAMPLES_PER_SHARD)
-    place = F.struct("url", "page_id")
-    drawn = heads.where(F.pmod(F.xxhash64(*_KEY), F.lit(stride)) < weight)
-    sample = drawn.agg(F.sort_array(F.collect_set(place))).first()[0]
-    cuts = [sample[len(sample) * shard // shards].asDict() for shard in range(1, shards) if sample]
-    cuts = F.from_json(F.lit(json.dumps(cuts)), "array<struct<url: string, page_id: bigint>>")
+    stride = 1 + total_bytes // (shards * _SAMPLES_PER_SHARD)
+    drawn = heads.where(F.pmod(F.xxhash64(*_KEY), F.lit(stride)) < _record_bytes())
+    sample = with_line_numbers(drawn.select(*_PLACE).distinct(), _PLACE, "line")
+    ranges = sample.groupBy(F.expr(f"(line - 1) * {shards} DIV {max(sample.count(), 1)} AS shard"))
+    starts = ranges.agg(F.min(F.struct(*_PLACE))).where("shard > 0").collect()
+    return [start.asDict() for _, start in sorted(starts)]
+
+
+def _shard(cuts: list[dict]) -> Column:
+    """The number of a row's range, by binary search over the cuts."""
+    starts = F.from_json(F.lit(json.dumps(cuts)), "array<struct<url: string, page_id: bigint>>")
+    steps = [1 << power for power in reversed(range((len(cuts) + 1).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+        return F.when(F.get(starts, passed + step - 1) <= F.struct(*_PLACE), passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit([1 << power for power in reversed(range(shards.bit_length()))]), F.lit(0), advance)
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _dictionaries(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -51,6 +51,14 @@ def test_files_are_sorted_even_and_rolled_by_size_and_give_the_pages_back(spark,
         read_archive(spark, str(folder)).count()
 
 
+def test_shards_multiply_with_the_bytes_even_if_all_pages_share_a_url(spark, tmp_path):
+    pages = frame(spark, "pages", [(page_id, "http://one.example/", html) for page_id, _, html in PAGES])
+    manifest = write_archive(pages, str(tmp_path), shards=2, shard_bytes=60_000)
+    sizes = [len(gzip.decompress((tmp_path / file.name).read_bytes())) for file in manifest]
+    assert len(manifest) >= 6 and max(sizes) < 2 * 60_000
+    assert tuples(read_archive(spark, str(tmp_path)), "page_id") == [(page_id,) for page_id, _, _ in PAGES]
+
+
 def test_a_stopped_run_is_invisible_and_a_rerun_on_shuffled_rows_writes_the_same_bytes(spark, tmp_path):
     with mock.patch.object(Folder, "create_text", side_effect=InterruptedError), pytest.raises(InterruptedError):
         write_archive(frame(spark, "pages", PAGES), str(tmp_path), **LAYOUT)
