@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.text import let
 from stockwarden.llm.corpus import with_fields
-from stockwarden.llm.text import WORD
 
+# The white space that parts words within a line, besides the space itself.
+_OTHER_SPACES = "\t\v\f\r"
 # Markup characters, which prose rarely holds.
 _SYMBOL = r"[#*$%&|<>]"
 # A mark that ends a sentence, with any closing quotes or brackets; some scripts need no space after it.
@@ -86,7 +87,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     A null or empty text has no words and is rejected. Rows are judged on their own, so repeated rows
     stay repeated. Other columns pass through, unless they are named like one of the results.
     """
-    lines = f"transform(split(coalesce(text, ''), r'\\n'), line -> {_judged_line(rules)})"
+    lines = f"transform(split(coalesce(text, ''), chr(10)), line -> {_judged_line(rules)})"
     measures = let("lines", lines, let("words", "flatten(lines.words)", _measures()))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -96,7 +97,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 
 
 def _judged_line(rules: QualityRules) -> str:
-    """The ``line`` with its ``words`` and its ``fault``, which is null for a line that stays."""
+    """The ``line`` with its ``words``, their ``word_chars`` and its ``fault``, which is null for a line that stays."""
     is_short = f"chars <= {rules.max_notice_chars:d}"
     is_menu = let(
         "items",
@@ -106,19 +107,27 @@ def _judged_line(rules: QualityRules) -> str:
     is_caption = rf"line RLIKE r'(?i)^[\s\p{{Punct}}]*+{_any_of(rules.navigation_captions)}[\s\p{{Punct}}]*+\z'"
     is_notice = f"line RLIKE r'(?i){_any_of(rules.boilerplate_phrases)}'"
     marks = r"regexp_count(line, r'[\p{P}\p{S}]')"
-    fault = f"""CASE WHEN size(words) = 0 THEN NULL
+    word_chars = "chars - (size(parts) - 1)"
+    fault = f"""CASE WHEN {word_chars} = 0 THEN NULL
         WHEN {is_menu} OR {is_short} AND {is_caption} THEN 'navigation'
         WHEN {is_short} AND {is_notice} THEN 'boilerplate'
-        WHEN line NOT RLIKE r'{_SENTENCE_END}' THEN 'punctuation'
+        WHEN NOT (endswith(line, '.') OR line RLIKE r'{_SENTENCE_END}') THEN 'punctuation'
         WHEN {marks} > greatest({rules.free_marks:d}, {rules.max_mark_share}D * chars) THEN 'punctuation' END"""
-    judged = f"named_struct('line', line, 'words', words, 'fault', {let('chars', 'length(line)', fault)})"
-    return let("words", f"regexp_extract_all(line, r'{WORD}', 0)", judged)
+    fields = f"'line', line, 'words', array_remove(parts, ''), 'word_chars', {word_chars}, 'fault', {fault}"
+    return let("parts", _between_spaces("line"), let("chars", "length(line)", f"named_struct({fields})"))
+
+
+def _between_spaces(line: str) -> str:
+    """A line cut at every white space character, empty parts included. This is far cheaper than matching words."""
+    for space in _OTHER_SPACES:
+        line = f"replace({line}, chr({ord(space)}), ' ')"
+    return f"split({line}, ' ')"
 
 
 def _measures() -> str:
     """The struct of a document's results, from its judged ``lines`` and all its ``words``."""
     worded = "filter(lines, judged -> size(judged.words) > 0).line"
-    lost_words = "flatten(filter(lines, judged -> judged.fault IS NOT NULL).words)"
+    lost_chars = _total("filter(lines, judged -> judged.fault IS NOT NULL).word_chars")
     counts = {
         "n_words": "size(words)",
         "word_chars": "word_chars",
@@ -132,10 +141,14 @@ def _measures() -> str:
     }
     fields = [
         *(f"bigint({count}) AS {name}" for name, count in counts.items()),
-        f"length(array_join({lost_words}, '')) / greatest(word_chars, 1) AS lost_share",
+        f"{lost_chars} / greatest(word_chars, 1) AS lost_share",
         "array_join(filter(lines, judged -> judged.fault IS NULL).line, chr(10)) AS clean_text",
     ]
-    return let("word_chars", "length(array_join(words, ''))", f"struct({', '.join(fields)})")
+    return let("word_chars", _total("lines.word_chars"), f"struct({', '.join(fields)})")
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0L, (total, number) -> total + number)"
 
 
 def _words_in_repeated_windows() -> str:

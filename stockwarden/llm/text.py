@@ -7,9 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space. ``bytes.split`` finds the same words.
-WORD = r"[^\x20\x09-\x0D]+"
-
+# A word is a run of anything but ASCII white space, as ``bytes.split`` finds it.
 _WHITE_SPACE = re.compile(rb"\s")
 _STRETCH_BYTES = 1 << 18
 

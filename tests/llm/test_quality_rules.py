@@ -41,6 +41,12 @@ def test_measures_by_hand(spark):
     assert measures == [12, 13, 1, 1, 9]
 
 
+def test_only_ascii_white_space_parts_words(spark):
+    [found] = cleaned(spark, "  a\tb\vc\fd\r\n\t \r\ne\u00a0f\x1cg\u2028h  ")
+    assert (found["n_words"], found["word_chars"], found["punctuation_lines"]) == (5, 11, 2)
+    assert (found["clean_text"], found["lost_share"]) == ("\t \r", 1)
+
+
 def test_bad_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     good = prose(1) + "\n\nHe said “stop.”\nA full sentence. Then a stray word\n句子。"
     furniture = "\n".join(BAD_LINES)
@@ -63,7 +69,8 @@ def test_the_base_limits_are_exact_and_phrases_are_taken_literally(spark):
 
 
 def test_clashing_columns_are_replaced_and_a_filter_does_not_repeat_the_work(spark):
-    docs = frame(spark, "documents", [(1, prose(1))] * 2 + [(2, None)], clashing="KEPT n_words words lines place a.b")
+    clashing = "KEPT n_words words lines parts chars place a.b"
+    docs = frame(spark, "documents", [(1, prose(1))] * 2 + [(2, None)], clashing)
     result = clean_lines(docs)
     assert tuples(result.where("kept"), "doc_id", "n_words", "words", "a.b") == [(1, 96, "stale", "stale")] * 2
     assert physical_plan(result.where("kept")).count("sort_array") == physical_plan(result).count("sort_array")
