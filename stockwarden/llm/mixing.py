@@ -2,20 +2,18 @@
 
 Documents are summed into cells, one per combination of levels. Iterative proportional fitting
 (Deming and Stephan, 1940) rakes the cells' weights until every marginal meets its target, and each
-document is then drawn with the probability of its cell. Documents themselves are never shuffled.
+document is then drawn with the probability of its cell. Levels and cells stay in tables, so there may
+be any number of them. Documents are shuffled only if the cells are too many to broadcast.
 """
 
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.frames import literal_rows, materialize
-
-# The cells are raked in one task and broadcast, so targets that make more of them are refused.
-MAX_CELLS = 1_000_000
+from stockwarden.operators.frames import literal_rows, materialize, union_all
 
 _SWEEPS_PER_CHECK = 4
 # A weight grows for as long as its target is out of reach; any weight from 1 up takes the whole cell.
@@ -29,13 +27,11 @@ Weights = Mapping[str | None, float]
 class Tempered:
     """Targets that flatten the corpus's own shares by raising them to an ``exponent`` between 0 and 1.
 
-    No level is given a weight above ``max_boost`` times its share. The ``named_levels`` largest levels get
-    a target each, and all others one together, within which they keep their proportions.
+    No level is given a weight above ``max_boost`` times its share. Every level, null too, has its own target.
     """
 
     exponent: float
     max_boost: float = 1.5
-    named_levels: int = 200
 
     def weights(self, tokens: Weights) -> Weights:
         """The target weights of levels with so many tokens."""
@@ -44,6 +40,12 @@ class Tempered:
         scale = sum(share**self.exponent for share in shares.values())
         return {level: min(share**self.exponent / scale, self.max_boost * share) for level, share in shares.items()}
 
+    def weigh(self, levels: DataFrame, total: float) -> DataFrame:
+        """Add the same ``weight`` to a table of levels, whose positive ``tokens`` add up to ``total``."""
+        share = F.try_divide("tokens", F.lit(total))
+        scale = levels.agg(F.sum(share**self.exponent)).first()[0] or 1.0
+        return levels.withColumn("weight", F.least(share**self.exponent / scale, self.max_boost * share))
+
 
 def mix(
     docs: DataFrame,
@@ -66,79 +68,74 @@ def mix(
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("Need targets for at least one column, and a share of tokens above 0 and up to 1")
-    values = [F.col(name).cast("string").alias(f"level_{axis}") for axis, name in enumerate(targets)]
+    cell = F.array(*(_level(name, target) for name, target in targets.items())).alias("_cell")
     tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
-    combinations = materialize(docs.groupBy(*values).agg(tokens), "token_counts")
-
-    marginals = [_marginal(combinations, f"level_{axis}", target) for axis, target in enumerate(targets.values())]
-    total = sum(marginals[0].tokens.values())
-    budget = min(keep_share * total, *(marginal.largest_budget() for marginal in marginals))
-
-    def cell_of(columns: list[str]) -> Column:
-        return F.array(*(marginal.level(name) for marginal, name in zip(marginals, columns))).alias("_cell")
+    cells = materialize(docs.groupBy(cell).agg(tokens), "token_counts")
 
-    cells = combinations.groupBy(cell_of(combinations.columns)).agg(F.sum("tokens").alias("tokens"))
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    marginals = [_marginal(cells, axis, target, total) for axis, target in enumerate(targets.values())]
+    budget = min(keep_share * total, *(marginal.largest_budget for marginal in marginals))
     for axis, marginal in enumerate(marginals):
-        goals = [(level, budget * share) for level, share in marginal.shares.items()]
-        wanted = F.broadcast(literal_rows(docs.sparkSession, goals, f"level string, goal_{axis} double"))
-        cells = cells.join(wanted, F.col("_cell")[axis].eqNullSafe(F.col("level")), "left").drop("level")
+        goals = marginal.shares.select("level", (F.col("share") * budget).alias(f"goal_{axis}"))
+        cells = _join_levels(cells, axis, goals)
     cells = materialize(cells.fillna(0.0).withColumn("weight", F.lit(keep_share).cast("double")), "cells")
-    if cells.count() > MAX_CELLS:
-        raise ValueError(f"The targets make more than {MAX_CELLS} cells; name fewer levels")
 
     raked = _rake(cells, len(marginals), tolerance, max_sweeps)
     probabilities = raked.select("_cell", F.least("weight", F.lit(1.0)).alias("probability"))
-    placed = docs.drop("_cell", "probability").select("*", cell_of(list(targets)))
+    placed = docs.drop("_cell", "probability").select("*", cell)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "n_tokens"), 11) / float(1 << 53)
-    weighed = placed.join(F.broadcast(probabilities), "_cell", "left").drop("_cell")
+    weighed = placed.join(probabilities, "_cell", "left").drop("_cell")
     return weighed.withColumn("selected", draw < F.col("probability"))
 
 
 @dataclass(frozen=True)
 class _Marginal:
-    """The ``tokens`` that each level of one column has, and the ``shares`` that they should have."""
+    """The ``share`` that each ``level`` of one column should have, and the most tokens for which all can fill it."""
 
-    tokens: Weights
-    shares: Weights
+    shares: DataFrame
+    largest_budget: float
 
-    def level(self, column: str) -> Column:
-        value = F.col(column).cast("string")
-        return F.when(value.isin([level for level in self.tokens if level is not None]), value)
 
-    def largest_budget(self) -> float:
-        return min((self.tokens[level] / share for level, share in self.shares.items()), default=0.0)
+def _level(column: str, target: Weights | Tempered) -> Column:
+    value = F.col(column).cast("string")
+    if isinstance(target, Tempered):
+        return value
+    return F.when(value.isin([level for level in target if level is not None]), value)
 
 
-def _marginal(combinations: DataFrame, column: str, target: Weights | Tempered) -> _Marginal:
-    """Only the named levels and the total are collected."""
-    totals = combinations.where(F.isnotnull(column)).groupBy(column).agg(F.sum("tokens").alias("tokens"))
+def _marginal(cells: DataFrame, axis: int, target: Weights | Tempered, total: float) -> _Marginal:
+    """Only figures over all levels are collected."""
+    levels = cells.groupBy(F.col("_cell")[axis].alias("level")).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     if isinstance(target, Tempered):
-        tokens = dict(totals.orderBy(F.desc("tokens"), column).take(target.named_levels))
+        weighed = target.weigh(levels, total)
     else:
-        tokens = dict(totals.where(F.col(column).isin(list(target))).collect())
-    tokens[None] = (combinations.agg(F.sum("tokens")).first()[0] or 0) - sum(tokens.values())
-    weights = target.weights(tokens) if isinstance(target, Tempered) else target
-    present = {level: weight for level, weight in weights.items() if weight > 0 and tokens.get(level)}
-    return _Marginal(tokens, {level: weight / sum(present.values()) for level, weight in present.items()})
+        named = literal_rows(cells.sparkSession, target.items(), "name string, weight double")
+        weighed = levels.join(F.broadcast(named), F.expr("level <=> name"))
+    present = weighed.where("weight > 0")
+    weight, scarcest = present.agg(F.sum("weight"), F.expr("min(tokens / weight)")).fillna(0.0).first()
+    return _Marginal(present.select("level", F.try_divide("weight", F.lit(weight)).alias("share")), weight * scarcest)
+
+
+def _join_levels(cells: DataFrame, axis: int, levels: DataFrame) -> DataFrame:
+    return cells.join(levels, F.col("_cell")[axis].eqNullSafe(F.col("level")), "left").drop("level")
 
 
 def _rake(cells: DataFrame, axes: int, tolerance: float, max_sweeps: int) -> DataFrame:
     """Scale the weights to each marginal in turn. A cell cannot give more than all of its tokens."""
 
-    def expected(axis: int) -> Column:
-        return F.expr("sum(tokens * least(weight, 1))").over(Window.partitionBy(F.col("_cell")[axis]))
-
-    def ratio(axis: int) -> Column:
-        return F.coalesce(F.try_divide(f"goal_{axis}", expected(axis)), F.lit(0.0))
+    def by_level(cells: DataFrame, axis: int) -> DataFrame:
+        sums = F.max(f"goal_{axis}").alias("goal"), F.expr("sum(tokens * least(weight, 1)) AS expected")
+        return cells.groupBy(F.col("_cell")[axis].alias("level")).agg(*sums)
 
-    misses = [F.try_divide(F.abs(expected(axis) - F.col(f"goal_{axis}")), f"goal_{axis}") for axis in range(axes)]
+    scaled = F.least(F.col("weight") * F.coalesce(F.try_divide("goal", "expected"), F.lit(0.0)), F.lit(_MAX_WEIGHT))
+    miss = F.expr("try_divide(abs(expected - goal), goal)")
     for _ in range(0, max_sweeps, _SWEEPS_PER_CHECK):
-        # In a single partition the windows need no shuffle, so several sweeps make one small task.
-        cells = cells.coalesce(1)
         for axis in [*reversed(range(axes))] * _SWEEPS_PER_CHECK:
-            cells = cells.withColumn("weight", F.least(F.col("weight") * ratio(axis), F.lit(_MAX_WEIGHT)))
-        cells = materialize(cells.withColumn("miss", F.greatest(F.lit(0.0), *misses)), "cells")
-        if cells.where(F.col("miss") > tolerance).isEmpty():
+            # A step reads the cells twice, so their plan would double each time if they were not stored.
+            joined = _join_levels(cells, axis, by_level(cells, axis))
+            cells = materialize(joined.withColumn("weight", scaled).drop("goal", "expected"), "cells")
+        worst = union_all(by_level(cells, axis) for axis in range(axes)).agg(F.max(miss)).first()[0]
+        if (worst or 0) <= tolerance:
             return cells
     warnings.warn(f"The targets were not met in {max_sweeps} sweeps; they may contradict each other", stacklevel=3)
     return cells

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockwarden.llm import jobs, mixing
+from stockwarden.llm import jobs
 from stockwarden.llm.mixing import Tempered, mix
 from stockwarden.llm.topics import label_topics
 from stockwarden.operators.frames import literal_rows
@@ -72,13 +72,12 @@ def test_a_full_cell_passes_its_demand_on_and_contradictions_are_reported(spark)
     assert tokens_by(found, "source", "probability") == pytest.approx({"a": 10, "b": 10})
 
 
-def test_too_many_cells_are_refused_and_small_levels_can_be_pooled(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_CELLS", 3)
-    docs = small_corpus(spark, [(size, f"s{size}", None, size) for size in (1, 2, 3, 4, 90)])
-    with pytest.raises(ValueError, match="cells"):
-        mix(docs, {"source": Tempered(0)})
-    pooled = mix(docs, {"source": Tempered(0, max_boost=10, named_levels=1)}, keep_share=0.1)
-    assert [row[1] for row in tuples(pooled, "doc_id", "probability")] == pytest.approx([0.5] * 4 + [5 / 90])
+def test_a_thousand_equal_sources_get_equal_probabilities(spark, no_broadcast):
+    small = [(number, f"s{number}" if number else None, "en", 10) for number in range(1000)]
+    mixed = mix(small_corpus(spark, [*small, (1000, "hot", "en", 5000)]), {"source": Tempered(0.5)})
+    per_root = 7500 / (1000 * 10**0.5 + 5000**0.5)
+    expected = [per_root / 10**0.5] * 1000 + [per_root / 5000**0.5]
+    assert [row[1] for row in tuples(mixed, "doc_id", "probability")] == pytest.approx(expected)
 
 
 def test_topics_and_token_counts(spark):
