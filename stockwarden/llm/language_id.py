@@ -1,7 +1,8 @@
 """Language identification by compression: a text belongs to the language whose model codes it shortest.
 
-Spark counts byte sequences over all training texts. The models, bounded in size, then go to the
-tasks, which score whole texts without a shuffle.
+Spark counts byte sequences over all training texts, and the models keep every one. Models that fit in
+memory go to the tasks, which score whole texts without a shuffle. Larger ones stay in a table that is
+joined to each text's distinct sequences. Both ways give the same code lengths.
 """
 
 from collections.abc import Iterator, Mapping
@@ -9,22 +10,22 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.llm.corpus import described_by, with_fields
-from stockwarden.llm.ppm import MAX_ORDER, SYMBOL_BITS, ContextTree, gram_blocks
-from stockwarden.operators.frames import literal_rows, materialize
+from stockwarden.llm.ppm import ALPHABET, MAX_ORDER, SYMBOL_BITS, ContextTree, gram_blocks
+from stockwarden.operators.frames import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
 
-def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 4_000_000) -> dict[str, ContextTree]:
+def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 4_000_000) -> dict[str, ContextTree] | DataFrame:
     """A model for each non-null ``lang`` that has any text, with contexts of up to ``order`` bytes.
 
-    Every byte of every row is counted. A language keeps the sequences that make up a fixed share of
-    its bytes, set so that all models together cannot hold more than ``max_grams`` of them.
+    Every byte of every row is counted, and no sequence is dropped. With up to ``max_grams`` sequences
+    in all, the models are trees by language; with more, they are one table of costs.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
@@ -32,15 +33,13 @@ def fit_languages(docs: DataFrame, order: int = 4, max_grams: int = 4_000_000) -
     sizes = counts.where(F.col("gram") < 1 << SYMBOL_BITS).groupBy("lang").sum("count").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-    least_share = (order + 1) * len(sizes) / max_grams
-    floors = [(lang, size * least_share) for lang, size in sizes]
-    floors = literal_rows(docs.sparkSession, floors, "lang string, floor double")
-    frequent = counts.join(F.broadcast(floors), "lang").where("count >= floor").drop("floor").toArrow()
-    by_language = frequent.to_pandas(strings_to_categorical=True).groupby("lang", observed=True)
+    if counts.count() > max_grams:
+        return materialize(_cost_table(counts, order), "gram_costs")
+    by_language = counts.toArrow().to_pandas(strings_to_categorical=True).groupby("lang", observed=True)
     return {lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy(), order) for lang, rows in by_language}
 
 
-def identify_languages(docs: DataFrame, models: Mapping[str, ContextTree]) -> DataFrame:
+def identify_languages(docs: DataFrame, models: Mapping[str, ContextTree] | DataFrame) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and the ``code_bits`` that its model needs for the whole text.
 
     The score is the language's probability given the text, with all languages equally likely at
@@ -48,6 +47,9 @@ def identify_languages(docs: DataFrame, models: Mapping[str, ContextTree]) -> Da
     score 0 and null bits, and so is every text if there is no model. Rows are judged on their own.
     Other columns pass through, unless they are named like a result.
     """
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
+    if isinstance(models, DataFrame):
+        return _identify_by_join(docs, lettered, models)
     languages = sorted(models)
     trees = [models[language] for language in languages]
 
@@ -62,7 +64,6 @@ def identify_languages(docs: DataFrame, models: Mapping[str, ContextTree]) -> Da
             for text, best, score, length in zip(texts, bits.argmin(axis=1), scores, least)
         ]
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return with_fields(docs, described_by(identify, lettered, "lang_pred string, score double, code_bits double"))
 
 
@@ -93,5 +94,69 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     total = F.sum("count").alias("count")
     by_block = texts.mapInArrow(count_longest, "lang string, gram bigint, count bigint")
     longest = by_block.groupBy("lang", "gram").agg(total)
+    return longest.withColumn("gram", F.explode(_ends(order))).groupBy("lang", "gram").agg(total)
+
+
+def _ends(order: int) -> Column:
+    """The distinct ends of a ``gram``, from its newest byte alone up to itself."""
     ends = [F.col("gram").bitwiseAND((1 << SYMBOL_BITS * length) - 1) for length in range(1, order + 2)]
-    return longest.withColumn("gram", F.explode(F.array_distinct(F.array(*ends)))).groupBy("lang", "gram").agg(total)
+    return F.array_distinct(F.array(*ends))
+
+
+def _context_term() -> Column:
+    """The context of a ``gram`` as a negative number, which sets it apart from all grams."""
+    return F.bitwise_not(F.shiftright("gram", SYMBOL_BITS))
+
+
+def _cost_table(counts: DataFrame, order: int) -> DataFrame:
+    """The ``bits`` that each ``term``, a gram or a context, adds to the plain cost of a byte in a ``lang``.
+
+    A known context adds its escape, as in ``ContextTree``. A known gram takes that escape back, and puts
+    its own cost in place of that of its next shorter end. So the terms of all ends sum to the code length.
+    """
+    context = Window.partitionBy("lang", "context")
+    escapes = F.count("*").over(context)
+    mass = F.sum("count").over(context) + escapes
+    shares = counts.withColumn("context", _context_term()).withColumns(
+        {"share": F.col("count") / mass, "escape": escapes / mass, "shorter": F.try_element_at(_ends(order), F.lit(-2))}
+    )
+    shorter = shares.selectExpr("lang", "gram AS shorter", "share AS shorter_share")
+    linked = shares.join(shorter, ["lang", "shorter"], "left").fillna({"shorter_share": 1 / ALPHABET})
+    left_over = F.greatest(1 - F.sum("shorter_share").over(context), F.lit(float(np.finfo(float).tiny)))
+    escaped = linked.withColumn("escape_bits", F.log2(left_over / F.col("escape")))
+    grams = escaped.selectExpr("lang", "gram AS term", "log2(shorter_share / share) - escape_bits AS bits")
+    contexts = escaped.groupBy("lang", F.col("context").alias("term")).agg(F.max("escape_bits").alias("bits"))
+    return grams.unionByName(contexts).withColumn("order", F.lit(order))
+
+
+def _identify_by_join(docs: DataFrame, text: Column, costs: DataFrame) -> DataFrame:
+    """Score each distinct text against a table of costs. Every language knows the empty context, so none is missed."""
+    order = costs.first()["order"]
+
+    def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, starts, grams in gram_blocks(batch["text"].to_pylist(), order):
+                parts = [np.unique(part, return_counts=True) for part in np.split(grams, starts[1:])]
+                keys = batch["_text_key"].take(np.repeat(owners, [len(distinct) for distinct, _ in parts]))
+                distinct, counts = map(np.concatenate, zip(*parts))
+                yield pa.record_batch({"_text_key": keys, "gram": distinct, "count": counts})
+
+    data = F.coalesce(text, F.lit("")).cast("binary")
+    keyed = docs.drop("lang_pred", "score", "code_bits").withColumn("_text_key", F.unhex(F.sha2(data, 256)))
+    texts = keyed.select("_text_key", data.alias("text")).distinct()
+    longest = texts.mapInArrow(count_longest, "_text_key binary, gram bigint, count bigint")
+    ends = longest.withColumn("gram", F.explode(_ends(order)))
+    terms = ends.withColumn("term", F.explode(F.array("gram", _context_term())))
+    counted = terms.groupBy("_text_key", "term").agg(F.sum("count").alias("count"))
+    # Decimals add up to the same in any order, so a tie stays a tie.
+    bits = F.expr("double(sum(CAST(count * bits AS decimal(28, 12)))) AS bits")
+    coded = counted.join(costs, "term").groupBy("_text_key", "lang").agg(bits)
+    ranked = coded.groupBy("_text_key").agg(F.expr("sort_array(collect_list(struct(bits, lang))) AS _codes"))
+    best = F.col("_codes")[0]
+    odds = F.aggregate("_codes", F.lit(0.0), lambda total, code: total + F.pow(2.0, best.bits - code.bits))
+    results = {
+        "lang_pred": F.coalesce(best.lang, F.lit(UNDETERMINED)),
+        "score": F.coalesce(1 / odds, F.lit(0.0)),
+        "code_bits": best.bits + F.length(data) * F.log2(F.lit(ALPHABET)),
+    }
+    return keyed.join(ranked, "_text_key", "left").withColumns(results).drop("_text_key", "_codes")

@@ -12,8 +12,8 @@ import pandas as pd
 
 SYMBOL_BITS = 9
 MAX_ORDER = 6
+ALPHABET = 256
 
-_ALPHABET = 256
 _BLOCK_BYTES = 1 << 21
 
 
@@ -35,7 +35,7 @@ class ContextTree:
         depth = sum((contexts >> SYMBOL_BITS * back > 0 for back in range(order)), np.zeros_like(contexts))
         shorter = self._contexts.get_indexer(_last(contexts, np.maximum(depth - 1, 0)))
         ruled_out = counts[self._grams.get_indexer(_last(grams, np.maximum(depth[node], 1)))]
-        excluded = np.where(depth > 0, np.bincount(node, ruled_out, len(contexts)) / mass[shorter], escapes / _ALPHABET)
+        excluded = np.where(depth > 0, np.bincount(node, ruled_out, len(contexts)) / mass[shorter], escapes / ALPHABET)
         self._escape_bits = np.log2(mass / escapes * np.maximum(1 - excluded, np.finfo(float).tiny))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class ContextTree:
             unknown[tried[known]] = False
             nodes = self._contexts.get_indexer(ends[~known] >> SYMBOL_BITS)
             bits[tried[~known][nodes >= 0]] += self._escape_bits[nodes[nodes >= 0]]
-        return bits + unknown * np.log2(_ALPHABET)
+        return bits + unknown * np.log2(ALPHABET)
 
 
 def gram_blocks(texts: list[bytes], order: int) -> Iterator[tuple[list[int], list[int], np.ndarray]]:

@@ -54,11 +54,21 @@ def test_code_lengths_equal_escaping_byte_by_byte(models, monkeypatch, block_byt
     assert code_lengths(texts, [models[lang] for lang in TRAINING]) == pytest.approx(np.array(expected))
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    [tree] = fit_languages(frame(spark, "documents", [(1, prose(1, 200), "aa")]), ORDER, max_grams=400).values()
-    for context in (b"", b" th", b"ren", b"???"):
-        bits = code_lengths([context, *(context + bytes([byte]) for byte in range(256))], [tree])[:, 0]
-        assert np.exp2(bits[0] - bits[1:]).sum() == pytest.approx(1)
+@pytest.mark.parametrize("max_grams", [400, 4000])
+def test_a_model_of_any_size_keeps_rare_sequences_and_is_a_distribution(spark, no_broadcast, max_grams):
+    training, contexts = prose(1, 200), ("a", " th", "ren", "???a")
+    fitted = fit_languages(frame(spark, "documents", [(1, training, "zz"), (2, training, "aa")]), ORDER, max_grams)
+    assert isinstance(fitted, dict) == (max_grams == 4000)
+    texts = [prose(3), prose(3), "\x00\x00ta 中 Q", *contexts]
+    docs = frame(spark, "documents", list(enumerate([*texts, None, "12"])), clashing="score gram count")
+    found = tuples(identify_languages(docs, fitted), "doc_id", "lang_pred", "score", "code_bits")
+    assert [row[1:3] for row in found] == [("aa", 0.5)] * len(texts) + [("und", 0)] * 2
+    expected = [stepwise_bits([training], text.encode()) for text in texts]
+    assert [row[3] for row in found] == pytest.approx([*expected, None, None])
+    if isinstance(fitted, dict):
+        for context in (b"", b" th", b"ren", b"???"):
+            bits = code_lengths([context, *(context + bytes([byte]) for byte in range(256))], [fitted["aa"]])[:, 0]
+            assert np.exp2(bits[0] - bits[1:]).sum() == pytest.approx(1)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir, tmp_path):
