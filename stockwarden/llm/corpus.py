@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stockwarden.functions.measures import overall
-from stockwarden.operators.frames import materialize
 from stockwarden.session import configure
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -47,12 +45,6 @@ def described_by(describe: Callable[[list[bytes]], Sequence[tuple]], text: str |
     return describe_batch(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def common_rows(counted: DataFrame, max_rows: int) -> pa.Table:
-    """The rows with at least one ``max_rows``-th of the total ``count``. There can be no more, so none is sorted."""
-    counted = materialize(counted, "counts")
-    return counted.where(F.col("count") >= overall(counted, F.sum("count")) / max_rows).toArrow()
-
-
 def surviving_rows(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
     """The whole rows that a deduplication marks as ``kept``; it is called as ``judge(docs, carry=...)``.
 

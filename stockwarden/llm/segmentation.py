@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.llm.corpus import common_rows
+from stockwarden.operators.frames import literal_rows, materialize
 
 _LONGEST_WORD = 24
 # What each letter of an unknown word costs, on top of the cost of a word that was seen once.
@@ -16,8 +17,9 @@ _UNKNOWN_LETTER_COST = math.log(10)
 class Segmenter:
     """The most probable words of a name, given how often each word occurs."""
 
-    def __init__(self, counts: Mapping[str, float]):
-        total = sum(counts.values()) + 2
+    def __init__(self, counts: Mapping[str, float], total: float | None = None):
+        """``total`` is the count of all words, for ``counts`` that hold only those within the names to split."""
+        total = (sum(counts.values()) if total is None else total) + 2
         self._costs = {word: math.log(total / count) for word, count in counts.items()}
         self._unknown_cost = math.log(total)
 
@@ -39,14 +41,35 @@ class Segmenter:
         return words[::-1]
 
 
-def fit_segmenter(texts: DataFrame, known_words: Collection[str] = (), max_words: int = 1_000_000) -> Segmenter:
-    """Count the ASCII words of every ``text``, and keep those that make up one ``max_words``-th of them or more.
+class WordTable(NamedTuple):
+    """The ``count`` of every ``word`` of a vocabulary that is too large for one machine, and their total."""
+
+    counts: DataFrame
+    total: float
+
+    def words_in(self, hosts: DataFrame) -> DataFrame:
+        """Each distinct ``host`` with the counts of the ``_words`` within it, which are all that its split needs."""
+        starts = hosts.select("host").distinct().withColumn("start", F.expr("explode(sequence(1, length(host) + 1))"))
+        sizes = starts.withColumn("size", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_WORD))))
+        parts = sizes.selectExpr("host", "substr(host, start, size) AS word").where("word RLIKE '^[a-z]+$'").distinct()
+        words = F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("_words")
+        return parts.join(self.counts, "word").groupBy("host").agg(words)
+
+
+def fit_segmenter(
+    texts: DataFrame, known_words: Collection[str] = (), max_words: int = 1_000_000
+) -> Segmenter | WordTable:
+    """Count the ASCII words of every ``text``. All are kept: up to ``max_words`` in memory, and more as a table.
 
     The ``known_words`` count as at least one in ten thousand, whether or not the texts have them.
     """
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word")
     counted = texts.select(words).where(F.col("word").rlike(f"^[a-z]{{1,{_LONGEST_WORD}}}$")).groupBy("word").count()
-    commonest = common_rows(counted, max_words)
-    counts = dict(zip(commonest["word"].to_pylist(), commonest["count"].to_pylist()))
-    least = 1 + sum(counts.values()) / 10_000
-    return Segmenter(counts | {word: max(counts.get(word, 0), least) for word in known_words})
+    counted = materialize(counted, "word_counts")
+    least = 1 + (counted.agg(F.sum("count")).first()[0] or 0) / 10_000
+    known = literal_rows(texts.sparkSession, [(word, least) for word in known_words], "word string, count double")
+    counts = counted.unionByName(known).groupBy("word").agg(F.max("count").alias("count"))
+    if counted.count() > max_words:
+        return WordTable(counts, counts.agg(F.sum("count")).first()[0])
+    collected = counts.toArrow()
+    return Segmenter(dict(zip(collected["word"].to_pylist(), collected["count"].to_pylist())))

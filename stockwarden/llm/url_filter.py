@@ -1,17 +1,17 @@
 """Judging URLs by their words: host names are segmented, and multinomial naive Bayes scores host and path."""
 
+import json
 import math
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.llm.corpus import common_rows, described_by, with_fields
-from stockwarden.llm.segmentation import Segmenter
+from stockwarden.llm.corpus import described_by, with_fields
+from stockwarden.llm.segmentation import Segmenter, WordTable
 from stockwarden.llm.url_rules import ALLOW, BLOCK, Rule, fitting_rule, split_urls
 from stockwarden.operators.frames import materialize
 
@@ -24,6 +24,8 @@ SITE_WORDS = """best blog book buy cheap city click club daily deal farm forum f
     live mail market media money music news now online play shop site sport star store tech top track travel video
     web wiki win world""".split()
 
+_TOKENS = "tokens array<string>"
+
 
 class UrlClassifier(NamedTuple):
     """The log odds of a block before any token is seen, and what each known token adds to them."""
@@ -36,7 +38,26 @@ class UrlClassifier(NamedTuple):
         return (1 + math.tanh((self.prior + sum(self.evidence.get(token, 0.0) for token in tokens)) / 2)) / 2
 
 
-def tokenize_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
+class UrlEvidence(NamedTuple):
+    """A classifier too large for one machine: the prior, and a table with the ``evidence`` of every ``token``."""
+
+    prior: float
+    evidence: DataFrame
+
+    def score(self, urls: DataFrame) -> DataFrame:
+        """Add the ``block_probability`` that a ``UrlClassifier`` with the same evidence would give."""
+        tokens = urls.select("tokens").distinct().withColumn("token", F.explode("tokens"))
+        # A digest stands for the list, which would otherwise be shuffled once for each of its tokens.
+        key = F.sha2(F.to_json("tokens"), 256).alias("_tokens_key")
+        # Decimals add up to the same in any order, so even odds stay even.
+        total = F.expr("double(sum(CAST(evidence AS decimal(28, 18)))) AS _evidence")
+        sums = tokens.select(key, "token").join(self.evidence, "token").groupBy("_tokens_key").agg(total)
+        probability = (1 + F.tanh((self.prior + F.coalesce("_evidence", F.lit(0.0))) / 2)) / 2
+        joined = urls.drop("block_probability").select("*", key).join(sums, "_tokens_key", "left")
+        return joined.withColumn("block_probability", probability).drop("_tokens_key", "_evidence")
+
+
+def tokenize_urls(pages: DataFrame, segmenter: Segmenter | WordTable) -> DataFrame:
     """Add ``host``, ``path`` and ``tokens``: the host's segmented words, then the path's, each after a slash.
 
     Only runs of ASCII letters make tokens. A URL that is null or lacks ``://`` has none. Other columns
@@ -45,13 +66,27 @@ def tokenize_urls(pages: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     def tokenize(addresses: list[bytes]) -> list[tuple[list[str]]]:
         split = cache(segmenter.split)
-        rows = []
-        for address in addresses:
-            host, _, path = (re.findall("[a-z]+", part.lower().decode("latin-1")) for part in address.partition(b"/"))
-            rows.append(([word for name in host for word in split(name)] + [f"/{word}" for word in path],))
-        return rows
+        return [(_tokens(address, split),) for address in addresses]
+
+    urls, address = split_urls(pages), F.concat("host", "path")
+    if isinstance(segmenter, WordTable):
+        urls = urls.drop("_words")
+        joined = urls.join(segmenter.words_in(urls), "host", "left")
+        described = F.to_json(F.struct(address.alias("address"), "_words", F.lit(segmenter.total).alias("total")))
+        return with_fields(joined, described_by(_tokenize_by_own_words, described, _TOKENS)).drop("_words")
+    return with_fields(urls, described_by(tokenize, address, _TOKENS))
+
+
+def _tokenize_by_own_words(rows: list[bytes]) -> list[tuple[list[str]]]:
+    return [
+        (_tokens(row["address"].encode(), Segmenter(row.get("_words") or {}, row["total"]).split),)
+        for row in map(json.loads, rows)
+    ]
+
 
-    return with_fields(split_urls(pages), described_by(tokenize, F.concat("host", "path"), "tokens array<string>"))
+def _tokens(address: bytes, split: Callable[[str], list[str]]) -> list[str]:
+    host, _, path = (re.findall("[a-z]+", part.lower().decode("latin-1")) for part in address.partition(b"/"))
+    return [word for name in host for word in split(name)] + [f"/{word}" for word in path]
 
 
 def names_any(words: Collection[str] = UNWANTED_WORDS) -> Column:
@@ -59,12 +94,12 @@ def names_any(words: Collection[str] = UNWANTED_WORDS) -> Column:
     return F.arrays_overlap("tokens", F.lit(list(words)))
 
 
-def fit_url_classifier(examples: DataFrame, max_tokens: int = 1_000_000) -> UrlClassifier:
+def fit_url_classifier(examples: DataFrame, max_tokens: int = 1_000_000) -> UrlClassifier | UrlEvidence:
     """Learn from ``tokens`` and ``blocked``, with add-one smoothing.
 
-    URLs with the same tokens count once, so that a large site does not outvote the others. Tokens
-    rarer than one in ``max_tokens`` stay unknown, and rows with a null label are ignored. With examples
-    of only one verdict, the classifier always gives that one.
+    URLs with the same tokens count once, so that a large site does not outvote the others. Every token
+    keeps its evidence: up to ``max_tokens`` in memory, and more as a table. Rows with a null label are
+    ignored. With examples of only one verdict, the classifier always gives that one.
     """
     distinct = materialize(examples.select("tokens", "blocked").dropna().distinct(), "url_examples")
     by_verdict = (F.expr("count_if(blocked) AS blocked"), F.expr("count_if(NOT blocked) AS allowed"))
@@ -73,13 +108,17 @@ def fit_url_classifier(examples: DataFrame, max_tokens: int = 1_000_000) -> UrlC
     if not blocked_urls or not allowed_urls:
         return UrlClassifier(prior, {})
     counts = distinct.select(F.explode("tokens").alias("token"), "blocked").groupBy("token").agg(*by_verdict)
-    commonest = common_rows(counts.selectExpr("*", "blocked + allowed AS count"), max_tokens)
-    blocked, allowed = (commonest[verdict].to_numpy() + 1 for verdict in ("blocked", "allowed"))
-    evidence = np.log(blocked / blocked.sum()) - np.log(allowed / allowed.sum())
-    return UrlClassifier(prior, dict(zip(commonest["token"].to_pylist(), evidence.tolist())))
+    counts = materialize(counts.selectExpr("token", "blocked + 1 AS blocked", "allowed + 1 AS allowed"), "token_counts")
+    size, blocked, allowed = counts.agg(F.count("*"), F.sum("blocked"), F.sum("allowed")).first()
+    log_ratio = F.log(F.col("blocked") / blocked) - F.log(F.col("allowed") / allowed)
+    evidence = counts.select("token", log_ratio.alias("evidence"))
+    if size > max_tokens:
+        return UrlEvidence(prior, evidence)
+    collected = evidence.toArrow()
+    return UrlClassifier(prior, dict(zip(collected["token"].to_pylist(), collected["evidence"].to_pylist())))
 
 
-def judge_urls(urls: DataFrame, classifier: UrlClassifier, rules: Sequence[Rule] = ()) -> DataFrame:
+def judge_urls(urls: DataFrame, classifier: UrlClassifier | UrlEvidence, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add the ``block_probability`` of tokenized URLs, the ``rule`` that fits, if any, and the ``verdict``.
 
     A rule's verdict stands. Without one, a URL is blocked if that is likelier than not; one without
@@ -90,6 +129,9 @@ def judge_urls(urls: DataFrame, classifier: UrlClassifier, rules: Sequence[Rule]
     def probabilities(lines: list[bytes]) -> list[tuple[float]]:
         return [(classifier.probability(line.decode().split()),) for line in lines]
 
-    scored = with_fields(urls, described_by(probabilities, F.array_join("tokens", " "), "block_probability double"))
+    if isinstance(classifier, UrlEvidence):
+        scored = classifier.score(urls)
+    else:
+        scored = with_fields(urls, described_by(probabilities, F.array_join("tokens", " "), "block_probability double"))
     learned = F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW)
     return with_fields(scored, fitting_rule(rules)).withColumn("verdict", F.coalesce("verdict", learned))

@@ -9,6 +9,7 @@ from stockwarden.llm.segmentation import Segmenter, fit_segmenter
 from stockwarden.llm.statements import URL_RULE_MATCHES_SQL
 from stockwarden.llm.url_filter import UrlClassifier, fit_url_classifier, judge_urls, tokenize_urls
 from stockwarden.llm.url_rules import ALLOW, BLOCK, Rule
+from stockwarden.operators.frames import literal_rows
 from tests.llm.corpus import frame, run_sql, sample_rows, write_tables
 from tests.support import assert_same_rows, records, tuples
 
@@ -55,6 +56,26 @@ def test_naive_bayes_by_hand(spark):
     assert classifier.probability([]) == pytest.approx(0.4)
 
 
+@pytest.mark.parametrize("max_tokens", [1, 10])
+def test_a_rare_token_keeps_its_evidence(spark, no_broadcast, max_tokens):
+    rows = [(1, ["casino"], True), (2, ["news"] * 50, False), (3, ["unseen"], None), (4, [], None), (5, None, None)]
+    urls = literal_rows(spark, rows, "page_id bigint, tokens array<string>, blocked boolean, host string, path string")
+    found = tuples(judge_urls(urls, fit_url_classifier(urls, max_tokens)), "page_id", "verdict", "block_probability")
+    odds = [(2 / 3) / (1 / 52), ((1 / 3) / (51 / 52)) ** 50, 1, 1, 1]
+    assert [row[1] for row in found] == [BLOCK, *[ALLOW] * 4]
+    assert [row[2] for row in found] == pytest.approx([each / (1 + each) for each in odds])
+
+
+@pytest.mark.parametrize("max_words", [1, 10])
+def test_a_rare_word_still_keeps_its_name_whole(spark, no_broadcast, max_words):
+    segmenter = fit_segmenter(frame(spark, "documents", [(1, "alphabet" + " soup" * 50)]), ["bet"], max_words)
+    urls = ["http://AlphabetSoup.bet/a-b", "http://soupbetsoup.é", "http://zz", None]
+    found = tokenize_urls(frame(spark, "pages", list(enumerate(urls)), clashing="host tokens word"), segmenter)
+    assert [row[1] for row in tuples(found, "page_id", "tokens")] == [
+        *[["alphabet", "soup", "bet", "/a", "/b"], ["soup", "bet", "soup"], ["zz"], []]
+    ]
+
+
 def test_rules_equal_sql_and_words_decide_the_rest(spark, sample_dir, tmp_path):
     run_together = ["http://freecasinowin.example.com/en/", "http://cheappills.example.org/en/"]
     pages = sample_rows(sample_dir, "pages") + list(enumerate([*ODD_URLS, *run_together], -50))
