@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.llm.corpus import DOCUMENT_COLUMNS, read_table, surviving_rows
 from stockwarden.llm.exact_dedup import exact_duplicates
-from stockwarden.llm.jobs import MIX_TARGETS, packing_plan
+from stockwarden.llm.jobs import MIX_TARGETS, packed_tokens
 from stockwarden.llm.mixing import mix
 from stockwarden.llm.quality_rules import clean_lines
 from stockwarden.llm.simhash import near_duplicates
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens. A null text is its end token alone."""
-    return packing_plan(docs)
+    """Every piece's token ``ids`` and its place in sequences of 2048 tokens. A null text is its end token alone."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -77,8 +77,17 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
     The tokenizer's folder is by default that of the environment variable ``TOKENIZER_DIR``.
     """
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_plan`` with each piece's ``ids``, which is all that ``assemble_sequences`` needs."""
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_dir))
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     pieces = token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:

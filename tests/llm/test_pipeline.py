@@ -1,9 +1,15 @@
 """The stages of the corpus pipeline on planted copies, junk and odd rows."""
 
+import os
+from struct import pack
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stockwarden.llm.corpus import DOCUMENT_COLUMNS
+from stockwarden.llm.jobs import TOKENIZER_FILE
+from stockwarden.llm.packing import assemble_sequences
 from stockwarden.llm.simhash import fingerprint
 from tests.llm.corpus import frame, prose, write_tables
 from tests.support import records, tuples
@@ -45,6 +51,21 @@ def test_every_decision_takes_effect(spark, tmp_path, monkeypatch):
     assert tuples(pieces.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id in sorted(mixed)]
 
 
+def test_the_result_alone_gives_the_sequences_of_the_cleaned_texts(spark, tmp_path):
+    texts = {1: LONG, **{number: prose(number) for number in range(2, 20)}}
+    rows = [(doc_id, f"Home | News | About\n{text}", "en", "a") for doc_id, text in texts.items()]
+    pieces = corpus_pipeline.run(spark, write_tables(tmp_path, documents=rows))
+    sequences = dict(tuples(assemble_sequences(pieces), "sequence_id", "ids"))
+    found = {}
+    for doc_id, _, sequence, offset, length in tuples(pieces, "doc_id", "piece", "sequence_id", "offset", "length"):
+        found[doc_id] = found.get(doc_id, b"") + sequences[sequence][4 * offset : 4 * (offset + length)]
+    assert found
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    for doc_id, packed in found.items():
+        ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 0]
+        assert packed == pack(f"<{len(ids)}I", *ids)
+
+
 @pytest.mark.parametrize(
     ("name", "ids"),
     [
