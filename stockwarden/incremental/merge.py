@@ -5,13 +5,17 @@ Changes and keys are read several times, so callers materialize those that are c
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.operators.joins import without_keys
+from stockwarden.operators.frames import input_bytes, materialize
+from stockwarden.operators.joins import sift, without_keys
 from stockwarden.operators.latest import RECENCY, keep_latest
 from stockwarden.sources.tables import StoredTable
 
+# Stored rows are worth a second scan, to spare most of them a shuffle, from this many times the size of the changes.
+_SIFTING_RATIO = 4
+
 
 def merge(
     table: StoredTable,
@@ -23,16 +27,30 @@ def merge(
 ) -> list[str]:
     """Rewrite the files that the changes touch, once per ``label``; returns paths that now hold their keys.
 
-    ``combine`` gets their rows together with the changes, and settles each key. The changes should
-    already be reduced per key. Rows are shuffled into ranges of the key, so that later changes to recent
+    ``combine`` gets stored rows together with the changes, and settles each key. The changes should
+    already be reduced per key. Its rows are shuffled into ranges of the key, so that later changes to recent
     documents leave older files alone. A caller that has looked up the ``files`` passes them on.
     """
     if label in table.labels():
         return table.current().paths
     if files is None:
         files = table.files_holding(changes.select(*key))
-    both = table.read(files).unionByName(changes) if files else changes
-    return table.replace(combine(both.repartitionByRange(*key)).selectExpr(*changes.columns), label, files)
+
+    def in_ranges(both: DataFrame) -> DataFrame:
+        return combine(both.repartitionByRange(*key)).selectExpr(*changes.columns)
+
+    rows = settle(table.read(files), changes, key, in_ranges) if files else in_ranges(changes)
+    return table.replace(rows, label, files)
+
+
+def settle(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str | Column], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine`` settled rows with changes, key by key. Rows that a small change does not concern pass by it."""
+    if input_bytes(stored) < _SIFTING_RATIO * input_bytes(changes):
+        return combine(stored.unionByName(changes))
+    concerned, others = sift(stored, changes, key)
+    return combine(materialize(concerned, "concerned").unionByName(changes)).unionByName(others)
 
 
 def upsert_latest(

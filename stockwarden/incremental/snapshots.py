@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import total_if
+from stockwarden.incremental.merge import settle
+from stockwarden.operators.frames import temporary_scratch
 from stockwarden.plans.build import Build
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
-from stockwarden.staging.stock import counted_days, latest_count_per_day, snapshot_updates
+from stockwarden.staging.stock import count_key, counted_days, latest_count_per_day, snapshot_updates
 
 
 def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> DataFrame:
@@ -20,7 +22,8 @@ def refresh_snapshot_days(raw: DataFrame, output_dir: str, delivery: str) -> Dat
     """
     table = StoredTable(raw.sparkSession, output_dir, "clean_snapshots")
     days = [row.snapshot_day for row in counted_days(check_feed(raw, "snapshots")).collect()]
-    merge_counts(table, snapshot_updates(raw), days, delivery)
+    with temporary_scratch(raw.sparkSession):
+        merge_counts(table, snapshot_updates(raw), days, delivery)
     return _day_totals(table.read(), days)
 
 
@@ -28,7 +31,10 @@ def merge_counts(table: StoredTable, counts: DataFrame, days: Collection[date |
     """Rewrite the ``days`` that the judged counts belong to, once per ``label``."""
     if label not in table.labels():
         files = table.files_of_days(days)
-        merged = latest_count_per_day(table.read(files).unionByName(counts) if files else counts)
+        if files:
+            merged = settle(table.read(files), counts, count_key(), latest_count_per_day)
+        else:
+            merged = latest_count_per_day(counts)
         table.replace(merged, label, files, Build.DAY_FOLDERS["clean_snapshots"])
 
 

@@ -11,7 +11,7 @@ keys in the same columns, such as the raw feed. It decides the layout only, neve
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.measures import overall
@@ -25,6 +25,9 @@ _SALTS_PER_PARTITION = 16
 _LONG_HISTORY = 256
 _VERSIONS_PER_SLICE = 16
 
+# The most 64-bit words in a Bloom filter of keys. More keys only let more rows through to the exact join.
+_FILTER_WORDS = 1 << 19
+
 
 def lookup_join(
     rows: DataFrame,
@@ -42,12 +45,13 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return _left_join(rows, lookup, key, condition)
-    hot = _hot_keys(rows if proxy is None else proxy, key)
+    key_hash = _key_hash(rows, lookup, key)
+    hot = _hot_keys(rows if proxy is None else proxy, key_hash)
     row_hash = f"xxhash64({', '.join(spread_by or rows.columns)}, spark_partition_id())"
-    rows = _salted(rows, key, hot, f"pmod({row_hash}, _salts)")
-    lookup = _salted(lookup, key, hot, "explode(sequence(0L, _salts - 1))")
+    rows = _salted(rows, key_hash, hot, f"pmod({row_hash}, _salts)")
+    lookup = _salted(lookup, key_hash, hot, "explode(sequence(0L, _salts - 1))")
     # Size estimates do not see the copies, so they must not be broadcast.
-    return _left_join(rows, lookup.hint("merge"), [*key, "_salt"], condition).drop("_salt")
+    return _left_join(rows, lookup.hint("merge"), ["_salt", *key], condition).drop("_salt")
 
 
 def join_in_force(
@@ -88,20 +92,47 @@ def join_in_force(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` in all of its columns; null equals null."""
-    return _marked(rows, keys).where("_is_listed").select(*rows.columns)
+    """The rows that agree with some row of ``keys`` in all of its columns; null equals null.
+
+    If the keys are too many to broadcast, only the rows that pass a Bloom filter of them are shuffled.
+    """
+    candidates = rows if fits_broadcast(keys) else sift(rows, keys, keys.columns)[0]
+    return _marked(candidates, keys, rows).where("_is_listed").select(*rows.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
-    return _marked(rows, keys).where("_is_listed IS NULL").select(*rows.columns)
 
+    def unlisted(candidates: DataFrame) -> DataFrame:
+        return _marked(candidates, keys, rows).where("_is_listed IS NULL").select(*rows.columns)
+
+    if fits_broadcast(keys):
+        return unlisted(rows)
+    candidates, others = sift(rows, keys, keys.columns)
+    return others.unionByName(unlisted(candidates))
 
-def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+
+def sift(rows: DataFrame, listed: DataFrame, key: Sequence[str | Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``listed``, and those whose key surely does not. No row is shuffled.
+
+    All rows of a key, null included, fall on the same side. They are told apart by a Bloom filter of
+    bounded size, in which each listed key sets three bits of one word.
+    """
+    digest = _key_hash(rows, listed, key)
+    word = F.pmod(F.shiftright(digest, 18), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (F.col("_word") == word) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def _marked(rows: DataFrame, keys: DataFrame, proxy: DataFrame) -> DataFrame:
     # Structs compare their null fields as equal.
     packed = F.struct(*keys.columns).alias("_key")
     listed = keys.distinct().select(packed, F.lit(True).alias("_is_listed"))
-    return lookup_join(rows.select("*", packed), listed, ["_key"])
+    return lookup_join(rows.select("*", packed), listed, ["_key"], proxy=proxy.select(packed))
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str) -> DataFrame:
@@ -111,24 +142,36 @@ def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition
     return joined.drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str | Column]) -> Column:
+    """A hash of the key in the types that both sides widen to, since an int hashes unlike the equal bigint."""
+    parts = [F.col(part) if isinstance(part, str) else part for part in key]
+    common = left.select(*parts).union(right.select(*parts)).schema
+    return F.xxhash64(*(part.cast(field.dataType) for part, field in zip(parts, common)))
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The ``_salts`` by ``_key_hash`` of keys that fill over half a shuffle partition; so, under two per partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike ``sample``, a filter is pushed below the projections, so that only sampled rows are parsed.
-    sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(F.xxhash64(*key).alias("hash"))
+    sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(key_hash.alias("hash"))
     loads = sample.groupBy("hash").count()
     weighed = loads.withColumn("fair", overall(loads, F.sum("count")) / partitions)
     salts = [
-        (key_hash, min(load, math.ceil(_SALTS_PER_PARTITION * load / fair)))
-        for key_hash, load, fair in weighed.where("count > fair / 2").collect()
+        (value, min(load, math.ceil(_SALTS_PER_PARTITION * load / fair)))
+        for value, load, fair in weighed.where("count > fair / 2").collect()
     ]
     return literal_rows(rows.sparkSession, salts, "_key_hash bigint, _salts bigint")
 
 
-def _salted(side: DataFrame, key: Sequence[str], hot: DataFrame, salt: str) -> DataFrame:
-    """Add ``_salt`` from an SQL expression, in which ``_salts`` is the number of salts of the row's key."""
-    weighed = side.withColumn("_key_hash", F.xxhash64(*key)).join(F.broadcast(hot), "_key_hash", "left")
-    return weighed.fillna(1, "_salts").selectExpr(*side.columns, f"{salt} AS _salt")
+def _salted(side: DataFrame, key_hash: Column, hot: DataFrame, salt: str) -> DataFrame:
+    """Add ``_salt`` from an SQL expression, in which ``_salts`` is the number of salts of the row's key.
+
+    The key's hash is mixed in, so that the join can sort by this number first. Ids tend to begin
+    alike, and sorting by them would fetch both rows for every comparison.
+    """
+    weighed = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+    numbered = weighed.fillna(1, "_salts").selectExpr("*", f"{salt} AS _salt")
+    return numbered.selectExpr(*side.columns, "_key_hash ^ _salt AS _salt")
 
 
 def _long_histories(versions: DataFrame, key: Sequence[str], start: str) -> DataFrame:

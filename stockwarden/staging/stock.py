@@ -106,6 +106,11 @@ def snapshot_updates(raw: DataFrame) -> DataFrame:
     return quarantine(type_columns(raw, SNAPSHOT_FIELDS), SNAPSHOT_RULES)
 
 
+def count_key() -> list[str | Column]:
+    """What a typed count shares with its recounts: the day, warehouse and SKU."""
+    return [F.to_date("snapshot_date"), "warehouse_id", "sku_id"]
+
+
 def latest_count_per_day(counts: DataFrame) -> DataFrame:
     """Of typed counts, the latest update per day, warehouse and SKU."""
-    return keep_latest(counts, [F.to_date("snapshot_date"), "warehouse_id", "sku_id"])
+    return keep_latest(counts, count_key())

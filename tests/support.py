@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from stockwarden.session import settings
 from stockwarden.sources.files import Folder
 
 
@@ -61,6 +62,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that go through a shuffle on the way."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.toArrow()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 class Interrupted(Exception):
     """Stands for a job that is killed."""
 

@@ -1,12 +1,14 @@
 """Merged deliveries equal a rebuild, whatever their order, repeats and interruptions."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
+from stockwarden.incremental.merge import upsert_latest
 from stockwarden.incremental.products import merge_product_versions
 from stockwarden.incremental.sales import restate_sales, store_sales_fact, upsert_sales
-from stockwarden.incremental.snapshots import refresh_snapshot_days
+from stockwarden.incremental.snapshots import merge_counts, refresh_snapshot_days
 from stockwarden.mart.dimensions import dim_product
 from stockwarden.operators.frames import materialize
 from stockwarden.plans.build import Build
@@ -15,7 +17,7 @@ from stockwarden.staging.master import clean_product
 from stockwarden.staging.orders import SALES_KEY
 from stockwarden.statements import statement
 from tests.feeds import day, raw, tangled_feeds, write_feeds
-from tests.support import assert_same_rows, interrupted, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, shuffled_rows, tuples
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -66,6 +68,29 @@ def test_a_narrow_delivery_does_not_even_read_the_rows_of_other_files(spark, tmp
         stored.collect()
 
 
+@pytest.mark.parametrize("layout", ["key ranges", "days"])
+def test_a_small_change_does_not_shuffle_the_other_rows_of_its_files(spark, tmp_path, layout):
+    def counts(ids, updated):
+        return ids.selectExpr(
+            f"timestamp_seconds({updated}) AS snapshot_date",
+            "string(NULL) AS warehouse_id",
+            "string(nullif(id, 0)) AS sku_id",
+            f"{updated} AS record_updated_at",
+            "0 AS ingestion_timestamp",
+        )
+
+    table = StoredTable(spark, str(tmp_path), "counts")
+    table.replace(counts(spark.range(20_000, numPartitions=2), "5"))
+    changes = materialize(counts(spark.range(0, 20_001, 5000, 1), "IF(id = 5000, 1, 9)"), "changes")
+    with mock.patch.object(table, "replace", wraps=table.replace) as replace:
+        if layout == "days":
+            merge_counts(table, changes, [date(1970, 1, 1)], "late")
+        else:
+            upsert_latest(table, changes, ["warehouse_id", "sku_id"], "late")
+    assert_same_rows(table.read(), counts(spark.range(20_001), "IF(id % 5000 = 0 AND id != 5000, 9, 5)"))
+    assert shuffled_rows(replace.call_args.args[0]) < 100
+
+
 def test_the_merged_dimension_equals_a_rebuild_after_every_delivery(spark, tmp_path, either_join):
     first, second, third = thirds(spark, "product_scd")
     merge_product_versions(first, str(tmp_path), "a")

@@ -1,6 +1,7 @@
 """The general operators against brute force, and under hot keys."""
 
 import random
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from stockwarden.operators.components import component_roots
 from stockwarden.operators.frames import materialize
 from stockwarden.operators.history import governing_periods, repair_history, with_next_start
-from stockwarden.operators.joins import join_in_force, lookup_join, with_keys, without_keys
+from stockwarden.operators.joins import join_in_force, lookup_join, sift, with_keys, without_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine, valid_rows
 from stockwarden.operators.ranges import in_key_ranges, with_line_numbers
 from stockwarden.session import settings
 from stockwarden.sources.feeds import read_feed
 from stockwarden.staging.stock import clean_movements
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, shuffled_rows, tuples
 
 VERSIONS = "key string, effective_from timestamp, effective_to timestamp, is_current boolean, number int"
 
@@ -143,6 +144,15 @@ def test_a_proxy_spares_the_rows_from_being_computed_before_the_join(spark, no_b
     assert "_salt" in physical_plan(lookup_join(rows, keys, ["key"], proxy=keys))
 
 
+def test_a_shuffled_lookup_sorts_by_a_number_that_tells_keys_apart(spark, no_broadcast):
+    rows = spark.range(100).selectExpr("concat('SKU-0000', id) AS key", "id")
+    joined = lookup_join(rows, rows.withColumnRenamed("id", "found"), ["key"])
+    plan = physical_plan(joined)
+    assert set(re.findall(r"Sort \[(\w+)#", plan)) == {"_salt", "_lookup__salt"}
+    assert re.search(r"_key_hash#\w+ \^", plan)
+    assert tuples(joined, "id", "found") == [(number, number) for number in range(100)]
+
+
 def test_governing_periods_give_each_instant_the_newest_version_in_force(spark):
     repaired = repair_history(spark.createDataFrame(random_history(random.Random(4), 14), VERSIONS), ["key"])
     versions = tuples(repaired, "key", "effective_from", "effective_to", "number")
@@ -186,6 +196,23 @@ def test_the_key_filter_spreads_a_hot_key(spark, no_broadcast):
         assert largest_share(with_keys(rows, rows.select("key"))) < 0.2
 
 
+def test_the_key_filter_shuffles_few_rows_beyond_those_listed(spark, no_broadcast):
+    rows = spark.range(50_000).selectExpr("nullif('SO-' || id DIV 2, 'SO-0') AS name", "nullif(id % 2, 0) AS line")
+    keys = spark.createDataFrame([("SO-7", 1), ("SO-8", None), (None, None), ("SO-9", 5)] * 2, "name string, line int")
+    listed, others = with_keys(rows, keys), without_keys(rows, keys)
+    assert tuples(listed) == [(None, None), ("SO-7", 1), ("SO-8", None)]
+    assert_same_rows(listed.union(others), rows)
+    assert shuffled_rows(listed) < 100 and shuffled_rows(others) < 100
+
+
+def test_an_overfull_bloom_filter_changes_no_result(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("stockwarden.operators.joins._FILTER_WORDS", 2)
+    rows, keys = spark.range(2000), spark.range(50)
+    assert 50 < sift(rows, keys, ["id"])[0].count() < 2000
+    assert_same_rows(with_keys(rows, keys), keys)
+    assert_same_rows(without_keys(rows, keys), spark.range(50, 2000))
+
+
 def test_stray_keys_do_not_stretch_the_range_of_the_others(spark):
     keys = spark.createDataFrame([(key,) for key in ("", None, "UNKNOWN", "SO-500", "SO-520")], "id string")
     stored = spark.createDataFrame([(key,) for key in (None, "SO-100", "SO-510", "SO-900", "UNKNOWN")], "id string")
