@@ -21,13 +21,18 @@ _DIALECT = {
 }
 
 
-def write_extract(raw: DataFrame, path: str) -> None:
-    """Write a feed as CSV files into a new folder. Null is written as an empty field."""
-    raw.write.options(**_DIALECT, quoteAll=True).csv(path)
+def write_extract(raw: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write a feed as CSV files into a new folder. Null is written as an empty field.
+
+    Plain files, with ``compression="none"``, take about ten times the space of the stored table.
+    Compressing them costs the reader no parallelism, since it never splits a file.
+    """
+    writer = raw.write.options(**_DIALECT, quoteAll=True).option("zlib.compress.level", "BEST_SPEED")
+    writer.csv(path, compression=compression)
 
 
 def read_extract(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read a feed's CSV files as text, with ``''`` for empty fields.
+    """Read a feed's CSV files, plain or compressed, as text, with ``''`` for empty fields.
 
     The job fails on a file whose header is not the feed's, and on a row with too few or too many
     fields. Values may span lines, so each file is read by one task: deliver a large feed as many files.

@@ -1,5 +1,6 @@
 """Feeds, CSV extracts and stored tables."""
 
+import gzip
 from pathlib import Path
 from unittest import mock
 
@@ -33,6 +34,17 @@ def test_every_value_survives_a_csv_extract(spark, tmp_path):
     assert_same_rows(read_extract(spark, f"{tmp_path}/csv", "fx_rates"), original.fillna(""))
 
 
+def test_an_extract_is_the_same_csv_text_in_a_fraction_of_the_space(spark, tmp_path):
+    original = raw(spark, "sales", *({"order_id": f"SO-{number}"} for number in range(500))).coalesce(1)
+    write_extract(original, f"{tmp_path}/packed")
+    [packed] = tmp_path.glob("packed/part-*")
+    text = gzip.decompress(packed.read_bytes())
+    assert packed.stat().st_size < len(text) / 5
+    write_extract(original, f"{tmp_path}/plain", compression="none")
+    assert [file.read_bytes() for file in tmp_path.glob("plain/*.csv")] == [text]
+    assert_same_rows(read_extract(spark, f"{tmp_path}/packed", "sales"), original.fillna(""))
+
+
 def test_an_extract_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     (tmp_path / "rates.csv").write_bytes(f'\ufeff{HEADER}\r\n1,,"",4, 5 ,6,7,8\r\n'.encode())
     assert tuples(read_extract(spark, str(tmp_path), "fx_rates")) == [("1", "", "", "4", " 5 ", "6", "7", "8")]
