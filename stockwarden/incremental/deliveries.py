@@ -20,6 +20,7 @@ from stockwarden.operators.latest import RECENCY
 from stockwarden.plans.build import FED_TABLES, MART_TABLES, REFRESHED_TABLES, RISK_TABLES, Build
 from stockwarden.plans.concurrency import run_together
 from stockwarden.quality.controls import mart_totals
+from stockwarden.session import STORAGE_SETTINGS, settings
 from stockwarden.sources.feeds import check_feed
 from stockwarden.sources.tables import StoredTable
 from stockwarden.staging.master import POLICY_KEY, POLICY_VERSION_KEY, PRODUCT_VERSION_KEY
@@ -69,7 +70,7 @@ def apply_delivery(spark: SparkSession, build_dir: str, feeds: Mapping[str, Data
     missing = [name for name in FED_TABLES if not StoredTable(spark, build_dir, name).exists()]
     if missing:
         raise FileNotFoundError(f"{build_dir} lacks {', '.join(missing)}; run a full refresh first")
-    with temporary_scratch(spark):
+    with settings(spark, STORAGE_SETTINGS), temporary_scratch(spark):
         change = _Change(spark, build_dir, feeds, delivery)
         run_together(spark, change.merge, list(change.touched))
         for step in _CARRIED:

@@ -295,7 +295,7 @@ class Build(TableSet):
     @table
     def recon_inventory(self) -> DataFrame:
         return reconciliation.reconcile_inventory(
-            self.receipt_totals, self.warehouse_sales, self.movement_totals, self.closing_counts
+            self.receipt_totals, self._sales_to_sum(), self.movement_totals, self.closing_counts
         )
 
     @table
@@ -308,7 +308,7 @@ class Build(TableSet):
 
     @table
     def daily_demand(self) -> DataFrame:
-        return demand.daily_demand(self.warehouse_sales if self.is_kept("warehouse_sales") else self.dated_sales)
+        return demand.daily_demand(self._sales_to_sum())
 
     @table
     def sku_demand(self) -> DataFrame:
@@ -396,6 +396,10 @@ class Build(TableSet):
             return getattr(self, f"fact_{feed}")
         return self._product_fact(feed, "sku_id", facts.EVENT_TIMES[feed], "is_valid_record", *columns)
 
+    def _sales_to_sum(self) -> DataFrame:
+        """The daily sums if they are at hand, or else the lines: a day's sum is hardly smaller, and takes a shuffle."""
+        return self.warehouse_sales if self.is_kept("warehouse_sales") else self.dated_sales
+
     def _fact_keys(self) -> dict[str, DataFrame]:
         return {feed: self._narrow_fact(feed) for feed in facts.EVENT_TIMES}
 

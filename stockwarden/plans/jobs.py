@@ -13,6 +13,7 @@ from stockwarden.plans.concurrency import run_together
 from stockwarden.plans.options import AS_BUILT, Options
 from stockwarden.quality.controls import mart_totals, staging_counts
 from stockwarden.risk.exposure import action_list
+from stockwarden.session import STORAGE_SETTINGS, settings
 
 
 def build_staging_layer(
@@ -48,7 +49,8 @@ def full_refresh(
     """
     build = Build(spark, source_dir, output_dir, options, run_id or _fingerprint(spark, source_dir, options))
     _checked_feeds(build)
-    build.store(*REFRESHED_TABLES)
+    with settings(spark, STORAGE_SETTINGS):
+        build.store(*REFRESHED_TABLES)
     return _headline_figures(build)
 
 

@@ -15,10 +15,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Settings under which a build writes its tables, in any session. Spark's default for instants, INT96,
+# is a byte string that has to be converted value by value on every write and read.
+STORAGE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Further settings for a session that the library starts itself.
 RECOMMENDED_SETTINGS = {
+    **STORAGE_SETTINGS,
     "spark.ui.enabled": "false",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds classes to its session. With isolation, compiling a stage asks for each unknown name over the network.

@@ -12,11 +12,12 @@ from stockwarden.plans.options import Options
 from stockwarden.risk import jobs as risk
 from stockwarden.risk.exposure import Assumptions
 from stockwarden.risk.projection import Restock
+from stockwarden.session import settings
 from stockwarden.sources.feeds import FEEDS, FeedSchemaError
 from stockwarden.sources.tables import StoredTable
 from stockwarden.statements import statement
 from tests.feeds import day, feed_table, write_feeds
-from tests.support import assert_same_rows, interrupted, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, shuffled_rows, tuples
 
 # Twenty units received and three sold on each of four days: eight are left, for under three days.
 STORY = {
@@ -73,6 +74,29 @@ def test_changed_input_replaces_every_table(spark, tmp_path):
     assert spark.table("fact_sales").count() == 0
 
 
+def test_a_refresh_stores_instants_as_numbers_and_leaves_the_session_as_it_was(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with settings(spark, {setting: "INT96"}):
+        full_refresh(spark, write_feeds(tmp_path / "source", **STORY), f"{tmp_path}/output")
+        assert spark.conf.get(setting) == "INT96"
+    schemas = [pq.read_metadata(file).schema for file in tmp_path.glob("output/**/*.parquet")]
+    kinds = {column.physical_type for schema in schemas for column in schema}
+    assert "INT64" in kinds and "INT96" not in kinds
+
+
+def test_reconciling_stock_does_not_shuffle_sales_day_by_day(spark, story_build):
+    lines = spark.range(2000, numPartitions=1).selectExpr(
+        "'P' AS product_sk",
+        "'W' AS warehouse_id",
+        "timestamp_seconds(id * 86400) AS order_timestamp",
+        "1L AS fulfilled_qty",
+    )
+    stored = Build(spark, story_build[0]).named(["receipt_totals", "movement_totals", "closing_counts"])
+    stock = Build.of(spark, Options(), fact_sales=lines, **stored).recon_inventory
+    assert ("P", 2000) in tuples(stock, "product_sk", "total_sold_qty")
+    assert shuffled_rows(stock) < 100
+
+
 def test_a_faulty_feed_is_found_before_anything_is_written(spark, tmp_path):
     source = write_feeds(tmp_path / "source", **STORY)
     pq.write_table(feed_table("fx_rates", [{}]).drop_columns("batch_id"), f"{source}/raw_fx_rates.parquet")
