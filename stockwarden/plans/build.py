@@ -14,6 +14,7 @@ from stockwarden.functions.measures import overall
 from stockwarden.inventory import counts, ledger
 from stockwarden.logistics import carriers
 from stockwarden.mart import dimensions, facts, reconciliation
+from stockwarden.operators.frames import union_all
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.operators.typed import type_columns
 from stockwarden.plans.options import AS_BUILT, Options, with_changes
@@ -83,6 +84,10 @@ REFRESHED_TABLES = (*{**CLEAN_TABLES, **FED_TABLES}, *MART_TABLES, *RISK_TABLES,
 # The small summaries that stock and risk tables are made of. Holding them takes one pass per large feed.
 STOCK_SUMMARIES = ("dim_product", "warehouse_sales", "movement_totals", "receipt_totals", "closing_counts")
 
+# The clean tables behind the facts that are tied to a product, and those that give no exception reasons.
+_FACT_SOURCES = tuple(f"clean_{feed}" for feed in facts.EVENT_TIMES)
+_HISTORIES = ("clean_product", "clean_policy")
+
 # What sets an option apart from the tables among a stored table's inputs.
 _OPTION = "option "
 
@@ -137,6 +142,12 @@ class Build(TableSet):
             return json.dumps(asdict(self.options)[name.removeprefix(_OPTION)])
         return super().version(name)
 
+    def store(self, *names: str) -> Self:
+        if set(CHECK_TABLES) <= set(names):
+            # Each tally serves several checks. It is computed when the first one that is out of date asks for it.
+            self._mark(self._held, ["sku_tally", "other_tally", "fact_tally"])
+        return super().store(*names)
+
     def money(self) -> FieldType:
         """How amounts are read."""
         return GROUPED_MONEY if self.option("grouped_money") else MONEY
@@ -365,13 +376,26 @@ class Build(TableSet):
     def carrier_trips(self) -> DataFrame:
         return carriers.trips(transport.latest_shipments(self.clean_shipments), self.shipment_milestones)
 
+    @table
+    def sku_tally(self) -> DataFrame:
+        return checks.clean_tally(self._fact_sources(), "sku_id")
+
+    @table
+    def other_tally(self) -> DataFrame:
+        others = [name for name in CLEAN_TABLES if name not in (*_FACT_SOURCES, *_HISTORIES)]
+        return checks.clean_tally(self.named(others))
+
+    @table
+    def fact_tally(self) -> DataFrame:
+        return checks.fact_tally(self._fact_keys())
+
     @table
     def validate_fanout(self) -> DataFrame:
-        return checks.fanout(self._fact_sources(), self._fact_keys())
+        return checks.fanout(self._source_tally(), self.fact_tally)
 
     @table
     def validate_unmatched_products(self) -> DataFrame:
-        return checks.unmatched_products(self._fact_sources(), self._fact_keys(), self.dim_product)
+        return checks.unmatched_products(self.sku_tally, self.fact_tally, self.dim_product)
 
     @table
     def validate_scd_overlap(self) -> DataFrame:
@@ -379,12 +403,12 @@ class Build(TableSet):
 
     @table
     def validate_quarantine_reasons(self) -> DataFrame:
-        with_reasons = [name for name in CLEAN_TABLES if name not in ("clean_product", "clean_policy")]
-        return checks.quarantine_reasons(self.named(with_reasons))
+        return checks.quarantine_reasons(union_all([self._source_tally(), self.other_tally]))
 
     @table
     def validate_quality_summary(self) -> DataFrame:
-        return checks.quality_summary(self.named(list(CLEAN_TABLES)), self.recon_inventory, self.recon_lead_times)
+        tallies = [self._source_tally(), self.other_tally, checks.clean_tally(self.named(_HISTORIES))]
+        return checks.quality_summary(union_all(tallies), self.recon_inventory, self.recon_lead_times)
 
     def _product_fact(self, feed: str, *columns: str) -> DataFrame:
         clean = getattr(self, f"clean_{feed}").select(*columns or "*")
@@ -400,8 +424,12 @@ class Build(TableSet):
         """The daily sums if they are at hand, or else the lines: a day's sum is hardly smaller, and takes a shuffle."""
         return self.warehouse_sales if self.is_kept("warehouse_sales") else self.dated_sales
 
+    def _source_tally(self) -> DataFrame:
+        """The facts' clean tables tallied by SKU if that is at hand, or else by verdict alone."""
+        return self.sku_tally if self.is_kept("sku_tally") else checks.clean_tally(self._fact_sources())
+
     def _fact_keys(self) -> dict[str, DataFrame]:
-        return {feed: self._narrow_fact(feed) for feed in facts.EVENT_TIMES}
+        return {f"fact_{feed}": self._narrow_fact(feed) for feed in facts.EVENT_TIMES}
 
     def _fact_sources(self) -> dict[str, DataFrame]:
-        return {feed: getattr(self, f"clean_{feed}") for feed in facts.EVENT_TIMES}
+        return {name: getattr(self, name) for name in _FACT_SOURCES}

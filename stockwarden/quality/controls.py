@@ -45,11 +45,13 @@ def staging_counts(raw: Mapping[str, DataFrame], clean: Mapping[str, DataFrame])
     )
 
 
-def verdicts(clean: DataFrame) -> DataFrame:
-    """``quarantined`` and its ``exception_reason`` for any clean table, even one without flag or reasons."""
+def verdicts(clean: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns``, ``quarantined`` and ``exception_reason`` of any clean table, even without flag or reasons."""
     quarantined = "NOT is_valid_record" if "is_valid_record" in clean.columns else "false"
     reason = "exception_reason" if "exception_reason" in clean.columns else "string(NULL)"
-    return clean.selectExpr(f"{quarantined} AS quarantined", f"IF({quarantined}, {reason}, NULL) AS exception_reason")
+    return clean.selectExpr(
+        *columns, f"{quarantined} AS quarantined", f"IF({quarantined}, {reason}, NULL) AS exception_reason"
+    )
 
 
 def mart_totals(mart: Mapping[str, DataFrame]) -> DataFrame:

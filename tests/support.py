@@ -1,6 +1,7 @@
 """Helpers to compare results, look at plans and interrupt jobs."""
 
 import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stockwarden.session import settings
 from stockwarden.sources.files import Folder
@@ -76,6 +77,29 @@ def shuffled_rows(rows: DataFrame) -> int:
         return written(fresh._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def scanned_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that gets a stored table's name for each scan of it in what the block writes or collects."""
+    names: list[str] = []
+    frame = type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame.collect
+
+    def noted(rows: DataFrame) -> DataFrame:
+        names.extend(re.findall(r"Location: [^\[]*\[[^,\]]*/(\w+)/data/write=", physical_plan(rows)))
+        return rows
+
+    def noted_write(writer: DataFrameWriter, path: str) -> None:
+        noted(writer._df)
+        write(writer, path)
+
+    with (
+        settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}),
+        mock.patch.object(DataFrameWriter, "parquet", noted_write),
+        mock.patch.object(frame, "collect", lambda rows: collect(noted(rows))),
+    ):
+        yield names
+
+
 class Interrupted(Exception):
     """Stands for a job that is killed."""
 
