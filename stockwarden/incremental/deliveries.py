@@ -2,20 +2,21 @@
 
 Only the delivered raw rows are cleaned. They are merged into the tables that feeds go straight into,
 and the tables that follow from those row by row are redone for the touched keys alone.
+Rows that supersede nothing are added to their fact without a look at the stored ones.
 Reconciliations, forecast, risk and checks depend on all history, and are rebuilt from the stored facts.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.incremental.merge import replace_keys, upsert_latest
 from stockwarden.incremental.snapshots import merge_counts
 from stockwarden.mart.facts import EVENT_TIMES
 from stockwarden.operators.frames import materialize, temporary_scratch, union_all
-from stockwarden.operators.joins import lookup_join
+from stockwarden.operators.joins import lookup_join, without_keys
 from stockwarden.operators.latest import RECENCY
 from stockwarden.plans.build import FED_TABLES, MART_TABLES, REFRESHED_TABLES, RISK_TABLES, Build
 from stockwarden.plans.concurrency import run_together
@@ -50,13 +51,17 @@ _CARRIED = (
     {"dim_product": ("clean_product", ["sku_id"])},
     {
         "fact_sales": ("clean_sales", SALES_KEY),
-        "fact_movements": ("clean_movements", ["movement_id"]),
+        # Only a new product version has stored movements redone, so their time is what narrows the scans.
+        "fact_movements": ("clean_movements", ["movement_timestamp", "movement_id"]),
         "fact_snapshots": ("clean_snapshots", ["snapshot_date"]),
         "fact_purchase_orders": ("clean_purchase_orders", PURCHASE_ORDER_KEY),
         "fact_receipts": ("clean_receipts", ["receipt_id"]),
     },
 )
 
+# A new version can cut the one before it to a second ahead of its own start, and changes nothing earlier.
+_CHANGED_SINCE = "min(effective_from) - INTERVAL 1 SECOND"
+
 
 def apply_delivery(spark: SparkSession, build_dir: str, feeds: Mapping[str, DataFrame], delivery: str) -> DataFrame:
     """Apply raw rows, by feed name, to the output of a full refresh; returns control totals per table.
@@ -88,6 +93,7 @@ class _Change:
         raw = {f"raw_{feed}": check_feed(rows, feed) for feed, rows in feeds.items()}
         fed = [name for name, feed in FED_TABLES.items() if feed in feeds]
         self.touched = Build.of(spark, self.options, **raw).hold(*fed).named(fed)
+        self.products_since = _first_change(self.touched["product_entries"]) if "product_entries" in fed else None
         self.build().update(*fed)
 
     def build(self) -> Build:
@@ -97,8 +103,7 @@ class _Change:
     def merge(self, name: str) -> None:
         """Merge the cleaned rows into a fed table."""
         table, rows = self._table(name), self.touched[name]
-        key = SHIPMENT_KEY if name == "clean_shipments" and self.options.latest_shipments_only else _LATEST_BY.get(name)
-        if key:
+        if key := self._latest_by(name):
             upsert_latest(table, rows, key, self.label, MILESTONE_RECENCY if name == "clean_telemetry" else RECENCY)
         elif name == "clean_snapshots":
             merge_counts(table, rows, _counted_days(rows), self.label)
@@ -115,28 +120,47 @@ class _Change:
             if self.label in table.labels() and (keys := self._keys(name, source, key)) is not None:
                 self.touched[name] = keys
             return
-        keys = self.touched[name] = materialize(self._keys(name, source, key), "keys")
         renewed = {**made_from, **{other: build.version(other) for other in changed}}
+        keys, added = self._keys(name, source, key), self._added(source)
+        if keys is None:
+            table.replace(getattr(build.given(**{source: added}), name), self.label, files=(), made_from=renewed)
+            return
+        keys = self.touched[name] = materialize(keys, "keys")
         origin = self._table(source)
         if name == "fact_snapshots":
             days = _counted_days(keys)
             rows = build.given(clean_snapshots=origin.read(origin.files_of_days(days))).fact_snapshots
             table.replace(rows, self.label, table.files_of_days(days), made_from=renewed)
         else:
-            rows = getattr(build.given(**{source: materialize(origin.rows_with(keys), source)}), name)
-            replace_keys(table, keys, rows, self.label, renewed)
+            even = tuple(key) == self._latest_by(source)
+            to_redo = origin.rows_with(keys, even)
+            if added is not None:
+                to_redo = to_redo.unionByName(without_keys(added, keys))
+            rows = getattr(build.given(**{source: materialize(to_redo, source)}), name)
+            stored_keys, files = table.locate(keys, even)
+            replace_keys(table, stored_keys, rows, self.label, renewed, files, even)
+
+    def _latest_by(self, name: str) -> Sequence[str] | None:
+        """The key of which a table keeps only the latest row, if it is merged by key."""
+        latest_shipments = name == "clean_shipments" and self.options.latest_shipments_only
+        return SHIPMENT_KEY if latest_shipments else _LATEST_BY.get(name)
+
+    def _added(self, source: str) -> DataFrame | None:
+        """The delivered rows of a fact's source, if they supersede nothing there."""
+        keeps_repeats = source in ("clean_movements", "clean_shipments") and not self._latest_by(source)
+        return self.touched.get(source) if keeps_repeats else None
 
     def _keys(self, name: str, source: str, key: Sequence[str]) -> DataFrame | None:
-        """The keys touched in the source, and those of stored rows that new orders or product versions concern."""
-        parts = [self.touched[source]] if source in self.touched else []
+        """The keys updated in the source, and those of stored rows that new orders or product versions concern."""
+        parts = [self.touched[source]] if source in self.touched and self._added(source) is None else []
         if name == "clean_receipts" and "clean_purchase_orders" in self.touched:
             parts.append(self._table(source).rows_with(self.touched["clean_purchase_orders"].select("po_id").dropna()))
         at = EVENT_TIMES.get(name.removeprefix("fact_"))
         if at and "product_entries" in self.touched:
-            # A new version can cut the one before it to a second ahead of its own start, and changes nothing earlier.
-            since = F.expr("min(effective_from) - INTERVAL 1 SECOND AS since")
-            skus = self.touched["product_entries"].groupBy("sku_id").agg(since)
-            events = self._table(source).read().where("is_valid_record").select(*{*key, "sku_id", at})
+            skus = self.touched["product_entries"].groupBy("sku_id").agg(F.expr(f"{_CHANGED_SINCE} AS since"))
+            recent = self._table(source).read_since(F.to_date(self.products_since))
+            events = recent.where("is_valid_record").where(F.col(at) >= self.products_since)
+            events = events.select(*{*key, "sku_id", at})
             parts.append(lookup_join(events, skus, ["sku_id"]).where(F.col(at) >= F.col("since")))
         return union_all(part.select(*key) for part in parts).distinct() if parts else None
 
@@ -151,5 +175,10 @@ class _Change:
         return StoredTable(self.spark, self.build_dir, name)
 
 
+def _first_change(entries: DataFrame) -> Column:
+    """The first instant that new product entries can change, as a constant that scans skip files by; else null."""
+    return F.timestamp_micros(F.lit(entries.selectExpr(f"unix_micros({_CHANGED_SINCE})").first()[0]))
+
+
 def _counted_days(counts: DataFrame) -> list[date | None]:
     return [day for (day,) in counts.select(F.to_date("snapshot_date")).distinct().collect()]

@@ -34,7 +34,7 @@ def merge(
     if label in table.labels():
         return table.current().paths
     if files is None:
-        files = table.files_holding(changes.select(*key))
+        files = table.files_holding(changes.select(*key), even=True)
 
     def in_ranges(both: DataFrame) -> DataFrame:
         return combine(both.repartitionByRange(*key)).selectExpr(*changes.columns)
@@ -82,9 +82,19 @@ def add_totals(
 
 
 def replace_keys(
-    table: StoredTable, keys: DataFrame, rows: DataFrame, label: str, made_from: Mapping[str, str] | None = None
+    table: StoredTable,
+    keys: DataFrame,
+    rows: DataFrame,
+    label: str,
+    made_from: Mapping[str, str] | None = None,
+    files: Collection[str] | None = None,
+    even: bool = False,
 ) -> None:
-    """Put the rows in place of all stored rows with any of the keys. Doing so twice changes nothing."""
-    files = table.files_holding(keys)
-    others = without_keys(table.read(files), keys) if files else rows.limit(0)
+    """Put the rows in place of all stored rows with any of the keys. Doing so twice changes nothing for those keys.
+
+    A caller that has looked up the ``files`` passes them on. ``even`` is as in ``with_keys``.
+    """
+    if files is None:
+        files = table.files_holding(keys, even)
+    others = without_keys(table.read(files), keys, even) if files else rows.limit(0)
     table.replace(others.unionByName(rows), label, files, made_from=made_from)

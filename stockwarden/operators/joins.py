@@ -91,20 +91,21 @@ def join_in_force(
     ).drop(start, end, "_slice")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, even: bool = False) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null equals null.
 
     If the keys are too many to broadcast, only the rows that pass a Bloom filter of them are shuffled.
+    ``even`` says that no key has many rows, as in a deduplicated table, which spares the scan for hot keys.
     """
     candidates = rows if fits_broadcast(keys) else sift(rows, keys, keys.columns)[0]
-    return _marked(candidates, keys, rows).where("_is_listed").select(*rows.columns)
+    return _marked(candidates, keys, rows, even).where("_is_listed").select(*rows.columns)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, even: bool = False) -> DataFrame:
     """The rows that ``with_keys`` leaves out."""
 
     def unlisted(candidates: DataFrame) -> DataFrame:
-        return _marked(candidates, keys, rows).where("_is_listed IS NULL").select(*rows.columns)
+        return _marked(candidates, keys, rows, even).where("_is_listed IS NULL").select(*rows.columns)
 
     if fits_broadcast(keys):
         return unlisted(rows)
@@ -128,11 +129,12 @@ def sift(rows: DataFrame, listed: DataFrame, key: Sequence[str | Column]) -> tup
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
-def _marked(rows: DataFrame, keys: DataFrame, proxy: DataFrame) -> DataFrame:
+def _marked(rows: DataFrame, keys: DataFrame, proxy: DataFrame, even: bool) -> DataFrame:
     # Structs compare their null fields as equal.
     packed = F.struct(*keys.columns).alias("_key")
     listed = keys.distinct().select(packed, F.lit(True).alias("_is_listed"))
-    return lookup_join(rows.select("*", packed), listed, ["_key"], proxy=proxy.select(packed))
+    to_weigh = proxy.limit(0) if even else proxy
+    return lookup_join(rows.select("*", packed), listed, ["_key"], proxy=to_weigh.select(packed))
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], condition: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwarden.operators.frames import materialize
 from stockwarden.operators.joins import with_keys
 from stockwarden.operators.ranges import in_key_ranges
 from stockwarden.session import configure
@@ -100,20 +101,22 @@ class StoredTable:
         days = {_day_of(path) for path in self.files()} - {None, _NULL_FOLDER}
         return F.lit(max(days, default=date.min.isoformat())).cast("date")
 
-    def rows_with(self, keys: DataFrame) -> DataFrame:
-        """The rows with any of the keys. Files outside the keys' ranges are skipped by their statistics."""
-        return with_keys(self.read().where(in_key_ranges(keys)), keys)
+    def rows_with(self, keys: DataFrame, even: bool = False) -> DataFrame:
+        """The rows that ``with_keys`` keeps. Files outside the keys' ranges are skipped by their statistics."""
+        return with_keys(self.read().where(in_key_ranges(keys)), keys, even)
 
     def files(self) -> set[str]:
         """The current data files."""
         return {file for path in self.current().paths for file in self._files_in(path)}
 
-    def files_holding(self, keys: DataFrame) -> set[str]:
+    def files_holding(self, keys: DataFrame, even: bool = False) -> set[str]:
         """The data files with a row for any of the keys. Only key columns within the keys' ranges are read."""
-        if not self.exists():
-            return set()
-        located = with_keys(self.read().select(*keys.columns, "_metadata.file_path").where(in_key_ranges(keys)), keys)
-        return {_relative(unquote(row.file_path)) for row in located.select("file_path").distinct().collect()}
+        return _files_of(self._places(keys, even)) if self.exists() else set()
+
+    def locate(self, keys: DataFrame, even: bool = False) -> tuple[DataFrame, set[str]]:
+        """Those of the keys that are already stored, and the ``files_holding`` them, from the same scan."""
+        places = materialize(self._places(keys, even), "places")
+        return places.select(*keys.columns), _files_of(places)
 
     def files_of_days(self, days: Iterable[date | None]) -> set[str]:
         """The data files that may hold rows of the days: those in their folders, and any outside a day folder."""
@@ -196,6 +199,11 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
         return reader.parquet(*(f"{self.path}/data/{path}" for path in paths), recursiveFileLookup=True)
 
+    def _places(self, keys: DataFrame, even: bool) -> DataFrame:
+        """The key and ``file_path`` of every row with any of the keys."""
+        rows = self.read().select(*keys.columns, "_metadata.file_path")
+        return with_keys(rows.where(in_key_ranges(keys)), keys, even)
+
     def _files_in(self, path: str) -> list[str]:
         if path.endswith(".parquet"):
             return [path]
@@ -246,6 +254,10 @@ def publish_views(spark: SparkSession, output_dir: str, database: str) -> DataFr
     return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary")
 
 
+def _files_of(places: DataFrame) -> set[str]:
+    return {_relative(unquote(row.file_path)) for row in places.select("file_path").distinct().collect()}
+
+
 def _relative(path: str) -> str:
     return path.rpartition("/data/")[2]
 

@@ -20,7 +20,7 @@ from stockwarden.quality.jobs import validate_fanout
 from stockwarden.sources.tables import StoredTable
 from stockwarden.statements import expand, statement_names
 from tests.feeds import day, raw, tangled_feeds, write_feeds
-from tests.support import assert_same_rows, interrupted, physical_plan, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, physical_plan, run_sql, scanned_tables, tuples
 
 # Five units sold, five more at a price that the standard rules cannot read, and a receipt without its order.
 FEEDS = {
@@ -75,6 +75,33 @@ def test_late_orders_and_versions_reach_stored_rows(spark, built):
     assert early_counts and early_counts < StoredTable(spark, built, "fact_snapshots").files()
 
 
+def test_new_movements_and_shipments_are_added_without_searching_the_stored_ones(spark, built):
+    # Made-up rows: a repeat, and one without its id.
+    rows = {"movements": [{}, {}, {"movement_id": None}], "shipments": [{}, {}, {"shipment_id": None}]}
+    with scanned_tables(spark) as scanned:
+        totals = apply_delivery(spark, built, {feed: raw(spark, feed, *rows[feed]) for feed in rows}, "new")
+    assert {("fact_movements", 2), ("fact_shipments", 2)} < set(tuples(totals, "table_name", "row_count"))
+    # What is left are the scans for the checks and the reconciliations.
+    left = {"clean_movements": 1, "clean_shipments": 1, "fact_movements": 2, "fact_shipments": 1}
+    assert {name: scanned.count(name) for name in left} == left
+
+
+def test_versions_that_come_with_repeated_movements_redo_each_row_once(spark, built, tmp_path, no_broadcast):
+    # Made-up movements under one id: before a new version, in the second that it cuts off, after it, and undated.
+    moves = [{"movement_timestamp": at} for at in (day(0), f"{day(4)} 23:59:59", day(9), day(9), None)]
+    moves += [{"sku_id": "SKU-2"}, {"sku_id": None}, {"movement_id": None}]
+    versions = [{"effective_to": day(30), "record_updated_at": day(40)}, {"effective_from": day(5)}]
+    versions += [{"effective_from": None}]
+    for count, version in enumerate(versions, 1):
+        feeds = {"movements": raw(spark, "movements", *moves), "product_scd": raw(spark, "product_scd", version)}
+        apply_delivery(spark, built, feeds, f"d{count}")
+        so_far = {**FEEDS, "movements": moves * count, "product_scd": [{}, *versions[:count]]}
+        source = write_feeds(tmp_path / f"source-{count}", **so_far)
+        for name in ("fact_movements", "fact_sales", "fact_snapshots"):
+            assert_same_rows(StoredTable(spark, built, name).read(), run_sql(source, expand(f"FROM {name}")))
+    assert StoredTable(spark, built, "fact_movements").labels()[1:] == ["d1", "d2", "d3"]
+
+
 def test_reports_recompute_what_a_single_merge_has_left_behind(spark, built):
     upsert_sales(raw(spark, "sales", LATE_LINE), built, "d1")
     assert tuples(daily_sales_series(spark, built), "units") == [(105,)]

@@ -17,7 +17,7 @@ from stockwarden.staging.master import clean_product
 from stockwarden.staging.orders import SALES_KEY
 from stockwarden.statements import statement
 from tests.feeds import day, raw, tangled_feeds, write_feeds
-from tests.support import assert_same_rows, interrupted, run_sql, shuffled_rows, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, scanned_tables, shuffled_rows, tuples
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
@@ -54,6 +54,15 @@ def test_a_delivery_leaves_the_files_of_other_orders_alone(spark, tmp_path):
     assert tuples(table.read(), "order_id", "ordered_qty") == [("NEW", 9), ("OLD", 5)]
 
 
+def test_a_table_with_one_row_per_key_is_not_searched_for_hot_keys(spark, tmp_path, no_broadcast):
+    upsert_sales(raw(spark, "sales", {"order_id": "SO-2"}), str(tmp_path), "a")
+    new = [{"order_id": order} for order in ("SO-1", "SO-3", "SO-3", None)]
+    with scanned_tables(spark) as scanned:
+        stored = upsert_sales(raw(spark, "sales", *new), str(tmp_path), "b")
+    assert scanned == ["clean_sales"]
+    assert tuples(stored, "order_id") == [(None,), ("SO-1",), ("SO-2",), ("SO-3",)]
+
+
 def test_a_narrow_delivery_does_not_even_read_the_rows_of_other_files(spark, tmp_path):
     upsert_sales(raw(spark, "sales", {"order_id": "SO-1"}), str(tmp_path), "a")
     [file] = tmp_path.glob("clean_sales/data/*/*.parquet")
