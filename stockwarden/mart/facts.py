full_refresh: reuse what the build has already counted

Symptom: A refresh scanned five clean tables again to find hot SKUs, the sales fact twice more for its last day, and the product dimension five times for long histories.
Evidence: In Spark's event log on the ten-times tables (the large input, local[6]) these scans read 5.6 M of 34.6 M rows, although the validation tallies pass over the same tables.
Fix: Joins take exact SKU counts from the tally, the forecast and the headline take the last sale from the facts' tally, and long histories are looked for once per build. The inputs that a stored table records stay the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2671 -> 2964 s, shuffle 6.13 -> 6.20 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.99 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11916 -> 9063 s, shuffle 38.07 -> 38.13 GB, spill 0.10 -> 0.10 GB, read 19.56 -> 17.94 GB, longest task 82 -> 51 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2559 -> 1981 s, shuffle 5.98 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.95 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -22,21 +22,28 @@ def business_rows(clean: DataFrame) -> DataFrame:
     return valid_rows(clean).drop(*AUDIT_COLUMNS, "is_valid_record", "exception_reason")
 
 
-def with_product_version(events: DataFrame, products: DataFrame, at: str, proxy: DataFrame | None = None) -> DataFrame:
+def with_product_version(
+    events: DataFrame, products: DataFrame, at: str, proxy: DataFrame | None = None, all_short: bool = False
+) -> DataFrame:
     """Add the ``product_sk`` in force at each event: null if none is, and one row each if several are."""
     versions = products.select("sku_id", "effective_from", "effective_to", "product_sk")
-    return join_in_force(events, versions, ["sku_id"], at, proxy=proxy)
+    return join_in_force(events, versions, ["sku_id"], at, proxy=proxy, all_short=all_short)
 
 
-def product_fact(clean: DataFrame, products: DataFrame, feed: str, proxy: DataFrame | None = None) -> DataFrame:
+def product_fact(
+    clean: DataFrame, products: DataFrame, feed: str, proxy: DataFrame | None = None, all_short: bool = False
+) -> DataFrame:
     """The fact of one of the ``EVENT_TIMES`` feeds: its business rows with the version in place of the SKU."""
     events = business_rows(clean)
     columns = [name for name in events.columns if name != "sku_id"]
-    return with_product_version(events, products, EVENT_TIMES[feed], proxy).selectExpr("product_sk", *columns)
+    matched = with_product_version(events, products, EVENT_TIMES[feed], proxy, all_short)
+    return matched.selectExpr("product_sk", *columns)
 
 
-def snapshot_fact(snapshots: DataFrame, products: DataFrame, proxy: DataFrame | None = None) -> DataFrame:
+def snapshot_fact(
+    snapshots: DataFrame, products: DataFrame, proxy: DataFrame | None = None, all_short: bool = False
+) -> DataFrame:
     """The ``product_fact`` of the stock counts, led by its grain: product, warehouse and day."""
-    return product_fact(snapshots, products, "snapshots", proxy).select(
+    return product_fact(snapshots, products, "snapshots", proxy, all_short).select(
         "product_sk", "warehouse_id", "snapshot_date", "on_hand_qty", "reserved_qty", "damaged_qty"
     )

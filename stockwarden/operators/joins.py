@@ -6,6 +6,7 @@ Rows of hot keys are salted, and only the lookup rows of those keys are copied.
 
 Rows that are costly to compute can be weighed by a ``proxy``: a cheap table with about the same
 keys in the same columns, such as the raw feed. It decides the layout only, never the result.
+Keys that have been counted already can serve too, with their number of rows as ``WEIGHT``.
 """
 
 import math
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from stockwarden.functions.measures import overall
 from stockwarden.operators.frames import fits_broadcast, literal_rows, materialize
 
+WEIGHT = "_weight"
+
 _SAMPLE_SHARE = 0.01
 # Salts are hashed to partitions, so each is kept small enough for several to share one.
 _SALTS_PER_PARTITION = 16
@@ -61,6 +64,7 @@ def join_in_force(
     at: str,
     period: tuple[str, str] = ("effective_from", "effective_to"),
     proxy: DataFrame | None = None,
+    all_short: bool = False,
 ) -> DataFrame:
     """Each event once per version of its key in force ``at`` its time, or once with nulls if none is.
 
@@ -68,12 +72,14 @@ def join_in_force(
     it is never in force. The two period columns are dropped.
 
     An event of a key with a long history meets only the versions in its own slice of time. Finding
-    those histories reads ``versions`` once more, so they should be stored. A ``proxy`` needs ``at`` too.
+    those histories reads ``versions`` once more, so they should be stored. A caller that joins them
+    repeatedly asks ``histories_are_short`` once, and passes the answer as ``all_short``.
+    Slices are weighed by the ``proxy`` if it has ``at`` too.
     """
     start, end = period
     in_force = f"{at} >= {start} AND ({end} IS NULL OR {at} < {end})"
     spans = _long_histories(versions, key, start)
-    if spans.isEmpty():
+    if all_short or spans.isEmpty():
         return lookup_join(events, versions, key, proxy=proxy, condition=in_force).drop(start, end)
 
     slicing = materialize(_slice_widths(versions, spans, key, period), "slicing")
@@ -81,16 +87,22 @@ def join_in_force(
     def sliced(rows: DataFrame, slices: str, stand_in: DataFrame | None = None) -> DataFrame:
         return lookup_join(rows, slicing, key, proxy=stand_in).selectExpr(*rows.columns, f"{slices} AS _slice")
 
+    timed = proxy if proxy is not None and at in proxy.columns else events
     covered = f"explode(sequence({_slice_of(start)}, greatest({_slice_of(start)}, {_slice_of(end)})))"
     return lookup_join(
         sliced(events, _slice_of(at), proxy),
         materialize(sliced(versions, covered), "versions"),
         [*key, "_slice"],
-        proxy=sliced((events if proxy is None else proxy).select(*key, at), _slice_of(at)),
+        proxy=sliced(timed.select(*key, at), _slice_of(at)),
         condition=in_force,
     ).drop(start, end, "_slice")
 
 
+def histories_are_short(versions: DataFrame, key: Sequence[str], start: str = "effective_from") -> bool:
+    """Whether ``join_in_force`` needs to cut no key's history into slices."""
+    return _long_histories(versions, key, start).isEmpty()
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, even: bool = False) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns; null equals null.
 
@@ -154,9 +166,12 @@ def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str | Column]) ->
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The ``_salts`` by ``_key_hash`` of keys that fill over half a shuffle partition; so, under two per partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike ``sample``, a filter is pushed below the projections, so that only sampled rows are parsed.
-    sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(key_hash.alias("hash"))
-    loads = sample.groupBy("hash").count()
+    if WEIGHT in rows.columns:
+        loads = rows.groupBy(key_hash.alias("hash")).agg(F.sum(WEIGHT).alias("count"))
+    else:
+        # Unlike ``sample``, a filter is pushed below the projections, so that only sampled rows are parsed.
+        sample = rows.where(F.rand(seed=0) < _SAMPLE_SHARE).select(key_hash.alias("hash"))
+        loads = sample.groupBy("hash").count()
     weighed = loads.withColumn("fair", overall(loads, F.sum("count")) / partitions)
     salts = [
         (value, min(load, math.ceil(_SALTS_PER_PARTITION * load / fair)))

@@ -1,6 +1,7 @@
 """The lineage of every shared table, from the raw feeds to the buyer's action list."""
 
 import json
+import threading
 from dataclasses import asdict
 from functools import cached_property
 from typing import Self
@@ -15,6 +16,7 @@ from stockwarden.inventory import counts, ledger
 from stockwarden.logistics import carriers
 from stockwarden.mart import dimensions, facts, reconciliation
 from stockwarden.operators.frames import union_all
+from stockwarden.operators.joins import WEIGHT, histories_are_short
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.operators.typed import type_columns
 from stockwarden.plans.options import AS_BUILT, Options, with_changes
@@ -111,8 +113,10 @@ class Build(TableSet):
     ):
         super().__init__(spark, source_dir, output_dir, run_id)
         self._asked_options = options
-        # Every fact reads the dimension twice: to look for long histories, and to join it.
+        # The dimension is read to look for long histories, and again by every fact that joins it.
         self._held.add("dim_product")
+        self._all_short: bool | None = None
+        self._all_short_lock = threading.Lock()
 
     @classmethod
     def of(cls, spark: SparkSession, options: Options, **tables: DataFrame) -> Self:
@@ -153,7 +157,10 @@ class Build(TableSet):
         return GROUPED_MONEY if self.option("grouped_money") else MONEY
 
     def sku_proxy(self, feed: str) -> DataFrame | None:
-        """Where a join finds a feed's hot SKUs without cleaning it twice; ``None`` if its clean rows are in files."""
+        """Where a join finds a feed's hot SKUs: in their tally, else in raw rows; ``None`` for clean rows in files."""
+        if self.is_kept("sku_tally"):
+            counted = self._untraced("sku_tally").where(f"table_name = 'clean_{feed}' AND NOT quarantined")
+            return counted.select("sku_id", F.col("clean_rows").alias(WEIGHT))
         if self.is_kept(f"clean_{feed}"):
             return None
         return type_columns(self.raw(feed), {"sku_id": IDENTIFIER, facts.EVENT_TIMES[feed]: TIME})
@@ -267,7 +274,8 @@ class Build(TableSet):
 
     @table
     def fact_snapshots(self) -> DataFrame:
-        return facts.snapshot_fact(self.clean_snapshots, self.dim_product, self.sku_proxy("snapshots"))
+        clean, proxy = self.clean_snapshots, self.sku_proxy("snapshots")
+        return facts.snapshot_fact(clean, self.dim_product, proxy, self._histories_are_short())
 
     @table
     def fact_shipments(self) -> DataFrame:
@@ -329,7 +337,8 @@ class Build(TableSet):
     def sales_forecast(self) -> DataFrame:
         if self.option("bending_trend"):
             return changepoints.version_forecast(self.daily_demand, self.dim_product)
-        return trend.trend_forecast(self.daily_demand, demand.as_of_day(self.daily_demand))
+        sold = demand.dated_sales(self._untraced("fact_tally")) if self.is_kept("fact_tally") else self.daily_demand
+        return trend.trend_forecast(self.daily_demand, demand.as_of_day(sold))
 
     @table
     def replenishment_risk(self) -> DataFrame:
@@ -412,7 +421,15 @@ class Build(TableSet):
 
     def _product_fact(self, feed: str, *columns: str) -> DataFrame:
         clean = getattr(self, f"clean_{feed}").select(*columns or "*")
-        return facts.product_fact(clean, self.dim_product, feed, self.sku_proxy(feed))
+        return facts.product_fact(clean, self.dim_product, feed, self.sku_proxy(feed), self._histories_are_short())
+
+    def _histories_are_short(self) -> bool:
+        """Looked up once for all facts. It decides how they are joined, never their rows."""
+        products = self.dim_product
+        with self._all_short_lock:
+            if self._all_short is None:
+                self._all_short = histories_are_short(products, ["sku_id"])
+            return self._all_short
 
     def _narrow_fact(self, feed: str, *columns: str) -> DataFrame:
         """A fact with at least these columns. If it is made just for a summary, it carries no others."""

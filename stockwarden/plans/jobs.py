@@ -68,9 +68,10 @@ def _fingerprint(spark: SparkSession, source_dir: str, options: Options) -> str:
 
 def _headline_figures(build: Build) -> DataFrame:
     actions = action_list(build.replenishment_risk, build.sales_forecast, build.dim_product)
+    sales = build.fact_tally if build.is_ready("fact_tally") else build.fact_sales
     figures = union_all(
         [
-            build.fact_sales.agg(F.to_date(F.max("order_timestamp")).alias("as_of_date")),
+            sales.agg(F.to_date(F.max("order_timestamp")).alias("as_of_date")),
             build.sales_forecast.agg(F.count("*").alias("forecast_rows")),
             build.fact_daily_depletion.agg(F.count("*").alias("depletion_rows")),
             actions.agg(

@@ -124,6 +124,10 @@ class TableSet:
         """Whether a table is read from files, and not computed anew for each reader."""
         return name in self._held or name in self._stored or name in self._source_entries
 
+    def is_ready(self, name: str) -> bool:
+        """Whether a kept table has been asked for already, so that using it computes nothing."""
+        return self.is_kept(name) and name in self._tables
+
     def stored_table(self, name: str) -> StoredTable | None:
         """Where a table is read from, if it is stored; for readers that want only some of its files."""
         getattr(self, name)
@@ -158,6 +162,10 @@ class TableSet:
         """Count something other than a table among the inputs of the table that is being defined."""
         _inputs_read.get({})[name] = self.version(name)
 
+    def _untraced(self, name: str) -> DataFrame:
+        """A table that does not count among the inputs of the one being defined; for use as a mere shortcut."""
+        return traced(lambda: getattr(self, name)).rows
+
     def _mark(self, marks: set[str], names: Sequence[str]) -> None:
         marks.update(names)
         for name in names:

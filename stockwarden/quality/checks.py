@@ -21,10 +21,16 @@ def clean_tally(clean: Mapping[str, DataFrame], *columns: str) -> DataFrame:
 
 
 def fact_tally(facts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per fact, empty ones included, its rows and those without a product version."""
-    keys = stack_tables((name, rows.selectExpr("true AS is_fact", "product_sk")) for name, rows in facts.items())
-    return by_table(keys, facts).agg(
-        F.count("is_fact").alias("fact_rows"), F.expr("count(is_fact) - count(product_sk) AS facts_without_product_sk")
+    """Per fact, empty ones included, its rows, those without a product version, and any last ``order_timestamp``."""
+
+    def measures(rows: DataFrame) -> DataFrame:
+        ordered = "order_timestamp" if "order_timestamp" in rows.columns else "timestamp(NULL)"
+        return rows.selectExpr("true AS is_fact", "product_sk", f"{ordered} AS order_timestamp")
+
+    return by_table(stack_tables((name, measures(rows)) for name, rows in facts.items()), facts).agg(
+        F.count("is_fact").alias("fact_rows"),
+        F.expr("count(is_fact) - count(product_sk) AS facts_without_product_sk"),
+        F.max("order_timestamp").alias("order_timestamp"),
     )
 
 

@@ -17,7 +17,7 @@ from stockwarden.sources.feeds import FEEDS, FeedSchemaError
 from stockwarden.sources.tables import StoredTable
 from stockwarden.statements import statement
 from tests.feeds import day, feed_table, write_feeds
-from tests.support import assert_same_rows, interrupted, run_sql, shuffled_rows, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, scanned_tables, shuffled_rows, tuples
 
 # Twenty units received and three sold on each of four days: eight are left, for under three days.
 STORY = {
@@ -64,6 +64,22 @@ def test_a_stopped_refresh_resumes_without_rebuilding_finished_tables(spark, tan
         assert len(commits(tmp_path)) == len(list(tmp_path.iterdir()))
 
 
+def test_a_refresh_does_not_scan_again_for_what_it_has_counted(spark, tangled_dir, tmp_path, no_broadcast):
+    with scanned_tables(spark) as scanned:
+        headline = full_refresh(spark, tangled_dir, str(tmp_path))
+        headline.collect()
+    # A clean table is tallied and joined; the sales fact is tallied, reconciled and forecast.
+    expected = {"clean_sales": 2, "clean_movements": 2, "clean_snapshots": 2, "fact_sales": 3}
+    assert {name: scanned.count(name) for name in expected} == expected
+    # One look for long histories, five facts, two checks and the action list.
+    assert scanned.count("dim_product") == 9
+    assert_same_rows(headline, run_sql(tangled_dir, statement("full_refresh")))
+    for name in ("fact_sales", "sales_forecast"):
+        table = StoredTable(spark, str(tmp_path), name)
+        assert_same_rows(table.read(), run_sql(tangled_dir, statement(name)))
+        assert "clean_movements" not in table.current().made_from
+
+
 def test_changed_input_replaces_every_table(spark, tmp_path):
     source, output = tmp_path / "source", f"{tmp_path}/output"
     full_refresh(spark, write_feeds(source, **STORY), output)

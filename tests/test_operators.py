@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockwarden.operators.components import component_roots
 from stockwarden.operators.frames import materialize
 from stockwarden.operators.history import governing_periods, repair_history, with_next_start
-from stockwarden.operators.joins import join_in_force, lookup_join, sift, with_keys, without_keys
+from stockwarden.operators.joins import WEIGHT, join_in_force, lookup_join, sift, with_keys, without_keys
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import absent, blank, quarantine, valid_rows
 from stockwarden.operators.ranges import in_key_ranges, with_line_numbers
@@ -144,6 +144,21 @@ def test_a_proxy_spares_the_rows_from_being_computed_before_the_join(spark, no_b
     assert "_salt" in physical_plan(lookup_join(rows, keys, ["key"], proxy=keys))
 
 
+@pytest.mark.parametrize(("hot_key", "versions"), [("0", 1000), ("NULL", 1000), ("0", 1300)])
+def test_counted_keys_spread_a_hot_one_with_and_without_a_long_history(spark, no_broadcast, hot_key, versions):
+    events = spark.range(40_000).selectExpr(
+        f"IF(id % 2 = 0, {hot_key}, id % 1000) AS key", "timestamp_seconds(id) AS at"
+    )
+    history = spark.range(versions).selectExpr(
+        "least(id, 1000) AS key", "timestamp_seconds(id - key) AS effective_from", "timestamp(NULL) AS effective_to"
+    )
+    counted = events.groupBy("key").agg(F.count("*").alias(WEIGHT))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = join_in_force(events, materialize(history, "versions"), ["key"], "at", proxy=counted)
+        assert largest_share(joined) < 0.1
+        assert_same_rows(joined, events)
+
+
 def test_a_shuffled_lookup_sorts_by_a_number_that_tells_keys_apart(spark, no_broadcast):
     rows = spark.range(100).selectExpr("concat('SKU-0000', id) AS key", "id")
     joined = lookup_join(rows, rows.withColumnRenamed("id", "found"), ["key"])
