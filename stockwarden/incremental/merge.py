stream_daily_sales: find a batch's earlier winners once

Symptom: Every batch read the stored order lines six times and shuffled all of them, although few had an update.
Evidence: In the event log of the profiler's the large input run, order lines made up 5.6 M of 20.3 M rows read: two hot-key samples, two joins with the same keys, and the sampling and shuffle of the rewrite.
Fix: One key lookup gives the files and the keys already stored. Their rows are copied out once and serve both the totals and the merge, so the other lines skip the shuffle. The fixed dimension is searched for long histories once per stream.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1933 -> 1588 s, shuffle 6.51 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.13 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 7091 -> 5523 s, shuffle 42.64 -> 34.65 GB, spill 5.20 -> 5.20 GB, read 28.91 -> 25.64 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1943 -> 1534 s, shuffle 6.30 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -4,6 +4,7 @@ Changes and keys are read several times, so callers materialize those that are c
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ from stockwarden.sources.tables import StoredTable
 _SIFTING_RATIO = 4
 
 
+class Sifted(NamedTuple):
+    """Stored rows in two parts: those that changes may concern, cheap to read again, and all others."""
+
+    concerned: DataFrame
+    others: DataFrame
+
+
+def set_apart(stored: DataFrame, changes: DataFrame, key: Sequence[str | Column]) -> Sifted:
+    """Copy out the rows with the changes' keys, and a few more, without shuffling any."""
+    concerned, others = sift(stored, changes, key)
+    return Sifted(materialize(concerned, "concerned"), others)
+
+
 def merge(
     table: StoredTable,
     changes: DataFrame,
@@ -24,12 +38,14 @@ def merge(
     label: str,
     combine: Callable[[DataFrame], DataFrame],
     files: Collection[str] | None = None,
+    sifted: Sifted | None = None,
 ) -> list[str]:
     """Rewrite the files that the changes touch, once per ``label``; returns paths that now hold their keys.
 
     ``combine`` gets stored rows together with the changes, and settles each key. The changes should
     already be reduced per key. Its rows are shuffled into ranges of the key, so that later changes to recent
-    documents leave older files alone. A caller that has looked up the ``files`` passes them on.
+    documents leave older files alone. A caller that has looked up the ``files`` passes them on, and their
+    ``sifted`` rows if it has those too.
     """
     if label in table.labels():
         return table.current().paths
@@ -39,18 +55,22 @@ def merge(
     def in_ranges(both: DataFrame) -> DataFrame:
         return combine(both.repartitionByRange(*key)).selectExpr(*changes.columns)
 
-    rows = settle(table.read(files), changes, key, in_ranges) if files else in_ranges(changes)
+    rows = settle(table.read(files), changes, key, in_ranges, sifted) if files else in_ranges(changes)
     return table.replace(rows, label, files)
 
 
 def settle(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str | Column], combine: Callable[[DataFrame], DataFrame]
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str | Column],
+    combine: Callable[[DataFrame], DataFrame],
+    sifted: Sifted | None = None,
 ) -> DataFrame:
     """``combine`` settled rows with changes, key by key. Rows that a small change does not concern pass by it."""
-    if input_bytes(stored) < _SIFTING_RATIO * input_bytes(changes):
+    if sifted is None and input_bytes(stored) < _SIFTING_RATIO * input_bytes(changes):
         return combine(stored.unionByName(changes))
-    concerned, others = sift(stored, changes, key)
-    return combine(materialize(concerned, "concerned").unionByName(changes)).unionByName(others)
+    concerned, others = sifted or set_apart(stored, changes, key)
+    return combine(concerned.unionByName(changes)).unionByName(others)
 
 
 def upsert_latest(
@@ -60,9 +80,10 @@ def upsert_latest(
     label: str,
     recency: Sequence[str] = RECENCY,
     files: Collection[str] | None = None,
+    sifted: Sifted | None = None,
 ) -> list[str]:
     """Insert new keys, and update a stored row only with one that beats it under ``keep_latest``."""
-    return merge(table, changes, key, label, lambda both: keep_latest(both, key, recency), files)
+    return merge(table, changes, key, label, lambda both: keep_latest(both, key, recency), files, sifted)
 
 
 def add_totals(

@@ -115,6 +115,8 @@ class StoredTable:
 
     def locate(self, keys: DataFrame, even: bool = False) -> tuple[DataFrame, set[str]]:
         """Those of the keys that are already stored, and the ``files_holding`` them, from the same scan."""
+        if not self.exists():
+            return keys.limit(0), set()
         places = materialize(self._places(keys, even), "places")
         return places.select(*keys.columns), _files_of(places)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.incremental.merge import add_totals, upsert_latest
+from stockwarden.incremental.merge import add_totals, set_apart, upsert_latest
 from stockwarden.mart.facts import with_product_version
 from stockwarden.operators.frames import materialize
-from stockwarden.operators.joins import with_keys
+from stockwarden.operators.joins import histories_are_short
 from stockwarden.operators.latest import keep_latest
 from stockwarden.operators.quarantine import valid_rows
 from stockwarden.staging.orders import SALES_KEY, clean_sales
@@ -22,28 +22,33 @@ def stream_daily_sales(raw: DataFrame, products: DataFrame, output_dir: str, int
     """
     live = LiveTable(raw.sparkSession, output_dir, "daily_sales", interval)
     lines = live.state_table("order_lines")
+    all_short = histories_are_short(products, ["sku_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
         updates = materialize(clean_sales(batch), "batch")
-        keys = updates.select(*SALES_KEY)
-        files = lines.files_holding(keys)
-        before = materialize(with_keys(lines.read(files), keys), "superseded") if files else updates.limit(0)
-        changes = materialize(_changes(before, updates, products), "totals")
+        known, files = lines.locate(updates.select(*SALES_KEY), even=True)
+        sifted = set_apart(lines.read(files), known, SALES_KEY) if files else None
+        before = sifted.concerned if sifted else updates.limit(0)
+        changes = materialize(_changes(before, updates, products, all_short), "totals")
         add_totals(live.table, changes, ["sale_date", "product_sk"], label, keep="order_lines > 0")
-        upsert_latest(lines, updates, SALES_KEY, label, files=files)
+        upsert_latest(lines, updates, SALES_KEY, label, files=files, sifted=sifted)
 
     return live.feed(raw, apply)
 
 
-def _changes(before: DataFrame, updates: DataFrame, products: DataFrame) -> DataFrame:
-    """By how much the updates move each product's daily lines and units, given the lines' earlier winners."""
+def _changes(before: DataFrame, updates: DataFrame, products: DataFrame, all_short: bool) -> DataFrame:
+    """By how much the updates move each product's daily lines and units, given the lines' earlier winners.
+
+    A line in ``before`` that has no update is taken back and added again, which moves nothing.
+    """
 
     def signed(lines: DataFrame, sign: int) -> DataFrame:
         return valid_rows(lines).selectExpr("sku_id", "order_timestamp", "fulfilled_qty", f"{sign} AS sign")
 
     after = keep_latest(before.unionByName(updates), SALES_KEY)
+    entries = signed(before, -1).union(signed(after, 1))
     return (
-        with_product_version(signed(before, -1).union(signed(after, 1)), products, "order_timestamp", updates)
+        with_product_version(entries, products, "order_timestamp", updates, all_short)
         .groupBy("product_sk", F.to_date("order_timestamp").alias("sale_date"))
         .agg(F.sum("sign").alias("order_lines"), F.expr("sum(sign * fulfilled_qty) AS units"))
     )

@@ -18,7 +18,7 @@ from stockwarden.streaming.sales import stream_daily_sales
 from stockwarden.streaming.tracking import stream_tracking_status
 from stockwarden.streaming.warehouse import stream_fulfillment_hourly, stream_stock_ledger
 from tests.feeds import day, feed_table, tangled_feeds
-from tests.support import assert_same_rows, interrupted, run_sql, tuples
+from tests.support import assert_same_rows, interrupted, run_sql, scanned_tables, tuples
 
 
 class Landing:
@@ -92,6 +92,21 @@ def test_daily_sales_are_not_doubled_by_a_crash_between_their_two_commits(spark,
     assert_same_rows(daily, run_sql(tangled_dir, statement("daily_sales")))
 
 
+def test_a_batch_finds_earlier_winners_once_even_through_an_overfull_filter(
+    spark, tangled_dir, tmp_path, products, no_broadcast, monkeypatch
+):
+    monkeypatch.setattr("stockwarden.operators.joins._FILTER_WORDS", 4)
+    landing, rows = Landing(spark, tmp_path, "sales"), tangled_feeds()["sales"]
+    landing.land("sales", *rows[::2])
+    landing.land("sales", *rows[1::2])
+    with scanned_tables(spark) as scanned:
+        landing.run(stream_daily_sales, products)
+    # To find the files, to copy out the earlier winners, and to keep the other lines.
+    assert scanned.count("order_lines") == 3
+    landing.land("sales")
+    assert_same_rows(landing.run(stream_daily_sales, products), run_sql(tangled_dir, statement("daily_sales")))
+
+
 def test_tracking_status(spark, tangled_dir, tmp_path):
     statuses = Landing(spark, tmp_path, "telemetry").replay(stream_tracking_status, "tracking_status")
     assert_same_rows(statuses, run_sql(tangled_dir, statement("tracking_status")))
